@@ -14,7 +14,7 @@ from corpusflow.jobs.latest import LatestArticles
 from corpusflow.operators.pages import to_snapshots
 from corpusflow.operators.profiles import stage_counts
 from corpusflow.sources.catalog import Warehouse
-from corpusflow.sources.dumps import dump_dates, read_dump
+from corpusflow.sources.dumps import list_dumps, read_dump
 from corpusflow.sources.tables import Table
 from corpusflow.streaming.articles import cleaned_table, incremental_clean
 
@@ -51,10 +51,9 @@ class DumpJob:
     def run(self, dump_location: str) -> None:
         """Process the unfinished dumps, oldest first, then publish all tables by name."""
         finished = max(map(date.fromisoformat, self.counts.labels()), default=date.min)
-        for dump_date in dump_dates(self.warehouse.spark, dump_location):
+        for dump_date, folder in list_dumps(self.warehouse.spark, dump_location).items():
             if dump_date > finished:
-                pages = read_dump(self.warehouse.spark, dump_location)
-                self._process(pages.where(F.col("dump_date") == dump_date), dump_date)
+                self._process(read_dump(self.warehouse.spark, folder), dump_date)
         tables = {
             "articles": self.articles,
             "malformed_records": self.malformed,

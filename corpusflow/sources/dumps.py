@@ -14,38 +14,36 @@ from corpusflow.operators.pages import parse_pages
 from corpusflow.sources.files import matching_paths
 
 _PAGE_START = "<page>"
-_PIECE_SCHEMA = "value string, dump_date date"
 _FILE_HEADER = r"\A(?:\z|\s*<(?:\?xml|mediawiki)\b)"
 _FILE_FOOTER = "</mediawiki>"
+_READ_OPTIONS = {"lineSep": _PAGE_START, "recursiveFileLookup": "true"}
 
 
-def dump_dates(spark: SparkSession, location: str) -> list[date]:
-    """The dates of the dumps at a location, oldest first."""
+def list_dumps(spark: SparkSession, location: str) -> dict[date, str]:
+    """The folder of each dump at a location, by date, oldest first."""
     folders = matching_paths(spark, f"{location}/dump_date=*")
-    return [date.fromisoformat(folder.rsplit("=", 1)[1]) for folder in folders]
+    return {date.fromisoformat(folder.rsplit("=", 1)[1]): folder for folder in folders}
 
 
-def read_dump(spark: SparkSession, location: str) -> DataFrame:
-    """One row per record: ``dump_date``, ``file_path``, ``page_xml`` and its parsed page.
+def read_dump(spark: SparkSession, path: str) -> DataFrame:
+    """One row per record under a path: ``dump_date``, ``file_path``, ``page_xml``, parsed page.
 
-    ``location`` may also be any file or folder of files; ``dump_date`` is then null.
+    ``dump_date`` is null for a file that is not in a dated folder.
     """
-    pieces = spark.read.schema(_PIECE_SCHEMA).text(location, lineSep=_PAGE_START)
-    return parse_pages(_records(pieces))
+    return parse_pages(_records(spark.read.options(**_READ_OPTIONS).text(path)))
 
 
-def stream_dump(
-    spark: SparkSession, location: str, max_files_per_batch: int | None = None
-) -> DataFrame:
+def stream_dump(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The rows of ``read_dump`` as a stream that picks up each file once."""
-    reader = spark.readStream.schema(_PIECE_SCHEMA)
+    reader = spark.readStream.options(**_READ_OPTIONS)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return parse_pages(_records(reader.text(location, lineSep=_PAGE_START)))
+    return parse_pages(_records(reader.text(path)))
 
 
 def _records(pieces: DataFrame) -> DataFrame:
+    dump_date = F.regexp_extract("_metadata.file_path", r".*/dump_date=([^/]+)/", 1)
     record = F.concat(F.lit(_PAGE_START), F.substring_index("value", _FILE_FOOTER, 1))
     return pieces.where(~F.col("value").rlike(_FILE_HEADER)).select(
-        "dump_date", "_metadata.file_path", record.alias("page_xml")
+        dump_date.try_cast("date").alias("dump_date"), "_metadata.file_path", record.alias("page_xml")
     )
