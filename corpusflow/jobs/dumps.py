@@ -20,6 +20,8 @@ from corpusflow.streaming.articles import cleaned_table, incremental_clean
 
 log = logging.getLogger(__name__)
 
+INDEX_TABLE = "chunk_index"
+
 
 def index_dumps(
     dump_location: str, warehouse: Warehouse, embedder: Embedder = HASHING_EMBEDDER
@@ -45,7 +47,7 @@ class DumpJob:
         self.latest = LatestArticles(spark, warehouse.location)
         self.cleaned = cleaned_table(spark, path("articles_cleaned"))
         self.chunks = Table(spark, path("chunks"), schemas.CHUNK)
-        self.index = VectorIndex(spark, path("chunk_index"), embedder)
+        self.index = VectorIndex(spark, path(INDEX_TABLE), embedder)
         self.counts = Table(spark, path("stage_counts"), schemas.STAGE_COUNT)
 
     def run(self, dump_location: str) -> None:
@@ -61,7 +63,7 @@ class DumpJob:
             "article_changes": self.latest.feed,
             "articles_cleaned": self.cleaned,
             "chunks": self.chunks,
-            "chunk_index": self.index.table,
+            INDEX_TABLE: self.index.table,
             "stage_counts": self.counts,
         }
         for name, table in tables.items():

@@ -1,5 +1,6 @@
 """The chunks table and the vector index over it."""
 
+import hashlib
 import logging
 from collections.abc import Sequence
 
@@ -54,6 +55,7 @@ class VectorIndex:
         self.embedder = embedder
         self.key = primary_key
         self.text = embedding_source_column
+        self._embedder_label = hashlib.sha256(embedder.name.encode()).hexdigest()[:16]
 
     def read(self) -> DataFrame:
         """The stored rows with their embeddings."""
@@ -101,12 +103,12 @@ class VectorIndex:
 
     def _replace(self, chunks: DataFrame, embedded: DataFrame) -> int:
         require_unique_key(chunks, self.key)
-        written = self.table.overwrite(embedded, label=self.embedder.name)
+        written = self.table.overwrite(embedded, label=self._embedder_label)
         log.info("The index at %s is complete with %d rows", self.table.path, written)
         return written
 
     def _has_own_vectors(self) -> bool:
-        return self.table.labels()[-1:] == [self.embedder.name]
+        return self.table.labels()[-1:] == [self._embedder_label]
 
     def _cells(self) -> CellIndex:
         """The cells of the index as it is now; those of an earlier state are never used."""

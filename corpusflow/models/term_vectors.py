@@ -20,6 +20,10 @@ from corpusflow.functions.text import terms
 from corpusflow.functions.vectors import to_matrix, to_vectors, unit_rows
 from corpusflow.sources.tables import Table
 
+# Tracking a few more directions than are kept makes the kept ones settle in fewer passes.
+_SPARE_DIMENSIONS = 8
+_TERMS_PER_BLOCK = 512
+
 
 class TermVectorModel:
     """A learned embedder, stored at a path as a table of terms and their vectors."""
@@ -44,10 +48,12 @@ class TermVectorModel:
         )
         known = vocabulary["term"].combine_chunks()
         rarities = np.log((texts.count() + 1) / (vocabulary["count"].to_numpy() + 0.5))
-        vectors = np.random.default_rng(0).standard_normal((len(known), self.dimensions))
+        shape = (len(known), self.dimensions + _SPARE_DIMENSIONS)
+        basis = np.random.default_rng(0).standard_normal(shape)
         for _ in range(passes if len(known) else 0):
-            basis, _ = np.linalg.qr(_pull_together(texts, known, rarities, vectors))
-            vectors = np.pad(basis, ((0, 0), (0, self.dimensions - basis.shape[1])))
+            pulled = _pull_together(texts, known, rarities, basis)
+            basis = np.linalg.svd(pulled, full_matrices=False)[0]
+        vectors = np.pad(basis, ((0, 0), (0, self.dimensions)))[:, : self.dimensions]
         learned = pa.table({"term": known, "rarity": rarities, "vector": to_vectors(vectors)})
         self.table.overwrite(self.spark.createDataFrame(learned), f"terms-{uuid.uuid4().hex[:12]}")
 
@@ -76,27 +82,31 @@ def _pull_together(
     """One pass: each term's new vector is the weighted sum of the vectors of the texts it is in."""
     context = texts.sparkSession.sparkContext
     shared = context.broadcast((known, rarities, vectors))
-    names = [f"d{number}" for number in range(vectors.shape[1])]
+    schema = "first_term long, sums binary"
+
+    def block(first_term: int, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"first_term": [first_term], "sums": [sums.tobytes()]})
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, rarities, vectors = shared.value
-        sums = np.zeros_like(vectors)
+        sums = np.zeros(vectors.shape)
         for batch in batches:
             rows, columns, values = _weigh(batch["text"], known, rarities)
             projected = _multiply(rows, columns, values, vectors, len(batch))
             sums += _multiply(columns, rows, values, projected, len(sums))
-        seen = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch([seen, *sums[seen].T], ["term_number", *names])
+        for first in range(0, len(sums), _TERMS_PER_BLOCK):
+            yield block(first, sums[first : first + _TERMS_PER_BLOCK])
+
+    def add_up(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = (sums for part in parts for sums in part["sums"].to_pylist())
+        yield block(key[0].as_py(), sum(map(np.frombuffer, packed)))
 
     # A task's output is as large as the model whatever it has read, so tasks are kept few and long.
-    partials = texts.coalesce(4 * context.defaultParallelism).mapInArrow(
-        partial_sums, "term_number long, " + ", ".join(f"{name} double" for name in names)
-    )
-    numbers, *totals = partials.groupBy("term_number").sum(*names).toArrow().columns
+    partials = texts.coalesce(4 * context.defaultParallelism).mapInArrow(partial_sums, schema)
+    totals = partials.groupBy("first_term").applyInArrow(add_up, schema).toArrow()
     shared.unpersist()
-    pulled = np.zeros_like(vectors)
-    pulled[numbers.to_numpy()] = np.column_stack([total.to_numpy() for total in totals])
-    return pulled
+    packed = b"".join(totals.sort_by("first_term")["sums"].to_pylist())
+    return np.frombuffer(packed).reshape(vectors.shape)
 
 
 def _weigh(

@@ -88,6 +88,11 @@ def page(page_id, title, *revisions, ns=0, to=None):
     return f"<page>\n{head}{''.join(revisions)}\n</page>"
 
 
+def dump_file(*pages):
+    header = '<mediawiki version="0.11">\n<siteinfo><sitename>Test</sitename></siteinfo>'
+    return "\n  ".join([header, *pages, "</mediawiki>\n"]).encode()
+
+
 def dump_records():
     account = "<username>007</username><id>9</id>"
     first = [page(n, f"Text {n}", revision(n, text)) for n, text in enumerate(TEXTS)]

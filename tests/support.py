@@ -3,6 +3,7 @@
 import json
 import math
 from collections.abc import Iterable
+from contextlib import contextmanager
 from functools import cached_property
 from pathlib import Path
 
@@ -77,6 +78,22 @@ def without(row: dict, *columns: str) -> dict:
     return {column: value for column, value in row.items() if column not in columns}
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution ended up with."""
     rows.collect()
