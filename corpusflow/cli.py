@@ -8,8 +8,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpusflow.jobs.dumps import INDEX_TABLE, index_dumps
-from corpusflow.jobs.index import VectorIndex
+from corpusflow.jobs.dumps import DumpJob, index_dumps
 from corpusflow.operators.profiles import STAGES
 from corpusflow.plans import articles, companies, feeds, stocks, vectors, web
 from corpusflow.session import session_builder
@@ -46,15 +45,16 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--quiet", action="store_true", help="do not log progress")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    index = commands.add_parser("index-dumps", help="bring a search index up to date with XML dumps")
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--location", required=True, help="folder that holds the job's tables")
+    tables.add_argument("--schema", default="wiki", help="catalog schema that names the tables")
+
+    index = commands.add_parser("index-dumps", parents=[tables], help="index new XML dumps")
     index.add_argument("--dumps", required=True, help="folder of dump_date=YYYY-MM-DD folders")
-    index.add_argument("--location", required=True, help="folder that holds the job's tables")
-    index.add_argument("--schema", default="wiki", help="catalog schema to publish the tables in")
     index.set_defaults(run=_index_dumps)
 
-    search = commands.add_parser("search", help="search the index that index-dumps keeps")
+    search = commands.add_parser("search", parents=[tables], help="search the indexed dumps")
     search.add_argument("queries", nargs="+", metavar="QUERY")
-    search.add_argument("--location", required=True, help="folder that holds the job's tables")
     search.add_argument("--results", type=int, default=5, help="hits per query")
     search.set_defaults(run=_search)
 
@@ -77,10 +77,12 @@ def _index_dumps(options: argparse.Namespace) -> None:
 
 def _search(options: argparse.Namespace) -> None:
     spark = _session()
-    requests = spark.createDataFrame(enumerate(options.queries), "request_id long, search_query string")
-    index = VectorIndex(spark, f"{options.location}/{INDEX_TABLE}")
-    hits = index.search(requests, ["title", "chunk_text"], options.results)
-    hits.orderBy("request_id", "rank").show(len(options.queries) * options.results, truncate=80)
+    schema = "request_id long, search_query string"
+    requests = spark.createDataFrame(enumerate(options.queries), schema)
+    job = DumpJob(Warehouse(spark, options.schema, options.location))
+    hits = job.search(requests, options.results).orderBy("request_id", "rank")
+    shown = hits.select("request_id", "rank", "score", "title", "chunk_text")
+    shown.show(len(options.queries) * options.results, truncate=80)
 
 
 def _query(options: argparse.Namespace) -> None:

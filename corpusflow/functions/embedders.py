@@ -28,6 +28,11 @@ class Embedder:
     name: str
     embed: Callable[[Column], Column]
 
+    @property
+    def fingerprint(self) -> str:
+        """A stand-in for the name that is safe in a path."""
+        return hashlib.sha256(self.name.encode()).hexdigest()[:16]
+
 
 def model_embedder(
     name: str, load_model: Callable[[], Callable[[np.ndarray], np.ndarray]], batch_size: int = 64

@@ -8,20 +8,18 @@ from pyspark.sql import functions as F
 
 from corpusflow import schemas
 from corpusflow.functions.embedders import HASHING_EMBEDDER, Embedder
-from corpusflow.jobs.index import VectorIndex, write_chunks
 from corpusflow.jobs.ingest import ingest_pages
 from corpusflow.jobs.latest import LatestArticles
-from corpusflow.operators.pages import to_snapshots
+from corpusflow.operators.pages import one_per_page
 from corpusflow.operators.profiles import stage_counts
+from corpusflow.operators.retrieval import similarity_search
 from corpusflow.sources.catalog import Warehouse
 from corpusflow.sources.dumps import list_dumps, read_dump
 from corpusflow.sources.tables import Table
-from corpusflow.streaming.articles import cleaned_table, incremental_clean
+from corpusflow.streaming import articles as streams
 
 log = logging.getLogger(__name__)
 
-INDEX_TABLE = "chunk_index"
-
 
 def index_dumps(
     dump_location: str, warehouse: Warehouse, embedder: Embedder = HASHING_EMBEDDER
@@ -35,6 +33,9 @@ def index_dumps(
 class DumpJob:
     """The tables of the article job in one warehouse, and the stages that fill them.
 
+    Ingest and merge read the whole dump. Cleaning, chunking and embedding follow the change feed,
+    so they touch only the articles that changed. Each embedder has an index of its own.
+
     A dump is finished once its row counts are in ``stage_counts``. Every stage can be repeated,
     so a run that stops simply starts that dump again.
     """
@@ -42,20 +43,17 @@ class DumpJob:
     def __init__(self, warehouse: Warehouse, embedder: Embedder = HASHING_EMBEDDER):
         spark, path = warehouse.spark, warehouse.path
         self.warehouse = warehouse
+        self.embedder = embedder
         self.articles = Table(spark, path("articles"), schemas.ARTICLE_SNAPSHOT)
         self.malformed = Table(spark, path("malformed_records"), schemas.MALFORMED_RECORD)
         self.latest = LatestArticles(spark, warehouse.location)
-        self.cleaned = cleaned_table(spark, path("articles_cleaned"))
-        self.chunks = Table(spark, path("chunks"), schemas.CHUNK)
-        self.index = VectorIndex(spark, path(INDEX_TABLE), embedder)
+        self.cleaned = streams.cleaned_table(spark, path("articles_cleaned"))
+        self.chunks = streams.chunks_table(spark, path("chunks"))
+        self.index = streams.index_table(spark, path(f"chunk_index/{embedder.fingerprint}"))
         self.counts = Table(spark, path("stage_counts"), schemas.STAGE_COUNT)
 
     def run(self, dump_location: str) -> None:
-        """Process the unfinished dumps, oldest first, then publish all tables by name."""
-        finished = max(map(date.fromisoformat, self.counts.labels()), default=date.min)
-        for dump_date, folder in list_dumps(self.warehouse.spark, dump_location).items():
-            if dump_date > finished:
-                self._process(read_dump(self.warehouse.spark, folder), dump_date)
+        """Process the unfinished dumps, oldest first, then point all table names at the result."""
         tables = {
             "articles": self.articles,
             "malformed_records": self.malformed,
@@ -63,24 +61,47 @@ class DumpJob:
             "article_changes": self.latest.feed,
             "articles_cleaned": self.cleaned,
             "chunks": self.chunks,
-            INDEX_TABLE: self.index.table,
+            "chunk_index": self.index,
             "stage_counts": self.counts,
         }
+        for name, table in tables.items():
+            self.warehouse.ensure_table(name, table)
+
+        finished = max(map(date.fromisoformat, self.counts.labels()), default=date.min)
+        dumps = list_dumps(self.warehouse.spark, dump_location)
+        pending = [dump_date for dump_date in dumps if dump_date > finished]
+        for dump_date in pending:
+            self._process(read_dump(self.warehouse.spark, dumps[dump_date]), dump_date)
+        if not pending:
+            self._follow_changes()
+
         for name, table in tables.items():
             self.warehouse.publish(name, table)
 
+    def search(self, requests: DataFrame, num_results: int = 5) -> DataFrame:
+        """Each request's nearest chunks in the index, as ``similarity_search`` returns them."""
+        return similarity_search(
+            self.index.read(), requests, num_results=num_results, embedder=self.embedder
+        )
+
+    def _follow_changes(self) -> None:
+        streams.follow_into_index(
+            self.latest.feed.stream_changes(),
+            self.chunks,
+            self.index,
+            self.warehouse.path(f"checkpoints/{self.embedder.fingerprint}"),
+            self.embedder,
+            self.cleaned,
+        )
+
     def _process(self, pages: DataFrame, dump_date: date) -> None:
         ingested = ingest_pages(pages, self.articles, self.malformed)
-        self.latest.merge(to_snapshots(self.articles.read()), dump_date)
-        checkpoint = self.warehouse.path("articles_cleaned_checkpoint")
-        incremental_clean(self.latest.feed.stream_changes(), self.cleaned, checkpoint)
-        cleaned = self.cleaned.read()
-        write_chunks(cleaned, self.chunks)
-        self.index.sync(self.chunks.read())
+        self.latest.merge_unique(one_per_page(self.articles.read()), dump_date)
+        self._follow_changes()
 
         stored = {
             "latest": self.latest.table.read(),
-            "non_empty": cleaned.where("text_length_cleaned > 0"),
+            "non_empty": self.cleaned.read().where("text_length_cleaned > 0"),
             "chunks": self.chunks.read(),
         }
         parsed = self.warehouse.spark.sql(

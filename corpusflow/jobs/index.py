@@ -1,6 +1,5 @@
 """The chunks table and the vector index over it."""
 
-import hashlib
 import logging
 from collections.abc import Sequence
 
@@ -55,7 +54,6 @@ class VectorIndex:
         self.embedder = embedder
         self.key = primary_key
         self.text = embedding_source_column
-        self._embedder_label = hashlib.sha256(embedder.name.encode()).hexdigest()[:16]
 
     def read(self) -> DataFrame:
         """The stored rows with their embeddings."""
@@ -103,16 +101,16 @@ class VectorIndex:
 
     def _replace(self, chunks: DataFrame, embedded: DataFrame) -> int:
         require_unique_key(chunks, self.key)
-        written = self.table.overwrite(embedded, label=self._embedder_label)
+        written = self.table.overwrite(embedded, label=self.embedder.fingerprint)
         log.info("The index at %s is complete with %d rows", self.table.path, written)
         return written
 
     def _has_own_vectors(self) -> bool:
-        return self.table.labels()[-1:] == [self._embedder_label]
+        return self.table.labels()[-1:] == [self.embedder.fingerprint]
 
     def _cells(self) -> CellIndex:
         """The cells of the index as it is now; those of an earlier state are never used."""
-        path = f"{self.table.path}_cells/{len(self.table.labels())}"
+        path = f"{self.table.path}_cells/{self.table.last_write_number()}"
         return CellIndex(self.table.spark, path, self.table.schema[self.key].dataType.simpleString())
 
     def _typical_queries(self, stored: DataFrame, count: int = 256, words: int = 4) -> DataFrame:

@@ -3,15 +3,14 @@
 import logging
 from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from corpusflow import schemas
-from corpusflow.operators.pages import to_articles
+from corpusflow.operators.pages import to_articles, without_parsed_xml
 from corpusflow.sources.catalog import Warehouse
 from corpusflow.sources.dumps import read_dump
 from corpusflow.sources.jsonl import read_jsonl, write_jsonl
+from corpusflow.sources.scratch import cached
 from corpusflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -25,33 +24,23 @@ class IngestReport(NamedTuple):
     articles: int
 
 
-def hold_parsed(pages: DataFrame) -> DataFrame:
-    """Cache parsed records for several writes, keeping the raw XML of malformed ones only."""
-    raw_if_malformed = F.when(~F.col("well_formed"), F.col("page_xml"))
-    return pages.withColumn("page_xml", raw_if_malformed).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def ingest_pages(pages: DataFrame, articles: Table, malformed: Table) -> IngestReport:
     """Replace ``articles`` with the articles among parsed records, ``malformed`` with the rejects."""
-    parsed = hold_parsed(pages)
-    try:
+    with cached(without_parsed_xml(pages)) as parsed:
         report = IngestReport(
             articles=articles.overwrite(to_articles(parsed)),
             malformed=malformed.overwrite(parsed.where("NOT well_formed")),
             records=parsed.count(),
         )
-    finally:
-        parsed.unpersist()
     log.info("Read %d records: %d are malformed, %d articles were written", *report)
     return report
 
 
 def ingest_dump(dump_location: str, warehouse: Warehouse) -> DataFrame:
     """Read dump files into the tables ``articles`` and ``malformed_records``; return the first."""
-    spark = warehouse.spark
-    articles = Table(spark, warehouse.path("articles"), schemas.ARTICLE_SNAPSHOT)
-    malformed = Table(spark, warehouse.path("malformed_records"), schemas.MALFORMED_RECORD)
-    ingest_pages(read_dump(spark, dump_location), articles, malformed)
+    articles = warehouse.ensure_table("articles", schemas.ARTICLE_SNAPSHOT)
+    malformed = warehouse.ensure_table("malformed_records", schemas.MALFORMED_RECORD)
+    ingest_pages(read_dump(warehouse.spark, dump_location), articles, malformed)
     warehouse.publish("articles", articles)
     warehouse.publish("malformed_records", malformed)
     return articles.read()

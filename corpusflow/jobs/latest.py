@@ -35,13 +35,21 @@ class LatestArticles:
 
         Repeated rows count once. A null ``page_id``, or two different rows for one, is an error.
         """
+        articles = snapshot.select(*self.table.schema.names)
+        # Comparing hashes keeps the texts out of the shuffle. Hashing skips nulls, so they are marked.
+        row_hash = F.xxhash64(*articles.columns, *map(F.isnull, articles.columns))
+        require_unique_key(articles.select("page_id", row_hash).distinct(), "page_id")
+        return self.merge_unique(articles.dropDuplicates(["page_id"]), taken_on)
+
+    def merge_unique(self, snapshot: DataFrame, taken_on: date) -> int:
+        """``merge`` for a snapshot that is known to have exactly one row per page."""
         self._apply_recorded_commits()
         commits = self.feed.labels()
         if taken_on.isoformat() in commits:
             return 0
         changes = snapshot_changes(
             self.table.read(),
-            _one_row_per_page(snapshot.select(*self.table.schema.names)),
+            snapshot,
             commit_version=len(commits) + 1,
             commit_timestamp=datetime.combine(taken_on, time.min),
         )
@@ -61,10 +69,3 @@ class LatestArticles:
         if applied < recorded:
             pending = self.feed.read().where(F.col(VERSION) > applied)
             self.table.overwrite(apply_changes(self.table.read(), pending), label=str(recorded))
-
-
-def _one_row_per_page(snapshot: DataFrame) -> DataFrame:
-    # Comparing hashes keeps the texts out of the shuffle. The hash skips nulls, so they are marked.
-    row_hash = F.xxhash64(*snapshot.columns, *map(F.isnull, snapshot.columns))
-    require_unique_key(snapshot.select("page_id", row_hash).distinct(), "page_id")
-    return snapshot.dropDuplicates(["page_id"])

@@ -3,11 +3,12 @@
 A fact with a higher ``fact_id`` restates an earlier statement line or dividend, even to null.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusflow.functions.documents import object_sql, ordered_list_sql, struct_sql
 from corpusflow.functions.text import single_spaced_sql
+from corpusflow.operators.envelopes import to_envelope
 from corpusflow.operators.joins import splittable_join
 from corpusflow.operators.ranking import latest_per_key
 
@@ -31,6 +32,28 @@ OPINIONS = {
 
 _STATEMENT = ["symbol", "statement_type"]
 
+# Aggregates that give the JSON document of a symbol's ratings, dividends or statement series.
+RATINGS_DOCUMENT_SQL = object_sql(
+    symbol="symbol",
+    recommendations=ordered_list_sql(
+        struct_sql(date="rating_date", firm="firm", rating="rating"), "rating_date, fact_id"
+    ),
+)
+DIVIDENDS_DOCUMENT_SQL = object_sql(
+    symbol="symbol",
+    dividends=ordered_list_sql(struct_sql(date="payment_date", dividend="dividend"), "payment_date"),
+)
+_DATES = "sort_array(array_distinct(flatten(collect_set(map_keys(amounts)))))"
+_SERIES = """array_sort(collect_list(struct(line_item, amounts)),
+    (a, b) -> if(a.line_item < b.line_item, -1, if(a.line_item > b.line_item, 1, 0)))"""
+STATEMENT_DOCUMENT_SQL = object_sql(
+    symbol="symbol",
+    statement_type="statement_type",
+    data=f"""map_from_entries(transform({_DATES}, day -> (
+        CAST(day AS STRING),
+        map_from_entries(transform({_SERIES}, line -> (line.line_item, line.amounts[day]))))))""",
+)
+
 
 def statement_lines(facts: DataFrame) -> DataFrame:
     """The current ``amount`` per symbol, ``statement_type``, ``period_end`` and ``line_item``."""
@@ -42,14 +65,19 @@ def statement_lines(facts: DataFrame) -> DataFrame:
     )
 
 
+def statement_series(facts: DataFrame) -> DataFrame:
+    """One row per statement and named ``line_item``, with its ``amounts`` by date."""
+    amounts = F.map_from_entries(F.sort_array(F.collect_list(F.struct("period_end", "amount"))))
+    lines = statement_lines(facts.where(F.isnotnull("line_item")))
+    return lines.groupBy(*_STATEMENT, "line_item").agg(amounts.alias("amounts"))
+
+
 def statement_grids(facts: DataFrame) -> DataFrame:
     """Each statement as a full grid of its dates and named line items, with null for the gaps."""
     lines = statement_lines(facts.where(F.isnotnull("line_item")))
     dates = lines.groupBy(*_STATEMENT).agg(F.collect_set("period_end").alias("dates"))
-    amounts = F.map_from_entries(F.collect_list(F.struct("period_end", "amount"))).alias("amounts")
-    series = lines.groupBy(*_STATEMENT, "line_item").agg(amounts)
     return (
-        splittable_join(series, dates, _STATEMENT)
+        splittable_join(statement_series(facts), dates, _STATEMENT)
         .withColumn("period_end", F.explode("dates"))
         .selectExpr(*_STATEMENT, "period_end", "line_item", "amounts[period_end] AS amount")
     )
@@ -57,31 +85,16 @@ def statement_grids(facts: DataFrame) -> DataFrame:
 
 def statement_documents(facts: DataFrame) -> DataFrame:
     """One JSON ``document`` per statement, mapping date to line item to amount, with its sizes."""
-
-    def sorted_map(key: Column | str, value: str) -> Column:
-        return F.map_from_entries(F.sort_array(F.collect_list(F.struct(key, value))))
-
-    periods = (
-        statement_grids(facts)
-        .groupBy(*_STATEMENT, "period_end")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("line_item", "amount"))).alias("cells"),
-            F.count("amount").alias("filled_cells"),
-        )
-    )
-    statements = periods.groupBy(*_STATEMENT).agg(
-        F.count("*").cast("int").alias("period_count"),
-        F.max(F.size("cells")).alias("line_count"),
-        F.sum("filled_cells").cast("int").alias("filled_cells"),
-        F.max("period_end").alias("latest_period"),
-        sorted_map(F.col("period_end").cast("string"), "cells").alias("periods"),
-    )
-    document = object_sql(
-        symbol="symbol",
-        statement_type="statement_type",
-        data="transform_values(periods, (day, cells) -> map_from_entries(cells))",
+    filled = F.size(F.array_compact(F.map_values("amounts")))
+    return to_envelope(
+        statement_series(facts),
+        _STATEMENT,
+        STATEMENT_DOCUMENT_SQL,
+        period_count=F.size(F.expr(_DATES)),
+        line_count=F.count("*").cast("int"),
+        filled_cells=F.sum(filled).cast("int"),
+        latest_period=F.array_max(F.expr(_DATES)),
     )
-    return statements.withColumn("document", F.expr(document)).drop("periods")
 
 
 def financials_wide(facts: DataFrame) -> DataFrame:
@@ -129,23 +142,3 @@ def dividend_payments(facts: DataFrame) -> DataFrame:
         .agg(F.max_by("amount", "fact_id").alias("dividend"))
         .where(F.isnotnull("dividend"))
     )
-
-
-def rating_documents(facts: DataFrame) -> DataFrame:
-    """One JSON ``document`` per symbol with its ratings, oldest first."""
-    record = struct_sql(date="rating_date", firm="firm", rating="rating")
-    return to_envelope(ratings(facts), "symbol", "recommendations", record, "rating_date, fact_id")
-
-
-def dividend_documents(facts: DataFrame) -> DataFrame:
-    """One JSON ``document`` per symbol with its dividend payments, oldest first."""
-    record = struct_sql(date="payment_date", dividend="dividend")
-    return to_envelope(dividend_payments(facts), "symbol", "dividends", record, "payment_date")
-
-
-def to_envelope(rows: DataFrame, key: str, field: str, record: str, order: str) -> DataFrame:
-    """One JSON ``document`` per key that lists its ordered records under ``field``."""
-    document = object_sql(**{key: key, field: ordered_list_sql(record, order)})
-    return rows.groupBy(key).agg(
-        F.count("*").alias("record_count"), F.expr(document).alias("document")
-    )

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions import bm25
 from corpusflow.functions.text import terms
-from corpusflow.operators.joins import splittable_join
+from corpusflow.operators.joins import broadcast_if_small, splittable_join
 from corpusflow.sources.scratch import materialize_measured
 
 
@@ -30,31 +30,44 @@ class KeywordIndex:
         )
         return cls(stored, totals["size"], totals["mean_length"] or 1.0)
 
-    def weights(self, columns: Sequence[str], wanted_terms: DataFrame | None = None) -> DataFrame:
-        """The BM25 ``weight`` of each ``term`` in each document, which ``columns`` must identify.
-
-        Given ``wanted_terms``, all other terms are dropped before anything is shuffled.
-        """
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if wanted_terms is None else rows.join(wanted_terms, "term", "left_semi")
-
-        measured = self.documents.withColumn("length", F.size("terms"))
-        occurrences = measured.select(*columns, "length", F.explode("terms").alias("term"))
-        counts = wanted(occurrences).groupBy(*columns, "length", "term").count()
-        presences = self.documents.select(F.explode(F.array_distinct("terms")).alias("term"))
-        holders = wanted(presences).groupBy("term").agg(F.count("*").alias("holders"))
-        weight = bm25.weight_sql(
-            "count", "length", "holders", f"{self.size}L", f"{self.mean_length!r}D"
-        )
-        return splittable_join(counts, holders, ["term"]).select(
-            *columns, "term", F.expr(weight).alias("weight")
-        )
+    def weights(self, columns: Sequence[str]) -> DataFrame:
+        """The BM25 ``weight`` of each ``term`` in each document, which ``columns`` must identify."""
+        counts = self._occurrences(columns).groupBy(*columns, "length", "term").count()
+        holders = self._presences().groupBy("term").agg(F.count("*").alias("holders"))
+        return splittable_join(counts, holders, ["term"]).select(*columns, "term", self._weight())
 
     def matches(self, searches: DataFrame, columns: Sequence[str]) -> DataFrame:
         """One row per search, document and shared term. A document's score is its summed ``weight``.
 
         ``searches`` has ``query_terms``, an array without repeats; its other columns are kept.
+        Terms that nobody asks for are dropped before the shuffle. That goes by the first of
+        ``columns``, so summing per document or per source needs no further one.
         """
         asked = searches.withColumn("term", F.explode("query_terms")).drop("query_terms")
-        return splittable_join(self.weights(columns, asked.select("term")), asked, ["term"])
+        holders = (
+            self._presences()
+            .join(asked.select("term"), "term", "left_semi")
+            .groupBy("term")
+            .agg(F.count("*").alias("holders"))
+        )
+        known = broadcast_if_small(splittable_join(asked, holders, ["term"]))
+        counts = (
+            self._occurrences(columns)
+            .join(known.select("term"), "term", "left_semi")
+            .repartition(columns[0])
+            .groupBy(*columns, "length", "term")
+            .count()
+        )
+        matched = splittable_join(counts, known, ["term"])
+        return matched.select(*asked.columns, *columns, self._weight())
+
+    def _occurrences(self, columns: Sequence[str]) -> DataFrame:
+        measured = self.documents.withColumn("length", F.size("terms"))
+        return measured.select(*columns, "length", F.explode("terms").alias("term"))
+
+    def _presences(self) -> DataFrame:
+        return self.documents.select(F.explode(F.array_distinct("terms")).alias("term"))
+
+    def _weight(self) -> Column:
+        totals = (f"{self.size}L", f"{self.mean_length!r}D")
+        return F.expr(bm25.weight_sql("count", "length", "holders", *totals)).alias("weight")

@@ -4,6 +4,7 @@ Lookup requests have ``request_id`` and a symbol as ``subject``, which must matc
 request that finds nothing gets one row with ``error`` set.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from corpusflow.functions.documents import document_or_error
 from corpusflow.functions.text import literal_sql
 from corpusflow.operators import fundamentals, prices
+from corpusflow.operators.envelopes import to_envelope
 from corpusflow.operators.joins import only_requested, with_errors
 from corpusflow.operators.ranking import number_rows
 from corpusflow.operators.responses import priced_quotes
@@ -29,6 +31,15 @@ INVALID_STATEMENT_TYPE = "Invalid statement_type: %s. Use 'income', 'balance', o
 
 LOOKUPS = tuple(NOT_FOUND)
 
+# The label of each lookup's section in the report on a symbol.
+REPORT_SECTIONS = {
+    "get_stock_info": "Stock Info",
+    "get_stock_history": "Stock History",
+    "get_financials": "Financials",
+    "get_recommendations": "Recommendations",
+    "get_dividends": "Dividends",
+}
+
 
 def error_sql(lookup: str) -> str:
     """Why a lookup of ``symbol`` found nothing."""
@@ -50,7 +61,7 @@ def get_stock_info(responses: DataFrame, requests: DataFrame) -> DataFrame:
 def get_stock_history(ticks: DataFrame, requests: DataFrame) -> DataFrame:
     """Bars at each request's ``interval_val``, over the ``period`` up to the symbol's last trade."""
     calls = requests.withColumnRenamed("subject", "symbol")
-    bars = prices.price_histories(only_requested(ticks, "symbol", requests), calls)
+    bars = prices.price_histories(ticks, calls)
     arguments = ("period", "interval_val")
     return _answer("get_stock_history", requests, bars, *arguments).drop(*arguments)
 
@@ -86,30 +97,33 @@ def ticker_report(
     facts = only_requested(facts, "symbol", requests)
 
     quotes = priced_quotes(only_requested(responses, "subject", requests))
-    bars = prices.price_histories(only_requested(ticks, "symbol", requests), calls)
+    bars = prices.price_histories(ticks, calls)
     income = fundamentals.statement_documents(facts.where("kind = 'income'"))
+    ratings, payments = fundamentals.ratings(facts), fundamentals.dividend_payments(facts)
     cells = F.col("period_count").cast("long") * F.col("line_count")
-    sections = {
-        ("Stock Info", "get_stock_info"): quotes.selectExpr(
-            "symbol", "1L AS record_count", "body AS document"
-        ),
-        ("Stock History", "get_stock_history"): prices.history_documents(bars),
-        ("Financials", "get_financials"): income.withColumn("record_count", cells),
-        ("Recommendations", "get_recommendations"): fundamentals.rating_documents(facts),
-        ("Dividends", "get_dividends"): fundamentals.dividend_documents(facts),
+
+    def listing(rows: DataFrame, document_sql: str, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+        return to_envelope(rows, keys, document_sql, record_count=F.count("*"))
+
+    documents = {
+        "get_stock_info": quotes.selectExpr("symbol", "1L AS record_count", "body AS document"),
+        "get_stock_history": listing(bars, prices.HISTORY_DOCUMENT_SQL, prices.HISTORY_CALL),
+        "get_financials": income.withColumn("record_count", cells),
+        "get_recommendations": listing(ratings, fundamentals.RATINGS_DOCUMENT_SQL),
+        "get_dividends": listing(payments, fundamentals.DIVIDENDS_DOCUMENT_SQL),
     }
 
-    def section(label: str, lookup: str, documents: DataFrame) -> DataFrame:
-        found = documents.select("symbol", "record_count", "document")
+    def section(lookup: str) -> DataFrame:
+        found = documents[lookup].select("symbol", "record_count", "document")
         return with_errors(calls, found, ["symbol"], F.expr(error_sql(lookup))).select(
             F.col("symbol").alias("subject"),
-            F.lit(label).alias("section"),
+            F.lit(REPORT_SECTIONS[lookup]).alias("section"),
             F.coalesce("record_count", F.lit(0)).alias("record_count"),
             "error",
             document_or_error().alias("result"),
         )
 
-    return reduce(DataFrame.union, (section(*name, rows) for name, rows in sections.items()))
+    return reduce(DataFrame.union, map(section, LOOKUPS))
 
 
 def stock_screen(responses: DataFrame, ticks: DataFrame, facts: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from corpusflow.sources.scratch import materialize
 
 Search = Callable[[DataFrame, DataFrame, int], DataFrame]
 
-_SCORES_AT_ONCE = 1 << 20
+_SCORES_AT_ONCE = 1 << 18
 
 
 def nearest(
@@ -175,9 +175,11 @@ def _best_matches(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 def _top_of_rows(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each row's ``k`` best scores are, rounded as in the final ranking, ties to the left."""
     scale = 10**SCORE_DECIMALS
-    last = -min(k, scores.shape[1])
-    threshold = np.partition(scores, last, axis=1)[:, [last]] - 1 / scale
-    rows, columns = np.nonzero(scores >= threshold)
+    # The k-th best of the maxima of a few stretches is a cheap lower bound on the k-th best score.
+    width = scores.shape[1]
+    maxima = np.maximum.reduceat(scores, np.arange(0, width, max(1, width // (3 * k))), axis=1)
+    floor = np.sort(maxima, axis=1)[:, [-min(k, width)]] - 1 / scale
+    rows, columns = np.divmod(np.flatnonzero(scores >= floor), width)
     close = scores[rows, columns]
     rounded = np.trunc(close * scale + np.copysign(0.5, close))
     in_order = np.lexsort((columns, -rounded, rows))

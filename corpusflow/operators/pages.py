@@ -1,5 +1,6 @@
 """From raw ``<page>`` records of a dump to pages, revisions and articles."""
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -56,6 +57,11 @@ def parse_pages(records: DataFrame) -> DataFrame:
     )
 
 
+def without_parsed_xml(pages: DataFrame) -> DataFrame:
+    """Keep the raw XML of malformed records only, which halves the size of parsed records."""
+    return pages.withColumn("page_xml", F.when(~F.col("well_formed"), F.col("page_xml")))
+
+
 def explode_revisions(pages: DataFrame) -> DataFrame:
     """One row per revision of each well-formed page; a page without any keeps one row."""
     page = ["dump_date", "page_id", "title", "ns", "redirect_title"]
@@ -125,9 +131,10 @@ def to_articles(pages: DataFrame) -> DataFrame:
     return flatten_articles(pick_revision(filter_articles(pages)), "dump_date")
 
 
-def to_snapshots(articles: DataFrame) -> DataFrame:
-    """One article per dump and page: of a page listed twice, the highest revision."""
-    return latest_per_key(articles, ["dump_date", "page_id"], ["revision_id"])
+def one_per_page(articles: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Of a page that is listed twice, the highest revision. Articles need a page id to count."""
+    identified = articles.where(F.isnotnull("page_id"))
+    return latest_per_key(identified, ["page_id", *within], ["revision_id"])
 
 
 def page_census(pages: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Open, high, low, close and volume bars from trades.
 
-Ticks are reduced to one-minute bars first and everything else is rolled up from those. However
-many ticks a symbol has, its bars are bounded by the calendar.
+Ticks are reduced to the finest bars that are needed, and all others are rolled up from those.
+However many ticks a symbol has, its bars are bounded by the calendar.
 """
 
 from collections.abc import Sequence
@@ -13,10 +13,12 @@ from corpusflow.functions.documents import object_sql, ordered_list_sql, struct_
 from corpusflow.functions.periods import (
     INTERVALS,
     INTRADAY_INTERVALS,
+    PERIODS,
     bar_label_sql,
     bar_start_sql,
     period_start_sql,
 )
+from corpusflow.operators.envelopes import to_envelope
 from corpusflow.operators.joins import broadcast_if_small, splittable_join
 from corpusflow.sources.scratch import materialize
 
@@ -51,11 +53,15 @@ def trades(ticks: DataFrame) -> DataFrame:
     return ticks.where(F.isnotnull("price")).distinct()
 
 
-def trade_bars(traded: DataFrame, interval: str, *keys: Column | str) -> DataFrame:
-    """Bars of distinct trades per symbol and ``keys``. Ticks of one instant follow ``tick_id``."""
+def trade_bars(traded: DataFrame, interval: str | None, *keys: Column | str) -> DataFrame:
+    """Bars of distinct trades per symbol and ``keys``. Ticks of one instant follow ``tick_id``.
+
+    Without ``interval``, each trade names its own in ``interval_val``.
+    """
     sequence = F.struct("ts", "tick_id")
-    bar_start = F.expr(bar_start_sql("ts", f"'{interval}'")).alias("bar_start")
-    return traded.groupBy("symbol", bar_start, *keys).agg(
+    bar_start = bar_start_sql("ts", f"'{interval}'" if interval else "interval_val")
+    # This aggregate sorts by its keys, which is much faster with the more varied key first.
+    return traded.groupBy(F.expr(bar_start).alias("bar_start"), "symbol", *keys).agg(
         F.min_by("price", sequence).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
@@ -83,17 +89,26 @@ def bars_at_all_intervals(ticks: DataFrame) -> DataFrame:
     )
 
 
-def history_pieces(ticks: DataFrame) -> DataFrame:
-    """Bars from which any period and interval can be rolled up, with the symbol's last time.
+def history_pieces(ticks: DataFrame, calls: DataFrame | None = None) -> DataFrame:
+    """Bars from which any of ``calls``, or any call at all, can be rolled up, with ``as_of``.
 
-    Periods end at that time, ``as_of``, and reach back whole days or months, so they all start at
-    its time of day. Cutting the one-minute bars there leaves each wholly in or out of any period.
+    Periods end at ``as_of``, the symbol's last trade, and reach back whole days or months, so they
+    all start at its time of day. Cutting the bars there leaves each wholly in or out of any period.
+    Given ``calls``, a symbol's bars reach back no further, and are no finer, than they need.
     """
-    priced = ticks.where(F.isnotnull("price"))
-    last_times = broadcast_if_small(priced.groupBy("symbol").agg(F.max("ts").alias("as_of")))
+    needs = ticks.where(F.isnotnull("price")).groupBy("symbol").agg(F.max("ts").alias("as_of"))
+    if calls is None:
+        needs = needs.withColumns({"period": F.lit("max"), "interval_val": F.lit("1m")})
+    else:
+        needs = needs.join(calls, "symbol")
+    any_intraday = F.bool_or(F.col("interval_val").isin(*INTRADAY_INTERVALS))
+    needs = needs.groupBy("symbol", "as_of").agg(
+        F.min(F.expr(period_start_sql("as_of", "period"))).alias("since"),
+        F.when(any_intraday, "1m").otherwise("1d").alias("interval_val"),
+    )
+    needed = ticks.join(broadcast_if_small(needs), "symbol").where("ts >= since").drop("since")
     later_in_day = F.expr(f"{_time_of_day('ts')} > {_time_of_day('as_of')}").alias("later_in_day")
-    pieces = trade_bars(trades(ticks).join(last_times, "symbol"), "1m", "as_of", later_in_day)
-    return pieces.drop("bar_start", "later_in_day")
+    return trade_bars(trades(needed), None, "as_of", later_in_day).drop("bar_start", "later_in_day")
 
 
 def price_histories(ticks: DataFrame, calls: DataFrame) -> DataFrame:
@@ -101,19 +116,26 @@ def price_histories(ticks: DataFrame, calls: DataFrame) -> DataFrame:
 
     Unknown codes give no bars.
     """
-    wanted = calls.select(*HISTORY_CALL).where(F.col("interval_val").isin(*INTERVALS)).distinct()
+    is_known = F.col("period").isin(*PERIODS) & F.col("interval_val").isin(*INTERVALS)
+    wanted = calls.select(*HISTORY_CALL).where(is_known).distinct()
     in_period = F.col("opened_at") >= F.expr(period_start_sql("as_of", "period"))
-    pieces = splittable_join(history_pieces(ticks), wanted, ["symbol"]).where(in_period)
+    pieces = splittable_join(history_pieces(ticks, wanted), wanted, ["symbol"]).where(in_period)
     return _roll_up(pieces, HISTORY_CALL).select(*HISTORY_CALL, "bar_start", *BAR_VALUES)
 
 
-def history_documents(bars: DataFrame, *summaries: Column) -> DataFrame:
-    """One JSON ``document`` per symbol, period and interval, with any further aggregates."""
-    return bars.groupBy(*HISTORY_CALL).agg(
-        F.count("*").alias("record_count"),
-        *summaries,
-        F.expr(HISTORY_DOCUMENT_SQL).alias("document"),
-    )
+def history_documents(ticks: DataFrame) -> DataFrame:
+    """One JSON ``document`` per symbol with all its daily bars, and a summary of them."""
+    call = {"period": F.lit("max"), "interval_val": F.lit("1d")}
+    return to_envelope(
+        trade_bars(trades(ticks), "1d").withColumns(call),
+        HISTORY_CALL,
+        HISTORY_DOCUMENT_SQL,
+        bar_count=F.count("*").cast("int"),
+        first_date=F.min("bar_start").cast("date"),
+        last_date=F.max("bar_start").cast("date"),
+        last_close=F.max_by("close", "bar_start"),
+        total_volume=F.sum("volume"),
+    ).drop(*call)
 
 
 def price_change(ticks: DataFrame, period: str) -> DataFrame:
@@ -136,7 +158,7 @@ def history_with_dividends(ticks: DataFrame, payments: DataFrame) -> DataFrame:
     """
     closes = (
         ticks.where(F.isnotnull("price"))
-        .groupBy("symbol", F.col("ts").cast("date").alias("trade_date"))
+        .groupBy(F.col("ts").cast("date").alias("trade_date"), "symbol")
         .agg(F.max_by("price", F.struct("ts", "tick_id")).alias("close"))
     )
     paid = payments.where("dividend > 0").withColumnRenamed("payment_date", "trade_date")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from corpusflow.operators.changes import CHANGE_TYPE, COMMIT_TIME, VERSION, distinct_changes
 from corpusflow.operators.chunks import chunk_text
 from corpusflow.operators.cleaning import strip_markup
-from corpusflow.operators.pages import outcome, to_articles, to_snapshots
+from corpusflow.operators.pages import one_per_page, outcome
 from corpusflow.operators.ranking import Order, top_per_key
+from corpusflow.sources.scratch import materialize
 
 STAGES = ("records", "pages", "articles", "latest", "non_empty", "chunks")
 
@@ -97,16 +98,19 @@ def stage_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def stage_counts_by_dump(pages: DataFrame) -> DataFrame:
     """The rows that each dump leaves at every stage of the article job, without running the job."""
-    parsed = pages.groupBy("dump_date").agg(
+    first = F.get("revisions", 0)
+    content = [first[name].alias(name) for name in ("revision_id", "text")]
+    records = materialize(pages.select("dump_date", "page_id", outcome().alias("outcome"), *content))
+    is_article = F.col("outcome") == "article"
+    parsed = records.groupBy("dump_date").agg(
         F.count("*").alias("records"),
-        F.count_if("well_formed").alias("pages"),
-        F.count_if(outcome() == "article").alias("articles"),
+        F.count_if(F.col("outcome") != "malformed").alias("pages"),
+        F.count_if(is_article).alias("articles"),
     )
-    # One row per dump, so this window is as small as the calendar.
-    dumps = pages.select("dump_date").distinct()
-    dumps = dumps.withColumn("commit", F.row_number().over(Window.orderBy("dump_date")))
-    articles = to_articles(pages).select("dump_date", "page_id", "revision_id", "text")
-    merged = _chunks_after_merge(to_snapshots(articles).join(F.broadcast(dumps), "dump_date"))
+    # With one row per dump date, this window and this broadcast are bounded by the calendar.
+    commits = parsed.select("dump_date", F.rank().over(Window.orderBy("dump_date")).alias("commit"))
+    snapshots = one_per_page(records.where(is_article), within=["dump_date"])
+    merged = _chunks_after_merge(snapshots.join(F.broadcast(commits), "dump_date"))
     stored = merged.groupBy("dump_date").agg(
         F.count("*").alias("latest"),
         F.count_if(F.col("chunk_count") > 0).alias("non_empty"),

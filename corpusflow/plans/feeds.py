@@ -26,7 +26,7 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_changes(spark: SparkSession, data_dir: str, starting_version: int = 0) -> DataFrame:
     """Store the exported changes as a feed and catch up on it from a version on."""
     feed = ChangeFeed(spark, scratch_path(spark, "feed"))
-    feed.append(_changes(spark, data_dir), label="export")
+    feed.append_commits(_changes(spark, data_dir), label="export")
     return feed.read_changes(starting_version)
 
 

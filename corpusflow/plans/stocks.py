@@ -60,17 +60,7 @@ def ohlcv_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON document per symbol with its whole daily history, and a summary of it."""
-    traded = prices.trades(read_dataset(spark, data_dir, "price_ticks"))
-    call = {"period": F.lit("max"), "interval_val": F.lit("1d")}
-    documents = prices.history_documents(
-        prices.trade_bars(traded, "1d").withColumns(call),
-        F.count("*").cast("int").alias("bar_count"),
-        F.min("bar_start").cast("date").alias("first_date"),
-        F.max("bar_start").cast("date").alias("last_date"),
-        F.max_by("close", "bar_start").alias("last_close"),
-        F.sum("volume").alias("total_volume"),
-    )
-    return documents.drop(*call, "record_count")
+    return prices.history_documents(read_dataset(spark, data_dir, "price_ticks"))
 
 
 def history_with_dividends(spark: SparkSession, data_dir: str) -> DataFrame:

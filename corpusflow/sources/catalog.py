@@ -1,5 +1,7 @@
 """Giving stored tables names in the session catalog."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -26,17 +28,20 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse whose files last as long as the application."""
-        return cls(spark, "corpusflow_scratch", scratch_path(spark, "warehouse"))
+        return cls(spark, f"scratch_{uuid.uuid4().hex[:12]}", scratch_path(spark, "warehouse"))
 
     def path(self, name: str) -> str:
         """Where the table or checkpoint of this name is stored."""
         return f"{self.location}/{name}"
 
-    def ensure_table(self, name: str, like_or_schema: DataFrame | StructType | str) -> Table:
+    def ensure_table(
+        self, name: str, like_or_schema: Table | DataFrame | StructType | str
+    ) -> Table:
         """Open and publish a table. It is empty if it is new; rows that it holds stay."""
-        is_like = isinstance(like_or_schema, DataFrame)
-        schema = like_or_schema.schema if is_like else like_or_schema
-        table = Table(self.spark, self.path(name), schema)
+        table = like_or_schema
+        if not isinstance(table, Table):
+            schema = table.schema if isinstance(table, DataFrame) else table
+            table = Table(self.spark, self.path(name), schema)
         self.publish(name, table)
         return table
 

@@ -14,6 +14,10 @@ class ChangeFeed(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.ARTICLE_CHANGE, partition_by=[VERSION])
 
+    def append_commits(self, changes: DataFrame, label: str) -> int:
+        """Append the changes of many commits without each task writing a file for each commit."""
+        return self.append(changes.hint("rebalance", VERSION), label)
+
     def read_changes(self, starting_version: int = 0) -> DataFrame:
         """The changes from a version on, each once however often it was delivered."""
         return distinct_changes(self.read().where(F.col(VERSION) >= starting_version))

@@ -65,6 +65,10 @@ class Table:
         """The labels of all finished writes, oldest first."""
         return [write.label for write in self._writes()]
 
+    def last_write_number(self) -> int:
+        """A number that rises with every finished write; 0 before the first."""
+        return max((int(write.number) for write in self._writes()), default=0)
+
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer use, for a retention job to remove."""
         live = self._live_writes()
@@ -72,13 +76,15 @@ class Table:
 
     def view_sql(self) -> str:
         """A query for the current rows that names nothing but their files."""
-        return f"SELECT {_quoted(self.schema.names)} FROM {self._scan_sql(self._live_writes())}"
+        # An empty partitioned write leaves no file that a view could take the schema from.
+        writes = [] if self.partition_by and self.read().isEmpty() else self._live_writes()
+        typed = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
+        return f"SELECT {', '.join(typed)} FROM {self._scan_sql(writes)}"
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> int:
         if not re.fullmatch(r"[\w-]*", label, re.ASCII):
             raise ValueError(f"A label may hold only letters, digits, _ and -: {label!r}")
-        number = max((int(write.number) for write in self._writes()), default=0) + 1
-        write = Write(f"{number:09d}", kind, label, uuid.uuid4().hex[:8])
+        write = Write(f"{self.last_write_number() + 1:09d}", kind, label, uuid.uuid4().hex[:8])
         written = Observation()
         counted = rows.select(*self.schema.names).observe(written, F.count("*").alias("rows"))
         counted.write.options(**{"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}).parquet(
@@ -140,7 +146,7 @@ class KeyedTable(Table):
         """Merge a batch, unless one with this label has been merged. Returns its row count."""
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        merged = self.append(rows, label)
+        merged = self.append(rows, label) if self._writes() else self.overwrite(rows, label)
         writes = self._live_writes()
         if len(writes) > self.compact_after:
             newest = self._newest_sql("{stored}", writes)

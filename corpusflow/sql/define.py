@@ -49,6 +49,24 @@ def define_function(
     )
 
 
+def define_keyed_function(
+    name: str, comment: str, rows: DataFrame, keys: Sequence[str], document_sql: str, error: str
+) -> None:
+    """Define a function of ``keys`` that aggregates their rows to a document.
+
+    The arguments are joined in first, so no document is built for a key that nobody asks for.
+    """
+    query = f"""
+        SELECT max(document) FROM (
+          SELECT {document_sql} AS document
+          FROM (SELECT {", ".join(f"{key} AS wanted_{key}" for key in keys)})
+          JOIN {view(name, rows)} stored
+            ON {" AND ".join(f"stored.{key} = wanted_{key}" for key in keys)}
+          GROUP BY {", ".join(keys)}
+        )"""
+    define_function(rows.sparkSession, name, comment, keys, {}, query, error)
+
+
 def or_default_sql(argument: str, defaults: Defaults) -> str:
     """An argument, or its default if the caller passed null."""
     return f"coalesce({argument}, {_value(defaults[argument])})"

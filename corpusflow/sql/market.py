@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame
 
 from corpusflow.functions.periods import bar_start_sql, period_start_sql
 from corpusflow.operators import fundamentals, prices
+from corpusflow.operators.fundamentals import (
+    DIVIDENDS_DOCUMENT_SQL,
+    RATINGS_DOCUMENT_SQL,
+    STATEMENT_DOCUMENT_SQL,
+)
 from corpusflow.operators.market import error_sql
 from corpusflow.operators.responses import priced_quotes
-from corpusflow.sql.define import define_function, view
+from corpusflow.sql.define import define_function, define_keyed_function, view
 
 
 def register_market_functions(responses: DataFrame, ticks: DataFrame, facts: DataFrame) -> None:
@@ -18,20 +23,18 @@ def register_market_functions(responses: DataFrame, ticks: DataFrame, facts: Dat
     - ``get_recommendations(symbol)``
     - ``get_dividends(symbol)``
     """
-    quotes = priced_quotes(responses).withColumnRenamed("body", "document")
-    statements = fundamentals.statement_documents(facts)
-    _define_lookup("get_stock_info", "The latest quote of a symbol", quotes)
+    quotes, series = priced_quotes(responses), fundamentals.statement_series(facts)
+    ratings, payments = fundamentals.ratings(facts), fundamentals.dividend_payments(facts)
+    _define("get_stock_info", "The latest quote", quotes, "max(body)")
     _define_history(ticks)
-    _define_lookup("get_financials", "A financial statement", statements, "statement_type")
-    _define_lookup("get_recommendations", "Analyst ratings", fundamentals.rating_documents(facts))
-    _define_lookup("get_dividends", "Dividend payments", fundamentals.dividend_documents(facts))
+    _define("get_financials", "A statement", series, STATEMENT_DOCUMENT_SQL, "statement_type")
+    _define("get_recommendations", "The analyst ratings", ratings, RATINGS_DOCUMENT_SQL)
+    _define("get_dividends", "The dividend payments", payments, DIVIDENDS_DOCUMENT_SQL)
 
 
-def _define_lookup(name: str, comment: str, documents: DataFrame, *arguments: str) -> None:
-    parameters = ["symbol", *arguments]
-    matching = " AND ".join(f"stored.{each} = {name}.{each}" for each in parameters)
-    query = f"SELECT max(document) FROM {view(name, documents)} stored WHERE {matching}"
-    define_function(documents.sparkSession, name, comment, parameters, {}, query, error_sql(name))
+def _define(name: str, content: str, rows: DataFrame, document_sql: str, *arguments: str) -> None:
+    comment, keys = f"{content} of a symbol", ["symbol", *arguments]
+    define_keyed_function(name, comment, rows, keys, document_sql, error_sql(name))
 
 
 def _define_history(ticks: DataFrame) -> None:

@@ -8,7 +8,13 @@ from corpusflow.functions.text import literal_sql, term_set_sql
 from corpusflow.operators import registry
 from corpusflow.operators.paging import on_page_sql, page_blocks_sql
 from corpusflow.operators.ranking import number_rows
-from corpusflow.sql.define import define_function, or_default_sql, ranked_sql, view
+from corpusflow.sql.define import (
+    define_function,
+    define_keyed_function,
+    or_default_sql,
+    ranked_sql,
+    view,
+)
 
 _NO_COMPANY = f"{literal_sql(registry.NO_COMPANY)} || company_number"
 
@@ -62,18 +68,10 @@ def _define_search(companies: DataFrame) -> None:
 
 
 def _define_profile(companies: DataFrame) -> None:
-    profile = object_sql(**{name: name for name in registry.COMPANY_COLUMNS})
-    profiles = view("profiles", companies.selectExpr("company_number AS number", f"{profile} AS json"))
-    query = f"SELECT max(json) FROM {profiles} WHERE number = company_number"
-    comment = "The registry profile of a company"
-    define_function(
-        companies.sparkSession,
-        "get_company_profile",
-        comment,
-        ["company_number"],
-        {},
-        query,
-        _NO_COMPANY,
+    fields = {name: f"max({name})" for name in registry.COMPANY_COLUMNS}
+    comment, keys = "The registry profile of a company", ["company_number"]
+    define_keyed_function(
+        "get_company_profile", comment, companies, keys, object_sql(**fields), _NO_COMPANY
     )
 
 
@@ -81,7 +79,7 @@ def _define_listing(
     name: str, listed: str, companies: DataFrame, records: DataFrame, kind: registry.RecordList
 ) -> None:
     paging = {"items_per_page": kind.page_size, "start_index": 0}
-    distinct = records.dropDuplicates(["company_number", kind.key])
+    distinct = records.distinct()
     counts = distinct.groupBy("company_number").agg(F.count("*").alias("total"))
     totals = companies.select("company_number").join(counts, "company_number", "left").fillna(0)
     numbered = number_rows(distinct, ["company_number"], kind.order)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from corpusflow import schemas
 from corpusflow.functions.embedders import HASHING_EMBEDDER, Embedder
-from corpusflow.jobs.ingest import hold_parsed
 from corpusflow.operators.changes import (
     CHANGE_TYPE,
     VERSION,
@@ -16,10 +15,11 @@ from corpusflow.operators.changes import (
 )
 from corpusflow.operators.chunks import chunk_columns, chunk_text, explode_chunks
 from corpusflow.operators.cleaning import clean_changes
-from corpusflow.operators.pages import to_articles
+from corpusflow.operators.pages import to_articles, without_parsed_xml
 from corpusflow.operators.ranking import latest_per_key
 from corpusflow.operators.retrieval import embed_text
 from corpusflow.sources.feed import ChangeFeed
+from corpusflow.sources.scratch import cached
 from corpusflow.sources.tables import DELETED, KeyedTable, Table
 from corpusflow.streaming.batches import process_available
 
@@ -69,23 +69,28 @@ def follow_into_index(
     index: KeyedTable,
     checkpoint: str,
     embedder: Embedder = HASHING_EMBEDDER,
+    cleaned: KeyedTable | None = None,
 ) -> list[int]:
     """Clean, cut and embed the changed articles, replacing all chunks of each at once.
 
     An article that is deleted or left without text gets a single row that deletes its chunks.
+    Given ``cleaned``, the same pass also keeps that table as ``incremental_clean`` would.
     """
 
-    def merge(batch: DataFrame, label: str) -> int:
-        chunked = chunk_text(_cleaned_net_changes(batch), "text_cleaned")
-        rows = explode_chunks(chunked, keep_empty=True).select(
+    def merge_chunks(articles: DataFrame, label: str) -> int:
+        rows = explode_chunks(chunk_text(articles, "text_cleaned"), keep_empty=True).select(
             *chunk_columns(), *_ORIGIN, F.isnull("chunk_text").alias(DELETED)
         )
-        rows.persist()
-        try:
+        with cached(rows):
             chunks.upsert(rows, label)
             return index.upsert(embed_text(rows, "chunk_text", embedder), label)
-        finally:
-            rows.unpersist()
+
+    def merge(batch: DataFrame, label: str) -> int:
+        if cleaned is None:
+            return merge_chunks(_cleaned_net_changes(batch), label)
+        with cached(_cleaned_net_changes(batch)) as articles:
+            cleaned.upsert(articles, label)
+            return merge_chunks(articles, label)
 
     return process_available(changes, checkpoint, merge)
 
@@ -100,7 +105,7 @@ def replicate_changes(changes: DataFrame, replica: ChangeFeed, checkpoint: str)
         first, last = batch.agg(F.min(VERSION), F.max(VERSION)).first()
         held = replica.read().where(F.col(VERSION).between(first, last))
         new = distinct_changes(batch).join(held, ["page_id", VERSION, CHANGE_TYPE], "left_anti")
-        return replica.append(new, label)
+        return replica.append_commits(new, label)
 
     return process_available(changes, checkpoint, append_new)
 
@@ -114,13 +119,10 @@ def follow_dumps(
     """
 
     def merge(batch: DataFrame, label: str) -> int:
-        parsed = hold_parsed(batch)
-        try:
+        with cached(without_parsed_xml(batch)) as parsed:
             malformed.append(parsed.where("NOT well_formed"), label)
             newest = latest_per_key(to_articles(parsed), articles.key, articles.version)
             return articles.upsert(newest, label)
-        finally:
-            parsed.unpersist()
 
     return process_available(pages, checkpoint, merge)
 
