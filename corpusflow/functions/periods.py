@@ -1,4 +1,8 @@
-"""The period and interval codes of price histories. Nothing here depends on the session's zone."""
+"""The period and interval codes of price histories.
+
+Bars are placed by counting whole minutes since 1970-01-01. That is far cheaper than timestamp
+arithmetic, and nothing here depends on the session's time zone.
+"""
 
 # Periods that reach back a calendar span; `ytd` and `max` complete the list.
 PERIOD_SPANS = {
@@ -32,14 +36,23 @@ INTERVALS = (*INTERVAL_MINUTES, *INTERVAL_UNITS)
 INTRADAY_INTERVALS = tuple(code for code, length in INTERVAL_MINUTES.items() if length < 1440)
 
 
-def bar_start_sql(time: str, interval: str) -> str:
-    """The start of the bar that holds a time; null for an unknown interval code."""
-    day = f"CAST({time} AS DATE)"
-    minute = f"(unix_date({day}) * 1440L + hour({time}) * 60 + minute({time}))"
-    first_minute = f"({minute} - pmod({minute}, {_case(interval, INTERVAL_MINUTES)}))"
-    fixed = f"TIMESTAMP_NTZ '1970-01-01' + {first_minute} * INTERVAL 1 MINUTE"
-    first_days = {code: f"trunc({day}, '{unit}')" for code, unit in INTERVAL_UNITS.items()}
-    return f"coalesce(CAST({_case(interval, first_days)} AS TIMESTAMP_NTZ), {fixed})"
+def minute_sql(time: str) -> str:
+    """The number of the minute that holds a time."""
+    return f"(unix_date(CAST({time} AS DATE)) * 1440L + hour({time}) * 60 + minute({time}))"
+
+
+def time_sql(minute: str) -> str:
+    """The time at which a numbered minute starts."""
+    return f"(TIMESTAMP_NTZ '1970-01-01' + {minute} * INTERVAL 1 MINUTE)"
+
+
+def first_minute_sql(minute: str, interval: str) -> str:
+    """The first minute of the bar that holds a minute; null for an unknown interval code."""
+    day = f"date_from_unix_date(CAST(floor({minute} / 1440) AS INT))"
+    starts = {code: f"{minute} - pmod({minute}, {n})" for code, n in INTERVAL_MINUTES.items()}
+    for code, unit in INTERVAL_UNITS.items():
+        starts[code] = f"unix_date(trunc({day}, '{unit}')) * 1440L"
+    return _case(interval, starts)
 
 
 def period_start_sql(as_of: str, period: str) -> str:
@@ -58,8 +71,8 @@ def period_start_sql(as_of: str, period: str) -> str:
 
 def bar_label_sql(bar_start: str, interval: str) -> str:
     """A bar's start as text: the date, followed by the time only for bars shorter than a day."""
-    intraday = ", ".join(f"'{code}'" for code in INTRADAY_INTERVALS)
-    return f"left(CAST({bar_start} AS STRING), if({interval} IN ({intraday}), 19, 10))"
+    width = f"if({interval} IN {INTRADAY_INTERVALS}, 19, 10)"
+    return f"left(CAST({bar_start} AS STRING), {width})"
 
 
 def _case(code: str, results: dict) -> str:

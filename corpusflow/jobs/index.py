@@ -14,7 +14,7 @@ from corpusflow.models.cells import CellIndex, cells_for
 from corpusflow.operators import retrieval
 from corpusflow.operators.changes import require_unique_key
 from corpusflow.operators.chunks import article_chunks
-from corpusflow.operators.profiles import preview
+from corpusflow.operators.profiles import chunk_preview
 from corpusflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -28,8 +28,7 @@ def write_chunks(
     if log.isEnabledFor(logging.INFO):
         articles = chunks.read().where("chunk_index = '0'").count()
         log.info("Cut %d articles into %d chunks, starting with:", articles, written)
-        order = ["parent_id", F.col("chunk_index").cast("int")]
-        for chunk in preview(chunks.read(), order, n=5, truncate=100).collect():
+        for chunk in chunk_preview(chunks.read()).collect():
             log.info("  %s #%s: %s", chunk.title, chunk.chunk_index, chunk.chunk_text)
     return written
 
@@ -113,7 +112,7 @@ class VectorIndex:
         path = f"{self.table.path}_cells/{self.table.last_write_number()}"
         return CellIndex(self.table.spark, path, self.table.schema[self.key].dataType.simpleString())
 
-    def _typical_queries(self, stored: DataFrame, count: int = 256, words: int = 4) -> DataFrame:
+    def _typical_queries(self, stored: DataFrame, count: int = 200, words: int = 4) -> DataFrame:
         """Query vectors of a few consecutive words, each from a different row."""
         rows = stored.where(has_terms(self.text)).orderBy(F.xxhash64(self.key)).limit(count)
         start = F.pmod(F.hash(self.key), F.size("terms")) + 1

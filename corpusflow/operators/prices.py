@@ -15,11 +15,13 @@ from corpusflow.functions.periods import (
     INTRADAY_INTERVALS,
     PERIODS,
     bar_label_sql,
-    bar_start_sql,
+    first_minute_sql,
+    minute_sql,
     period_start_sql,
+    time_sql,
 )
 from corpusflow.operators.envelopes import to_envelope
-from corpusflow.operators.joins import broadcast_if_small, splittable_join
+from corpusflow.operators.joins import broadcast_if_small
 from corpusflow.sources.scratch import materialize
 
 BAR_VALUES = ("open", "high", "low", "close", "volume")
@@ -56,12 +58,13 @@ def trades(ticks: DataFrame) -> DataFrame:
 def trade_bars(traded: DataFrame, interval: str | None, *keys: Column | str) -> DataFrame:
     """Bars of distinct trades per symbol and ``keys``. Ticks of one instant follow ``tick_id``.
 
-    Without ``interval``, each trade names its own in ``interval_val``.
+    Without ``interval``, each trade names its own in ``interval_val``. A bar is known by its
+    ``first_minute``.
     """
     sequence = F.struct("ts", "tick_id")
-    bar_start = bar_start_sql("ts", f"'{interval}'" if interval else "interval_val")
+    start = first_minute_sql(minute_sql("ts"), f"'{interval}'" if interval else "interval_val")
     # This aggregate sorts by its keys, which is much faster with the more varied key first.
-    return traded.groupBy(F.expr(bar_start).alias("bar_start"), "symbol", *keys).agg(
+    return traded.groupBy(F.expr(start).alias("first_minute"), "symbol", *keys).agg(
         F.min_by("price", sequence).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
@@ -72,6 +75,11 @@ def trade_bars(traded: DataFrame, interval: str | None, *keys: Column | str) ->
     )
 
 
+def bar_start() -> Column:
+    """The time at which a bar starts."""
+    return F.expr(time_sql("first_minute")).alias("bar_start")
+
+
 def bars_at_all_intervals(ticks: DataFrame) -> DataFrame:
     """Every symbol's whole history at each of the 13 intervals."""
 
@@ -85,49 +93,57 @@ def bars_at_all_intervals(ticks: DataFrame) -> DataFrame:
     return (
         minutes.unionByName(intraday)
         .unionByName(roll_up(roll_up(minutes, ["1d"]), longer))
-        .select("symbol", "interval_val", "bar_start", *BAR_VALUES, "tick_count")
+        .select("symbol", "interval_val", bar_start(), *BAR_VALUES, "tick_count")
     )
 
 
-def history_pieces(ticks: DataFrame, calls: DataFrame | None = None) -> DataFrame:
-    """Bars from which any of ``calls``, or any call at all, can be rolled up, with ``as_of``.
+def last_trades(ticks: DataFrame) -> DataFrame:
+    """The time of each symbol's last trade, ``as_of``, at which all its periods end."""
+    return ticks.where(F.isnotnull("price")).groupBy("symbol").agg(F.max("ts").alias("as_of"))
+
 
-    Periods end at ``as_of``, the symbol's last trade, and reach back whole days or months, so they
-    all start at its time of day. Cutting the bars there leaves each wholly in or out of any period.
-    Given ``calls``, a symbol's bars reach back no further, and are no finer, than they need.
+def history_pieces(ticks: DataFrame, interval: str | None) -> DataFrame:
+    """``trade_bars`` that each lie wholly inside or outside any period. Ticks need ``as_of``.
+
+    Periods reach back whole days or months from ``as_of``, so they all start at its time of day.
+    It is enough to cut the bars there.
     """
-    needs = ticks.where(F.isnotnull("price")).groupBy("symbol").agg(F.max("ts").alias("as_of"))
-    if calls is None:
-        needs = needs.withColumns({"period": F.lit("max"), "interval_val": F.lit("1m")})
-    else:
-        needs = needs.join(calls, "symbol")
-    any_intraday = F.bool_or(F.col("interval_val").isin(*INTRADAY_INTERVALS))
-    needs = needs.groupBy("symbol", "as_of").agg(
-        F.min(F.expr(period_start_sql("as_of", "period"))).alias("since"),
-        F.when(any_intraday, "1m").otherwise("1d").alias("interval_val"),
-    )
-    needed = ticks.join(broadcast_if_small(needs), "symbol").where("ts >= since").drop("since")
     later_in_day = F.expr(f"{_time_of_day('ts')} > {_time_of_day('as_of')}").alias("later_in_day")
-    return trade_bars(trades(needed), None, "as_of", later_in_day).drop("bar_start", "later_in_day")
+    return trade_bars(trades(ticks), interval, later_in_day).drop("later_in_day")
 
 
 def price_histories(ticks: DataFrame, calls: DataFrame) -> DataFrame:
     """The bars of each distinct ``symbol``, ``period`` and ``interval_val`` among ``calls``.
 
-    Unknown codes give no bars.
+    Unknown codes give no bars, so a symbol has at most 11 x 13 calls. Its ticks are aggregated once
+    for all of them, no further back and no finer than they need.
     """
     is_known = F.col("period").isin(*PERIODS) & F.col("interval_val").isin(*INTERVALS)
-    wanted = calls.select(*HISTORY_CALL).where(is_known).distinct()
-    in_period = F.col("opened_at") >= F.expr(period_start_sql("as_of", "period"))
-    pieces = splittable_join(history_pieces(ticks, wanted), wanted, ["symbol"]).where(in_period)
-    return _roll_up(pieces, HISTORY_CALL).select(*HISTORY_CALL, "bar_start", *BAR_VALUES)
+    any_intraday = F.bool_or(F.col("interval_val").isin(*INTRADAY_INTERVALS))
+    symbols = broadcast_if_small(
+        calls.select(*HISTORY_CALL)
+        .where(is_known)
+        .distinct()
+        .join(last_trades(ticks), "symbol")
+        .withColumn("since", F.expr(period_start_sql("as_of", "period")))
+        .groupBy("symbol", "as_of")
+        .agg(
+            F.collect_list(F.struct("period", "interval_val", "since")).alias("calls"),
+            F.min("since").alias("earliest"),
+            F.when(any_intraday, "1m").otherwise("1d").alias("interval_val"),
+        )
+    )
+    needed = ticks.join(symbols, "symbol").where("ts >= earliest").drop("calls", "earliest")
+    pieces = history_pieces(needed, None).join(symbols.select("symbol", "calls"), "symbol")
+    in_period = pieces.select("*", F.inline("calls")).where("opened_at >= since")
+    return _roll_up(in_period, HISTORY_CALL).select(*HISTORY_CALL, bar_start(), *BAR_VALUES)
 
 
 def history_documents(ticks: DataFrame) -> DataFrame:
     """One JSON ``document`` per symbol with all its daily bars, and a summary of them."""
     call = {"period": F.lit("max"), "interval_val": F.lit("1d")}
     return to_envelope(
-        trade_bars(trades(ticks), "1d").withColumns(call),
+        trade_bars(trades(ticks), "1d").select("*", bar_start()).withColumns(call),
         HISTORY_CALL,
         HISTORY_DOCUMENT_SQL,
         bar_count=F.count("*").cast("int"),
@@ -191,8 +207,8 @@ def history_with_dividends(ticks: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def _roll_up(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
-    bar_start = F.expr(bar_start_sql("opened_at", "interval_val")).alias("bar_start")
-    return bars.groupBy(*keys, bar_start).agg(*map(F.expr, ROLL_UP_SQL))
+    start = F.expr(first_minute_sql("first_minute", "interval_val")).alias("first_minute")
+    return bars.groupBy(*keys, start).agg(*map(F.expr, ROLL_UP_SQL))
 
 
 def _time_of_day(time: str) -> str:

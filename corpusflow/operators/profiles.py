@@ -87,6 +87,11 @@ def preview(rows: DataFrame, order: Order, n: int, truncate: int | None = None)
     return first.withColumns({name: F.substring(name, 1, truncate) for name in texts})
 
 
+def chunk_preview(chunks: DataFrame) -> DataFrame:
+    """The first five chunks in reading order, cut to 100 characters."""
+    return preview(chunks, ["parent_id", F.col("chunk_index").cast("int")], n=5, truncate=100)
+
+
 def stage_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each named ``stage``, in one job."""
     counts = (

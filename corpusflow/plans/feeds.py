@@ -23,6 +23,11 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged_snapshots(spark, data_dir).feed.read()
 
 
+def latest_corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, text lengths and edit times of the latest articles, to verify the merges."""
+    return profiles.corpus_stats(sync_snapshot(spark, data_dir))
+
+
 def read_changes(spark: SparkSession, data_dir: str, starting_version: int = 0) -> DataFrame:
     """Store the exported changes as a feed and catch up on it from a version on."""
     feed = ChangeFeed(spark, scratch_path(spark, "feed"))

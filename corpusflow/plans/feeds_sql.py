@@ -31,6 +31,13 @@ FROM held h JOIN snapshots s ON s.page_id = h.page_id AND s.version = h.taken
 WHERE h.version = (SELECT max(version) FROM snapshots)
 """
 
+LATEST_CORPUS_STATS = f"""
+SELECT count(*) AS total_articles, count(DISTINCT contributor_name) AS unique_contributors,
+       avg(text_length) AS avg_text_length, max(text_length) AS max_text_length,
+       min(timestamp) AS earliest_edit, max(timestamp) AS latest_edit
+FROM ({LATEST_ARTICLES})
+"""
+
 SNAPSHOT_CHANGES = f"""
 WITH {_MERGES},
 steps AS (

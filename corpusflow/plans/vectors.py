@@ -15,6 +15,7 @@ from corpusflow.operators.chunks import article_chunks
 from corpusflow.operators.cleaning import clean_articles
 from corpusflow.operators.joins import spread
 from corpusflow.operators.neighbours import mutual_neighbours
+from corpusflow.operators.profiles import chunk_preview
 from corpusflow.sources.datasets import read_dataset, read_searches
 from corpusflow.sources.scratch import scratch_path
 from corpusflow.sources.tables import Table
@@ -25,6 +26,11 @@ def build_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_chunks(read_dataset(spark, data_dir, "article_changes"))
 
 
+def preview_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five chunks, cut to 100 characters, for a look at what the splitter made."""
+    return chunk_preview(build_chunks(spark, data_dir))
+
+
 def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word-overlap vector of every document."""
     documents = spread(read_dataset(spark, data_dir, "documents"))

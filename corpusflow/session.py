@@ -6,7 +6,6 @@ SETTINGS = {
     # Adaptive execution sizes the shuffles, picks broadcast joins and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python line of every column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -1,4 +1,4 @@
-"""The two file operations that Spark's readers and writers do not offer, on any Hadoop path."""
+"""The few file operations that Spark's readers and writers do not offer, on any Hadoop path."""
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +9,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(path) or ())
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files under a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def create_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder that did not exist before and have it removed when the application ends."""
     file_system, path = _resolve(spark, folder)

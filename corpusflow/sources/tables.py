@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corpusflow.sources.files import matching_paths
+from corpusflow.sources.files import folder_bytes, matching_paths
 
 DELETED = "_deleted"
 
@@ -30,8 +30,8 @@ class Write(NamedTuple):
     attempt: str
 
     @property
-    def folder(self) -> str:
-        return "_write=" + ".".join(self)
+    def name(self) -> str:
+        return ".".join(self)
 
 
 class Table:
@@ -61,6 +61,11 @@ class Table:
         """Add rows, unless a write with this label has finished. Returns the number added."""
         return 0 if label in self.labels() else self._write(rows, _ADDED, label)
 
+    def written_as(self, label: str) -> DataFrame:
+        """The rows that the write with this label stored, with all their columns."""
+        writes = [write for write in self._writes() if write.label == label]
+        return self._scan(writes).select(*self.schema.names)
+
     def labels(self) -> list[str]:
         """The labels of all finished writes, oldest first."""
         return [write.label for write in self._writes()]
@@ -72,7 +77,7 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer use, for a retention job to remove."""
         live = self._live_writes()
-        return [f"{self.path}/{write.folder}" for write in self._writes() if write < live[0]]
+        return [self._folder(write) for write in self._writes() if write < live[0]]
 
     def view_sql(self) -> str:
         """A query for the current rows that names nothing but their files."""
@@ -88,10 +93,13 @@ class Table:
         written = Observation()
         counted = rows.select(*self.schema.names).observe(written, F.count("*").alias("rows"))
         counted.write.options(**{"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}).parquet(
-            f"{self.path}/{write.folder}", partitionBy=self.partition_by
+            self._folder(write), partitionBy=self.partition_by
         )
         return written.get["rows"]
 
+    def _folder(self, write: Write) -> str:
+        return f"{self.path}/_write={write.name}"
+
     def _writes(self) -> list[Write]:
         markers = matching_paths(self.spark, f"{self.path}/_write=*/_SUCCESS")
         names = (marker.split("/")[-2].removeprefix("_write=") for marker in markers)
@@ -108,14 +116,14 @@ class Table:
             return self.spark.sql(self._scan_sql(writes))
         schema = StructType(list(self.schema)).add("_write", "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{write.folder}" for write in writes))
+        return reader.parquet(*map(self._folder, writes))
 
     def _scan_sql(self, writes: list[Write]) -> str:
         if not writes:
             nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
             return f"(SELECT {', '.join(nulls)}, '' AS _write WHERE false)"
-        folders = ",".join(write.folder for write in writes)
-        return f"parquet.`{self.path}/{{{folders}}}` WITH (basePath = {self.path!r})"
+        names = ",".join(write.name for write in writes)
+        return f"parquet.`{self.path}/_write={{{names}}}` WITH (basePath = {self.path!r})"
 
 
 class KeyedTable(Table):
@@ -166,9 +174,12 @@ class KeyedTable(Table):
         return f"SELECT {shown} FROM ({self._newest_sql(stored, writes)}) WHERE NOT {DELETED}"
 
     def _newest_sql(self, stored: str, writes: list[Write]) -> str:
-        """Each key's newest rows. Compacted rows are ranked only if a later batch has their key."""
-        kinds = {write.kind for write in writes}
-        if _ADDED not in kinds:
+        """Each key's newest rows.
+
+        If most of the data is in the first write, which has one version per key, only its rows
+        whose key comes up again are shuffled for ranking.
+        """
+        if len(writes) < 2:
             return f"SELECT * FROM {stored}"
         key = _quoted(self.key)
         order = ", ".join(f"`{column}` DESC" for column in [*self.version, "_write"])
@@ -176,12 +187,13 @@ class KeyedTable(Table):
             SELECT * EXCEPT (_age) FROM (
               SELECT *, rank() OVER (PARTITION BY {key} ORDER BY {order}) AS _age FROM contested
             ) WHERE _age = 1"""
-        if _WHOLE not in kinds:
+        first, *later = (folder_bytes(self.spark, self._folder(write)) for write in writes)
+        if first < 2 * sum(later):
             return f"WITH contested AS (SELECT * FROM {stored}) {newest}"
         columns = _quoted([*self.schema.names, "_write"])
         return f"""
-            WITH compacted AS (SELECT * FROM {stored} WHERE _write = '{".".join(writes[0])}'),
-            added AS (SELECT * FROM {stored} WHERE _write > '{".".join(writes[0])}'),
+            WITH compacted AS (SELECT * FROM {stored} WHERE _write = '{writes[0].name}'),
+            added AS (SELECT * FROM {stored} WHERE _write > '{writes[0].name}'),
             contested AS (
               SELECT {columns} FROM added
               UNION ALL SELECT {columns} FROM compacted SEMI JOIN added USING ({key})

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from corpusflow.functions.periods import bar_start_sql, period_start_sql
+from corpusflow.functions.periods import first_minute_sql, period_start_sql, time_sql
 from corpusflow.operators import fundamentals, prices
 from corpusflow.operators.fundamentals import (
     DIVIDENDS_DOCUMENT_SQL,
     RATINGS_DOCUMENT_SQL,
     STATEMENT_DOCUMENT_SQL,
 )
+from corpusflow.operators.joins import broadcast_if_small
 from corpusflow.operators.market import error_sql
 from corpusflow.operators.responses import priced_quotes
 from corpusflow.sql.define import define_function, define_keyed_function, view
@@ -39,17 +40,23 @@ def _define(name: str, content: str, rows: DataFrame, document_sql: str, *argume
 
 def _define_history(ticks: DataFrame) -> None:
     name = "get_stock_history"
+    last_trades = broadcast_if_small(prices.last_trades(ticks))
+    pieces = prices.history_pieces(ticks.join(last_trades, "symbol"), "1m")
     query = f"""
         WITH asked AS (SELECT symbol AS wanted, period AS span, interval_val AS bar_length),
-        pieces AS (
-          SELECT pieces.*, span AS period, bar_length AS interval_val,
-                 {bar_start_sql("opened_at", "bar_length")} AS bar_start
-          FROM asked JOIN {view("history_pieces", prices.history_pieces(ticks))} pieces
-            ON pieces.symbol = wanted AND opened_at >= {period_start_sql("as_of", "span")}
+        calls AS (
+          SELECT traded.symbol, span AS period, bar_length AS interval_val,
+                 {period_start_sql("as_of", "span")} AS since
+          FROM asked JOIN {view("last_trades", last_trades)} traded ON traded.symbol = wanted
+        ),
+        placed AS (
+          SELECT *, {first_minute_sql("first_minute", "calls.interval_val")} AS start
+          FROM calls JOIN {view("history_pieces", pieces)} USING (symbol) WHERE opened_at >= since
         ),
         bars AS (
-          SELECT symbol, period, interval_val, bar_start, {", ".join(prices.ROLL_UP_SQL)}
-          FROM pieces WHERE bar_start IS NOT NULL GROUP BY symbol, period, interval_val, bar_start
+          SELECT symbol, period, interval_val, {time_sql("start")} AS bar_start,
+                 {", ".join(prices.ROLL_UP_SQL)}
+          FROM placed WHERE start IS NOT NULL GROUP BY symbol, period, interval_val, start
         )
         SELECT max(document) FROM (
           SELECT {prices.HISTORY_DOCUMENT_SQL} AS document

@@ -74,23 +74,19 @@ def follow_into_index(
     """Clean, cut and embed the changed articles, replacing all chunks of each at once.
 
     An article that is deleted or left without text gets a single row that deletes its chunks.
-    Given ``cleaned``, the same pass also keeps that table as ``incremental_clean`` would.
+    Given ``cleaned``, the same pass also keeps that table as ``incremental_clean`` would. Each
+    step starts from what the one before it stored, so none is computed twice.
     """
 
-    def merge_chunks(articles: DataFrame, label: str) -> int:
-        rows = explode_chunks(chunk_text(articles, "text_cleaned"), keep_empty=True).select(
-            *chunk_columns(), *_ORIGIN, F.isnull("chunk_text").alias(DELETED)
-        )
-        with cached(rows):
-            chunks.upsert(rows, label)
-            return index.upsert(embed_text(rows, "chunk_text", embedder), label)
-
     def merge(batch: DataFrame, label: str) -> int:
-        if cleaned is None:
-            return merge_chunks(_cleaned_net_changes(batch), label)
-        with cached(_cleaned_net_changes(batch)) as articles:
+        articles = _cleaned_net_changes(batch)
+        if cleaned:
             cleaned.upsert(articles, label)
-            return merge_chunks(articles, label)
+            articles = cleaned.written_as(label)
+        exploded = explode_chunks(chunk_text(articles, "text_cleaned"), keep_empty=True)
+        emptied = F.isnull("chunk_text").alias(DELETED)
+        chunks.upsert(exploded.select(*chunk_columns(), *_ORIGIN, emptied), label)
+        return index.upsert(embed_text(chunks.written_as(label), "chunk_text", embedder), label)
 
     return process_available(changes, checkpoint, merge)
 

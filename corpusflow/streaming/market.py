@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow import schemas
-from corpusflow.functions.periods import bar_start_sql
-from corpusflow.operators.prices import trade_bars, trades
+from corpusflow.functions.periods import minute_sql
+from corpusflow.operators.prices import bar_start, trade_bars, trades
 from corpusflow.operators.responses import QUOTE_FIELDS, latest_quotes
 from corpusflow.sources.tables import DELETED, KeyedTable, Table
 from corpusflow.streaming.batches import process_available
@@ -38,20 +38,21 @@ def follow_ticks(ticks: DataFrame, bars: KeyedTable, received: Table, checkpoint
     The bars that a batch touches are computed again from all their ticks. Received ticks are
     stored sorted by day, so Parquet skips the days that a batch does not touch.
     """
-    minute = F.expr(bar_start_sql("ts", "'1m'")).alias("minute")
+    minute = F.expr(minute_sql("ts")).alias("minute")
 
     def merge(batch: DataFrame, label: str) -> int:
         new = batch.where(F.isnotnull("price")).withColumn("trade_date", F.col("ts").cast("date"))
-        days = [day for (day,) in new.select("trade_date").distinct().collect()]
-        same_day = F.expr(f"trade_date IN ({''.join(f'DATE {str(day)!r}, ' for day in days)} NULL)")
+        days = [f"DATE '{day}'" for (day,) in new.select("trade_date").distinct().collect()]
+        if not days:
+            return 0
         earlier = (
             received.read()
-            .where(same_day)
+            .where(f"trade_date IN ({', '.join(days)})")
             .select("*", minute)
             .join(new.select("symbol", minute).distinct(), ["symbol", "minute"], "left_semi")
         )
         corrected = trade_bars(trades(new.unionByName(earlier.drop("minute"))), "1m")
-        changed = bars.upsert(corrected, label)
+        changed = bars.upsert(corrected.select("*", bar_start()), label)
         received.append(new.sortWithinPartitions("trade_date"), label)
         return changed
 

@@ -70,6 +70,13 @@ def test_build_chunks(spark, data):
     assert_same_rows(with_parsed(vectors.build_chunks(spark, data.dir), "metadata"), expected)
 
 
+def test_preview_chunks(spark, data):
+    chunks = brute.chunk_rows(brute.current(data.rows("article_changes")))
+    first = sorted(chunks, key=lambda chunk: (chunk["parent_id"], int(chunk["chunk_index"])))[:5]
+    expected = [with_metadata(chunk) | {"chunk_text": chunk["chunk_text"][:100]} for chunk in first]
+    assert_same_rows(with_parsed(vectors.preview_chunks(spark, data.dir), "metadata"), expected)
+
+
 def test_embed_text(spark, data):
     documents = data.rows("documents")
     expected = [{"doc_id": row["doc_id"], "embedding": text.embed(row["text"])} for row in documents]

@@ -8,7 +8,7 @@ from corpusflow.sources.catalog import Warehouse
 from corpusflow.sources.jsonl import read_jsonl, write_jsonl
 from corpusflow.sources.scratch import materialize, scratch_path
 from corpusflow.sources.tables import KeyedTable, Table
-from tests.support import assert_same_rows, frame, values
+from tests.support import assert_same_rows, executed_plan, frame, values
 
 
 @pytest.fixture
@@ -59,6 +59,17 @@ def test_upserts_keep_the_highest_version_in_any_order(spark, warehouse, compact
     assert table.read().columns == ["key", "value"]
 
 
+def test_a_small_upsert_leaves_the_bulk_of_a_table_unshuffled(spark, warehouse):
+    table = KeyedTable(spark, warehouse.path("bulk"), "id long, version int", ["id"], ["version"])
+    table.upsert(spark.range(50_000).selectExpr("id", "5 AS version"), "load")
+    batch = [(1, 6, False), (2, 4, False), (3, 6, True), (-1, 1, False)]
+    table.upsert(frame(spark, "id long, version int, _deleted boolean", batch), "batch")
+    warehouse.publish("bulk", table)
+    for rows in (table.read(), warehouse.read("bulk")):
+        assert "LeftAnti" in executed_plan(rows)
+        assert values(rows.where("id < 4"), "id", "version") == [(-1, 1), (0, 5), (1, 6), (2, 5)]
+
+
 def test_ensure_table_keeps_existing_rows(spark, warehouse):
     table = warehouse.ensure_table("kept", "id long")
     assert warehouse.read("kept").isEmpty()
