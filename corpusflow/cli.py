@@ -33,7 +33,7 @@ def public_functions(*modules: ModuleType) -> dict[str, Query]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. The cluster and its settings come from ``spark-submit`` or Spark's defaults."""
+    """Run one command, on the cluster that ``spark-submit`` or Spark's defaults name."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("corpusflow").setLevel(logging.WARNING if options.quiet else logging.INFO)

@@ -19,7 +19,8 @@ def scores_sql(documents: str, query_terms: str) -> str:
     statistics = f"""filter(transform({query_terms}, asked -> named_struct(
         'term', asked,
         'holders', size(filter({documents}, doc -> array_contains(doc, asked))),
-        'mean_length', try_divide({total_length}, size({documents})))), known -> known.holders > 0)"""
+        'mean_length', try_divide({total_length}, size({documents}))
+    )), known -> known.holders > 0)"""
     count = "(size(doc) - size(array_remove(doc, known.term)))"
     weight = weight_sql(
         count, "size(doc)", "known.holders", f"size({documents})", "known.mean_length"

@@ -110,7 +110,8 @@ class VectorIndex:
     def _cells(self) -> CellIndex:
         """The cells of the index as it is now; those of an earlier state are never used."""
         path = f"{self.table.path}_cells/{self.table.last_write_number()}"
-        return CellIndex(self.table.spark, path, self.table.schema[self.key].dataType.simpleString())
+        key_type = self.table.schema[self.key].dataType.simpleString()
+        return CellIndex(self.table.spark, path, key_type)
 
     def _typical_queries(self, stored: DataFrame, count: int = 200, words: int = 4) -> DataFrame:
         """Query vectors of a few consecutive words, each from a different row."""

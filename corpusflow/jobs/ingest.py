@@ -25,7 +25,7 @@ class IngestReport(NamedTuple):
 
 
 def ingest_pages(pages: DataFrame, articles: Table, malformed: Table) -> IngestReport:
-    """Replace ``articles`` with the articles among parsed records, ``malformed`` with the rejects."""
+    """Replace both tables with the articles and the malformed ones among parsed records."""
     with cached(without_parsed_xml(pages)) as parsed:
         report = IngestReport(
             articles=articles.overwrite(to_articles(parsed)),

@@ -7,12 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow import schemas
-from corpusflow.operators.changes import (
-    VERSION,
-    apply_changes,
-    require_unique_key,
-    snapshot_changes,
-)
+from corpusflow.operators.changes import apply_changes, require_unique_key, snapshot_changes
 from corpusflow.sources.feed import ChangeFeed
 from corpusflow.sources.tables import Table
 
@@ -36,7 +31,7 @@ class LatestArticles:
         Repeated rows count once. A null ``page_id``, or two different rows for one, is an error.
         """
         articles = snapshot.select(*self.table.schema.names)
-        # Comparing hashes keeps the texts out of the shuffle. Hashing skips nulls, so they are marked.
+        # Comparing hashes keeps texts out of the shuffle. Hashing skips nulls, so they are marked.
         row_hash = F.xxhash64(*articles.columns, *map(F.isnull, articles.columns))
         require_unique_key(articles.select("page_id", row_hash).distinct(), "page_id")
         return self.merge_unique(articles.dropDuplicates(["page_id"]), taken_on)
@@ -67,5 +62,5 @@ class LatestArticles:
         applied = max(map(int, self.table.labels()), default=0)
         recorded = len(self.feed.labels())
         if applied < recorded:
-            pending = self.feed.read().where(F.col(VERSION) > applied)
+            pending = self.feed.read_from(applied + 1)
             self.table.overwrite(apply_changes(self.table.read(), pending), label=str(recorded))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.vectors import has_direction, to_matrix, to_vectors, unit_rows
 from corpusflow.operators.neighbours import nearest, nearest_in_tiles
+from corpusflow.operators.sizing import in_long_tasks
 from corpusflow.sources.scratch import materialize, scratch_path
 from corpusflow.sources.tables import Table
 
@@ -39,7 +40,9 @@ class CellIndex:
 
     def __init__(self, spark: SparkSession, path: str, id_type: str = "string"):
         self.spark = spark
-        self.centres = Table(spark, f"{path}/centres", "cell_id int, centre array<double>, size long")
+        self.centres = Table(
+            spark, f"{path}/centres", "cell_id int, centre array<double>, size long"
+        )
         self.vectors = Table(
             spark,
             f"{path}/vectors",
@@ -101,7 +104,7 @@ class CellIndex:
         return within(routed, self.vectors.read().withColumnRenamed("cell_id", "bucket"), k)
 
     def _with_nearest_cells(self, queries: DataFrame, cells: int, vectors: int = 0) -> DataFrame:
-        """Add ``buckets``: the nearest cells in order, and more if they hold too few ``vectors``."""
+        """Add ``buckets``: the nearest cells in order, more if they hold too few ``vectors``."""
         stored = self.centres.read().toArrow().sort_by("cell_id")
         centres = to_matrix(stored["centre"]) if len(stored) else None
         shared = self.spark.sparkContext.broadcast((centres, stored["size"].to_numpy()))
@@ -157,7 +160,7 @@ def learn_centres(vectors: DataFrame, cells: int) -> tuple[np.ndarray, np.ndarra
     """
     if not 0 < cells <= MAX_CELLS:
         raise ValueError(f"cells must be between 1 and {MAX_CELLS}")
-    directed = vectors.select("vector").where(has_direction("vector"))
+    directed = in_long_tasks(vectors.select("vector").where(has_direction("vector")))
     seeds = _distinct_directions(directed, cells * _SEEDS_PER_CELL)
     if seeds is None:
         length, count = commonest_length(vectors)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from corpusflow.functions.embedders import VECTOR, Embedder, term_occurrences
 from corpusflow.functions.text import terms
 from corpusflow.functions.vectors import to_matrix, to_vectors, unit_rows
+from corpusflow.operators.sizing import in_long_tasks
 from corpusflow.sources.tables import Table
 
 # Tracking a few more directions than are kept makes the kept ones settle in fewer passes.
@@ -80,8 +81,7 @@ def _pull_together(
     texts: DataFrame, known: pa.Array, rarities: np.ndarray, vectors: np.ndarray
 ) -> np.ndarray:
     """One pass: each term's new vector is the weighted sum of the vectors of the texts it is in."""
-    context = texts.sparkSession.sparkContext
-    shared = context.broadcast((known, rarities, vectors))
+    shared = texts.sparkSession.sparkContext.broadcast((known, rarities, vectors))
     schema = "first_term long, sums binary"
 
     def block(first_term: int, sums: np.ndarray) -> pa.RecordBatch:
@@ -97,12 +97,13 @@ def _pull_together(
         for first in range(0, len(sums), _TERMS_PER_BLOCK):
             yield block(first, sums[first : first + _TERMS_PER_BLOCK])
 
-    def add_up(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(
+        key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         packed = (sums for part in parts for sums in part["sums"].to_pylist())
         yield block(key[0].as_py(), sum(map(np.frombuffer, packed)))
 
-    # A task's output is as large as the model whatever it has read, so tasks are kept few and long.
-    partials = texts.coalesce(4 * context.defaultParallelism).mapInArrow(partial_sums, schema)
+    partials = in_long_tasks(texts).mapInArrow(partial_sums, schema)
     totals = partials.groupBy("first_term").applyInArrow(add_up, schema).toArrow()
     shared.unpersist()
     packed = b"".join(totals.sort_by("first_term")["sums"].to_pylist())
@@ -127,4 +128,5 @@ def _multiply(
 ) -> np.ndarray:
     """The product of a sparse matrix of ``height`` rows and a dense one."""
     by_column = np.ascontiguousarray(dense.T)
-    return np.column_stack([np.bincount(rows, values * line[columns], height) for line in by_column])
+    products = [np.bincount(rows, values * line[columns], height) for line in by_column]
+    return np.column_stack(products)

@@ -22,7 +22,7 @@ class TopicModel:
     """Term and topic counts, stored at a path."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.terms = Table(spark, f"{path}/terms", "term string, uses map<string, long>, texts long")
+        self.terms = Table(spark, f"{path}/terms", "term string, texts long, uses map<string,long>")
         self.topics = Table(spark, f"{path}/topics", "topic string, texts long, uses long")
 
     def train(self, texts: DataFrame) -> None:
@@ -83,6 +83,7 @@ class TopicModel:
 
         scores = F.array(*(odds(place, topic) for place, topic in enumerate(topics)))
         scores = scores.cast("array<struct<score: double, topic: string>>")
+        total_odds = "aggregate(scores, 0D, (sum, each) -> sum + exp(each.score - best.score))"
         return (
             texts.join(sums, key, "left")
             .withColumn("scores", F.filter(scores, lambda each: each["score"].isNotNull()))
@@ -91,8 +92,7 @@ class TopicModel:
                 f"`{key}`",
                 "topic",
                 "best.topic AS predicted_topic",
-                "try_divide(1D, aggregate(scores, 0D, (sum, each) -> sum + exp(each.score - best.score)))"
-                " AS confidence",
+                f"try_divide(1D, {total_odds}) AS confidence",
             )
         )
 

@@ -1,6 +1,6 @@
 """Transformations from DataFrames to DataFrames.
 
-``ranking``, ``joins``, ``paging``, ``graphs`` and ``neighbours`` are general building blocks that
-keep working when a single key holds much of the data. The other modules apply them to articles,
-web pages, the company registry and market data.
+``ranking``, ``joins``, ``sizing``, ``paging``, ``graphs``, ``keywords`` and ``neighbours`` are
+general building blocks that keep working when a single key holds much of the data. The other
+modules apply them to articles, web pages, the company registry and market data.
 """

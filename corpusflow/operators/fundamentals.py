@@ -41,7 +41,9 @@ RATINGS_DOCUMENT_SQL = object_sql(
 )
 DIVIDENDS_DOCUMENT_SQL = object_sql(
     symbol="symbol",
-    dividends=ordered_list_sql(struct_sql(date="payment_date", dividend="dividend"), "payment_date"),
+    dividends=ordered_list_sql(
+        struct_sql(date="payment_date", dividend="dividend"), "payment_date"
+    ),
 )
 _DATES = "sort_array(array_distinct(flatten(collect_set(map_keys(amounts)))))"
 _SERIES = """array_sort(collect_list(struct(line_item, amounts)),

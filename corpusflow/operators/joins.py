@@ -1,16 +1,10 @@
-"""Joins between requests and the data that answers them, and the sizing of their inputs."""
+"""Joins between requests and the data that answers them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.sources.scratch import materialize_measured
-
-_SMALL_BYTES_PER_CORE = 32 << 20
-_BROADCAST_ROWS = 500_000
-_BROADCAST_BYTES = 32 << 20
-
 
 def splittable_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -54,25 +48,3 @@ def with_errors(
         )
     answers = splittable_join(requests, results.withColumn("_found", F.lit(True)), keys, "left")
     return answers.withColumn("error", F.when(F.col("_found").isNull(), message)).drop("_found")
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute narrow rows once and mark them for broadcast if they turn out to be few and small."""
-    stored, measured = materialize_measured(rows, rows_written=F.count("*"))
-    small = measured["rows_written"] <= _BROADCAST_ROWS and estimated_bytes(stored) <= _BROADCAST_BYTES
-    return F.broadcast(stored) if small else stored
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly work on each row.
-
-    Spark sizes tasks by bytes, which would leave a few megabytes of compressed text to a single
-    core. Larger inputs already have enough tasks and are not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate, which for a plain scan is the size of the files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions import bm25
 from corpusflow.functions.text import terms
-from corpusflow.operators.joins import broadcast_if_small, splittable_join
+from corpusflow.operators.joins import splittable_join
+from corpusflow.operators.sizing import broadcast_if_small
 from corpusflow.sources.scratch import materialize_measured
 
 
@@ -31,13 +32,13 @@ class KeywordIndex:
         return cls(stored, totals["size"], totals["mean_length"] or 1.0)
 
     def weights(self, columns: Sequence[str]) -> DataFrame:
-        """The BM25 ``weight`` of each ``term`` in each document, which ``columns`` must identify."""
+        """The BM25 ``weight`` of each ``term`` in each document, identified by ``columns``."""
         counts = self._occurrences(columns).groupBy(*columns, "length", "term").count()
         holders = self._presences().groupBy("term").agg(F.count("*").alias("holders"))
         return splittable_join(counts, holders, ["term"]).select(*columns, "term", self._weight())
 
     def matches(self, searches: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """One row per search, document and shared term. A document's score is its summed ``weight``.
+        """One row per search, document and shared term. A document scores its summed ``weight``.
 
         ``searches`` has ``query_terms``, an array without repeats; its other columns are kept.
         Terms that nobody asks for are dropped before the shuffle. That goes by the first of

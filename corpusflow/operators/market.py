@@ -59,7 +59,7 @@ def get_stock_info(responses: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def get_stock_history(ticks: DataFrame, requests: DataFrame) -> DataFrame:
-    """Bars at each request's ``interval_val``, over the ``period`` up to the symbol's last trade."""
+    """Bars at each request's ``interval_val``, over the ``period`` up to the last trade."""
     calls = requests.withColumnRenamed("subject", "symbol")
     bars = prices.price_histories(ticks, calls)
     arguments = ("period", "interval_val")
@@ -89,7 +89,7 @@ def ticker_report(
 ) -> DataFrame:
     """Five labelled JSON documents per requested symbol, each of which may fail on its own.
 
-    They are its quote, five days of daily bars, its income statement, its ratings and its dividends.
+    They are its quote, five days of daily bars, its income statement, ratings and dividends.
     """
     calls = requests.select(F.col("subject").alias("symbol")).distinct()
     arguments = {"period": "5d", "interval_val": "1d", "statement_type": "income"}
@@ -127,7 +127,7 @@ def ticker_report(
 
 
 def stock_screen(responses: DataFrame, ticks: DataFrame, facts: DataFrame) -> DataFrame:
-    """Every quoted symbol with its size rank in its sector, one-year change and analyst opinions."""
+    """Every quoted symbol with its size rank in its sector, one-year change and opinions."""
     quotes = priced_quotes(responses).select("symbol", "sector", "market_cap", "pe_ratio")
     ranked = number_rows(materialize(quotes), ["sector"], [F.desc("market_cap"), "symbol"])
     changes = prices.price_change(ticks, "1y").withColumnRenamed("change", "change_1y")
@@ -140,7 +140,11 @@ def stock_screen(responses: DataFrame, ticks: DataFrame, facts: DataFrame) -> Da
 
 
 def _answer(
-    lookup: str, requests: DataFrame, results: DataFrame, *arguments: str, long_results: bool = False
+    lookup: str,
+    requests: DataFrame,
+    results: DataFrame,
+    *arguments: str,
+    long_results: bool = False,
 ) -> DataFrame:
     calls = requests.select("request_id", F.col("subject").alias("symbol"), *arguments)
     keys = ["symbol", *arguments]

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions.vectors import is_usable, lengths_or_one, to_matrix
-from corpusflow.operators.joins import broadcast_if_small, splittable_join
+from corpusflow.operators.joins import splittable_join
 from corpusflow.operators.ranking import SCORE_DECIMALS, best_first, top_per_key
+from corpusflow.operators.sizing import broadcast_if_small
 from corpusflow.sources.scratch import materialize
 
 Search = Callable[[DataFrame, DataFrame, int], DataFrame]
@@ -43,7 +44,8 @@ def nearest(
         candidates = candidates.withColumn("bucket", F.size("vector"))
     queries = queries.select("query_id", "vector", "buckets")
     candidates = candidates.select("candidate_id", "vector", "bucket")
-    schema = f"query_id {queries.dtypes[0][1]}, candidate_id {candidates.dtypes[0][1]}, score double"
+    types = dict(queries.dtypes + candidates.dtypes)
+    schema = f"query_id {types['query_id']}, candidate_id {types['candidate_id']}, score double"
 
     few = queries.limit(max_broadcast_queries + 1).toArrow() if max_broadcast_queries else None
     if few is not None and len(few) <= max_broadcast_queries:
@@ -66,7 +68,7 @@ def mutual_neighbours(
     """The ``k`` nearest other vectors of each: ``key``, ``rank``, ``neighbour_id`` and ``score``.
 
     Vectors that are null, empty or not finite are ignored. Copies of a vector are searched for
-    once, and as ties go to the lower id, only the first ``k + 1`` of them can be anyone's neighbour.
+    once, and as ties go to the lower id, only the first ``k + 1`` of them can be neighbours.
     """
     usable = vectors.where(is_usable(vector)).select(
         F.md5(F.col(vector).cast("string")).alias("query_id"),
@@ -109,7 +111,7 @@ def _match_in_place(queries: pa.Table, candidates: DataFrame, k: int, schema: st
 def _match_in_tiles(
     queries: DataFrame, candidates: DataFrame, k: int, schema: str, tile_rows: int
 ) -> DataFrame:
-    """Lay each bucket out as a grid. A query goes to one row of tiles, a candidate to one column."""
+    """Lay each bucket out as a grid of tiles. A query goes to a row, a candidate to a column."""
     queries = queries.withColumn("bucket", F.explode("buckets"))
     sides = queries.select("bucket", F.lit(True).alias("asks")).union(
         candidates.select("bucket", F.lit(False))

@@ -21,7 +21,7 @@ from corpusflow.functions.periods import (
     time_sql,
 )
 from corpusflow.operators.envelopes import to_envelope
-from corpusflow.operators.joins import broadcast_if_small
+from corpusflow.operators.sizing import broadcast_if_small
 from corpusflow.sources.scratch import materialize
 
 BAR_VALUES = ("open", "high", "low", "close", "volume")

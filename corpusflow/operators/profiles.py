@@ -105,7 +105,8 @@ def stage_counts_by_dump(pages: DataFrame) -> DataFrame:
     """The rows that each dump leaves at every stage of the article job, without running the job."""
     first = F.get("revisions", 0)
     content = [first[name].alias(name) for name in ("revision_id", "text")]
-    records = materialize(pages.select("dump_date", "page_id", outcome().alias("outcome"), *content))
+    records = pages.select("dump_date", "page_id", outcome().alias("outcome"), *content)
+    records = materialize(records)
     is_article = F.col("outcome") == "article"
     parsed = records.groupBy("dump_date").agg(
         F.count("*").alias("records"),

@@ -17,6 +17,7 @@ from corpusflow.operators.joins import only_requested, splittable_join, with_err
 from corpusflow.operators.paging import paginate
 from corpusflow.operators.ranking import Order, top_per_key
 from corpusflow.operators.requests import with_defaults
+from corpusflow.operators.sizing import broadcast_if_small
 from corpusflow.sources.scratch import materialize
 
 NO_COMPANY = "No data found for company: "
@@ -76,14 +77,14 @@ def match_companies(companies: DataFrame, searches: DataFrame) -> DataFrame:
     word like LTD costs nothing unless the search has no rarer one.
     """
     postings = title_postings(companies)
-    asked = searches.select("search").distinct().withColumn("term", F.explode(F.split("search", " ")))
+    asked = searches.select("search", F.explode(F.split("search", " ")).alias("term")).distinct()
     rarest = (
         splittable_join(asked, postings.groupBy("term").count(), ["term"], "left")
         .groupBy("search")
         .agg(F.min(F.struct("count", "term"))["term"].alias("term"))
     )
     return (
-        splittable_join(postings, rarest, ["term"])
+        splittable_join(postings, broadcast_if_small(rarest), ["term"])
         .where(F.size(F.array_except(F.split("search", " "), "title_terms")) == 0)
         .select("search", "term_count", *companies.columns)
     )

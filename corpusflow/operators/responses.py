@@ -22,7 +22,7 @@ QUOTE_FIELDS = {
 }
 
 _QUOTE = ", ".join(f"{field} {data_type}" for field, data_type in QUOTE_FIELDS.values())
-_COMPANY_SEARCH = f"items array<struct<{schemas.COMPANY}>>, total_results int"
+_COMPANY_SEARCH = "items array<string>, total_results int"
 
 
 def is_answer(column: str = "body") -> Column:
@@ -40,18 +40,20 @@ def parse_stock_info(responses: DataFrame, column: str = "body") -> DataFrame:
 def parse_company_search(responses: DataFrame, column: str = "body") -> DataFrame:
     """One row per listed company, with its ``position`` and the response's ``total_results``.
 
-    A response that lists nothing, or cannot be read, keeps one row with nulls.
+    A response that lists nothing, or cannot be read, keeps one row with nulls. Items are parsed
+    one by one, so an unreadable one does not take the others with it.
     """
     readable = F.when(inspect_object(column).isNotNull(), F.col(column))
     return (
         responses.withColumn("_search", parse_fields(readable, _COMPANY_SEARCH))
-        .select("*", F.posexplode_outer("_search.items").alias("position", "_company"))
+        .select("*", F.posexplode_outer("_search.items").alias("position", "_item"))
+        .withColumn("_company", parse_fields("_item", schemas.COMPANY))
         .select(*responses.columns, "position", "_company.*", "_search.total_results")
     )
 
 
 def latest_quotes(responses: DataFrame) -> DataFrame:
-    """Each ``symbol``'s newest quote that is neither an error nor unreadable, with typed columns."""
+    """Each ``symbol``'s newest quote that is readable and no error, with typed columns."""
     answers = responses.where((F.col("kind") == "quote") & is_answer()).select(
         F.col("subject").alias("symbol"), "fetched_at", "response_id", "body"
     )
@@ -60,7 +62,7 @@ def latest_quotes(responses: DataFrame) -> DataFrame:
 
 
 def priced_quotes(responses: DataFrame) -> DataFrame:
-    """The latest quotes that have a market price; an older quote never stands in for one without."""
+    """The latest quotes that have a market price. An older quote never stands in for one."""
     return latest_quotes(responses).where(F.isnotnull("regular_market_price"))
 
 
@@ -86,4 +88,5 @@ def response_error_summary(responses: DataFrame) -> DataFrame:
 
 def _with_quote_fields(rows: DataFrame, body: Column) -> DataFrame:
     fields = [f"_quote.{field} AS {name}" for name, (field, _) in QUOTE_FIELDS.items()]
-    return rows.withColumn("_quote", parse_fields(body, _QUOTE)).selectExpr("*", *fields).drop("_quote")
+    parsed = rows.withColumn("_quote", parse_fields(body, _QUOTE))
+    return parsed.selectExpr("*", *fields).drop("_quote")

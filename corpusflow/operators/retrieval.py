@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.embedders import HASHING_EMBEDDER, Embedder
 from corpusflow.functions.text import has_terms, term_set
-from corpusflow.operators.joins import broadcast_if_small, splittable_join
+from corpusflow.operators.joins import splittable_join
 from corpusflow.operators.keywords import KeywordIndex
 from corpusflow.operators.neighbours import nearest
 from corpusflow.operators.ranking import SCORE_DECIMALS, best_first, top_per_key
+from corpusflow.operators.sizing import broadcast_if_small
 
 HIT_COLUMNS = ("chunk_id", "parent_id", "title", "chunk_text", "chunk_index")
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from corpusflow.functions import bm25, html
 from corpusflow.functions.text import term_set_sql, terms_sql
 from corpusflow.operators.chunks import chunk_text
-from corpusflow.operators.joins import only_requested, spread, with_errors
+from corpusflow.operators.joins import only_requested, with_errors
 from corpusflow.operators.ranking import SCORE_DECIMALS, latest_per_key
 from corpusflow.operators.requests import EXTRACT_DEFAULTS, with_defaults
+from corpusflow.operators.sizing import spread
 
 NO_CONTENT = "No content found for url: "
 
@@ -62,7 +63,8 @@ def best_passages_sql(chunks: str, chunk_terms: str, query: str, limit: str) ->
     scores = bm25.scores_sql(chunk_terms, term_set_sql(query))
     in_order = f"""sort_array(transform({scores}, (points, place) -> named_struct(
         'shortfall', -round(points, {SCORE_DECIMALS}),
-        'passage', named_struct('chunk_index', place, 'chunk_text', {chunks}[place], 'score', points)
+        'passage', named_struct(
+            'chunk_index', place, 'chunk_text', {chunks}[place], 'score', points)
     )))"""
     return f"slice({in_order}.passage, 1, greatest({limit}, 0))"
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.text import term_set, terms
 from corpusflow.operators.chunks import chunk_text
-from corpusflow.operators.joins import broadcast_if_small, splittable_join
+from corpusflow.operators.joins import splittable_join
 from corpusflow.operators.keywords import KeywordIndex
 from corpusflow.operators.ranking import SCORE_DECIMALS, best_first, top_per_key
 from corpusflow.operators.requests import SEARCH_DEFAULTS, with_defaults
+from corpusflow.operators.sizing import broadcast_if_small
 from corpusflow.operators.web_pages import (
     page_markdown,
     page_media,

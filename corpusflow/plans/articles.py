@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.jobs.ingest import load_articles
 from corpusflow.operators import chunks, cleaning, pages, profiles
-from corpusflow.operators.joins import spread
+from corpusflow.operators.sizing import spread
 from corpusflow.sources.catalog import Warehouse
 from corpusflow.sources.datasets import read_dataset
 from corpusflow.sources.scratch import materialize
@@ -14,7 +14,8 @@ from corpusflow.sources.scratch import materialize
 def pick_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article record with its newest revision, for dumps that hold several per page."""
     newest = pages.pick_revision(pages.filter_articles(_pages(spark, data_dir)), "latest")
-    articles = pages.flatten_articles(newest, "record_id", F.size("revisions").alias("revision_count"))
+    revision_count = F.size("revisions").alias("revision_count")
+    articles = pages.flatten_articles(newest, "record_id", revision_count)
     return articles.select(
         "record_id",
         "page_id",
@@ -92,4 +93,5 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "article_snapshots").dropDuplicates(["page_id", "dump_date"])
+    snapshots = read_dataset(spark, data_dir, "article_snapshots")
+    return snapshots.dropDuplicates(["page_id", "dump_date"])

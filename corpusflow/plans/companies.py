@@ -7,6 +7,7 @@ from corpusflow.operators import registry, responses
 from corpusflow.operators.paging import all_pages
 from corpusflow.operators.registry import COMPANY_COLUMNS, FILINGS
 from corpusflow.sources.datasets import read_dataset, read_lookups, read_searches
+from corpusflow.sources.scratch import materialize
 from corpusflow.sql import register_registry_functions
 
 
@@ -68,7 +69,8 @@ def link_quotes_to_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered company that best matches the name in each symbol's latest quote."""
     quotes = responses.latest_quotes(read_dataset(spark, data_dir, "api_responses"))
     companies = read_dataset(spark, data_dir, "companies")
-    return registry.link_to_companies(quotes.select("symbol", "company_name"), "company_name", companies)
+    names = materialize(quotes.select("symbol", "company_name"))
+    return registry.link_to_companies(names, "company_name", companies)
 
 
 def parse_company_search(spark: SparkSession, data_dir: str) -> DataFrame:

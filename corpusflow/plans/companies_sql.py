@@ -55,7 +55,8 @@ matches AS (
 SELECT r.request_id, CAST(place AS INT) AS position, {_PROFILE},
        (SELECT count(*) FROM matches WHERE request_id = r.request_id) AS total_results
 FROM requests r
-LEFT JOIN matches m ON m.request_id = r.request_id AND place >= skipped AND place < skipped + page_size
+LEFT JOIN matches m
+  ON m.request_id = r.request_id AND place >= skipped AND place < skipped + page_size
 """
 
 REQUESTED_PROFILES = f"""
@@ -91,7 +92,8 @@ activity AS (
 SELECT company_number, title, company_status, coalesce(total, 0) AS appointment_count,
        coalesce(active, 0) AS active_count, last_appointed_on, coalesce(filed, 0) AS filing_count,
        last_filing_date, last_filing_type
-FROM companies LEFT JOIN appointments USING (company_number) LEFT JOIN activity USING (company_number)
+FROM companies
+LEFT JOIN appointments USING (company_number) LEFT JOIN activity USING (company_number)
 """
 
 QUOTED_COMPANIES = f"""

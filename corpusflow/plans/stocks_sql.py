@@ -9,10 +9,13 @@ def _number(field: str, data_type: str = "DOUBLE") -> str:
 # `document` is a body that is a JSON object, and `answer` one that also reports no error.
 RESPONSES = f"""
 readable AS (
-  SELECT *, CASE WHEN json_valid(body) THEN if(json_type(body) = 'OBJECT', body, NULL) END AS document
+  SELECT *,
+         CASE WHEN json_valid(body) THEN if(json_type(body) = 'OBJECT', body, NULL) END AS document
   FROM api_responses
 ),
-responses AS (SELECT *, if((document ->> '$.error') IS NULL, document, NULL) AS answer FROM readable),
+responses AS (
+  SELECT *, if((document ->> '$.error') IS NULL, document, NULL) AS answer FROM readable
+),
 parsed_quotes AS (
   SELECT response_id, subject AS symbol, fetched_at, answer,
          {_number("regularMarketPrice")} AS regular_market_price,
@@ -186,7 +189,8 @@ STOCK_SCREEN = f"""
 WITH {RESPONSES}, {_TRADES},
 changes AS (
   SELECT symbol,
-         last(price ORDER BY ts, tick_id) / nullif(first(price ORDER BY ts, tick_id), 0) - 1 change_1y
+         last(price ORDER BY ts, tick_id) / nullif(first(price ORDER BY ts, tick_id), 0) - 1
+           AS change_1y
   FROM trades WHERE ts > as_of - INTERVAL 1 YEAR GROUP BY symbol
 ),
 opinions AS (

@@ -13,9 +13,9 @@ from corpusflow.operators import retrieval
 from corpusflow.operators.changes import VERSION, current_rows
 from corpusflow.operators.chunks import article_chunks
 from corpusflow.operators.cleaning import clean_articles
-from corpusflow.operators.joins import spread
 from corpusflow.operators.neighbours import mutual_neighbours
 from corpusflow.operators.profiles import chunk_preview
+from corpusflow.operators.sizing import spread
 from corpusflow.sources.datasets import read_dataset, read_searches
 from corpusflow.sources.scratch import scratch_path
 from corpusflow.sources.tables import Table
@@ -88,7 +88,8 @@ def learned_similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other vectors of every precomputed vector."""
-    return mutual_neighbours(read_dataset(spark, data_dir, "embeddings"), "vec_id", "embedding", k=5)
+    vectors = read_dataset(spark, data_dir, "embeddings")
+    return mutual_neighbours(vectors, "vec_id", "embedding", k=5)
 
 
 def approx_vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def approx_vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_index_cells(spark: SparkSession, data_dir: str, cells: int = 16) -> DataFrame:
-    """Each precomputed vector of the commonest length with its learned cell and that cell's centre."""
+    """Each precomputed vector of the commonest length with its learned cell and its centre."""
     vectors = retrieval.as_candidates(read_dataset(spark, data_dir, "embeddings"), "vec_id")
     vectors = vectors.where(is_usable("vector") & has_direction("vector"))
     length, _ = commonest_length(vectors)

@@ -6,7 +6,7 @@ SETTINGS = {
     # Adaptive execution sizes the shuffles, picks broadcast joins and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python line of every column expression makes building plans several times slower.
+    # Recording the Python line of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

@@ -33,7 +33,9 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
     return parse_pages(_records(spark.read.options(**_READ_OPTIONS).text(path)))
 
 
-def stream_dump(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
+def stream_dump(
+    spark: SparkSession, path: str, max_files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of ``read_dump`` as a stream that picks up each file once."""
     reader = spark.readStream.options(**_READ_OPTIONS)
     if max_files_per_batch:
@@ -45,5 +47,7 @@ def _records(pieces: DataFrame) -> DataFrame:
     dump_date = F.regexp_extract("_metadata.file_path", r".*/dump_date=([^/]+)/", 1)
     record = F.concat(F.lit(_PAGE_START), F.substring_index("value", _FILE_FOOTER, 1))
     return pieces.where(~F.col("value").rlike(_FILE_HEADER)).select(
-        dump_date.try_cast("date").alias("dump_date"), "_metadata.file_path", record.alias("page_xml")
+        dump_date.try_cast("date").alias("dump_date"),
+        "_metadata.file_path",
+        record.alias("page_xml"),
     )

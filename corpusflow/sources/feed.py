@@ -1,26 +1,40 @@
 """The stored change feed of an article table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow import schemas
 from corpusflow.operators.changes import VERSION, distinct_changes
 from corpusflow.sources.tables import Table
 
+_RANGE = "commit_range"
+_COMMITS_PER_RANGE = 100
+
 
 class ChangeFeed(Table):
-    """Change rows, partitioned by commit so that a consumer opens only the commits it lacks."""
+    """Change rows, stored so that a consumer reads only the commits that it lacks.
+
+    Each range of commits has a folder, and rows are sorted by commit within their files. A folder
+    for every commit would leave a long feed in a great many tiny files.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.ARTICLE_CHANGE, partition_by=[VERSION])
+        super().__init__(spark, path, f"{schemas.ARTICLE_CHANGE}, {_RANGE} bigint", [_RANGE])
+
+    def append(self, rows: DataFrame, label: str) -> int:
+        ranged = rows.withColumn(_RANGE, _range_of(F.col(VERSION)))
+        return super().append(ranged.sortWithinPartitions(_RANGE, VERSION), label)
+
+    def read(self) -> DataFrame:
+        return super().read().drop(_RANGE)
 
-    def append_commits(self, changes: DataFrame, label: str) -> int:
-        """Append the changes of many commits without each task writing a file for each commit."""
-        return self.append(changes.hint("rebalance", VERSION), label)
+    def read_from(self, starting_version: int) -> DataFrame:
+        """The stored rows from a version on."""
+        return _from_version(super().read(), starting_version)
 
     def read_changes(self, starting_version: int = 0) -> DataFrame:
-        """The changes from a version on, each once however often it was delivered."""
-        return distinct_changes(self.read().where(F.col(VERSION) >= starting_version))
+        """The changes from a version on, each once however often it was appended."""
+        return distinct_changes(self.read_from(starting_version))
 
     def stream_changes(self, starting_version: int = 0) -> DataFrame:
         """The changes from a version on as a stream.
@@ -28,6 +42,15 @@ class ChangeFeed(Table):
         A write that was retried may deliver its changes twice, which every consumer in
         ``corpusflow.streaming`` tolerates.
         """
-        reader = self.spark.readStream.schema(f"{schemas.ARTICLE_CHANGE}, _write string")
-        changes = reader.option("basePath", self.path).parquet(f"{self.path}/_write=*")
-        return changes.where(F.col(VERSION) >= starting_version).select(*self.schema.names)
+        reader = self.spark.readStream.schema(schemas.ARTICLE_CHANGE)
+        changes = reader.parquet(f"{self.path}/_write=*", recursiveFileLookup=True)
+        return changes.where(F.col(VERSION) >= starting_version)
+
+
+def _range_of(version: Column) -> Column:
+    return F.floor(version / _COMMITS_PER_RANGE)
+
+
+def _from_version(stored: DataFrame, version: int) -> DataFrame:
+    in_range = F.col(_RANGE) >= _range_of(F.lit(version))
+    return stored.where(in_range & (F.col(VERSION) >= version)).drop(_RANGE)

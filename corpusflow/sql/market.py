@@ -9,9 +9,9 @@ from corpusflow.operators.fundamentals import (
     RATINGS_DOCUMENT_SQL,
     STATEMENT_DOCUMENT_SQL,
 )
-from corpusflow.operators.joins import broadcast_if_small
 from corpusflow.operators.market import error_sql
 from corpusflow.operators.responses import priced_quotes
+from corpusflow.operators.sizing import broadcast_if_small
 from corpusflow.sql.define import define_function, define_keyed_function, view
 
 
@@ -63,4 +63,5 @@ def _define_history(ticks: DataFrame) -> None:
           FROM bars GROUP BY symbol, period, interval_val
         )"""
     comment = "Open, high, low, close and volume bars of a symbol"
-    define_function(ticks.sparkSession, name, comment, prices.HISTORY_CALL, {}, query, error_sql(name))
+    spark = ticks.sparkSession
+    define_function(spark, name, comment, prices.HISTORY_CALL, {}, query, error_sql(name))

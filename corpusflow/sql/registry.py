@@ -1,4 +1,7 @@
-"""The four registry lookups as SQL functions."""
+"""The four registry lookups as SQL functions.
+
+Joins to an aggregate use ``<=>``, which has the effect of ``splittable_join``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +40,8 @@ def register_registry_functions(
 
 def _define_search(companies: DataFrame) -> None:
     paging = {"items_per_page": registry.SEARCH_PAGE_SIZE, "start_index": 0}
-    page_size = f"least({or_default_sql('items_per_page', paging)}, {registry.MAX_SEARCH_PAGE_SIZE})"
+    asked_size = or_default_sql("items_per_page", paging)
+    page_size = f"least({asked_size}, {registry.MAX_SEARCH_PAGE_SIZE})"
     postings = view("title_postings", registry.title_postings(companies))
     order = ", ".join(registry.MATCH_ORDER)
     items = ordered_list_sql(
@@ -52,9 +56,10 @@ def _define_search(companies: DataFrame) -> None:
         ),
         rarest AS (
           SELECT query_terms, skipped, CAST(skipped AS BIGINT) + page_size AS page_end,
-                 min(struct(holders, term)).term AS term
-          FROM (SELECT *, explode(query_terms) AS term FROM asked)
-          LEFT JOIN (SELECT term, count(*) AS holders FROM {postings} GROUP BY term) USING (term)
+                 min(struct(holders, word)).word AS term
+          FROM (SELECT *, explode_outer(query_terms) AS word FROM asked)
+          LEFT JOIN (SELECT term, count(*) AS holders FROM {postings} GROUP BY term)
+            ON term <=> word
           GROUP BY query_terms, skipped, page_size
         ),
         matches AS (
@@ -94,7 +99,7 @@ def _define_listing(
         blocks AS (
           SELECT asked.*, total,
                  explode_outer({page_blocks_sql("skipped", "page_size", "total")}) AS block
-          FROM asked JOIN {view(f"{listed}_totals", totals)} t ON t.company_number = number
+          FROM asked JOIN {view(f"{listed}_totals", totals)} t ON t.company_number <=> number
         )
         SELECT if(count(*) > 0, {object_sql(items=items, total_results="max(total)")}, NULL)
         FROM blocks LEFT JOIN {view(f"numbered_{listed}", numbered)} n

@@ -36,7 +36,8 @@ def _define_search(documents: DataFrame) -> None:
     passages = web_search.index_passages(pages.documents)
 
     def weights(index: KeywordIndex, advanced: bool) -> DataFrame:
-        return index.weights(["url", "chunk_index", "topic"]).withColumn("advanced", F.lit(advanced))
+        weighted = index.weights(["url", "chunk_index", "topic"])
+        return weighted.withColumn("advanced", F.lit(advanced))
 
     def texts(index: KeywordIndex, text: str, advanced: bool) -> DataFrame:
         return index.documents.select(
@@ -48,6 +49,7 @@ def _define_search(documents: DataFrame) -> None:
     given = partial(or_default_sql, defaults=SEARCH_DEFAULTS)
     options = "advanced, page_limit, passage_limit, with_text"
     best_first = f"-round(score, {SCORE_DECIMALS})"
+    hits = ordered_list_sql("struct(chunk_index, score)", f"{best_first}, chunk_index")
     passage = struct_sql(chunk_index="chunk_index", chunk_text="text", score="chunk_score")
     result = struct_sql(
         url="url",
@@ -71,8 +73,7 @@ def _define_search(documents: DataFrame) -> None:
           GROUP BY {options}, url, chunk_index
         ),
         sources AS (
-          SELECT {options}, url, max(score) AS score,
-                 {ordered_list_sql("struct(chunk_index, score)", f"{best_first}, chunk_index")} AS hits
+          SELECT {options}, url, max(score) AS score, {hits} AS hits
           FROM scored GROUP BY {options}, url
         ),
         kept AS (
@@ -108,8 +109,10 @@ def _define_extract(pages: DataFrame) -> None:
     query = f"""
         WITH asked AS (
           SELECT urls AS url, query AS focus, {given("chunks_per_source")} AS passage_limit,
-                 {given("extract_depth")} = 'advanced' AS whole, {given("format")} = 'text' AS as_text,
-                 {given("include_images")} AS with_images, {given("include_favicon")} AS with_favicon
+                 {given("extract_depth")} = 'advanced' AS whole,
+                 {given("format")} = 'text' AS as_text,
+                 {given("include_images")} AS with_images,
+                 {given("include_favicon")} AS with_favicon
         ),
         rendered AS (
           SELECT *, {web_pages.rendering_sql("page", "whole", "as_text")} AS content

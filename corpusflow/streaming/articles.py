@@ -1,5 +1,7 @@
 """Keeping article tables current from a stream of changes or of dump files."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from corpusflow.sources.scratch import cached
 from corpusflow.sources.tables import DELETED, KeyedTable, Table
 from corpusflow.streaming.batches import process_available
 
+log = logging.getLogger(__name__)
+
 # Which change a derived row came from, so that an older one that arrives late cannot replace it.
 _ORIGIN_SCHEMA = f"{VERSION} bigint, _precedence int"
 _ORIGIN = schemas.column_names(_ORIGIN_SCHEMA)
@@ -58,6 +62,7 @@ def incremental_clean(changes: DataFrame, cleaned: KeyedTable, checkpoint: str)
     """
 
     def merge(batch: DataFrame, label: str) -> int:
+        log.info("Cleaning a batch of %d changes", batch.count())
         return cleaned.upsert(_cleaned_net_changes(batch), label)
 
     return process_available(changes, checkpoint, merge)
@@ -99,9 +104,11 @@ def replicate_changes(changes: DataFrame, replica: ChangeFeed, checkpoint: str)
 
     def append_new(batch: DataFrame, label: str) -> int:
         first, last = batch.agg(F.min(VERSION), F.max(VERSION)).first()
-        held = replica.read().where(F.col(VERSION).between(first, last))
+        if first is None:
+            return 0
+        held = replica.read_from(first).where(F.col(VERSION) <= last)
         new = distinct_changes(batch).join(held, ["page_id", VERSION, CHANGE_TYPE], "left_anti")
-        return replica.append_commits(new, label)
+        return replica.append(new, label)
 
     return process_available(changes, checkpoint, append_new)
 

@@ -25,4 +25,5 @@ def answer_profile_requests(
         return answers.append(get_company_profile(requested, batch), label)
 
     calls = requests.where("tool = 'get_company_profile'")
-    return process_available(calls.select("request_id", "requested_at", "subject"), checkpoint, answer)
+    calls = calls.select("request_id", "requested_at", "subject")
+    return process_available(calls, checkpoint, answer)

@@ -98,7 +98,7 @@ def dump_records():
     first = [page(n, f"Text {n}", revision(n, text)) for n, text in enumerate(TEXTS)]
     first += [
         page(20, "007", revision(2, by=account), revision(1, None, "2025-01-01T00:00:00Z")),
-        page(21, "Ties", revision(5, "a"), revision(6, "b"), revision(6, "c"), revision(9, "d", "")),
+        page(21, "Ties", *map(revision, [5, 6, 6], "abc"), revision(9, "d", time="")),
         page(22, "Twice", revision(2, "newer")),
         page(22, "Twice", revision(1, "older")),
         page(23, "Bare"),
@@ -108,6 +108,8 @@ def dump_records():
         page(30, "Self", to="Self"),
         page(31, "Into loop", to="Ring 0"),
         page(32, "Dangling", to="Talk"),
+        page(34, "🌲 𠮟 🌲", to="🌲 𠮟"),
+        page(35, "🌲 𠮟"),
         page(33, "Escaped", to='A & "B"'),
         *(page(40 + n, f"Ring {n}", to=f"Ring {(n + 1) % 3}") for n in range(3)),
         *(page(50 + n, f"Hop {n}", to=f"Hop {n - 1}" if n else "Bare") for n in range(9)),
@@ -136,12 +138,16 @@ PAGES = [
     "<head><title></title></head><header>top</header><article>cloud<article>in</article>out",
     "<article>never closed <p>ember</p>",
     "<article></article><p>outside river</p>",
-    "<!-- <script> --><p>kept</p><script>'<!--</p><img src=\"no\">'</script>after<style>a>b{}</style>",
+    "<!-- <script> --><p>kept</p><script>'<!--</p><img src=\"no\">'</script>"
+    "after<style>a>b{}</style>",
     "<h2 id=x>Head <a href='/a?x=1&amp;y=2'>link <i>it</i></a></h2><ul><li>one<li> <li><p>two</ul>",
-    '<p><a href="1">unclosed <a name=n>plain</a> <a data-href="no" HREF = "2"></a> <a href="3">x<p></a>',
-    "<p>&amp;lt; &#x1F332; &#8212; &#146; &apos; &check; &bogus; a&#10;b &nbsp;</p><h7>no</h7><h1>&nbsp;",
+    '<p><a href="1">unclosed <a name=n>plain</a> <a data-href="no" HREF = "2"></a> '
+    '<a href="3">x<p></a>',
+    "<p>&amp;lt; &#x1F332; &#8212; &#146; &apos; &check; &bogus; a&#10;b &nbsp;</p>"
+    "<h7>no</h7><h1>&nbsp;",
     """<img data-src="lazy"><IMG alt='say src="x"' SRC="a&amp;b"><img src=""><img src='c'/>"""
-    """<link rel="touch-icon" href="t"><LINK HREF='i.png' REL="shortcut ICON"><link rel="icon" href="j">""",
+    """<link rel="touch-icon" href="t"><LINK HREF='i.png' REL="shortcut ICON">"""
+    """<link rel="icon" href="j">""",
     '<p title="<b>">odd</p><<b>p>left',
     f"<article><p>{prose(40)}</p><p>{prose(50)}</p></article><footer>forest</footer>",
     f'<img src="data:{"A" * 50_000}"><p>{"<b>x</b> " * 5000}</p>',
@@ -185,7 +191,8 @@ def officers():
 def filings():
     numbers = ["7"] * 275 + ["0001"] * 25 + ["ghost"] * 26
     days = [None, date(2021, 5, 1), date(2020, 2, 29)]
-    rows = [(n - 99, number, days[n % 3], [None, "AA"][n % 2], "") for n, number in enumerate(numbers)]
+    types = [None, "AA"]
+    rows = [(n - 99, number, days[n % 3], types[n % 2], "") for n, number in enumerate(numbers)]
     return [*rows, *rows[::5], (1000, "0002", None, "CS", None)]
 
 
@@ -231,7 +238,8 @@ def responses():
     wrong_types = {"regularMarketPrice": 1.5, "trailingPE": "Infinity", "marketCap": "12"}
     wrong_types |= {"currentPrice": {"raw": 1}, "dividendYield": True, "listing": {"sector": "no"}}
     broken = [None, "", " ", "null", "[]", '[{"regularMarketPrice": 1}]', '{"sector": "cut", ']
-    broken += ['{"sector": "x"} tail', '{"a": 1}}', '{"a": 1},{}', "{'sector': 'x'}", '{"a": "\\x"}']
+    broken += ['{"sector": "x"} tail', '{"a": 1}}', '{"a": 1},{}']
+    broken += ["{'sector': 'x'}", '{"a": "\\x"}']
     broken += ['{"error": "HTTP 401", "message": "{"a":1}"}', '{"sector": "line\nbreak"}']
     quotes = [("EDGE", json.dumps(full)), ("EDGE", json.dumps({**full, "error": "late failure"}))]
     quotes += [("EDGE", body) for body in broken]
@@ -242,7 +250,7 @@ def responses():
         ("EMPTY", "{}"),
         ('Q"\\', json.dumps({**full, "shortName": "?!"})),
     ]
-    items = [{"company_number": "007", "title": "é\n"}, {}, None, {"Title": "x"}]
+    items = [{"company_number": "007", "title": "é\n"}, {}, None, 5, [], {"Title": "x"}]
     found = [{"items": items, "total_results": 9}, {"items": [], "total_results": 0}, {"error": ""}]
     found += [{"items": None, "total_results": 3}, {"items": items[:1] * 2, "total_results": "2"}]
     rows = [("quote", *quote) for quote in quotes]
@@ -256,11 +264,13 @@ def calls(tool, **choices):
 
 
 def numbered(requests, **more):
-    return [{**request, "request_id": n, **more} for n, request in enumerate(requests + requests[::9])]
+    with_repeats = requests + requests[::9]
+    return [{**request, "request_id": n, **more} for n, request in enumerate(with_repeats)]
 
 
 PAGING = {"items_per_page": [None, -1, 0, 3, MAX_INT], "start_index": [None, -2, 127, 300, MAX_INT]}
-QUERIES = [None, "", '"?!" \\', "river", " RIVER\triver ", "stone, οδος İstanbul", "nowhere", "x 42"]
+QUERIES = [None, "", '"?!" \\', "river", " RIVER\triver "]
+QUERIES += ["stone, οδος İstanbul", "nowhere", "x 42"]
 
 
 def lookup_requests():

@@ -37,7 +37,8 @@ def parse(record):
         return {**record, "outcome": "malformed", "ns": None}
     redirect, ns = page.find("redirect"), int(page.findtext("ns"))
     revisions = [_revision(element) for element in page.findall("revision")]
-    reasons = {"redirect": redirect is not None, "other_namespace": ns, "no_revision": not revisions}
+    is_redirect = redirect is not None
+    reasons = {"redirect": is_redirect, "other_namespace": ns != 0, "no_revision": not revisions}
     return {
         **record,
         "outcome": next((reason for reason, applies in reasons.items() if applies), "article"),
@@ -78,7 +79,8 @@ def latest_after_each_dump(records):
     """The latest table after each dump, by dump date."""
     articles, table, tables = ingested(records), {}, {}
     for day in sorted({record["dump_date"] for record in records}):
-        listed = sorted((a for a in articles if a["dump_date"] == day), key=lambda a: a["revision_id"])
+        listed = [article for article in articles if article["dump_date"] == day]
+        listed.sort(key=lambda article: article["revision_id"])
         snapshot = {article["page_id"]: article for article in listed}
         for page_id, old in table.items():
             if page_id in snapshot and snapshot[page_id]["revision_id"] == old["revision_id"]:
@@ -104,7 +106,8 @@ def stage_counts(records):
 
 def current(changes, up_to=float("inf")):
     """The articles that a feed leaves, counting the commits up to a version."""
-    effective = [c for c in changes if c["_change_type"] in PRECEDENCE and c["_commit_version"] <= up_to]
+    known = [change for change in changes if change["_commit_version"] <= up_to]
+    effective = [change for change in known if change["_change_type"] in PRECEDENCE]
     effective.sort(key=lambda c: (c["_commit_version"], PRECEDENCE.index(c["_change_type"])))
     return [
         without(change, "_change_type", "_commit_version", "_commit_timestamp")

@@ -71,7 +71,8 @@ def chunks(text, size=1000, overlap=100, separators=("\n\n", "\n", ". ", " ", ""
         if len(piece) < size:
             run.append(piece)
         else:
-            found += _pack(run, size, overlap) + chunks(piece, size, overlap, separators[level + 1 :])
+            found += _pack(run, size, overlap)
+            found += chunks(piece, size, overlap, separators[level + 1 :])
             run = []
     return [chunk.strip() for chunk in found + _pack(run, size, overlap) if chunk.strip()]
 

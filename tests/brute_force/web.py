@@ -60,7 +60,8 @@ def render(markup):
     article, title = _inside(body, "article"), _inside(page, "title")
     tags = [(name, _attributes(token)) for name, token in _tokens(page) if name]
     images = [tag for name, tag in tags if name == "img" and tag.get("src")]
-    icons = [tag for name, tag in tags if name == "link" and "icon" in tag.get("rel", "").lower().split()]
+    links = [tag for name, tag in tags if name == "link"]
+    icons = [link for link in links if "icon" in link.get("rel", "").lower().split()]
     return {
         "title": title and _tidy(title[1]),
         "text_basic": _plain(article[1] if article else body),
@@ -100,7 +101,8 @@ class Crawl:
             return self._search_passages(request, allowed, limit)
         scores = self._score_pages(request["search_query"])
         hits = []
-        for _, url, score in text.ranked({url: scores[url] for url in allowed & set(scores)}, limit):
+        admitted = {url: score for url, score in scores.items() if url in allowed}
+        for _, url, score in text.ranked(admitted, limit):
             hits.append({"url": url, "score": score})
             if request.get("include_raw_content"):
                 hits[-1]["raw_content"] = self.pages[url]["text_basic"]

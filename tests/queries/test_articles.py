@@ -1,17 +1,17 @@
 """Queries over dumps, snapshots and the change feed against brute force."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import datetime
 from statistics import fmean
 
 from corpusflow.plans import articles, feeds
 from tests.brute_force import articles as brute
 from tests.brute_force import text
-from tests.support import assert_same_rows, pick
+from tests.support import assert_same_rows, pick, records
 
 
 def distinct_snapshots(data):
-    return {(row["page_id"], row["dump_date"]): row for row in data.rows("article_snapshots")}.values()
+    return data.sql("SELECT DISTINCT * FROM article_snapshots")
 
 
 def comparisons(data):
@@ -32,10 +32,12 @@ def test_pick_latest_revision(spark, data):
     for page in map(brute.parse, data.rows("dump_pages")):
         if page["outcome"] == "article":
             revisions = page["revisions"]
-            newest = max(revisions, key=lambda r: (r["timestamp"] or datetime.min, r["revision_id"]))
+            newest = max(
+                revisions, key=lambda each: (each["timestamp"] or datetime.min, each["revision_id"])
+            )
             columns = "page_id title revision_id timestamp text text_length"
             row = pick(brute.flatten(page, newest), columns)
-            expected.append({**row, "record_id": page["record_id"], "revision_count": len(revisions)})
+            expected.append(dict(row, record_id=page["record_id"], revision_count=len(revisions)))
     assert_same_rows(articles.pick_latest_revision(spark, data.dir), expected)
 
 
@@ -69,6 +71,25 @@ def test_stage_counts(spark, data):
     assert_same_rows(articles.stage_counts(spark, data.dir), expected)
 
 
+def test_approx_corpus_stats_is_within_its_error_bounds(spark, data):
+    by_dump = defaultdict(list)
+    for row in data.rows("article_snapshots"):
+        by_dump[row["dump_date"]].append(row)
+    estimates = records(articles.approx_corpus_stats(spark, data.dir))
+    assert sorted(row["dump_date"] for row in estimates) == sorted(by_dump)
+    for estimate in estimates:
+        rows = by_dump[estimate["dump_date"]]
+        names = {row["contributor_name"] for row in rows} - {None}
+        lengths = [row["text_length"] for row in rows if row["text_length"] is not None]
+        assert estimate["row_count"] == len(rows)
+        assert abs(estimate["unique_contributors"] - len(names)) <= 0.03 * len(names)
+        for name, share in {"median": 0.5, "p90": 0.9, "p99": 0.99}.items():
+            quantile = estimate[f"{name}_text_length"]
+            assert quantile in lengths
+            assert fmean(length < quantile for length in lengths) <= share + 0.01
+            assert fmean(length <= quantile for length in lengths) >= share - 0.01
+
+
 def test_strip_markup(spark, data):
     columns = "page_id dump_date text_cleaned text_length_cleaned"
     expected = [pick(brute.cleaned(row), columns) for row in distinct_snapshots(data)]
@@ -103,7 +124,7 @@ def test_cleaning_stats(spark, data):
 
     expected = {
         "total_articles": len(current),
-        "unique_contributors": len(Counter(known(current, "contributor_name"))),
+        "unique_contributors": len(set(known(current, "contributor_name"))),
         "avg_original_length": mean("length_original"),
         "avg_cleaned_length": mean("length_cleaned"),
         "avg_markup_removed": mean("markup_removed"),
@@ -141,5 +162,6 @@ def test_chunk_changes(spark, data):
                 if old != new:
                     action = "insert" if old is None else "delete" if new is None else "update"
                     row = pick(chunk, "chunk_id parent_id chunk_index")
-                    expected.append(dict(row, _commit_version=version, action=action, chunk_text=new))
+                    row.update(_commit_version=version, action=action, chunk_text=new)
+                    expected.append(row)
     assert_same_rows(feeds.chunk_changes(spark, data.dir), expected)

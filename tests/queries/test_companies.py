@@ -23,7 +23,10 @@ def page_answer(items, key, start, size):
         "item_ids": ",".join(str(item[key]) for item in shown),
         "total_results": len(items),
         "error": None,
-        "result": json.loads(json.dumps({"items": shown, "total_results": len(items)}, default=str)),
+        "result": {
+            "items": json.loads(json.dumps(shown, default=str)),
+            "total_results": len(items),
+        },
     }
 
 
@@ -81,7 +84,8 @@ def test_company_report(spark, data, registry):
     for subject in {request["subject"] for request in lookups(data)}:
         request = {"subject": subject, "items_per_page": 10}
         profile = registry.lookup("get_company_profile", request)
-        namesakes = profile if profile["error"] else registry.search(profile["result"]["title"], 0, 5)
+        title = profile["result"].get("title")
+        namesakes = profile if profile["error"] else registry.search(title, 0, 5)
         sections = {
             "Search Results": namesakes,
             "Company Profile": profile,

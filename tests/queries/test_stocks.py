@@ -12,7 +12,8 @@ from tests.support import assert_same_rows, pick, with_parsed
 
 EPOCH = datetime(1970, 1, 1)
 SPANS = {"1d": {"days": 1}, "5d": {"days": 5}}
-SPANS |= {f"{n}mo": {"months": n} for n in (1, 3, 6)} | {f"{n}y": {"years": n} for n in (1, 2, 5, 10)}
+SPANS |= {f"{n}mo": {"months": n} for n in (1, 3, 6)}
+SPANS |= {f"{n}y": {"years": n} for n in (1, 2, 5, 10)}
 MINUTES = {f"{n}m": n for n in (1, 2, 5, 15, 30, 60, 90)} | {"1h": 60, "1d": 1440, "5d": 7200}
 STATEMENTS = ("income", "balance", "cashflow")
 SECTIONS = {
@@ -61,7 +62,8 @@ class Market:
             if tick["price"] is not None:
                 self.ticks[tick["symbol"]].append(tick)
         for fact in data.sql("SELECT DISTINCT * FROM symbol_facts ORDER BY fact_date, fact_id"):
-            self.facts[fact["symbol"], fact["kind"]].append({**fact, "date": str(fact["fact_date"])})
+            fact["date"] = str(fact["fact_date"])
+            self.facts[fact["symbol"], fact["kind"]].append(fact)
         priced = "SELECT * FROM quotes WHERE regular_market_price IS NOT NULL"
         quotes = data.sql(f"WITH {stocks_sql.RESPONSES} {priced}")
         self.quotes = {quote["symbol"]: json.loads(quote["answer"]) for quote in quotes}
@@ -87,20 +89,23 @@ class Market:
             hint = "Use 'income', 'balance', or 'cashflow'"
             return answer(0, None, f"Invalid statement_type: {statement_type}. {hint}")
         facts = self.facts.get((subject, statement_type), [])
-        cells = {(f["date"], f["line_item"]): f["amount"] for f in facts if f["line_item"] is not None}
+        named = [fact for fact in facts if fact["line_item"] is not None]
+        cells = {(fact["date"], fact["line_item"]): fact["amount"] for fact in named}
         grid = {day: {item: cells.get((day, item)) for _, item in cells} for day, _ in cells}
         document = {"symbol": subject, "statement_type": statement_type, "data": grid}
         count = sum(map(len, grid.values()))
         return answer(count, document, f"No financial data found for symbol: {subject}")
 
     def get_recommendations(self, subject, **_):
-        ratings = [pick(fact, "date firm rating") for fact in self.facts.get((subject, "rating"), [])]
+        facts = self.facts.get((subject, "rating"), [])
+        ratings = [pick(fact, "date firm rating") for fact in facts]
         document = {"symbol": subject, "recommendations": ratings}
         return answer(len(ratings), document, f"No recommendations found for symbol: {subject}")
 
     def get_dividends(self, subject, **_):
-        amounts = {fact["date"]: fact["amount"] for fact in self.facts.get((subject, "dividend"), [])}
-        paid = [{"date": day, "dividend": each} for day, each in amounts.items() if each is not None]
+        facts = self.facts.get((subject, "dividend"), [])
+        amounts = {fact["date"]: fact["amount"] for fact in facts}
+        paid = [{"date": day, "dividend": x} for day, x in amounts.items() if x is not None]
         document = {"symbol": subject, "dividends": paid}
         return answer(len(paid), document, f"No dividend data found for symbol: {subject}")
 
@@ -156,5 +161,5 @@ def test_statement_documents(spark, data, market):
                 "filled_cells": len(amounts) - amounts.count(None),
                 "latest_period": datetime.fromisoformat(max(grid)).date(),
             }
-            expected.append({**pick(document, "symbol statement_type"), **summary, "document": document})
+            expected.append(dict(summary, symbol=symbol, statement_type=kind, document=document))
     assert_same_rows(with_parsed(stocks.statement_documents(spark, data.dir), "document"), expected)

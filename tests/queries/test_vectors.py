@@ -44,7 +44,8 @@ def usable_vectors(data):
 
 def with_metadata(row):
     size = str(len(row["chunk_text"]))
-    return {**row, "metadata": {"source": "wiki", "chunk_size": size, "splitter": "recursive_character"}}
+    labels = {"source": "wiki", "splitter": "recursive_character"}
+    return {**row, "metadata": {**labels, "chunk_size": size}}
 
 
 def hit_rows(index, scores_by_request):
@@ -79,7 +80,7 @@ def test_preview_chunks(spark, data):
 
 def test_embed_text(spark, data):
     documents = data.rows("documents")
-    expected = [{"doc_id": row["doc_id"], "embedding": text.embed(row["text"])} for row in documents]
+    expected = [dict(pick(row, "doc_id"), embedding=text.embed(row["text"])) for row in documents]
     assert_same_rows(vectors.embed_text(spark, data.dir), expected)
 
 
@@ -104,7 +105,8 @@ def test_similarity_search(spark, data, index, true_scores):
 def test_approx_similarity_search(spark, data, index, true_scores):
     found, returned = records(vectors.approx_similarity_search(spark, data.dir)), defaultdict(dict)
     for hit in found:
-        returned[hit["request_id"]][hit["chunk_id"]] = true_scores[hit["request_id"]][hit["chunk_id"]]
+        request, key = hit["request_id"], hit["chunk_id"]
+        returned[request][key] = true_scores[request][key]
     assert_same_rows(found, hit_rows(index, returned))
     assert_mostly_as_good(found, hit_rows(index, true_scores), "request_id")
 

@@ -5,8 +5,11 @@ from hypothesis import strategies as st
 from corpusflow.functions.chunking import Splitter
 from tests.brute_force.text import chunks
 
-TEXTS = st.lists(st.sampled_from(["a", "🌲", "word", "x" * 17, " ", ". ", ".", "\n", "\n\n"])).map("".join)
-SPLITTERS = st.integers(2, 20).flatmap(lambda n: st.builds(Splitter, st.just(n), st.integers(0, n - 1)))
+PIECES = st.sampled_from(["a", "🌲", "word", "x" * 17, " ", ". ", ".", "\n", "\n\n"])
+TEXTS = st.lists(PIECES).map("".join)
+SPLITTERS = st.integers(2, 20).flatmap(
+    lambda size: st.builds(Splitter, st.just(size), st.integers(0, size - 1))
+)
 
 
 @pytest.mark.parametrize("text", [None, "", " \n　"])

@@ -33,7 +33,8 @@ def test_text(spark, source, expected):
 
 def test_markdown(spark):
     source = "<h2>Head</h2><ul><li><a href='/a?b&amp;c'>one</a><li>two</ul><p> </p>tail<img src=x>"
-    assert evaluate(spark, html.markdown_sql(PAGE), source) == "## Head\n\n- [one](/a?b&c)\n\n- two\n\ntail"
+    expected = "## Head\n\n- [one](/a?b&c)\n\n- two\n\ntail"
+    assert evaluate(spark, html.markdown_sql(PAGE), source) == expected
 
 
 def test_every_named_entity_is_decoded(spark):

@@ -59,7 +59,7 @@ def test_search_with_a_model_of_the_caller(spark, open_index):
     index = open_index(model_embedder("letters", load_model))
     index.build(frame(spark, CHUNK, [("1", "T", "aaa"), ("2", "T", "bb"), ("3", "T", None)]))
     hits = index.search(ask(spark, "bob"), ["chunk_id"])
-    assert values(hits, "rank", "chunk_id", "score") == [(1, "2", 1.0), (2, "1", 0.0), (3, "3", 0.0)]
+    assert values(hits, "rank", "chunk_id", "score") == [(1, "2", 1), (2, "1", 0), (3, "3", 0)]
 
 
 def test_approximate_search_refuses_outdated_cells(spark, open_index):

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from corpusflow.operators.joins import broadcast_if_small, splittable_join, spread, with_errors
+from corpusflow.operators.joins import splittable_join, with_errors
+from corpusflow.operators.sizing import broadcast_if_small, spread
 from tests.support import executed_plan, settings, values
 
 
@@ -21,7 +22,7 @@ def skew_at_small_scale(spark):
 
 @pytest.fixture
 def hot(spark):
-    return spark.range(0, 30_000, 1, 8).selectExpr("id", "nullif(if(id % 10 > 0, 0, id), -1) AS key")
+    return spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 10 > 0, 0, id) AS key")
 
 
 def test_a_hot_key_is_split_even_against_an_aggregate(hot, skew_at_small_scale):
@@ -31,7 +32,8 @@ def test_a_hot_key_is_split_even_against_an_aggregate(hot, skew_at_small_scale):
 
 
 def test_a_long_result_list_is_split(spark, hot, skew_at_small_scale):
-    answers = with_errors(spark.range(2).toDF("key"), hot, ["key"], F.lit("none"), long_results=True)
+    requests = spark.range(2).toDF("key")
+    answers = with_errors(requests, hot, ["key"], F.lit("none"), long_results=True)
     assert "skew=true" in executed_plan(answers)
     assert values(answers.groupBy("key", "error").count(), "key", "error", "count") == [
         (0, None, 27_001),

@@ -49,7 +49,8 @@ def test_well_separated_vectors_are_found_by_reading_one_cell(spark, tmp_path, c
 
 def test_a_reloaded_embedder_relates_terms_that_occur_together(spark, tmp_path):
     texts = [("cat purr",), ("kitten purr",), ("cat kitten",), ("car road",), ("truck road",)] * 2
-    TermVectorModel(spark, str(tmp_path), dimensions=2).train(frame(spark, "t string", texts), "t", passes=4)
+    model = TermVectorModel(spark, str(tmp_path), dimensions=2)
+    model.train(frame(spark, "t string", texts), "t", passes=4)
     probes = frame(spark, "t string", [("Cat",), ("kitten",), ("truck",), ("unseen",), (None,)])
     embedded = embed_text(probes, "t", TermVectorModel(spark, str(tmp_path)).embedder())
     vector = {row["t"]: np.array(row["embedding"]) for row in records(embedded)}
@@ -68,7 +69,8 @@ def test_a_held_out_prediction_equals_that_of_a_model_trained_without_the_text(s
 
 
 def test_the_only_labelled_text_gets_no_prediction(spark, tmp_path):
-    texts, model = frame(spark, TEXT, [LABELLED[0], (9, None, [])]), TopicModel(spark, str(tmp_path))
+    texts = frame(spark, TEXT, [LABELLED[0], (9, None, [])])
+    model = TopicModel(spark, str(tmp_path))
     model.train(texts)
     predicted = values(model.predict_held_out(texts, "id"), "id", "predicted_topic", "confidence")
     assert predicted == [(0, None, None), (9, "news", 1.0)]
@@ -79,7 +81,8 @@ def test_search_parameters_follow_the_wording(spark, tmp_path):
     model.train(frame(spark, TEXT, LABELLED[:4] * 5))
     asked = [(1, "bond yield", None), (2, "unheard of?", None), (3, "bond yield", "news")]
     requests = frame(spark, "request_id long, search_query string, topic string", asked)
-    assert values(choose_search_parameters(requests, model), "request_id", "topic", "search_depth") == [
+    chosen = choose_search_parameters(requests, model)
+    assert values(chosen, "request_id", "topic", "search_depth") == [
         (1, "finance", "basic"),
         (2, "general", "advanced"),
         (3, "news", "basic"),

@@ -33,7 +33,8 @@ def hits(query_id, scores):
 @pytest.mark.parametrize("route", ROUTES)
 def test_equals_comparing_all_pairs(spark, route):
     queries, candidates = coarse_vectors(40, seed=1), coarse_vectors(150, seed=2)
-    expected = [hit for key, query in queries.items() for hit in hits(key, cosines(candidates)(query))]
+    scores = cosines(candidates)
+    expected = [hit for key, query in queries.items() for hit in hits(key, scores(query))]
     assert_same_rows(search(spark, queries.items(), candidates.items(), **route), expected)
 
 

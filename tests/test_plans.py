@@ -12,7 +12,10 @@ from tests.support import settings
 @pytest.fixture
 def plan_of(spark):
     """The plan of a query as it would be if no table were small enough to broadcast."""
-    unlimited = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    unlimited = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     with settings(spark, unlimited):
         yield lambda query: query(spark, folder)._jdf.queryExecution().executedPlan().toString()
@@ -51,7 +54,12 @@ def test_costly_steps_run_once(plan_of, query, step):
 
 @pytest.mark.parametrize(
     "query",
-    [articles.corpus_stats, feeds.sample_changes, feeds.article_history, feeds.feed_consistency_audit],
+    [
+        articles.corpus_stats,
+        feeds.sample_changes,
+        feeds.article_history,
+        feeds.feed_consistency_audit,
+    ],
 )
 def test_texts_are_not_read_where_they_are_not_needed(plan_of, query):
     assert "text:string" not in plan_of(query)

@@ -29,8 +29,9 @@ def test_number_rows_equals_a_plain_window(skewed, max_group_rows):
 
 @pytest.mark.parametrize("limit", [0, 3, 1200])
 def test_top_per_key_equals_a_plain_window(skewed, limit):
-    ranked = skewed.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(*ORDER)))
-    assert_same_rows(top_per_key(skewed, ["key"], ORDER, limit), ranked.where(F.col("rank") <= limit))
+    place = F.row_number().over(Window.partitionBy("key").orderBy(*ORDER))
+    expected = skewed.withColumn("rank", place).where(F.col("rank") <= limit)
+    assert_same_rows(top_per_key(skewed, ["key"], ORDER, limit), expected)
 
 
 def test_groups_are_cut_down_before_the_shuffle(skewed):
@@ -39,10 +40,11 @@ def test_groups_are_cut_down_before_the_shuffle(skewed):
 
 
 def test_with_previous_carries_values_across_spans(spark):
-    rows = spark.range(-200, 200).selectExpr("id % 2 AS key", "id", "if(id % 37 = 0, id, NULL) value")
+    rows = spark.range(-200, 200).selectExpr("id % 2 key", "id", "if(id % 37 = 0, id, NULL) value")
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumn("before", F.last("value", ignorenulls=True).over(earlier))
-    assert_same_rows(with_previous(rows, "key", F.col("id"), F.col("value"), "before", span=9), expected)
+    carried = with_previous(rows, "key", F.col("id"), F.col("value"), "before", span=9)
+    assert_same_rows(carried, expected)
 
 
 def test_consecutive_pages_add_up_to_the_whole_list(spark, skewed):

@@ -33,7 +33,8 @@ def test_registry_functions(spark, call):
     assert len(call("get_filing_history('7', start_index => 270)")["items"]) == 5
     assert call("get_filing_history('a\"b')") == {"error": 'No data found for company: a"b'}
 
-    register_registry_functions(frame(spark, schemas.COMPANY, [("0001", "Renamed")]), officers, filings)
+    renamed = frame(spark, schemas.COMPANY, [("0001", "Renamed")])
+    register_registry_functions(renamed, officers, filings)
     assert call("get_company_profile('0001')")["title"] == "Renamed"
 
 

@@ -43,7 +43,8 @@ class Inbox:
     """A folder that files arrive in, and the checkpoint of the stream that follows it."""
 
     def __init__(self, spark, tmp_path):
-        self.spark, self.folder, self.checkpoint = spark, tmp_path / "inbox", tmp_path / "checkpoint"
+        self.spark = spark
+        self.folder, self.checkpoint = tmp_path / "inbox", tmp_path / "checkpoint"
         self.folder.mkdir()
 
     def follow(self, schema, deliveries, job, *arguments):
@@ -120,7 +121,8 @@ def test_follow_dumps(spark, tmp_path, inbox):
         stream = stream_dump(spark, str(inbox.folder))
         merged += articles.follow_dumps(stream, newest, malformed, str(inbox.checkpoint))
     assert merged == [1, 2]
-    assert values(newest.read(), "title", "dump_date") == [("Newer", DUMPS[1]), ("Vanished", DUMPS[0])]
+    kept = values(newest.read(), "title", "dump_date")
+    assert kept == [("Newer", DUMPS[1]), ("Vanished", DUMPS[0])]
     assert malformed.read().count() == 1
 
 
@@ -141,7 +143,8 @@ def test_follow_quotes(spark, tmp_path, inbox):
     def quote(number, symbol, body):
         return number, "quote", symbol, NOON + timedelta(days=number), body
 
-    quotes, priced = market.quotes_table(spark, str(tmp_path / "quotes")), '{"regularMarketPrice": %d}'
+    quotes = market.quotes_table(spark, str(tmp_path / "quotes"))
+    priced = '{"regularMarketPrice": %d}'
     first = [quote(5, "KEPT", priced % 5), quote(6, "REMOVED", "{}"), quote(1, "GONE", priced % 1)]
     late = [quote(2, "KEPT", priced % 2), quote(3, "REMOVED", priced % 3), quote(7, "GONE", "{}")]
     failed = [quote(8, "KEPT", '{"error": "down"}'), quote(9, "KEPT", "{")]
@@ -156,7 +159,8 @@ def test_answer_profile_requests(spark, tmp_path, inbox):
         [(1, "get_company_profile", "007", NOON), (2, "get_dividends", "007", NOON)],
         [(3, "get_company_profile", "7", datetime(2001, 1, 1))],
     ]
-    inbox.follow(schemas.LOOKUP_REQUEST, deliveries, registry.answer_profile_requests, companies, answers)
+    job = registry.answer_profile_requests
+    inbox.follow(schemas.LOOKUP_REQUEST, deliveries, job, companies, answers)
     assert values(answers.read(), "request_id", "title", "error") == [
         (1, "Known", None),
         (3, None, "No data found for company: 7"),

@@ -44,7 +44,9 @@ def test_nested_markup_equals_repeated_substitution(markup):
     assert plain_text(markup) == strip_markup(markup)
 
 
-@pytest.mark.parametrize("opener", ["{{ ", "{", "[[ ", "<!-- ", "<ref>", "<ref ", "<b ", "[http://x ", "="])
+@pytest.mark.parametrize(
+    "opener", ["{{ ", "{", "[[ ", "<!-- ", "<ref>", "<ref ", "<b ", "[http://x ", "="]
+)
 def test_many_unclosed_openers_are_no_slower_than_text(opener):
     started = time.process_time()
     plain_text(opener * 200_000 + " end")
