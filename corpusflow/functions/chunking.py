@@ -4,7 +4,7 @@ Where a chunk starts depends on where the one before it ended, so this is an Arr
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 
@@ -34,7 +34,7 @@ class Splitter:
         # Without the flag Catalyst would call the UDF a second time to filter out empty arrays.
         return self.udf().asNondeterministic()(text)
 
-    def udf(self):
+    def udf(self) -> Callable[[Column | str], Column]:
         """The splitter as a UDF, for registering under a SQL name."""
 
         @F.arrow_udf(ArrayType(StringType()))

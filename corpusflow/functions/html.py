@@ -23,7 +23,8 @@ def _opening(name: str) -> str:
 
 def _element(name: str) -> str:
     """A closed element, with its content as group 1."""
-    return rf"(?s){_opening(name)}(.*?)</(?i:{name})\s*>"
+    closing = rf"</(?i:{name})\s*>"
+    return rf"{_opening(name)}((?:[^<]++|(?!{closing})<)*+){closing}"
 
 
 def _attribute(name: str) -> str:

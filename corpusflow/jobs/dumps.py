@@ -10,6 +10,7 @@ from corpusflow import schemas
 from corpusflow.functions.embedders import HASHING_EMBEDDER, Embedder
 from corpusflow.jobs.ingest import ingest_pages
 from corpusflow.jobs.latest import LatestArticles
+from corpusflow.operators.chunks import DEFAULT_CHUNKING, ChunkSettings
 from corpusflow.operators.pages import one_per_page
 from corpusflow.operators.profiles import stage_counts
 from corpusflow.operators.retrieval import similarity_search
@@ -40,10 +41,16 @@ class DumpJob:
     so a run that stops simply starts that dump again.
     """
 
-    def __init__(self, warehouse: Warehouse, embedder: Embedder = HASHING_EMBEDDER):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        embedder: Embedder = HASHING_EMBEDDER,
+        chunking: ChunkSettings = DEFAULT_CHUNKING,
+    ):
         spark, path = warehouse.spark, warehouse.path
         self.warehouse = warehouse
         self.embedder = embedder
+        self.chunking = chunking
         self.articles = Table(spark, path("articles"), schemas.ARTICLE_SNAPSHOT)
         self.malformed = Table(spark, path("malformed_records"), schemas.MALFORMED_RECORD)
         self.latest = LatestArticles(spark, warehouse.location)
@@ -73,6 +80,7 @@ class DumpJob:
         for dump_date in pending:
             self._process(read_dump(self.warehouse.spark, dumps[dump_date]), dump_date)
         if not pending:
+            # The index of a new embedder has the whole feed to catch up on.
             self._follow_changes()
 
         for name, table in tables.items():
@@ -80,6 +88,8 @@ class DumpJob:
 
     def search(self, requests: DataFrame, num_results: int = 5) -> DataFrame:
         """Each request's nearest chunks in the index, as ``similarity_search`` returns them."""
+        if not self.index.labels():
+            raise FileNotFoundError(f"There is no index at {self.index.path}")
         return similarity_search(
             self.index.read(), requests, num_results=num_results, embedder=self.embedder
         )
@@ -91,6 +101,7 @@ class DumpJob:
             self.index,
             self.warehouse.path(f"checkpoints/{self.embedder.fingerprint}"),
             self.embedder,
+            self.chunking,
             self.cleaned,
         )
 

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow import schemas
-from corpusflow.functions.chunking import DEFAULT_SPLITTER, Splitter
 from corpusflow.functions.embedders import HASHING_EMBEDDER, Embedder
 from corpusflow.functions.text import has_terms, terms
 from corpusflow.models.cells import CellIndex, cells_for
 from corpusflow.operators import retrieval
 from corpusflow.operators.changes import require_unique_key
-from corpusflow.operators.chunks import article_chunks
+from corpusflow.operators.chunks import DEFAULT_CHUNKING, ChunkSettings, article_chunks
 from corpusflow.operators.profiles import chunk_preview
 from corpusflow.sources.tables import Table
 
@@ -21,10 +20,10 @@ log = logging.getLogger(__name__)
 
 
 def write_chunks(
-    cleaned: DataFrame, chunks: Table, splitter: Splitter = DEFAULT_SPLITTER, **labels: str
+    cleaned: DataFrame, chunks: Table, chunking: ChunkSettings = DEFAULT_CHUNKING
 ) -> int:
     """Replace the chunks table with the chunks of cleaned articles. Returns their number."""
-    written = chunks.overwrite(article_chunks(cleaned, splitter, **labels))
+    written = chunks.overwrite(article_chunks(cleaned, chunking))
     if log.isEnabledFor(logging.INFO):
         articles = chunks.read().where("chunk_index = '0'").count()
         log.info("Cut %d articles into %d chunks, starting with:", articles, written)

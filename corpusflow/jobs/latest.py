@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow import schemas
-from corpusflow.operators.changes import apply_changes, require_unique_key, snapshot_changes
+from corpusflow.operators.changes import (
+    VERSION,
+    apply_net_changes,
+    require_unique_key,
+    snapshot_changes,
+)
 from corpusflow.sources.feed import ChangeFeed
 from corpusflow.sources.tables import Table
 
@@ -60,7 +65,6 @@ class LatestArticles:
 
     def _apply_recorded_commits(self) -> None:
         applied = max(map(int, self.table.labels()), default=0)
-        recorded = len(self.feed.labels())
-        if applied < recorded:
-            pending = self.feed.read_from(applied + 1)
-            self.table.overwrite(apply_changes(self.table.read(), pending), label=str(recorded))
+        for version in range(applied + 1, len(self.feed.labels()) + 1):
+            commit = self.feed.read_from(version).where(F.col(VERSION) == version)
+            self.table.overwrite(apply_net_changes(self.table.read(), commit), label=str(version))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.functions.vectors import has_direction, to_matrix, to_vectors, unit_rows
-from corpusflow.operators.neighbours import nearest, nearest_in_tiles
+from corpusflow.operators.neighbours import Search, nearest, nearest_in_tiles
 from corpusflow.operators.sizing import in_long_tasks
 from corpusflow.sources.scratch import materialize, scratch_path
 from corpusflow.sources.tables import Table
@@ -82,14 +82,11 @@ class CellIndex:
         trial = materialize(self._with_nearest_cells(trial, MAX_CELLS))
         stored = self.vectors.read()
         visits = F.array_position("buckets", F.col("cell_id"))
-        needed = (
-            nearest(trial.drop("buckets"), stored, k)
-            .where(F.col("rank") > known_hits)
-            .join(trial.drop("vector"), "query_id")
-            .hint("broadcast")
-            .join(stored.select("candidate_id", "cell_id"), "candidate_id")
-            .agg(F.coalesce(F.ceil(F.percentile(visits, recall)), F.lit(1)).cast("int"))
-        )
+        true_hits = nearest(trial.drop("buckets"), stored, k).where(F.col("rank") > known_hits)
+        # There are at most k hits for each of the few trial queries.
+        routes = F.broadcast(true_hits.join(trial.drop("vector"), "query_id"))
+        located = stored.select("candidate_id", "cell_id").join(routes, "candidate_id")
+        needed = located.agg(F.coalesce(F.ceil(F.percentile(visits, recall)), F.lit(1)).cast("int"))
         self.settings.overwrite(needed.toDF("cells_to_visit"))
         return self.cells_to_visit()
 
@@ -98,7 +95,7 @@ class CellIndex:
         tuned = self.settings.read().first()
         return tuned.cells_to_visit if tuned else MAX_CELLS
 
-    def search(self, queries: DataFrame, k: int, within=nearest) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, within: Search = nearest) -> DataFrame:
         """Each query's ``k`` best vectors in its nearest cells, as ``nearest`` returns them."""
         routed = materialize(self._with_nearest_cells(queries, self.cells_to_visit(), k))
         return within(routed, self.vectors.read().withColumnRenamed("cell_id", "bucket"), k)

@@ -111,7 +111,12 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: str = "page_id") -
 
     ``action`` tells whether a resulting row was ``kept``, ``updated`` or ``inserted``.
     """
-    net = net_changes(changes, key)
+    return apply_net_changes(target, net_changes(changes, key), key)
+
+
+def apply_net_changes(target: DataFrame, changes: DataFrame, key: str = "page_id") -> DataFrame:
+    """``apply_changes`` for a batch with at most one change per key, pre-images aside."""
+    net = _without_preimages(changes)
     kept = target.join(net.select(key), key, "left_anti").withColumn("action", F.lit("kept"))
     known = target.select(key, F.lit("updated").alias("action"))
     written = net.where(~is_delete()).join(known, key, "left").fillna({"action": "inserted"})

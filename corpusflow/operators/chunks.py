@@ -1,5 +1,7 @@
 """From cleaned articles to chunks with stable ids."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,18 @@ from corpusflow.operators.changes import CHANGE_TYPE, VERSION, validity_spans
 from corpusflow.operators.cleaning import non_empty_text, strip_markup
 
 
+@dataclass(frozen=True)
+class ChunkSettings:
+    """How articles are cut, and the two labels in every chunk's ``metadata``."""
+
+    splitter: Splitter = DEFAULT_SPLITTER
+    source_label: str = "wiki"
+    splitter_label: str = "recursive_character"
+
+
+DEFAULT_CHUNKING = ChunkSettings()
+
+
 def chunk_text(rows: DataFrame, column: str, splitter: Splitter = DEFAULT_SPLITTER) -> DataFrame:
     """Replace a text column with ``chunks``, the array of its overlapping chunks."""
     return rows.withColumn("chunks", splitter(column)).drop(column)
@@ -31,14 +45,12 @@ def chunk_id(parent: str = "page_id") -> Column:
     return F.md5(F.concat_ws("_", parent, "chunk_index")).alias("chunk_id")
 
 
-def chunk_columns(
-    source_label: str = "wiki", splitter_label: str = "recursive_character"
-) -> list[Column | str]:
+def chunk_columns(settings: ChunkSettings) -> list[Column | str]:
     """The columns of the chunks table, selected from the exploded chunks of articles."""
     metadata = F.struct(
-        F.lit(source_label).alias("source"),
+        F.lit(settings.source_label).alias("source"),
         F.length("chunk_text").cast("string").alias("chunk_size"),
-        F.lit(splitter_label).alias("splitter"),
+        F.lit(settings.splitter_label).alias("splitter"),
     )
     return [
         chunk_id(),
@@ -52,12 +64,10 @@ def chunk_columns(
     ]
 
 
-def article_chunks(
-    cleaned: DataFrame, splitter: Splitter = DEFAULT_SPLITTER, **labels: str
-) -> DataFrame:
-    """The chunks table of cleaned articles. ``labels`` are those of ``chunk_columns``."""
-    chunked = chunk_text(non_empty_text(cleaned), "text_cleaned", splitter)
-    return explode_chunks(chunked).select(*chunk_columns(**labels))
+def article_chunks(cleaned: DataFrame, settings: ChunkSettings = DEFAULT_CHUNKING) -> DataFrame:
+    """The chunks table of cleaned articles."""
+    chunked = chunk_text(non_empty_text(cleaned), "text_cleaned", settings.splitter)
+    return explode_chunks(chunked).select(*chunk_columns(settings))
 
 
 def chunk_changes(changes: DataFrame, splitter: Splitter = DEFAULT_SPLITTER) -> DataFrame:

@@ -36,31 +36,31 @@ def non_empty_text(cleaned: DataFrame) -> DataFrame:
     return with_text.select("page_id", "title", "text_cleaned", "revision_id", "timestamp")
 
 
-def compare_cleaning(latest: DataFrame, cleaned: DataFrame, preview: int = 500) -> DataFrame:
-    """Each article beside its cleaned version: both lengths, their difference and previews."""
-    before = latest.select(
+def compare_cleaning(
+    latest: DataFrame, cleaned: DataFrame | None = None, preview: int = 500
+) -> DataFrame:
+    """Each article beside its cleaned version: both lengths, their difference and previews.
+
+    The cleaned text comes from the table ``cleaned``, or is computed on the spot without a join.
+    """
+    if cleaned is None:
+        paired = strip_markup(latest)
+    else:
+        paired = latest.join(cleaned.select("page_id", "text_cleaned"), "page_id")
+    return paired.withColumn("length_cleaned", F.length("text_cleaned")).select(
         "page_id",
         "title",
         F.col("text_length").alias("length_original"),
+        "length_cleaned",
+        (F.col("text_length") - F.col("length_cleaned")).alias("markup_removed"),
         F.substring("text", 1, preview).alias("original_preview"),
-    )
-    after = cleaned.select(
-        "page_id",
-        F.col("text_length_cleaned").alias("length_cleaned"),
         F.substring("text_cleaned", 1, preview).alias("cleaned_preview"),
     )
-    return before.join(after, "page_id").select(
-        "page_id",
-        "title",
-        "length_original",
-        "length_cleaned",
-        (F.col("length_original") - F.col("length_cleaned")).alias("markup_removed"),
-        "original_preview",
-        "cleaned_preview",
-    )
 
 
-def top_markup_removed(latest: DataFrame, cleaned: DataFrame, n: int = 10) -> DataFrame:
+def top_markup_removed(
+    latest: DataFrame, cleaned: DataFrame | None = None, n: int = 10
+) -> DataFrame:
     """The ``n`` rows of ``compare_cleaning`` that lost the most characters, ranked."""
     compared = compare_cleaning(latest, cleaned)
     ranked = top_rows(compared, [F.desc("markup_removed"), "page_id"], n)

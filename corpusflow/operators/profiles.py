@@ -11,7 +11,7 @@ from corpusflow.operators.chunks import chunk_text
 from corpusflow.operators.cleaning import strip_markup
 from corpusflow.operators.pages import one_per_page, outcome
 from corpusflow.operators.ranking import Order, top_per_key
-from corpusflow.sources.scratch import materialize
+from corpusflow.sources.scratch import materialize_measured
 
 STAGES = ("records", "pages", "articles", "latest", "non_empty", "chunks")
 
@@ -53,7 +53,10 @@ def approx_corpus_stats(articles: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 
 def change_summary(changes: DataFrame) -> DataFrame:
-    """The distinct changes of each of the four types, ranked largest first."""
+    """The distinct changes of each of the four types, ranked largest first.
+
+    The ranking sees one row per type.
+    """
     largest_first = Window.orderBy(F.desc("change_count"), CHANGE_TYPE)
     counts = distinct_changes(changes).groupBy(CHANGE_TYPE).agg(F.count("*").alias("change_count"))
     return counts.withColumn("rank", F.row_number().over(largest_first))
@@ -87,6 +90,16 @@ def preview(rows: DataFrame, order: Order, n: int, truncate: int | None = None)
     return first.withColumns({name: F.substring(name, 1, truncate) for name in texts})
 
 
+def preview_by_key(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """One row for each of the ``n`` lowest keys, with the number of all keys as ``total_rows``.
+
+    The keys are chosen first, so no other row's texts are shuffled.
+    """
+    keys = rows.select(key).distinct()
+    first = rows.join(F.broadcast(preview(keys, [key], n)), key, "left_semi").dropDuplicates([key])
+    return preview(first, [key], n).withColumn("total_rows", keys.agg(F.count("*")).scalar())
+
+
 def chunk_preview(chunks: DataFrame) -> DataFrame:
     """The first five chunks in reading order, cut to 100 characters."""
     return preview(chunks, ["parent_id", F.col("chunk_index").cast("int")], n=5, truncate=100)
@@ -105,18 +118,19 @@ def stage_counts_by_dump(pages: DataFrame) -> DataFrame:
     """The rows that each dump leaves at every stage of the article job, without running the job."""
     first = F.get("revisions", 0)
     content = [first[name].alias(name) for name in ("revision_id", "text")]
-    records = pages.select("dump_date", "page_id", outcome().alias("outcome"), *content)
-    records = materialize(records)
+    records, seen = materialize_measured(
+        pages.select("dump_date", "page_id", outcome().alias("outcome"), *content),
+        days=F.array_join(F.sort_array(F.collect_set("dump_date")).cast("array<string>"), ","),
+    )
     is_article = F.col("outcome") == "article"
     parsed = records.groupBy("dump_date").agg(
         F.count("*").alias("records"),
         F.count_if(F.col("outcome") != "malformed").alias("pages"),
         F.count_if(is_article).alias("articles"),
     )
-    # With one row per dump date, this window and this broadcast are bounded by the calendar.
-    commits = parsed.select("dump_date", F.rank().over(Window.orderBy("dump_date")).alias("commit"))
+    commit = F.find_in_set(F.col("dump_date").cast("string"), F.lit(seen["days"]))
     snapshots = one_per_page(records.where(is_article), within=["dump_date"])
-    merged = _chunks_after_merge(snapshots.join(F.broadcast(commits), "dump_date"))
+    merged = _chunks_after_merge(snapshots.withColumn("commit", commit))
     stored = merged.groupBy("dump_date").agg(
         F.count("*").alias("latest"),
         F.count_if(F.col("chunk_count") > 0).alias("non_empty"),

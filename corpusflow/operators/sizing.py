@@ -8,16 +8,17 @@ from corpusflow.sources.scratch import materialize_measured
 _SPREAD_BELOW_BYTES = 256 << 20
 _SPREAD_TASKS = 256
 _LONG_TASKS = 2048
-_BROADCAST_ROWS = 500_000
-_BROADCAST_BYTES = 32 << 20
+_BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute narrow rows once and mark them for broadcast if they turn out to be few and small."""
-    stored, measured = materialize_measured(rows, rows_written=F.count("*"))
-    few = measured["rows_written"] <= _BROADCAST_ROWS
-    small = few and estimated_bytes(stored) <= _BROADCAST_BYTES
-    return F.broadcast(stored) if small else stored
+def broadcast_if_small(rows: DataFrame, max_bytes: int = _BROADCAST_BYTES) -> DataFrame:
+    """Compute rows once and mark them for broadcast only if they turn out to be small.
+
+    They are measured as JSON, which unlike compressed files is close to their size in memory.
+    """
+    size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
+    stored, measured = materialize_measured(rows, size=size)
+    return F.broadcast(stored) if (measured["size"] or 0) <= max_bytes else stored
 
 
 def spread(rows: DataFrame) -> DataFrame:

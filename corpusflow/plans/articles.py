@@ -62,11 +62,10 @@ def approx_corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten articles with the lowest ids in the newest snapshot, and its row count."""
-    snapshots = _snapshots(spark, data_dir)
-    newest_date = read_dataset(spark, data_dir, "article_snapshots").agg(F.max("dump_date"))
-    newest = snapshots.where(F.col("dump_date") == newest_date.first()[0])
-    first = profiles.preview(newest, ["page_id"], n=10).drop("dump_date")
-    return first.withColumn("total_rows", newest.agg(F.count("*")).scalar())
+    snapshots = read_dataset(spark, data_dir, "article_snapshots")
+    (newest_date,) = snapshots.agg(F.max("dump_date")).first()
+    newest = snapshots.where(F.col("dump_date") == newest_date).drop("dump_date")
+    return profiles.preview_by_key(newest, "page_id", n=10)
 
 
 def strip_markup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,14 +92,12 @@ def cleaning_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current article beside its cleaned version."""
-    latest = _current_articles(spark, data_dir)
-    return cleaning.compare_cleaning(latest, cleaning.clean_articles(latest))
+    return cleaning.compare_cleaning(_current_articles(spark, data_dir))
 
 
 def top_markup_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten current articles that lose the most characters to cleaning."""
-    latest = _current_articles(spark, data_dir)
-    return cleaning.top_markup_removed(latest, cleaning.clean_articles(latest))
+    return cleaning.top_markup_removed(_current_articles(spark, data_dir))
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from corpusflow.models.cells import CellIndex, commonest_length, nearest_by_cell
 from corpusflow.models.term_vectors import TermVectorModel
 from corpusflow.operators import retrieval
 from corpusflow.operators.changes import VERSION, current_rows
-from corpusflow.operators.chunks import article_chunks
+from corpusflow.operators.chunks import DEFAULT_CHUNKING, ChunkSettings, article_chunks
 from corpusflow.operators.cleaning import clean_articles
 from corpusflow.operators.neighbours import mutual_neighbours
 from corpusflow.operators.profiles import chunk_preview
@@ -21,9 +21,11 @@ from corpusflow.sources.scratch import scratch_path
 from corpusflow.sources.tables import Table
 
 
-def build_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_chunks(
+    spark: SparkSession, data_dir: str, chunking: ChunkSettings = DEFAULT_CHUNKING
+) -> DataFrame:
     """The chunks table of the current articles."""
-    return _stored_chunks(read_dataset(spark, data_dir, "article_changes"))
+    return _stored_chunks(read_dataset(spark, data_dir, "article_changes"), chunking)
 
 
 def preview_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +122,9 @@ def _cleaned(feed: DataFrame) -> DataFrame:
     return clean_articles(spread(current_rows(feed)))
 
 
-def _stored_chunks(feed: DataFrame) -> DataFrame:
+def _stored_chunks(feed: DataFrame, chunking: ChunkSettings = DEFAULT_CHUNKING) -> DataFrame:
     table = Table(feed.sparkSession, scratch_path(feed.sparkSession, "chunks"), schemas.CHUNK)
-    write_chunks(_cleaned(feed), table)
+    write_chunks(_cleaned(feed), table, chunking)
     return table.read()
 
 

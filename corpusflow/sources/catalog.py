@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from corpusflow.sources.files import ensure_folder
 from corpusflow.sources.scratch import scratch_path
 from corpusflow.sources.tables import Table
 
@@ -19,10 +20,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, schema: str, location: str):
         self.spark = spark
         self.schema = schema
-        self.location = location
+        self.location = ensure_folder(spark, location)
         spark.sql(
             "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION :location",
-            args={"schema": schema, "location": location},
+            args={"schema": schema, "location": self.location},
         )
 
     @classmethod

@@ -21,6 +21,8 @@ _READ_OPTIONS = {"lineSep": _PAGE_START, "recursiveFileLookup": "true"}
 
 def list_dumps(spark: SparkSession, location: str) -> dict[date, str]:
     """The folder of each dump at a location, by date, oldest first."""
+    if not matching_paths(spark, location):
+        raise FileNotFoundError(f"There is no dump location {location}")
     folders = matching_paths(spark, f"{location}/dump_date=*")
     return {date.fromisoformat(folder.rsplit("=", 1)[1]): folder for folder in folders}
 

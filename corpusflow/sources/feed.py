@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from corpusflow import schemas
 from corpusflow.operators.changes import VERSION, distinct_changes
+from corpusflow.sources.files import ensure_folder
 from corpusflow.sources.tables import Table
 
 _RANGE = "commit_range"
@@ -21,10 +22,6 @@ class ChangeFeed(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{schemas.ARTICLE_CHANGE}, {_RANGE} bigint", [_RANGE])
 
-    def append(self, rows: DataFrame, label: str) -> int:
-        ranged = rows.withColumn(_RANGE, _range_of(F.col(VERSION)))
-        return super().append(ranged.sortWithinPartitions(_RANGE, VERSION), label)
-
     def read(self) -> DataFrame:
         return super().read().drop(_RANGE)
 
@@ -43,9 +40,13 @@ class ChangeFeed(Table):
         ``corpusflow.streaming`` tolerates.
         """
         reader = self.spark.readStream.schema(schemas.ARTICLE_CHANGE)
-        changes = reader.parquet(f"{self.path}/_write=*", recursiveFileLookup=True)
+        changes = reader.parquet(ensure_folder(self.spark, self.path), recursiveFileLookup=True)
         return changes.where(F.col(VERSION) >= starting_version)
 
+    def _write(self, rows: DataFrame, kind: str, label: str) -> int:
+        ranged = rows.withColumn(_RANGE, _range_of(F.col(VERSION)))
+        return super()._write(ranged.sortWithinPartitions(_RANGE, VERSION), kind, label)
+
 
 def _range_of(version: Column) -> Column:
     return F.floor(version / _COMMITS_PER_RANGE)

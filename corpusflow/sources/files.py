@@ -15,6 +15,13 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def ensure_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder if it is missing. Returns its absolute path, with its file system."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    return file_system.makeQualified(path).toString()
+
+
 def create_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder that did not exist before and have it removed when the application ends."""
     file_system, path = _resolve(spark, folder)

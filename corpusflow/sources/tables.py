@@ -122,8 +122,10 @@ class Table:
         if not writes:
             nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
             return f"(SELECT {', '.join(nulls)}, '' AS _write WHERE false)"
-        names = ",".join(write.name for write in writes)
-        return f"parquet.`{self.path}/_write={{{names}}}` WITH (basePath = {self.path!r})"
+        names = ", ".join(f"'{write.name}'" for write in writes)
+        if len(writes) == 1:
+            return f"(SELECT *, {names} AS _write FROM parquet.`{self._folder(writes[0])}`)"
+        return f"(SELECT * FROM parquet.`{self.path}` WHERE _write IN ({names}))"
 
 
 class KeyedTable(Table):

@@ -15,7 +15,13 @@ from corpusflow.operators.changes import (
     net_changes,
     precedence,
 )
-from corpusflow.operators.chunks import chunk_columns, chunk_text, explode_chunks
+from corpusflow.operators.chunks import (
+    DEFAULT_CHUNKING,
+    ChunkSettings,
+    chunk_columns,
+    chunk_text,
+    explode_chunks,
+)
 from corpusflow.operators.cleaning import clean_changes
 from corpusflow.operators.pages import to_articles, without_parsed_xml
 from corpusflow.operators.ranking import latest_per_key
@@ -74,6 +80,7 @@ def follow_into_index(
     index: KeyedTable,
     checkpoint: str,
     embedder: Embedder = HASHING_EMBEDDER,
+    chunking: ChunkSettings = DEFAULT_CHUNKING,
     cleaned: KeyedTable | None = None,
 ) -> list[int]:
     """Clean, cut and embed the changed articles, replacing all chunks of each at once.
@@ -88,9 +95,10 @@ def follow_into_index(
         if cleaned:
             cleaned.upsert(articles, label)
             articles = cleaned.written_as(label)
-        exploded = explode_chunks(chunk_text(articles, "text_cleaned"), keep_empty=True)
+        chunked = chunk_text(articles, "text_cleaned", chunking.splitter)
+        exploded = explode_chunks(chunked, keep_empty=True)
         emptied = F.isnull("chunk_text").alias(DELETED)
-        chunks.upsert(exploded.select(*chunk_columns(), *_ORIGIN, emptied), label)
+        chunks.upsert(exploded.select(*chunk_columns(chunking), *_ORIGIN, emptied), label)
         return index.upsert(embed_text(chunks.written_as(label), "chunk_text", embedder), label)
 
     return process_available(changes, checkpoint, merge)

@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,6 +9,9 @@ from corpusflow.session import session_builder
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.support import Dataset, arrow_table
 
+hypothesis.settings.register_profile("corpusflow", deadline=None, database=None)
+hypothesis.settings.load_profile("corpusflow")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

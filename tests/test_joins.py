@@ -41,9 +41,10 @@ def test_a_long_result_list_is_split(spark, hot, skew_at_small_scale):
     ]
 
 
-@pytest.mark.parametrize(("rows", "is_broadcast"), [(1000, True), (600_000, False)])
+@pytest.mark.parametrize(("rows", "is_broadcast"), [(10, True), (1000, False)])
 def test_only_small_sides_are_broadcast(spark, skew_at_small_scale, rows, is_broadcast):
-    joined = spark.range(10).join(broadcast_if_small(spark.range(rows)), "id")
+    compressible = spark.range(rows).selectExpr("id", "repeat('x', 100000) AS filler")
+    joined = spark.range(10).join(broadcast_if_small(compressible), "id")
     assert ("BroadcastHashJoin" in executed_plan(joined)) == is_broadcast
 
 

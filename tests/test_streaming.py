@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from corpusflow import schemas
+from corpusflow.operators.cleaning import compare_cleaning
 from corpusflow.sources.dumps import stream_dump
 from corpusflow.sources.feed import ChangeFeed
 from corpusflow.sources.tables import Table
@@ -73,6 +74,8 @@ def test_incremental_clean(spark, tmp_path, inbox):
     deliveries = [FIRST_CHANGES, LATER_CHANGES]
     inbox.follow(schemas.ARTICLE_CHANGE, deliveries, articles.incremental_clean, cleaned)
     assert_same_rows(cleaned.read(), map(brute.cleaned, CURRENT))
+    latest = frame(spark, schemas.ARTICLE, CURRENT)
+    assert_same_rows(compare_cleaning(latest, cleaned.read()), compare_cleaning(latest))
 
 
 def test_a_new_checkpoint_does_not_mistake_its_batches_for_finished_ones(spark, tmp_path):
