@@ -23,10 +23,14 @@ _TERM = re.compile(r"[^\W_]+")
 
 @dataclass(frozen=True)
 class Embedder:
-    """Maps texts to vectors of one length. Vectors are comparable only under the same ``name``."""
+    """Maps texts to vectors of one length. Vectors are comparable only under the same ``name``.
+
+    ``sparse`` says that the vector of a short text is mostly zeros.
+    """
 
     name: str
     embed: Callable[[Column], Column]
+    sparse: bool = False
 
     @property
     def fingerprint(self) -> str:
@@ -89,4 +93,4 @@ def _hashed_terms(text: Column) -> Column:
     return hash_terms(text)
 
 
-HASHING_EMBEDDER = Embedder("hashed-terms", _hashed_terms)
+HASHING_EMBEDDER = Embedder("hashed-terms", _hashed_terms, sparse=True)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from corpusflow import schemas
 from corpusflow.functions.embedders import HASHING_EMBEDDER, Embedder
 from corpusflow.functions.text import has_terms, terms
-from corpusflow.models.cells import CellIndex, cells_for
+from corpusflow.models.axes import AxisIndex
+from corpusflow.models.cells import CellIndex
 from corpusflow.operators import retrieval
 from corpusflow.operators.changes import require_unique_key
 from corpusflow.operators.chunks import DEFAULT_CHUNKING, ChunkSettings, article_chunks
@@ -68,15 +69,14 @@ class VectorIndex:
         refreshed = retrieval.sync_index(self.read(), chunks, self.embedder, self.key, self.text)
         return self._replace(chunks, refreshed)
 
-    def build_cells(self, recall: float = 0.95, num_results: int = 5) -> None:
-        """Store the cells that approximate search needs. Repeat this after the index has changed.
+    def prepare_approximate_search(self, recall: float = 0.95, num_results: int = 5) -> None:
+        """Store what approximate search needs. Repeat this after the index has changed.
 
-        They are tuned to find the share ``recall`` of the exact hits of short queries.
+        It is tuned to find the share ``recall`` of the exact hits of short phrases from the rows.
         """
-        stored, cells = self.read(), self._cells()
-        cells.build(retrieval.as_candidates(stored, self.key), cells_for(stored.count()))
-        visits = cells.tune(self._typical_queries(stored), num_results, recall)
-        log.info("Approximate searches of %s will visit %d cells", self.table.path, visits)
+        stored = self.read()
+        vectors, queries = retrieval.as_candidates(stored, self.key), self._typical_queries(stored)
+        self._shortcut().prepare(vectors, queries, num_results, recall)
 
     def search(
         self,
@@ -90,9 +90,9 @@ class VectorIndex:
             raise ValueError(f"{self.table.path} was not built with {self.embedder.name}")
         search = None
         if approximate:
-            if not self._cells().settings.labels():
-                raise ValueError(f"{self.table.path} has no cells for its current rows")
-            search = self._cells().search
+            if not self._shortcut().is_ready():
+                raise ValueError(f"Approximate search is not prepared for {self.table.path}")
+            search = self._shortcut().search
         return retrieval.similarity_search(
             self.read(), requests, columns, num_results, self.embedder, self.key, search
         )
@@ -106,17 +106,21 @@ class VectorIndex:
     def _has_own_vectors(self) -> bool:
         return self.table.labels()[-1:] == [self.embedder.fingerprint]
 
-    def _cells(self) -> CellIndex:
-        """The cells of the index as it is now; those of an earlier state are never used."""
-        path = f"{self.table.path}_cells/{self.table.last_write_number()}"
+    def _shortcut(self) -> AxisIndex | CellIndex:
+        """The approximate index of the current rows; that of an earlier state is never used."""
+        path = f"{self.table.path}_approximate/{self.table.last_write_number()}"
         key_type = self.table.schema[self.key].dataType.simpleString()
-        return CellIndex(self.table.spark, path, key_type)
+        return (AxisIndex if self.embedder.sparse else CellIndex)(self.table.spark, path, key_type)
 
     def _typical_queries(self, stored: DataFrame, count: int = 200, words: int = 4) -> DataFrame:
-        """Query vectors of a few consecutive words, each from a different row."""
-        rows = stored.where(has_terms(self.text)).orderBy(F.xxhash64(self.key)).limit(count)
-        start = F.pmod(F.hash(self.key), F.size("terms")) + 1
+        """Query vectors of a few consecutive words, each from a different text."""
+        texts = stored.where(has_terms(self.text)).select(
+            F.xxhash64(self.text).alias("query_id"), self.text
+        )
+        chosen = texts.select("query_id").distinct().orderBy("query_id").limit(count)
+        rows = texts.join(F.broadcast(chosen), "query_id").distinct()
+        start = F.pmod("query_id", F.size("terms")).cast("int") + 1
         phrase = F.array_join(F.slice("terms", start, words), " ")
         return rows.withColumn("terms", terms(self.text)).select(
-            F.col(self.key).alias("query_id"), self.embedder.embed(phrase).alias("vector")
+            "query_id", self.embedder.embed(phrase).alias("vector")
         )

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.functions.vectors import has_direction, to_matrix, to_vectors, unit_rows
-from corpusflow.operators.neighbours import Search, nearest, nearest_in_tiles
+from corpusflow.operators.neighbours import commonest_length, complete_exactly, nearest
 from corpusflow.operators.sizing import in_long_tasks
-from corpusflow.sources.scratch import materialize, scratch_path
+from corpusflow.sources.scratch import materialize
 from corpusflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -40,9 +40,7 @@ class CellIndex:
 
     def __init__(self, spark: SparkSession, path: str, id_type: str = "string"):
         self.spark = spark
-        self.centres = Table(
-            spark, f"{path}/centres", "cell_id int, centre array<double>, size long"
-        )
+        self.centres = Table(spark, f"{path}/centres", "cell_id int, centre array<double>")
         self.vectors = Table(
             spark,
             f"{path}/vectors",
@@ -51,15 +49,23 @@ class CellIndex:
         )
         self.settings = Table(spark, f"{path}/settings", "cells_to_visit int")
 
+    def is_ready(self) -> bool:
+        """Whether the index has been built and tuned."""
+        return bool(self.settings.labels())
+
+    def prepare(self, vectors: DataFrame, queries: DataFrame, k: int, recall: float) -> None:
+        """Build cells to suit the number of vectors, and tune them on typical queries."""
+        self.build(vectors, cells_for(vectors.count()))
+        visits = self.tune(queries, k, recall)
+        log.info("A search of %s visits %d cells", self.vectors.path, visits)
+
     def build(self, vectors: DataFrame, cells: int) -> None:
         """Learn and store up to ``cells`` centres, and store each vector in its nearest cell."""
         vectors = vectors.select("candidate_id", F.col("vector").cast("array<double>"))
         centres, sizes = learn_centres(vectors, cells)
-        described = {
-            "cell_id": np.arange(len(centres), dtype=np.int32),
-            "centre": to_vectors(centres),
-            "size": sizes,
-        }
+        log.info("Learned %d cells of up to %d vectors", len(sizes), sizes.max(initial=0))
+        numbers = np.arange(len(centres), dtype=np.int32)
+        described = {"cell_id": numbers, "centre": to_vectors(centres)}
         self.centres.overwrite(self.spark.createDataFrame(pa.table(described)).coalesce(1))
         shared = self.spark.sparkContext.broadcast(centres)
 
@@ -72,17 +78,16 @@ class CellIndex:
         assigned = vectors.mapInArrow(assign, self.vectors.schema)
         self.vectors.overwrite(assigned.hint("rebalance", "cell_id"))
 
-    def tune(self, queries: DataFrame, k: int, recall: float, known_hits: int = 0) -> int:
+    def tune(self, queries: DataFrame, k: int, recall: float) -> int:
         """Measure and store how many cells a search must visit to find that share of true hits.
 
-        A fixed number of the given typical queries is searched exactly. Their first ``known_hits``
-        hits are left out, such as the query itself if it is one of the indexed vectors.
+        A fixed number of the given typical queries is searched exactly.
         """
         trial = queries.orderBy(F.xxhash64("query_id"), "query_id").limit(_TUNING_QUERIES)
         trial = materialize(self._with_nearest_cells(trial, MAX_CELLS))
         stored = self.vectors.read()
         visits = F.array_position("buckets", F.col("cell_id"))
-        true_hits = nearest(trial.drop("buckets"), stored, k).where(F.col("rank") > known_hits)
+        true_hits = nearest(trial.drop("buckets"), stored, k)
         # There are at most k hits for each of the few trial queries.
         routes = F.broadcast(true_hits.join(trial.drop("vector"), "query_id"))
         located = stored.select("candidate_id", "cell_id").join(routes, "candidate_id")
@@ -95,25 +100,27 @@ class CellIndex:
         tuned = self.settings.read().first()
         return tuned.cells_to_visit if tuned else MAX_CELLS
 
-    def search(self, queries: DataFrame, k: int, within: Search = nearest) -> DataFrame:
-        """Each query's ``k`` best vectors in its nearest cells, as ``nearest`` returns them."""
-        routed = materialize(self._with_nearest_cells(queries, self.cells_to_visit(), k))
-        return within(routed, self.vectors.read().withColumnRenamed("cell_id", "bucket"), k)
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
+        """Each query's ``k`` best vectors in its nearest cells; if there are fewer, best of all."""
+        routed = materialize(self._with_nearest_cells(queries, self.cells_to_visit()))
+        stored = self.vectors.read().withColumnRenamed("cell_id", "bucket")
+        return complete_exactly(nearest(routed, stored, k), routed, stored, k)
 
-    def _with_nearest_cells(self, queries: DataFrame, cells: int, vectors: int = 0) -> DataFrame:
-        """Add ``buckets``: the nearest cells in order, more if they hold too few ``vectors``."""
+    def read_cell(self, cell_id: int) -> DataFrame:
+        """The vectors of one cell, without opening the files of any other."""
+        return self.vectors.read().where(F.col("cell_id") == cell_id)
+
+    def _with_nearest_cells(self, queries: DataFrame, cells: int) -> DataFrame:
+        """Add ``buckets``, each query's nearest cells in order."""
         stored = self.centres.read().toArrow().sort_by("cell_id")
-        centres = to_matrix(stored["centre"]) if len(stored) else None
-        shared = self.spark.sparkContext.broadcast((centres, stored["size"].to_numpy()))
+        if len(stored) == 0:
+            return queries.withColumn("buckets", F.array().cast("array<int>"))
+        shared = self.spark.sparkContext.broadcast(to_matrix(stored["centre"]))
 
         @F.arrow_udf("array<int>")
         def nearest_cells(batch: pa.Array) -> pa.Array:
-            centres, sizes = shared.value
-            if centres is None:
-                return pa.array([[]] * len(batch), pa.list_(pa.int32()))
-            order = np.argsort(-to_matrix(batch) @ centres.T, axis=1, kind="stable")
-            counts = np.maximum((sizes[order].cumsum(axis=1) < vectors).sum(axis=1) + 1, cells)
-            return pa.array([row[:n] for row, n in zip(order, counts)], pa.list_(pa.int32()))
+            order = np.argsort(-to_matrix(batch) @ shared.value.T, axis=1, kind="stable")
+            return pa.array(list(order[:, :cells].astype(np.int32)))
 
         return queries.select("query_id", "vector", nearest_cells("vector").alias("buckets"))
 
@@ -123,31 +130,6 @@ def cells_for(vectors: int) -> int:
     return min(max(math.isqrt(vectors) // 4, 16), MAX_CELLS)
 
 
-def commonest_length(vectors: DataFrame, column: str = "vector") -> tuple[int, int]:
-    """The most frequent vector length, the longest on a tie, and how many vectors have it."""
-    lengths = vectors.groupBy(F.size(column).alias("length")).count()
-    return tuple(lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0))
-
-
-def nearest_by_cells(
-    queries: DataFrame, candidates: DataFrame, k: int, recall: float = 0.9
-) -> DataFrame:
-    """An approximate ``nearest`` for queries that are themselves among the candidates.
-
-    Cells are learned for the commonest vector length; stray lengths are searched exactly.
-    """
-    length, count = commonest_length(candidates)
-    usual = F.size("vector") == length
-    spark = candidates.sparkSession
-    index = CellIndex(spark, scratch_path(spark, "cells"), dict(candidates.dtypes)["candidate_id"])
-    index.build(candidates.where(usual), cells_for(count))
-    index.tune(queries.where(usual), k, recall, known_hits=1)
-    hits = index.search(queries.where(usual), k, within=nearest_in_tiles)
-    if queries.where(~usual).isEmpty():
-        return hits
-    return hits.union(nearest_in_tiles(queries.where(~usual), candidates.where(~usual), k))
-
-
 def learn_centres(vectors: DataFrame, cells: int) -> tuple[np.ndarray, np.ndarray]:
     """Settled unit-length centres of non-empty cells, and the cells' sizes.
 

@@ -62,6 +62,24 @@ def nearest_in_tiles(queries: DataFrame, candidates: DataFrame, k: int) -> DataF
     return nearest(queries, candidates, k, max_broadcast_queries=0)
 
 
+def complete_exactly(
+    hits: DataFrame, queries: DataFrame, candidates: DataFrame, k: int
+) -> DataFrame:
+    """Approximate hits, except that a query with fewer than ``k`` is searched again exactly."""
+    hits = materialize(hits)
+    short = queries.join(hits.where(F.col("rank") == k), "query_id", "left_anti")
+    if short.isEmpty():
+        return hits
+    exact = nearest(short.drop("buckets"), candidates, k)
+    return hits.join(short, "query_id", "left_anti").union(exact)
+
+
+def commonest_length(vectors: DataFrame, column: str = "vector") -> tuple[int, int]:
+    """The most frequent vector length, the longest on a tie, and how many vectors have it."""
+    lengths = vectors.groupBy(F.size(column).alias("length")).count()
+    return tuple(lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0))
+
+
 def mutual_neighbours(
     vectors: DataFrame, key: str, vector: str, k: int, search: Search = nearest_in_tiles
 ) -> DataFrame:
@@ -71,17 +89,22 @@ def mutual_neighbours(
     once, and as ties go to the lower id, only the first ``k + 1`` of them can be neighbours.
     """
     usable = vectors.where(is_usable(vector)).select(
-        F.md5(F.col(vector).cast("string")).alias("query_id"),
+        F.md5(F.col(vector).cast("string")).alias("fingerprint"),
         F.col(key).alias("candidate_id"),
         F.col(vector).alias("vector"),
     )
-    candidates = materialize(top_per_key(usable, ["query_id"], ["candidate_id"], k + 1, "copy"))
-    hits = search(candidates.where("copy = 1"), candidates, k + 1)
+    kept = materialize(top_per_key(usable, ["fingerprint"], ["candidate_id"], k + 1, "copy"))
+    firsts = kept.where("copy = 1").withColumnRenamed("candidate_id", "query_id")
+    hits = search(firsts.select("query_id", "vector"), kept.select("candidate_id", "vector"), k + 1)
     hit = F.struct("rank", F.col("candidate_id").alias("neighbour_id"), "score")
-    lists = hits.groupBy("query_id").agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+    lists = (
+        hits.groupBy("query_id")
+        .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+        .join(firsts.select("query_id", "fingerprint"), "query_id")
+    )
     others = F.filter("hits", lambda found: found["neighbour_id"] != F.col("candidate_id"))
     return (
-        splittable_join(usable.drop("vector"), lists, ["query_id"])
+        splittable_join(usable.drop("vector"), lists, ["fingerprint"])
         .select("candidate_id", F.posexplode(F.slice(others, 1, k)).alias("place", "hit"))
         .select(
             F.col("candidate_id").alias(key),

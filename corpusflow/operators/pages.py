@@ -47,8 +47,10 @@ def parse_pages(records: DataFrame) -> DataFrame:
     """
     # As a generator's output the parsed page cannot be inlined into filters and parsed again.
     parsed = F.explode(F.array(F.from_xml("page_xml", _PAGE_XML, _XML_OPTIONS)))
-    after_page = F.substring_index("page_xml", "</page", -1)
-    well_formed = F.col("_xml._malformed").isNull() & after_page.rlike(r"\A\s*>\s*\z")
+    # The parser stops where the page closes, so the record must be checked to end there.
+    closes_at_once = F.substring_index("page_xml", ">", 1).endswith("/")
+    closes_at_end = F.substring_index("page_xml", "</page", -1).rlike(r"\A\s*>\s*\z")
+    well_formed = F.isnull("_xml._malformed") & closes_at_end & ~closes_at_once
     return (
         records.withColumn("_xml", parsed)
         .withColumn("well_formed", well_formed)

@@ -7,13 +7,14 @@ from corpusflow import schemas
 from corpusflow.functions.embedders import HASHING_EMBEDDER, Embedder
 from corpusflow.functions.vectors import has_direction, is_usable
 from corpusflow.jobs.index import VectorIndex, write_chunks
-from corpusflow.models.cells import CellIndex, commonest_length, nearest_by_cells
+from corpusflow.models.cells import CellIndex
 from corpusflow.models.term_vectors import TermVectorModel
 from corpusflow.operators import retrieval
 from corpusflow.operators.changes import VERSION, current_rows
 from corpusflow.operators.chunks import DEFAULT_CHUNKING, ChunkSettings, article_chunks
 from corpusflow.operators.cleaning import clean_articles
-from corpusflow.operators.neighbours import mutual_neighbours
+from corpusflow.operators.neighbours import commonest_length, mutual_neighbours
+from corpusflow.operators.pivots import nearest_by_pivots
 from corpusflow.operators.profiles import chunk_preview
 from corpusflow.operators.sizing import spread
 from corpusflow.sources.datasets import read_dataset, read_searches
@@ -63,9 +64,9 @@ def similarity_search(
 
 
 def approx_similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``similarity_search`` over only the cells nearest to each query; a few hits may be missed."""
+    """``similarity_search`` among the chunks that stand out on a query word; a few are missed."""
     index = _built_index(build_chunks(spark, data_dir))
-    index.build_cells()
+    index.prepare_approximate_search()
     return index.search(_queries(spark, data_dir), approximate=True)
 
 
@@ -95,9 +96,9 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``vector_neighbours`` over only the cells nearest to each vector; a few may be missed."""
+    """``vector_neighbours`` among only the vectors that share a nearby pivot; a few are missed."""
     vectors = read_dataset(spark, data_dir, "embeddings")
-    return mutual_neighbours(vectors, "vec_id", "embedding", k=5, search=nearest_by_cells)
+    return mutual_neighbours(vectors, "vec_id", "embedding", k=5, search=nearest_by_pivots)
 
 
 def train_index_cells(spark: SparkSession, data_dir: str, cells: int = 16) -> DataFrame:

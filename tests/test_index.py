@@ -1,8 +1,10 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpusflow.functions.embedders import Embedder, model_embedder
+from corpusflow.functions.embedders import HASHING_EMBEDDER, Embedder, model_embedder
 from corpusflow.jobs.index import VectorIndex
 from tests.support import frame, values
 
@@ -62,12 +64,13 @@ def test_search_with_a_model_of_the_caller(spark, open_index):
     assert values(hits, "rank", "chunk_id", "score") == [(1, "2", 1), (2, "1", 0), (3, "3", 0)]
 
 
-def test_approximate_search_refuses_outdated_cells(spark, open_index):
-    index = open_index()
+@pytest.mark.parametrize("sparse", [True, False])
+def test_approximate_search_fills_its_hits_and_refuses_to_go_stale(spark, open_index, sparse):
+    index = open_index(replace(HASHING_EMBEDDER, sparse=sparse))
     index.build(frame(spark, CHUNK, [("a", "A", "river"), ("b", "B", "stone"), ("c", "C", "?")]))
-    index.build_cells()
+    index.prepare_approximate_search()
     hits = index.search(ask(spark, "stone"), ["chunk_id"], approximate=True)
     assert values(hits, "rank", "chunk_id") == [(1, "b"), (2, "a"), (3, "c")]
     index.sync(frame(spark, CHUNK, [("a", "A", "river")]))
-    with pytest.raises(ValueError, match="no cells"):
+    with pytest.raises(ValueError, match="not prepared"):
         index.search(ask(spark, "stone"), approximate=True)

@@ -44,7 +44,14 @@ def test_well_separated_vectors_are_found_by_reading_one_cell(spark, tmp_path, c
     assert built.tune(queries, k=5, recall=0.99) == 1
     hits = CellIndex(spark, str(tmp_path), "long").search(queries.where("query_id = 120"), k=5)
     assert all(100 <= found < 150 for found in values(hits, "candidate_id"))
-    assert "PartitionFilters: [isnotnull(cell_id" in executed_plan(hits)
+    assert "PartitionFilters: [isnotnull(cell_id" in executed_plan(built.read_cell(3))
+
+    # With every other cell's files spoilt, the search still works, so it does not read them.
+    (own_cell,) = values(built.vectors.read().where("candidate_id = 120"), "cell_id")
+    for file in tmp_path.glob("vectors/*/cell_id=*/*.parquet"):
+        if file.parent.name != f"cell_id={own_cell}":
+            file.write_bytes(b"spoilt")
+    assert_same_rows(built.search(queries.where("query_id = 120"), k=5), hits)
 
 
 def test_a_reloaded_embedder_relates_terms_that_occur_together(spark, tmp_path):
