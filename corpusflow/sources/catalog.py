@@ -28,7 +28,10 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse whose files last as long as the application."""
+        """An empty warehouse whose files last as long as the application.
+
+        A persistent metastore keeps its ``scratch_*`` schema afterwards, which is safe to drop.
+        """
         return cls(spark, f"scratch_{uuid.uuid4().hex[:12]}", scratch_path(spark, "warehouse"))
 
     def path(self, name: str) -> str:
