@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from corpusflow.operators import registry, responses
 from corpusflow.operators.paging import all_pages
 from corpusflow.operators.registry import COMPANY_COLUMNS, FILINGS
-from corpusflow.sources.datasets import read_dataset, read_lookups, read_searches
+from corpusflow.sources.datasets import read_dataset, read_datasets, read_lookups, read_searches
 from corpusflow.sources.scratch import materialize
 from corpusflow.sql import register_registry_functions
 
+_REGISTRY = ("companies", "officers", "filings")
+
 
 def search_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One page of matching companies for each standing name search."""
@@ -25,14 +27,14 @@ def get_company_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def get_company_officers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested page of officers of each requested company."""
-    companies, officers, _ = _registry(spark, data_dir)
+    companies, officers = read_datasets(spark, data_dir, "companies", "officers")
     requests = read_lookups(spark, data_dir, "get_company_officers")
     return registry.get_company_officers(companies, officers, requests)
 
 
 def get_filing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested page of filings of each requested company."""
-    companies, _, filings = _registry(spark, data_dir)
+    companies, filings = read_datasets(spark, data_dir, "companies", "filings")
     requests = read_lookups(spark, data_dir, "get_filing_history")
     return registry.get_filing_history(companies, filings, requests)
 
@@ -41,7 +43,7 @@ def company_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four JSON documents for every company that any lookup asked about."""
     tools = ("get_company_profile", "get_company_officers", "get_filing_history")
     requests = read_lookups(spark, data_dir, *tools)
-    return registry.company_report(requests, *_registry(spark, data_dir))
+    return registry.company_report(requests, *read_datasets(spark, data_dir, *_REGISTRY))
 
 
 def paginate_filings(
@@ -56,12 +58,12 @@ def paginate_filings(
 
 def company_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company with its officer counts and filing activity."""
-    return registry.company_overview(*_registry(spark, data_dir))
+    return registry.company_overview(*read_datasets(spark, data_dir, *_REGISTRY))
 
 
 def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company with the group that shared serving officers connect it to."""
-    companies, officers, _ = _registry(spark, data_dir)
+    companies, officers = read_datasets(spark, data_dir, "companies", "officers")
     return registry.company_groups(companies, officers)
 
 
@@ -82,7 +84,7 @@ def parse_company_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_registry_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged registry call by calling the SQL functions on the logs."""
-    register_registry_functions(*_registry(spark, data_dir))
+    register_registry_functions(*read_datasets(spark, data_dir, *_REGISTRY))
     answers = spark.sql(
         """
         SELECT tool, request_id, search_companies(search_query, items_per_page, start_index) result
@@ -111,7 +113,3 @@ def sql_registry_functions(spark: SparkSession, data_dir: str) -> DataFrame:
         "content.error",
         "result",
     )
-
-
-def _registry(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_dataset(spark, data_dir, name) for name in ("companies", "officers", "filings")]

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from corpusflow.operators import fundamentals, market, prices, responses
 from corpusflow.sources.catalog import Warehouse
-from corpusflow.sources.datasets import read_dataset, read_lookups
+from corpusflow.sources.datasets import read_dataset, read_datasets, read_lookups
 from corpusflow.sql import register_market_functions
 
+_MARKET = ("api_responses", "price_ticks", "symbol_facts")
+
 
 def get_stock_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest quote document of each requested symbol."""
@@ -42,12 +44,12 @@ def get_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five JSON documents for every symbol that any lookup asked about."""
     requests = read_lookups(spark, data_dir, *market.LOOKUPS)
-    return market.ticker_report(requests, *_market(spark, data_dir))
+    return market.ticker_report(requests, *read_datasets(spark, data_dir, *_MARKET))
 
 
 def stock_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """All quoted symbols compared by size in their sector, one-year change and analyst opinion."""
-    return market.stock_screen(*_market(spark, data_dir))
+    return market.stock_screen(*read_datasets(spark, data_dir, *_MARKET))
 
 
 def ohlcv_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,7 @@ def response_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_market_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged market call by calling the SQL functions on the log."""
-    register_market_functions(*_market(spark, data_dir))
+    register_market_functions(*read_datasets(spark, data_dir, *_MARKET))
     answers = spark.sql(
         """
         SELECT request_id, tool, get_stock_info(subject) AS result
@@ -127,8 +129,3 @@ def sql_market_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.withColumn("error", F.from_json("result", "error string")["error"]).select(
         "request_id", "tool", F.expr(record_count).alias("record_count"), "error", "result"
     )
-
-
-def _market(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    names = ("api_responses", "price_ticks", "symbol_facts")
-    return [read_dataset(spark, data_dir, name) for name in names]

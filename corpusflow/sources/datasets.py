@@ -27,6 +27,11 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several input tables, in the order of their names."""
+    return [read_dataset(spark, data_dir, name) for name in names]
+
+
 def read_lookups(spark: SparkSession, data_dir: str, *tools: str) -> DataFrame:
     """The logged calls of the given tools, each of which asks for one key."""
     return read_dataset(spark, data_dir, "lookup_requests").where(F.col("tool").isin(*tools))

@@ -9,7 +9,7 @@ from corpusflow.sources.files import ensure_folder
 from corpusflow.sources.tables import Table
 
 _RANGE = "commit_range"
-_COMMITS_PER_RANGE = 100
+_COMMITS_PER_RANGE = 1000
 
 
 class ChangeFeed(Table):
