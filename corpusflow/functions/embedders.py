@@ -18,7 +18,8 @@ from corpusflow.functions.vectors import to_vectors
 VECTOR = ArrayType(DoubleType())
 HASHED_DIMENSIONS = 256
 
-_TERM = re.compile(r"[^\W_]+")
+# Anything but letters, digits and the line feeds that keep words apart.
+_BETWEEN_TERMS = re.compile(r"[^\w\n]|_")
 
 
 @dataclass(frozen=True)
@@ -57,18 +58,20 @@ def model_embedder(
 def term_occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Every term occurrence in a batch, as its row number and its index into the batch's terms.
 
-    Arrow splits the texts at white space; only the distinct words then go through Python.
+    Arrow splits the texts at white space. Only the distinct words then go through Python, all in
+    one string, to be cut into terms and lower-cased.
     """
     words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    terms_of_words = pa.array(
-        [[term.lower() for term in _TERM.findall(word)] for word in coded.dictionary.to_pylist()],
-        pa.list_(pa.dictionary(pa.int32(), pa.string())),
-    )
-    occurrences = terms_of_words.take(coded.indices)
-    rows = words.value_parent_indices().take(occurrences.value_parent_indices())
-    terms = terms_of_words.values.dictionary.to_pylist()
-    return rows.to_numpy(), occurrences.flatten().indices.to_numpy(), terms
+    coded_words = words.flatten().dictionary_encode()
+    lines = _BETWEEN_TERMS.sub(" ", "\n".join(coded_words.dictionary.to_pylist())).lower()
+    pieces = pc.split_pattern(pa.array(lines.split("\n")), " ")
+    coded_terms = pc.if_else(pc.equal(pieces.values, ""), None, pieces.values).dictionary_encode()
+
+    found = pa.ListArray.from_arrays(pieces.offsets, coded_terms.indices).take(coded_words.indices)
+    term_ids = found.flatten()
+    rows = words.value_parent_indices().take(found.value_parent_indices())
+    rows = rows.filter(term_ids.is_valid())
+    return rows.to_numpy(), term_ids.drop_null().to_numpy(), coded_terms.dictionary.to_pylist()
 
 
 def _hashed_terms(text: Column) -> Column:

@@ -10,7 +10,7 @@ from corpusflow.operators.pages import to_articles, without_parsed_xml
 from corpusflow.sources.catalog import Warehouse
 from corpusflow.sources.dumps import read_dump
 from corpusflow.sources.jsonl import read_jsonl, write_jsonl
-from corpusflow.sources.scratch import cached
+from corpusflow.sources.scratch import cached, scratch_path
 from corpusflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -46,9 +46,15 @@ def ingest_dump(dump_location: str, warehouse: Warehouse) -> DataFrame:
     return articles.read()
 
 
-def load_articles(articles: DataFrame, warehouse: Warehouse, name: str = "articles") -> DataFrame:
-    """Stage parsed articles as JSON Lines, load them as the named table and return that table."""
-    staging = warehouse.path(f"{name}_staging")
+def load_articles(
+    articles: DataFrame, warehouse: Warehouse, name: str = "articles", staging: str | None = None
+) -> DataFrame:
+    """Stage parsed articles as JSON Lines, load them as the named table and return that table.
+
+    The staged files replace any earlier ones at ``staging``. By default they go to the scratch
+    folder and are removed when the application ends.
+    """
+    staging = staging or scratch_path(warehouse.spark, "staging")
     write_jsonl(articles, staging)
     staged = read_jsonl(warehouse.spark, staging, schemas.ARTICLE_SNAPSHOT)
     log.info("Loaded %d articles into %s", warehouse.overwrite_table(name, staged), name)

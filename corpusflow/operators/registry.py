@@ -73,18 +73,24 @@ def title_postings(companies: DataFrame) -> DataFrame:
 def match_companies(companies: DataFrame, searches: DataFrame) -> DataFrame:
     """For each distinct ``search``, the companies whose title has all its terms.
 
-    A search is joined on its rarest term only and the other terms are checked afterwards, so a
-    word like LTD costs nothing unless the search has no rarer one.
+    A search is joined on its two rarest terms and the others are checked afterwards. So a word
+    like LTD costs next to nothing, and a name made of common words meets only the titles that
+    have two of them.
     """
     postings = title_postings(companies)
     asked = searches.select("search", F.explode(F.split("search", " ")).alias("term")).distinct()
-    rarest = (
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "term")))["term"]
+    rarest = broadcast_if_small(
         splittable_join(asked, postings.groupBy("term").count(), ["term"], "left")
         .groupBy("search")
-        .agg(F.min(F.struct("count", "term"))["term"].alias("term"))
+        .agg(by_rarity.alias("terms"))
+        .selectExpr("search", "terms[0] AS term", "coalesce(get(terms, 1), terms[0]) AS next_term")
+    )
+    candidates = postings.join(rarest, "term", "left_semi").withColumn(
+        "next_term", F.explode(F.array_distinct("title_terms"))
     )
     return (
-        splittable_join(postings, broadcast_if_small(rarest), ["term"])
+        splittable_join(candidates, rarest, ["term", "next_term"])
         .where(F.size(F.array_except(F.split("search", " "), "title_terms")) == 0)
         .select("search", "term_count", *companies.columns)
     )

@@ -63,7 +63,8 @@ def _define_search(companies: DataFrame) -> None:
           GROUP BY query_terms, skipped, page_size
         ),
         matches AS (
-          SELECT * FROM rarest JOIN {postings} USING (term)
+          -- The planner takes the postings to be no larger than the registry and might broadcast.
+          SELECT /*+ MERGE(postings) */ * FROM rarest JOIN {postings} postings USING (term)
           WHERE size(array_except(query_terms, title_terms)) = 0
         )
         SELECT {object_sql(items=items, total_results="coalesce(max(total_results), 0)")}

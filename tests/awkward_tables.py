@@ -27,11 +27,11 @@ def prose(sentences: int) -> str:
 TEXTS = [
     None,
     "",
-    " \n\t 　\u0085",
+    " \n\t\u00a0\u3000\u0085",
     "{{only|{{a template}}}}",
     "?! ...",
     "null",
-    'quote " backslash \\ slash /   tree 🌲 zero​width &amp;lt;',
+    'quote " backslash \\ slash / \u2028 tree 🌲 zero\u200bwidth &amp;lt;',
     "a {{open [[Link|label]] <!-- {{ --> b {{closed|{{{p|}}}}} [[never closed",
     "== Head ==\n* one\n#: two\n{| x\n|+ cap\n! a !! b\n|-\n| c || d\n|}\n[[File:x|[[y]]]] end",
     "x<ref name=a/>y<ref>note</ref>z [https://a.example b c] [http://d.example] <b>'''e'''</b>",

@@ -12,7 +12,7 @@ SPLITTERS = st.integers(2, 20).flatmap(
 )
 
 
-@pytest.mark.parametrize("text", [None, "", " \n　"])
+@pytest.mark.parametrize("text", [None, "", " \n\u3000"])
 def test_blank_text_has_no_chunks(text):
     assert Splitter().split(text) == []
 

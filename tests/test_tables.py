@@ -4,10 +4,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from corpusflow.jobs.ingest import load_articles
 from corpusflow.sources.catalog import Warehouse
 from corpusflow.sources.jsonl import read_jsonl, write_jsonl
 from corpusflow.sources.scratch import materialize, scratch_path
 from corpusflow.sources.tables import KeyedTable, Table
+from tests.awkward_tables import AWKWARD_TABLES
 from tests.support import assert_same_rows, executed_plan, frame, values
 
 
@@ -95,6 +97,15 @@ def test_json_lines_are_batched_complete_and_replace_earlier_ones(spark, tmp_pat
     assert "é🌲" in files[0] and json.loads(files[0].splitlines()[1]) == {"id": 1, "text": None}
 
 
+def test_a_load_shows_nothing_of_an_earlier_one(spark, warehouse):
+    staging = warehouse.path("staging")
+    write_jsonl(spark.range(3).toDF("page_id"), staging)
+    warehouse.overwrite_table("articles", spark.range(3))
+    articles = frame(spark, *AWKWARD_TABLES["article_snapshots"])
+    for _ in range(2):
+        assert_same_rows(load_articles(articles, warehouse, staging=staging), articles)
+
+
 def test_intermediate_rows_go_to_the_configured_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir", None) or "corpusflow-"
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
