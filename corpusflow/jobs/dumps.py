@@ -74,9 +74,11 @@ class DumpJob:
         for name, table in tables.items():
             self.warehouse.ensure_table(name, table)
 
-        finished = max(map(date.fromisoformat, self.counts.labels()), default=date.min)
+        finished = set(map(date.fromisoformat, self.counts.labels()))
         dumps = list_dumps(self.warehouse.spark, dump_location)
-        pending = [dump_date for dump_date in dumps if dump_date > finished]
+        pending = [day for day in dumps if day > max(finished, default=date.min)]
+        for overtaken in sorted(dumps.keys() - finished - set(pending)):
+            log.warning("Skipping the dump of %s, which came after a newer one", overtaken)
         for dump_date in pending:
             self._process(read_dump(self.warehouse.spark, dumps[dump_date]), dump_date)
         if not pending:
@@ -107,6 +109,8 @@ class DumpJob:
 
     def _process(self, pages: DataFrame, dump_date: date) -> None:
         ingested = ingest_pages(pages, self.articles, self.malformed)
+        if not ingested.records:
+            raise ValueError(f"The dump of {dump_date} is empty and would delete every article")
         self.latest.merge_unique(one_per_page(self.articles.read()), dump_date)
         self._follow_changes()
 

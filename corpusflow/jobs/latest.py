@@ -47,6 +47,8 @@ class LatestArticles:
         commits = self.feed.labels()
         if taken_on.isoformat() in commits:
             return 0
+        if commits and taken_on.isoformat() < commits[-1]:
+            raise ValueError(f"The snapshot of {taken_on} would undo that of {commits[-1]}")
         changes = snapshot_changes(
             self.table.read(),
             snapshot,

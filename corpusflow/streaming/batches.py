@@ -34,5 +34,9 @@ def process_available(
         log.info("Batch %d of %s wrote %d rows", batch_id, checkpoint, written[-1])
 
     writer = stream.writeStream.foreachBatch(write_batch).trigger(availableNow=True)
-    writer.start(checkpointLocation=checkpoint).awaitTermination()
+    query = writer.start(checkpointLocation=checkpoint)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     return written
