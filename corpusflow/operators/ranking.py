@@ -22,11 +22,10 @@ def best_first(score: str = "score", decimals: int = SCORE_DECIMALS) -> Column:
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Each key's row with the greatest ``order`` values, nulls being least.
 
-    This is an aggregate, so every task passes on at most one row per key.
+    Every task passes on at most one row per key, with only the columns that are used later.
     """
-    others = [column for column in rows.columns if column not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_row"))
-    return latest.select(*keys, "_row.*").select(*rows.columns)
+    greatest_first = [F.desc_nulls_last(column) for column in order]
+    return top_per_key(rows, keys, greatest_first, 1, "_newness").drop("_newness")
 
 
 def top_rows(rows: DataFrame, order: Order, limit: int, rank: str = "rank") -> DataFrame:

@@ -43,6 +43,7 @@ def test_every_join_and_window_has_a_key(plan_of, query):
     [
         (feeds.chunk_changes, "strip_wiki_markup("),
         (feeds.chunk_changes, "split_into_chunks("),
+        (feeds.chunk_changes, "text:string"),
         (feeds.clean_changes, "strip_wiki_markup("),
         (feeds.top_markup_removed, "strip_wiki_markup("),
         (articles.pick_latest_revision, "from_xml("),
@@ -70,6 +71,13 @@ def test_rendering_and_lookups_stay_in_the_jvm(plan_of, query):
     assert not re.search("EvalPython|InArrow|InPandas", plan_of(query))
 
 
+@pytest.mark.parametrize(
+    "query", [feeds.cleaning_stats, feeds.article_history, web.web_page_text, stocks.get_stock_info]
+)
+def test_latest_rows_are_picked_before_the_shuffle(plan_of, query):
+    assert "row_number(), 1, Partial" in plan_of(query)
+
+
 def test_filters_reach_the_scans(plan_of):
     plan = plan_of(stocks.get_dividends)
     assert "EqualTo(kind,dividend)" in plan and "EqualTo(tool,get_dividends)" in plan
