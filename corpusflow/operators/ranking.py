@@ -55,7 +55,7 @@ def number_rows(
     keys: Sequence[str],
     order: Order,
     position: str = "position",
-    max_group_rows: int = 200_000,
+    max_group_rows: int = 50_000,
 ) -> DataFrame:
     """Add each row's zero-based ``position`` in its group and the group's ``total_results``.
 
