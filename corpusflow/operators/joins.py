@@ -11,9 +11,10 @@ def splittable_join(
 ) -> DataFrame:
     """An equi-join whose hot keys adaptive execution can split over many tasks.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle, which is not so
-    when a side has just been aggregated on the join key. Joining on the keys packed into one
-    struct gives both sides a shuffle of their own. Null keys match each other.
+    Spark splits a skewed join only if both sides come straight from a shuffle and the next step
+    does not rely on its partitioning. An aggregate on the join key, before or after, prevents
+    that. Joining on the keys packed into one struct gives the join a partitioning of its own.
+    Null keys match each other.
     """
     packed = F.struct(*keys)
     return (

@@ -46,8 +46,7 @@ class KeywordIndex:
         """
         asked = searches.withColumn("term", F.explode("query_terms")).drop("query_terms")
         holders = (
-            self._presences()
-            .join(asked.select("term"), "term", "left_semi")
+            splittable_join(self._presences(), asked.select("term"), ["term"], "left_semi")
             .groupBy("term")
             .agg(F.count("*").alias("holders"))
         )

@@ -21,6 +21,7 @@ from corpusflow.functions.periods import (
     time_sql,
 )
 from corpusflow.operators.envelopes import to_envelope
+from corpusflow.operators.joins import splittable_join
 from corpusflow.operators.sizing import broadcast_if_small
 from corpusflow.sources.scratch import materialize
 
@@ -133,8 +134,9 @@ def price_histories(ticks: DataFrame, calls: DataFrame) -> DataFrame:
             F.when(any_intraday, "1m").otherwise("1d").alias("interval_val"),
         )
     )
-    needed = ticks.join(symbols, "symbol").where("ts >= earliest").drop("calls", "earliest")
-    pieces = history_pieces(needed, None).join(symbols.select("symbol", "calls"), "symbol")
+    needed = splittable_join(ticks, symbols.drop("calls"), ["symbol"]).where("ts >= earliest")
+    pieces = history_pieces(needed.drop("earliest"), None)
+    pieces = splittable_join(pieces, symbols.select("symbol", "calls"), ["symbol"])
     in_period = pieces.select("*", F.inline("calls")).where("opened_at >= since")
     return _roll_up(in_period, HISTORY_CALL).select(*HISTORY_CALL, bar_start(), *BAR_VALUES)
 
@@ -161,7 +163,7 @@ def price_change(ticks: DataFrame, period: str) -> DataFrame:
     starts = broadcast_if_small(priced.groupBy("symbol").agg(since))
     sequence = F.struct("ts", "tick_id")
     change = F.try_divide(F.max_by("price", sequence), F.min_by("price", sequence)) - 1
-    in_period = priced.join(starts, "symbol").where("ts >= since")
+    in_period = splittable_join(priced, starts, ["symbol"]).where("ts >= since")
     return in_period.groupBy("symbol").agg(change.alias("change"))
 
 

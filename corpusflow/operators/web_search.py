@@ -109,7 +109,7 @@ def web_search(documents: DataFrame, requests: DataFrame) -> DataFrame:
 def search_then_extract(fetches: DataFrame, requests: DataFrame) -> DataFrame:
     """Search, then add each hit's title and markdown, and its images and icon where asked for."""
     hits = broadcast_if_small(web_search(page_documents(fetches), requests))
-    contents = stored_pages(fetches.join(hits, "url", "left_semi")).select(
+    contents = stored_pages(splittable_join(fetches, hits, ["url"], "left_semi")).select(
         "url", page_title(), page_markdown().alias("content"), *page_media()
     )
     images, descriptions = F.col("include_images"), F.col("include_image_descriptions")

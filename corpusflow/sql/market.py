@@ -1,6 +1,7 @@
 """The five market lookups as SQL functions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from corpusflow.functions.periods import first_minute_sql, period_start_sql, time_sql
 from corpusflow.operators import fundamentals, prices
@@ -41,17 +42,21 @@ def _define(name: str, content: str, rows: DataFrame, document_sql: str, *argume
 def _define_history(ticks: DataFrame) -> None:
     name = "get_stock_history"
     last_trades = broadcast_if_small(prices.last_trades(ticks))
-    pieces = prices.history_pieces(ticks.join(last_trades, "symbol"), "1m")
+    # `<=>` has the effect of `splittable_join`, and still lets a literal symbol reach the scan.
+    dated = ticks.join(last_trades.toDF("traded", "as_of"), F.expr("symbol <=> traded"))
+    pieces = prices.history_pieces(dated.drop("traded"), "1m")
     query = f"""
         WITH asked AS (SELECT symbol AS wanted, period AS span, interval_val AS bar_length),
         calls AS (
-          SELECT traded.symbol, span AS period, bar_length AS interval_val,
+          SELECT wanted, span AS period, bar_length AS interval_val,
                  {period_start_sql("as_of", "span")} AS since
           FROM asked JOIN {view("last_trades", last_trades)} traded ON traded.symbol = wanted
         ),
         placed AS (
-          SELECT *, {first_minute_sql("first_minute", "calls.interval_val")} AS start
-          FROM calls JOIN {view("history_pieces", pieces)} USING (symbol) WHERE opened_at >= since
+          SELECT pieces.*, calls.period, calls.interval_val,
+                 {first_minute_sql("first_minute", "calls.interval_val")} AS start
+          FROM calls JOIN {view("history_pieces", pieces)} pieces
+            ON pieces.symbol <=> wanted AND opened_at >= since
         ),
         bars AS (
           SELECT symbol, period, interval_val, {time_sql("start")} AS bar_start,

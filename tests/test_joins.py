@@ -1,6 +1,9 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
+from corpusflow.operators import prices
 from corpusflow.operators.joins import splittable_join, with_errors
 from corpusflow.operators.sizing import broadcast_if_small, spread
 from tests.support import executed_plan, settings, values
@@ -41,6 +44,22 @@ def test_a_long_result_list_is_split(spark, hot, skew_at_small_scale):
     ]
 
 
+def test_a_hot_symbol_is_split_when_symbols_are_too_many_to_broadcast(
+    hot, skew_at_small_scale, monkeypatch
+):
+    monkeypatch.setattr(prices, "broadcast_if_small", partial(broadcast_if_small, max_bytes=0))
+    ticks = hot.selectExpr(
+        "id AS tick_id",
+        "CAST(key AS STRING) AS symbol",
+        "TIMESTAMP_NTZ '2025-01-01' + id * INTERVAL 1 SECOND AS ts",
+        "1D AS price",
+        "1L AS volume",
+    )
+    calls = ticks.selectExpr("symbol", "'max' AS period", "'1d' AS interval_val")
+    assert "skew=true" in executed_plan(prices.price_histories(ticks, calls))
+    assert "skew=true" in executed_plan(prices.price_change(ticks, "1y"))
+
+
 @pytest.mark.parametrize(("rows", "is_broadcast"), [(10, True), (1000, False)])
 def test_only_small_sides_are_broadcast(spark, skew_at_small_scale, rows, is_broadcast):
     compressible = spark.range(rows).selectExpr("id", "repeat('x', 100000) AS filler")

@@ -78,6 +78,14 @@ def test_latest_rows_are_picked_before_the_shuffle(plan_of, query):
     assert "row_number(), 1, Partial" in plan_of(query)
 
 
+def test_a_literal_symbol_reaches_the_scan_of_the_ticks(plan_of):
+    def one_history(spark, folder):
+        stocks.sql_market_functions(spark, folder)
+        return spark.sql("SELECT get_stock_history('ABC', '1y', '1d')")
+
+    assert re.search(r"price_ticks.*PushedFilters: [^\]]*\(symbol,ABC\)", plan_of(one_history))
+
+
 def test_filters_reach_the_scans(plan_of):
     plan = plan_of(stocks.get_dividends)
     assert "EqualTo(kind,dividend)" in plan and "EqualTo(tool,get_dividends)" in plan
