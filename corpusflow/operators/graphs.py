@@ -4,14 +4,11 @@ Each pass is stored in the shared scratch folder, so plans stay short and a lost
 most part of one pass.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.operators.joins import splittable_join
-from corpusflow.sources.scratch import materialize, materialize_measured
+from corpusflow.sources.scratch import discard, materialize, materialize_measured
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -42,25 +39,24 @@ def follow_chains(links: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_task_edges: int = 50_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected ``(a, b)`` edges: ``node`` and ``component``, one of its nodes.
 
     Nodes that are only linked to themselves are left out.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    neighbour with the lowest hash, which shrinks any graph by a constant factor per pass. Once no
-    more than ``max_task_edges`` edges are left, one task joins up that remainder.
+    neighbour with the lowest hash, which shrinks any graph by a constant factor per pass. Each hash
+    serves for two passes, which is what it takes to collapse a star of any size.
     """
-    edges = materialize(_simple(edges))
+    edges, left = materialize_measured(_simple(edges), edges=F.count("*"))
     merges = []
-    while True:
-        leaders = materialize(_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
-        edges, left = materialize_measured(_contract(edges, leaders), edges=F.count("*"))
-        if left["edges"] <= max_task_edges:
-            break
-
-    labels = edges.coalesce(1).mapInArrow(_union_find, edges.schema).toDF("node", "component")
+    while left["edges"]:
+        merges.append(materialize(_leaders(edges, seed=len(merges) // 2)))
+        contracted, left = materialize_measured(_contract(edges, merges[-1]), edges=F.count("*"))
+        discard(edges)
+        edges = contracted
+
+    labels = (merges.pop() if merges else edges).toDF("node", "component")
     for leaders in reversed(merges):
         of_leaders = labels.withColumnRenamed("node", "leader")
         labels = splittable_join(leaders, of_leaders, ["leader"], "left").select(
@@ -89,19 +85,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         edges = splittable_join(edges, leaders.withColumnRenamed("node", end), [end])
         edges = edges.withColumn(end, F.col("leader")).drop("leader")
     return _simple(edges)
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents, schema = {}, None
-
-    def root(node):
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = node = parents[parent]
-        return node
-
-    for batch in batches:
-        schema = batch.schema
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(b)] = root(a)
-    if parents:
-        yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=schema)

@@ -21,14 +21,14 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = _BROADCAST_BYTES) -> Da
     return F.broadcast(stored) if (measured["size"] or 0) <= max_bytes else stored
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, below_bytes: int = _SPREAD_BELOW_BYTES) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work on each row.
 
     Spark sizes tasks by bytes, which would leave a few megabytes of compressed text to a single
     core. Larger inputs already have enough tasks and are not shuffled.
     """
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _SPREAD_TASKS)
-    return rows.repartition(tasks) if estimated_bytes(rows) < _SPREAD_BELOW_BYTES else rows
+    return rows.repartition(tasks) if estimated_bytes(rows) < below_bytes else rows
 
 
 def in_long_tasks(rows: DataFrame) -> DataFrame:

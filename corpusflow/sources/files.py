@@ -31,6 +31,12 @@ def create_temporary_folder(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(path)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this application made."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

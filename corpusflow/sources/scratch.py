@@ -10,13 +10,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from corpusflow.sources.files import create_temporary_folder
+from corpusflow.sources.files import create_temporary_folder, remove_folder
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -33,12 +37,23 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from Parquet.
 
-    This cuts the lineage like ``checkpoint()``. In addition, later scans can prune columns, and
-    the planner sees the true size when it decides whether to broadcast.
+    This cuts the lineage like ``checkpoint()``. In addition, later scans can prune columns, the
+    planner sees the true size when it decides whether to broadcast, and the shuffle files behind
+    the rows are freed at once.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = scratch_path(spark, "rows")
+    with _freeing_shuffles(spark):
+        rows.write.parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _materialized[stored] = path
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again."""
+    for rows in stored:
+        remove_folder(rows.sparkSession, _materialized.pop(rows))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -57,6 +72,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:

@@ -19,6 +19,6 @@ def test_components_by_contraction_alone(spark):
     path, star, ring = nodes[:120], nodes[120:490], nodes[490:]
     edges = list(zip(path, path[1:])) + [(node, star[0]) for node in star]
     edges += list(zip(ring, ring[1:] + ring[:1])) * 2
-    labels = connected_components(frame(spark, "a long, b long", edges), max_task_edges=0)
+    labels = connected_components(frame(spark, "a long, b long", edges))
     groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert values(groups, "nodes") == sorted(map(sorted, [path, star, ring]))
