@@ -60,39 +60,33 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_pieces: int = 409
     document fills one. Equal rows are numbered first and so spread out too. The same rows give the
     same sequences however they are partitioned; their ids are unique but not consecutive.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    columns = [F.col(f"`{name}`") for name in pieces.columns]
-    copies, draw, shard = (unused_name(pieces, name) for name in ("copies", "draw", "shard"))
-    distinct, measured = materialize_measured(
-        pieces.groupBy(*columns).agg(F.count("*").alias(copies)), pieces=F.sum(copies)
-    )
+    whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
+    distinct, measured = materialize_measured(whole.groupBy("piece").count(), pieces=F.sum("count"))
     shards = (measured["pieces"] or 0) // shard_pieces + 1
 
     # Copies are restored in blocks, so that no row has to list all of them.
-    block = F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(shard_pieces)))
-    copy = F.explode(F.sequence(draw, F.least(F.col(draw) + shard_pieces, copies) - 1))
+    blocks = F.sequence(F.lit(0), F.col("count") - 1, F.lit(shard_pieces))
+    copies = F.sequence("block", F.least(F.col("block") + shard_pieces, "count") - 1)
     dealt = (
-        distinct.withColumn(draw, block)
-        .withColumn(draw, copy)
-        .select(*columns, F.xxhash64(*columns, draw).alias(draw))
-        .withColumn(shard, F.pmod(draw, F.lit(shards)))
+        distinct.withColumn("block", F.explode(blocks))
+        .withColumn("copy", F.explode(copies))
+        .select("piece", F.xxhash64("piece", "copy").alias("draw"))
+        .withColumn("shard", F.pmod("draw", F.lit(shards)))
     )
 
     def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(draw).drop_columns([draw, shard])
-        lengths = rows["length"].to_pylist()
+        shard = rows.sort_by("draw")["piece"].combine_chunks()
+        lengths = shard.field("length").to_pylist()
         order, sequences, offsets = [], [], []
         for number, members in enumerate(fill_windows(lengths, capacity)):
             order += members
             sequences += [number * shards + key[0].as_py()] * len(members)
             offsets += accumulate((lengths[member] for member in members[:-1]), initial=0)
-        placed = rows.take(order).append_column("sequence_id", pa.array(sequences, pa.int64()))
-        return placed.append_column("offset", pa.array(offsets, pa.int64()))
+        return pa.table({"piece": shard.take(order), "sequence_id": sequences, "offset": offsets})
 
-    schema = StructType([*dealt.drop(draw, shard).schema])
-    return dealt.groupBy(shard).applyInArrow(
-        pack, schema.add("sequence_id", "long").add("offset", "long")
-    )
+    schema = StructType([dealt.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
+    placed = dealt.groupBy("shard").applyInArrow(pack, schema)
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
