@@ -4,9 +4,12 @@ This is latent semantic analysis: a text is a vector of weighted term counts, pr
 directions in which such vectors vary most. Terms that occur together get similar vectors, so
 related texts end up close even if they share few words. The directions are found by randomised
 subspace iteration (Halko, Martinsson and Tropp, 2011), with one scan of all texts per pass.
+
+Terms are hashed to a fixed number of features, which bounds the model without leaving any out.
 """
 
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,30 +27,29 @@ from corpusflow.sources.tables import Table
 # Tracking a few more directions than are kept makes the kept ones settle in fewer passes.
 _SPARE_DIMENSIONS = 8
 _TERMS_PER_BLOCK = 512
+_FEATURES = 1 << 16
 
 
 class TermVectorModel:
-    """A learned embedder, stored at a path as a table of terms and their vectors."""
+    """A learned embedder, stored at a path as a table of features and their vectors."""
 
     def __init__(self, spark: SparkSession, path: str, dimensions: int = 64):
         self.spark = spark
         self.dimensions = dimensions
-        self.table = Table(spark, path, "term string, rarity double, vector array<double>")
+        self.table = Table(spark, path, "feature long, rarity double, vector array<double>")
 
-    def train(
-        self, rows: DataFrame, column: str, vocabulary_size: int = 50_000, passes: int = 2
-    ) -> None:
-        """Learn vectors for the ``vocabulary_size`` terms that most texts hold, and store them."""
+    def train(self, rows: DataFrame, column: str, passes: int = 2) -> None:
+        """Learn a vector for every feature that occurs in the texts, and store them."""
         texts = rows.select(F.col(column).alias("text"))
+        features = F.transform(terms("text"), lambda term: F.crc32(term) % _FEATURES)
         vocabulary = (
-            texts.select(F.explode(F.array_distinct(terms("text"))).alias("term"))
-            .groupBy("term")
+            texts.select(F.explode(F.array_distinct(features)).alias("feature"))
+            .groupBy("feature")
             .count()
-            .orderBy(F.desc("count"), "term")
-            .limit(vocabulary_size)
             .toArrow()
+            .sort_by("feature")
         )
-        known = vocabulary["term"].combine_chunks()
+        known = vocabulary["feature"].combine_chunks()
         rarities = np.log((texts.count() + 1) / (vocabulary["count"].to_numpy() + 0.5))
         shape = (len(known), self.dimensions + _SPARE_DIMENSIONS)
         basis = np.random.default_rng(0).standard_normal(shape)
@@ -55,17 +57,17 @@ class TermVectorModel:
             pulled = _pull_together(texts, known, rarities, basis)
             basis = np.linalg.svd(pulled, full_matrices=False)[0]
         vectors = np.pad(basis, ((0, 0), (0, self.dimensions)))[:, : self.dimensions]
-        learned = pa.table({"term": known, "rarity": rarities, "vector": to_vectors(vectors)})
+        learned = pa.table({"feature": known, "rarity": rarities, "vector": to_vectors(vectors)})
         self.table.overwrite(self.spark.createDataFrame(learned), f"terms-{uuid.uuid4().hex[:12]}")
 
     def embedder(self) -> Embedder:
-        """Load the stored model. Its vectors have length 1, or are zeros if no term is known."""
+        """Load the stored model. Its vectors have length 1, or are zeros for unknown features."""
         trainings = self.table.labels()
         if not trainings:
             raise FileNotFoundError(f"No trained model at {self.table.path}")
-        stored = self.table.read().toArrow().sort_by("term")
+        stored = self.table.read().toArrow().sort_by("feature")
         vectors = to_matrix(stored["vector"]) if len(stored) else np.zeros((0, self.dimensions))
-        model = (stored["term"].combine_chunks(), stored["rarity"].to_numpy(), vectors)
+        model = (stored["feature"].combine_chunks(), stored["rarity"].to_numpy(), vectors)
         shared = self.spark.sparkContext.broadcast(model)
 
         @F.arrow_udf(VECTOR)
@@ -115,7 +117,8 @@ def _weigh(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts as a sparse matrix with rows of length 1: row numbers, term numbers and values."""
     rows, occurrences, batch_terms = term_occurrences(texts)
-    numbers = pc.index_in(pa.array(batch_terms, pa.string()), known).fill_null(-1)
+    features = [zlib.crc32(term.encode()) % _FEATURES for term in batch_terms]
+    numbers = pc.index_in(pa.array(features, pa.int64()), known).fill_null(-1)
     columns = numbers.to_numpy()[occurrences]
     cells, counts = np.unique((rows * len(known) + columns)[columns >= 0], return_counts=True)
     rows, columns = np.divmod(cells, len(known))

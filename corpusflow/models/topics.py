@@ -7,42 +7,42 @@ That gives an honest accuracy, and a second opinion on labels that may be wrong.
 Texts are rows with a key, ``terms`` and, where it is known, a ``topic``.
 """
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusflow.operators.joins import splittable_join
 from corpusflow.sources.tables import Table
 
-MAX_TOPICS = 100
-
 _SMOOTHING = 0.5
+# Stands for all terms together. Every text has it, and so meets every topic in the join.
+_ANY_TERM = ""
 
 
 class TopicModel:
-    """Term and topic counts, stored at a path."""
+    """The ``uses`` of each ``term`` under each ``topic``, stored at a path.
+
+    A row with a null topic counts the ``texts`` that hold its term, and one with the empty term has
+    both totals of its topic.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.terms = Table(spark, f"{path}/terms", "term string, texts long, uses map<string,long>")
-        self.topics = Table(spark, f"{path}/topics", "topic string, texts long, uses long")
+        self.counts = Table(spark, path, "term string, topic string, texts long, uses long")
 
     def train(self, texts: DataFrame) -> None:
-        """Count the texts that have a topic, and store the counts."""
+        """Count the texts that have a topic, and store the counts in one write."""
+
+        def tally(terms: Column, topic: Column, texts: int, uses: int) -> DataFrame:
+            counts = (F.lit(texts).alias("texts"), F.lit(uses).alias("uses"))
+            return labelled.select(F.explode(terms).alias("term"), topic.alias("topic"), *counts)
+
         labelled = texts.where(F.isnotnull("topic"))
-        totals = labelled.groupBy("topic").agg(
-            F.count("*").alias("texts"), F.sum(F.size("terms")).alias("uses")
-        )
-        if self.topics.overwrite(totals) > MAX_TOPICS:
-            raise ValueError(f"The texts have more than {MAX_TOPICS} different topics")
-        uses = (
-            labelled.select("topic", F.explode("terms").alias("term"))
+        self.counts.overwrite(
+            tally(F.col("terms"), F.col("topic"), texts=0, uses=1)
+            .union(tally(F.array_distinct("terms"), F.lit(None), texts=1, uses=0))
+            .union(labelled.select(F.lit(_ANY_TERM), "topic", F.lit(1), F.size("terms")))
             .groupBy("term", "topic")
-            .count()
-            .groupBy("term")
-            .agg(F.map_from_entries(F.collect_list(F.struct("topic", "count"))).alias("uses"))
+            .agg(F.sum("texts").alias("texts"), F.sum("uses").alias("uses"))
         )
-        holders = labelled.select(F.explode(F.array_distinct("terms")).alias("term"))
-        holders = holders.groupBy("term").agg(F.count("*").alias("texts"))
-        self.terms.overwrite(uses.join(holders, "term"))
 
     def predict(self, texts: DataFrame, key: str) -> DataFrame:
         """The ``predicted_topic`` and ``confidence`` of texts that the model has not seen."""
@@ -54,49 +54,44 @@ class TopicModel:
 
         Both results are null only if that leaves nothing to learn from.
         """
-        topics = self.topics.read().limit(MAX_TOPICS).collect()
-        vocabulary_size = self.terms.read().count()
-        counts = texts.select(key, "topic", F.explode("terms").alias("term"))
-        counts = splittable_join(
-            counts.groupBy(key, "topic", "term").count(), self.terms.read(), ["term"]
+        model = self.counts.read().withColumnRenamed("topic", "candidate")
+        vocabulary_size = model.where(F.isnull("candidate")).count()
+        counts = (
+            texts.select(key, "topic", F.explode("terms").alias("term"))
+            .groupBy(key, "topic", "term")
+            .count()
+            .union(texts.select(key, "topic", F.lit(_ANY_TERM), F.size("terms")))
         )
+        count, is_total = F.col("count"), F.col("term") == _ANY_TERM
+        own = F.coalesce((F.col("topic") == F.coalesce("candidate", "topic")).cast("int"), F.lit(0))
+        other_texts, other_uses = F.col("texts") - own, F.col("uses") - own * count
         # A term that no other text holds is unknown to the model without this text.
-        is_known = F.col("texts") > F.isnotnull("topic").cast("int")
-        known_count = F.when(is_known, F.col("count"))
-
-        def evidence(topic: Row) -> Column:
-            uses = F.coalesce(F.col("uses")[topic.topic], F.lit(0)) - _own(topic) * F.col("count")
-            return F.sum(known_count * F.log(uses + _SMOOTHING))
-
-        sums = counts.groupBy(key).agg(
-            F.sum(known_count).alias("known_uses"),
-            (vocabulary_size - F.count_if(~is_known)).alias("vocabulary_size"),
-            F.array(*map(evidence, topics)).alias("evidence"),
+        is_known = F.when(F.isnull("candidate"), other_texts > 0)
+        sums = (
+            splittable_join(counts, model, ["term"])
+            .groupBy(key, "candidate")
+            .agg(
+                F.sum(F.when(is_known, count)).alias("known_uses"),
+                F.count_if(~is_known).alias("unknown_terms"),
+                F.sum(F.when(~is_total, count * F.log1p(other_uses / _SMOOTHING))).alias("gain"),
+                F.max(F.when(is_total, other_texts)).alias("topic_texts"),
+                F.max(F.when(is_total, other_uses)).alias("topic_uses"),
+            )
         )
 
-        def odds(place: int, topic: Row) -> Column:
-            uses = topic.uses - _own(topic) * F.size("terms")
-            norm = F.col("known_uses") * F.log(uses + _SMOOTHING * F.col("vocabulary_size"))
-            likelihood = F.coalesce(F.col("evidence")[place] - norm, F.lit(0.0))
-            score = F.log(topic.texts - _own(topic)) + likelihood
-            return F.struct(score.alias("score"), F.lit(topic.topic).alias("topic"))
-
-        scores = F.array(*(odds(place, topic) for place, topic in enumerate(topics)))
-        scores = scores.cast("array<struct<score: double, topic: string>>")
-        total_odds = "aggregate(scores, 0D, (sum, each) -> sum + exp(each.score - best.score))"
-        return (
-            texts.join(sums, key, "left")
-            .withColumn("scores", F.filter(scores, lambda each: each["score"].isNotNull()))
-            .withColumn("best", F.array_max("scores"))
-            .selectExpr(
-                f"`{key}`",
-                "topic",
-                "best.topic AS predicted_topic",
-                f"try_divide(1D, {total_odds}) AS confidence",
+        text = Window.partitionBy(key)
+        known_terms = vocabulary_size - F.sum("unknown_terms").over(text)
+        cost_of_use = F.log(F.col("topic_uses") / _SMOOTHING + known_terms)
+        cost = F.zeroifnull(F.sum("known_uses").over(text) * cost_of_use)
+        ranking = F.struct(F.round("score", 9), "candidate")
+        best = (
+            sums.withColumn("score", F.log("topic_texts") + F.zeroifnull("gain") - cost)
+            .where(F.isnotnull("score"))
+            .withColumn("odds", F.exp(F.col("score") - F.max("score").over(text)))
+            .groupBy(key)
+            .agg(
+                F.max_by("candidate", ranking).alias("predicted_topic"),
+                (1 / F.sum("odds")).alias("confidence"),
             )
         )
-
-
-def _own(topic: Row) -> Column:
-    """1 if the text was counted under this topic, else 0."""
-    return F.col("topic").eqNullSafe(topic.topic).cast("int")
+        return texts.select(key, "topic").join(best, key, "left")

@@ -65,6 +65,29 @@ def test_a_reloaded_embedder_relates_terms_that_occur_together(spark, tmp_path):
     assert not vector["unseen"].any() and not vector[None].any()
 
 
+def test_the_embedder_leaves_out_no_term_of_a_large_vocabulary(spark, tmp_path):
+    def chunk(article, first):
+        return " ".join(f"a{article}t{term}" for term in range(first, first + 30))
+
+    rows = [(article, first, chunk(article, first)) for article in range(3000) for first in (0, 10)]
+    chunks = frame(spark, "article int, first int, t string", rows)
+    model = TermVectorModel(spark, str(tmp_path))
+    model.train(chunks, "t")
+    embedded = values(embed_text(chunks, "t", model.embedder()), "article", "first", "embedding")
+    vectors = np.array([vector for *_, vector in embedded])
+    assert np.allclose(np.linalg.norm(vectors, axis=1), 1)
+    own, other = ((vectors[::2] * np.roll(vectors[1::2], by, 0)).sum(axis=1) for by in (0, -1))
+    assert np.mean(own > other) >= 0.75
+
+
+def test_any_number_of_topics(spark, tmp_path):
+    rows = [(n, f"topic {n % 150}", ["the", f"word{n % 150}"] * 3) for n in range(450)]
+    texts, model = frame(spark, TEXT, rows), TopicModel(spark, str(tmp_path))
+    model.train(texts)
+    predicted = values(model.predict_held_out(texts, "id"), "id", "predicted_topic")
+    assert predicted == [row[:2] for row in rows]
+
+
 def test_a_held_out_prediction_equals_that_of_a_model_trained_without_the_text(spark, tmp_path):
     texts, model = frame(spark, TEXT, LABELLED), TopicModel(spark, str(tmp_path))
     model.train(texts)
