@@ -2,7 +2,8 @@
 
 A tag is ``<`` followed by a letter, a slash or ``!``, up to the next ``>``. Repeated groups are
 possessive throughout, because Java matches the other kinds by recursion and overflows its stack
-on long pages.
+on long pages. No pattern is tried again inside a stretch that it has already failed on, so unclosed
+tags take linear time.
 """
 
 from corpusflow.functions.text import (
@@ -21,10 +22,13 @@ def _opening(name: str) -> str:
     return rf"<(?i:{name})(?=[\s/>])[^>]*+>"
 
 
-def _element(name: str) -> str:
-    """A closed element, with its content as group 1."""
-    closing = rf"</(?i:{name})\s*>"
-    return rf"{_opening(name)}((?:[^<]++|(?!{closing})<)*+){closing}"
+def _next_element(name: str) -> str:
+    """What comes before the next element as group 1, and its content as group 2.
+
+    If that element is never closed, no later one is, so the search ends there.
+    """
+    opening, closing = _opening(name), rf"</(?i:{name})\s*+>"
+    return rf"\G((?:[^<]++|(?!{opening})<)*+){opening}((?:[^<]++|(?!{closing})<)*+){closing}"
 
 
 def _attribute(name: str) -> str:
@@ -39,17 +43,21 @@ _INLINE_TAG = _opening(f"/?(?:{'|'.join(INLINE_ELEMENTS)})")
 _BLOCK_CONTENT = rf"(?:[^<]++|{_INLINE_TAG}|(?!{_TAG})<)*+"
 # As in a browser, a comment, script or style that is never closed runs to the end of the page.
 _CODE = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z))"
+# A "<" after the last ">" opens no tag. Group 1 is the text since that ">" or the "<" before.
+_STRAY_OPENER = r"(\G(?!\A)[^<]*+|(?:\A|>)(?![^>]*+>)[^<]*+)<"
 _LINK = rf"<[aA](?=\s){_attribute('href')}[^>]*+>((?:[^<]++|<(?!/?[aA][\s>]))*+)</[aA]\s*>"
+# Group 1 is what comes before the next link, whose own groups are 5 to 7.
+_NEXT_LINK = rf"\G((?:[^<]++|(?!{_LINK})(?:{_TAG}|<))*+){_LINK}"
 
 
 def without_code_sql(html: str) -> str:
     """The page without its comments, scripts and styles. The other builders expect this."""
-    return replace_sql(html, _CODE, "")
+    return replace_sql(replace_sql(html, _CODE, ""), _STRAY_OPENER, "$1&lt;")
 
 
 def title_sql(page: str) -> str:
     """The text of the first ``title`` element, or null."""
-    return _tidy(f"get({matches_sql(page, _element('title'), 1)}, 0)")
+    return _tidy(f"get({matches_sql(page, _next_element('title'), 2)}, 0)")
 
 
 def content_sql(page: str, whole: str) -> str:
@@ -57,8 +65,8 @@ def content_sql(page: str, whole: str) -> str:
 
     A page without an article is rendered whole either way.
     """
-    body = replace_sql(page, _element("head"), "")
-    article = f"get({matches_sql(body, _element('article'), 1)}, 0)"
+    body = replace_sql(page, _next_element("head"), "$1")
+    article = f"get({matches_sql(body, _next_element('article'), 2)}, 0)"
     return f"coalesce(if({whole}, NULL, {article}), {body})"
 
 
@@ -77,7 +85,7 @@ def markdown_sql(content: str) -> str:
             THEN repeat('#', CAST(substring(block, 3, 1) AS INT)) || ' '
         WHEN block RLIKE {literal_sql("^" + _opening("li"))} THEN '- '
         ELSE '' END"""
-    words = _tidy(replace_sql(replace_sql("block", _LINK, "[$3]($1$2)"), _TAG, ""))
+    words = _tidy(replace_sql(replace_sql("block", _NEXT_LINK, "$1[$7]($5$6)"), _TAG, ""))
     parts = f"transform({with_text}, block -> named_struct('marker', {marker}, 'words', {words}))"
     lines = f"transform({parts}, part -> if(part.words = '', NULL, part.marker || part.words))"
     return rf"array_join({lines}, '\n\n')"

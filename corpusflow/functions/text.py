@@ -18,6 +18,7 @@ _WHITE_SPACE = r"(?U)[\s\x1c-\x1f](?:[\s\x1c-\x1f]+|(?<! ))"
 _ENTITY_NAMES = [f"&{name}" for name in html5 if name.endswith(";")]
 _ENTITY_NAMES += [f"&#{number};" for number in range(0x80, 0xA0)]
 _ENTITIES = {name: html.unescape(name) for name in sorted(_ENTITY_NAMES, key=html.unescape)}
+_COMMON_ENTITIES = ("&amp;", "&lt;", "&gt;", "&quot;", "&nbsp;")
 
 
 def literal_sql(value: str) -> str:
@@ -77,6 +78,8 @@ def decode_entities_sql(text: str) -> str:
     numbered = f"""transform(array({code_point}), point -> CASE
         WHEN point > 0 AND point < {0xD800} OR point > {0xDFFF} AND point <= {0x10FFFF}
         THEN decode(unhex(lpad(hex(point), 8, '0')), 'UTF-32') END)[0]"""
-    decoded = f"coalesce(from_json({table}, 'map<string, string>')[piece], {numbered}, piece)"
+    common = " ".join(f"WHEN '{name}' THEN '{_ENTITIES[name]}'" for name in _COMMON_ENTITIES)
+    listed = f"from_json({table}, 'map<string, string>')[piece]"
+    decoded = f"CASE piece {common} ELSE coalesce({listed}, {numbered}, piece) END"
     pieces = matches_sql(text, r"[^&]+|&(?:#?\w+;)?")
     return f"array_join(transform({pieces}, piece -> if(piece LIKE '&%;', {decoded}, piece)), '')"

@@ -1,5 +1,6 @@
 import html as standard
 import sys
+import time
 from html.entities import html5
 
 import pytest
@@ -51,3 +52,27 @@ def test_white_space_is_what_python_splits_at(spark):
     characters = [chr(n) for n in range(sys.maxunicode + 1) if not 0xD800 <= n <= 0xDFFF]
     source = "x".join(characters) + "".join(characters[:100])
     assert evaluate(spark, single_spaced_sql("source"), source) == " ".join(source.split())
+
+
+@pytest.mark.parametrize(
+    ("unit", "end", "shown"),
+    [
+        ("if a<b then ", "", "if a<b then "),
+        ("<article>word ", "", "word "),
+        ("<head>word ", "", "word "),
+        ("<title>word ", "", "word "),
+        ("<article ", ">", ""),
+        ("<a ", ">", ""),
+        ("<img <link ", "", "<img <link "),
+    ],
+)
+def test_a_megabyte_of_unclosed_tags_renders_whole_in_seconds(spark, unit, end, shown):
+    count, content = 2**20 // len(unit), html.content_sql("page", "false")
+    parts = [html.text_sql(content), html.markdown_sql(content)]
+    parts += [html.title_sql("page"), html.images_sql("page"), html.favicon_sql("page")]
+    source = frame(spark, "source string", [(f"<p>{unit * count}{end}end",)]).repartition(1)
+    began = time.monotonic()
+    (rendered,) = source.selectExpr(f"{PAGE} AS page").selectExpr(*parts).toDF(*"abcde").collect()
+    assert time.monotonic() - began < 30
+    is_whole = [text.replace("\n\n", " ") == f"{shown * count}end" for text in rendered[:2]]
+    assert (is_whole, *rendered[2:]) == ([True, True], None, [], None)
