@@ -6,6 +6,7 @@ this is an Arrow UDF. Broken markup, such as thousands of unclosed openers, cost
 
 import html
 import re
+from html.entities import html5
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -22,6 +23,8 @@ _HIDDEN_LINK = re.compile(r"(?:file|image|category):", re.IGNORECASE)
 _EXTERNAL_LINK = re.compile(r"\[https?://[^\s\]]*+\s*+([^\]]*)\]")
 _TAG = re.compile(r"</?[A-Za-z][^>]*>")
 _EMPHASIS = re.compile(r"''+")
+# Without the semicolon, "&copy=2" in a bare URL would count as an entity.
+_ENTITY = re.compile(r"&(?:#[0-9]{1,20};|#[xX][0-9a-fA-F]{1,20};|(\w++;))")
 
 # Line rules start with the line feed before the line, which is much faster to find than "^".
 _TABLE_FRAME = re.compile(r"\n(?:\{\||\|[-}]).*")
@@ -52,7 +55,11 @@ def plain_text(markup: str | None) -> str:
     text = _TABLE_FRAME.sub("\n", "\n" + text)
     text = _TABLE_CELLS.sub(lambda row: "\n " + row[1].replace("||", " ").replace("!!", " "), text)
     text = _HEADING.sub(r"\n\1", _LIST_MARKERS.sub("\n", text))
-    return " ".join(html.unescape(text).split())
+    return " ".join(_ENTITY.sub(_decoded, text).split())
+
+
+def _decoded(entity: re.Match) -> str:
+    return html5.get(entity[1], entity[0]) if entity[1] else html.unescape(entity[0])
 
 
 def _replace_closed(pattern: re.Pattern, replacement: str, text: str, closer: str) -> str:

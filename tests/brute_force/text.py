@@ -1,7 +1,7 @@
 """Cleaning, chunking, embedding and scoring of single texts."""
 
 import hashlib
-import html
+import html.entities
 import math
 import re
 import unicodedata
@@ -47,7 +47,12 @@ def strip_markup(text):
         if re.fullmatch(r"=+.*[^=]=+\s*", line):
             line = line.rstrip().strip("=")
         lines.append(line)
-    return " ".join(html.unescape("\n".join(lines)).split())
+    return " ".join("".join(map(_decoded, re.split(r"(&#?\w+;)", "\n".join(lines)))).split())
+
+
+def _decoded(piece):
+    is_entity = re.fullmatch(r"&#(\d+|[xX][0-9a-fA-F]+);", piece) or piece[1:] in html.entities.html5
+    return html.unescape(piece) if is_entity and piece.endswith(";") else piece
 
 
 def _pack(run, size, overlap):

@@ -55,3 +55,8 @@ def test_many_unclosed_openers_are_no_slower_than_text(opener):
 
 def test_deep_nesting_needs_no_recursion():
     assert plain_text("a " + "{{t|" * 50_000 + "}}" * 50_000 + " b") == "a b"
+
+
+def test_only_complete_entities_are_decoded():
+    url = "http://x.org/?a=1&copy=2&section=3&region=eu"
+    assert plain_text(f"{url} &copy; &#169; &#xA9; &copyright;") == f"{url} © © © &copyright;"
