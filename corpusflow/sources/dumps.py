@@ -1,8 +1,9 @@
 """MediaWiki XML dump files, plain or bz2, laid out as ``<location>/dump_date=<date>/<files>``.
 
-The files are read as text that is cut at every ``<page>``. Spark's XML source would give a whole
-file to one task; the text source splits even a single bz2 file across the cluster. Cutting at
-the opening tag also keeps a record that breaks off from swallowing the next one.
+The files are read as text that is cut at every ``</page>``. Spark's XML source would give a whole
+file to one task; the text source splits even a single bz2 file across the cluster. A record ends at
+its own closing tag or where the next page opens, so one that breaks off harms no neighbour, and
+whatever lies between records is a malformed record of its own.
 """
 
 from datetime import date
@@ -13,10 +14,16 @@ from pyspark.sql import functions as F
 from corpusflow.operators.pages import parse_pages
 from corpusflow.sources.files import matching_paths
 
-_PAGE_START = "<page>"
-_FILE_HEADER = r"\A(?:\z|\s*<(?:\?xml|mediawiki)\b)"
+_PAGE_END = "</page>"
 _FILE_FOOTER = "</mediawiki>"
-_READ_OPTIONS = {"lineSep": _PAGE_START, "recursiveFileLookup": "true"}
+_READ_OPTIONS = {"lineSep": _PAGE_END, "recursiveFileLookup": "true"}
+
+_OPENING, _CLOSING = r"<page[\s/>]", r"</page\s*+>"
+_UNPARSED = r"<!\[CDATA\[.*?\]\]>|<!--.*?-->"
+_RECORD = rf"{_OPENING}(?:[^<]++|{_UNPARSED}|(?!{_OPENING}|{_CLOSING})<)*+(?:{_CLOSING})?"
+_RECORD_OR_REST = rf"(?s){_RECORD}|(?:[^<]++|(?!{_OPENING})<)++"
+# Anything but white space and a file's header. The last piece of a file has no true closing tag.
+_IS_RECORD = r"\A[\s\uFEFF]*+(?!\z|</page>\z|<(?:\?xml|mediawiki)\b)"
 
 
 def list_dumps(spark: SparkSession, location: str) -> dict[date, str]:
@@ -47,9 +54,13 @@ def stream_dump(
 
 def _records(pieces: DataFrame) -> DataFrame:
     dump_date = F.regexp_extract("_metadata.file_path", r".*/dump_date=([^/]+)/", 1)
-    record = F.concat(F.lit(_PAGE_START), F.substring_index("value", _FILE_FOOTER, 1))
-    return pieces.where(~F.col("value").rlike(_FILE_HEADER)).select(
+    piece = F.col("value")
+    is_last = F.btrim(piece, F.lit(" \t\r\n")).endswith(_FILE_FOOTER)
+    restored = F.when(is_last, F.replace(piece, F.lit(_FILE_FOOTER))).otherwise(
+        F.concat(piece, F.lit(_PAGE_END))
+    )
+    return pieces.select(
         dump_date.try_cast("date").alias("dump_date"),
         "_metadata.file_path",
-        record.alias("page_xml"),
-    )
+        F.explode(F.regexp_extract_all(restored, F.lit(_RECORD_OR_REST), 0)).alias("page_xml"),
+    ).where(F.col("page_xml").rlike(_IS_RECORD))

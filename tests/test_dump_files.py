@@ -4,10 +4,10 @@ from datetime import date
 
 import pytest
 
-from corpusflow.operators.pages import pick_revision, to_articles
+from corpusflow.operators.pages import page_census, parse_pages, pick_revision, to_articles
 from corpusflow.sources.dumps import list_dumps, read_dump
 from tests.awkward_tables import dump_file, page, revision
-from tests.support import settings, values
+from tests.support import frame, settings, values
 
 
 @pytest.mark.parametrize("name", ["dump.xml", "dump.xml.bz2"])
@@ -34,6 +34,21 @@ def test_a_record_that_breaks_off_leaves_its_neighbours_alone(spark, tmp_path):
     assert values(pages, "page_id", "well_formed") == [(None, False), (0, True), (2, True)]
 
 
+def test_no_opening_tag_or_cut_record_loses_a_page(spark, tmp_path):
+    # These records are altered and cut short on purpose.
+    whole = page(1, "Title", revision(1, "TEXT"))
+    records = [whole.replace("<page>", tag) for tag in ("<page >", '<page\nxml:lang="en">')]
+    records += [whole.replace("</page>", "</page >"), whole.replace("<title>", "<pages/><title>")]
+    records += [whole.replace("TEXT", "<![CDATA[a <page> b]]><!-- <page> -->")]
+    records += [each for end in range(1, len(whole)) for each in (whole[:end], whole)]
+    (tmp_path / "dump.xml").write_bytes(dump_file(*records, whole.removesuffix("</page>")))
+    listed = frame(spark, "dump_date date, page_xml string", [(None, xml) for xml in records])
+    census = values(page_census(parse_pages(listed)), "outcome", "record_count")
+    assert census == [("article", len(whole) + 4), ("malformed", len(whole) - 1)]
+    read = values(page_census(read_dump(spark, str(tmp_path))), "outcome", "record_count")
+    assert read == [census[0], ("malformed", len(whole))]
+
+
 def test_an_unknown_pick_is_refused(spark):
     with pytest.raises(ValueError, match="pick"):
         pick_revision(spark.range(1), "best")
