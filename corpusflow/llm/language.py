@@ -163,22 +163,22 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarr
     running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
     step, text = ragged(running)
     words = offsets[longest_first][text] + step
-    steps = list(zip(offsets_of(running).tolist(), running.tolist()))
+    counts, at = running.tolist(), 0
 
     # Per word and label, how far the best path that ends there lies behind the best of all.
     behind = scores.take(words, axis=1)
     previous = np.zeros((len(scores), len(lengths)), scores.dtype)
-    for start, count in steps:
-        current = behind[:, start : start + count]
+    for count in counts:
+        current = behind[:, at : at + count]
         current += np.maximum(previous[:, :count], -penalty)
         current -= np.maximum.reduce(current)
-        previous = current
+        previous, at = current, at + count
 
     leader, overtaken = behind.argmax(axis=0), behind < -penalty
     overtaken[:, step == lengths[longest_first][text] - 1] = True
     label, places = np.zeros(len(lengths), np.int64), np.arange(len(words))
-    for start, count in reversed(steps):
-        chosen, here = label[:count], slice(start, start + count)
+    for count in reversed(counts):
+        chosen, here, at = label[:count], slice(at - count, at), at - count
         np.copyto(chosen, leader[here], where=overtaken[chosen, places[here]])
         leader[here] = chosen
     labels = np.empty_like(leader)
