@@ -69,13 +69,17 @@ class VectorIndex:
         refreshed = retrieval.sync_index(self.read(), chunks, self.embedder, self.key, self.text)
         return self._replace(chunks, refreshed)
 
-    def prepare_approximate_search(self, recall: float = 0.95, num_results: int = 5) -> None:
+    def prepare_approximate_search(
+        self, recall: float = 0.95, num_results: int = 5, trials: int = 200, trial_words: int = 4
+    ) -> None:
         """Store what approximate search needs. Repeat this after the index has changed.
 
-        It is tuned to find the share ``recall`` of the exact hits of short phrases from the rows.
+        It is tuned to find the share ``recall`` of the exact hits of ``trials`` phrases of
+        ``trial_words`` words, drawn from the rows.
         """
         stored = self.read()
-        vectors, queries = retrieval.as_candidates(stored, self.key), self._typical_queries(stored)
+        vectors = retrieval.as_candidates(stored, self.key)
+        queries = self._typical_queries(stored, trials, trial_words)
         self._shortcut().prepare(vectors, queries, num_results, recall)
 
     def search(
@@ -109,10 +113,12 @@ class VectorIndex:
     def _shortcut(self) -> AxisIndex | CellIndex:
         """The approximate index of the current rows; that of an earlier state is never used."""
         path = f"{self.table.path}_approximate/{self.table.last_write_number()}"
+        if self.embedder.sparse:
+            return AxisIndex(retrieval.as_candidates(self.read(), self.key), path)
         key_type = self.table.schema[self.key].dataType.simpleString()
-        return (AxisIndex if self.embedder.sparse else CellIndex)(self.table.spark, path, key_type)
+        return CellIndex(self.table.spark, path, key_type)
 
-    def _typical_queries(self, stored: DataFrame, count: int = 200, words: int = 4) -> DataFrame:
+    def _typical_queries(self, stored: DataFrame, count: int, words: int) -> DataFrame:
         """Query vectors of a few consecutive words, each from a different text."""
         texts = stored.where(has_terms(self.text)).select(
             F.xxhash64(self.text).alias("query_id"), self.text

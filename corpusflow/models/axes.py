@@ -3,7 +3,8 @@
 A short query is non-zero on a handful of axes, an axis being one direction of one coordinate. Its
 best matches are unusually large on at least one of them, whatever else they are about, so they are
 scattered over k-means cells. Here each vector is instead listed under the few axes on which it
-stands out most from all others, and a query is compared only with the lists of its own axes.
+stands out most from all others. The lists hold only ids and weights. Those of a query's axes add up
+to partial scores, and just the best few vectors are then compared in full.
 """
 
 import logging
@@ -11,11 +12,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.functions.vectors import to_matrix, unit_rows
+from corpusflow.functions.vectors import cosine, to_matrix, unit_rows
+from corpusflow.operators.joins import splittable_join
 from corpusflow.operators.neighbours import complete_exactly, nearest
+from corpusflow.operators.ranking import best_first, top_per_key
 from corpusflow.operators.sizing import broadcast_if_small
 from corpusflow.sources.scratch import materialize
 from corpusflow.sources.tables import Table
@@ -27,11 +30,16 @@ _OWN_AXES = "array_remove(transform(vector, (x, i) -> CAST(sign(x) AS INT) * (i
 
 
 class AxisIndex:
-    """Vectors listed by axis, stored at a path. Columns are named as for ``nearest``."""
+    """Lists by axis over ``vectors``, stored at a path. Columns are named as for ``nearest``.
 
-    def __init__(self, spark: SparkSession, path: str, id_type: str = "string"):
-        schema = f"bucket int, place int, candidate_id {id_type}, vector array<double>"
-        self.entries = Table(spark, path, schema)
+    A search compares ``shortlist`` vectors in full for each hit that it returns.
+    """
+
+    def __init__(self, vectors: DataFrame, path: str, shortlist: int = 20):
+        schema = f"axis int, candidate_id {dict(vectors.dtypes)['candidate_id']}, weight float"
+        self.entries = Table(vectors.sparkSession, path, schema)
+        self.vectors = vectors
+        self.shortlist = shortlist
 
     def is_ready(self) -> bool:
         """Whether the index has been stored."""
@@ -39,40 +47,62 @@ class AxisIndex:
 
     def prepare(self, vectors: DataFrame, queries: DataFrame, k: int, recall: float) -> None:
         """List each vector under as many axes as typical queries need for that share of hits."""
-        standout_axes = _standout_axes(vectors)
+        standouts = _standouts(vectors)
         queries = materialize(queries)
         true_hits = nearest(queries, vectors, k).where("score > 0").join(queries, "query_id")
         sought = broadcast_if_small(true_hits.selectExpr("candidate_id", f"{_OWN_AXES} AS asked"))
         first_shared = F.array_position("axes", F.get(F.array_intersect("axes", "asked"), 0))
         (listings,) = (
             vectors.join(sought, "candidate_id")
-            .withColumn("axes", standout_axes(None))
+            .withColumn("axes", standouts(None)["axis"])
             .agg(F.coalesce(F.ceil(F.percentile(first_shared, recall)), F.lit(1)))
             .first()
         )
-        listed = vectors.select("*", F.posexplode(standout_axes(listings)).alias("place", "bucket"))
-        self.entries.overwrite(listed.sortWithinPartitions("bucket"))
+        listed = vectors.select("candidate_id", F.inline(standouts(listings)))
+        self.entries.overwrite(listed.hint("rebalance", "axis").sortWithinPartitions("axis"))
         log.info("Each vector at %s is listed under %d axes", self.entries.path, listings)
 
+    def shortlists(self, queries: DataFrame, k: int) -> DataFrame:
+        """The ``candidate_id`` of each query's most promising vectors, from its own lists alone."""
+        asked = queries.selectExpr(
+            "query_id", "vector", f"explode({_OWN_AXES}) AS axis"
+        ).selectExpr("query_id", "axis", "abs(element_at(vector, abs(axis))) AS demand")
+        axes = [axis for (axis,) in asked.select("axis").distinct().collect()]
+        partial = (
+            splittable_join(self.entries.read().where(F.col("axis").isin(axes)), asked, ["axis"])
+            .groupBy("query_id", "candidate_id")
+            .agg(F.sum(F.col("weight") * F.col("demand")).alias("score"))
+        )
+        order = [best_first(), "candidate_id"]
+        return top_per_key(partial, ["query_id"], order, k * self.shortlist).drop("score", "rank")
+
     def search(self, queries: DataFrame, k: int) -> DataFrame:
-        """Each query's ``k`` best vectors on its axes; if there are fewer, its best of all."""
-        entries = self.entries.read()
-        routed = materialize(queries.withColumn("buckets", F.expr(_OWN_AXES)))
-        hits = nearest(routed, entries, k, shared_ids=True)
-        return complete_exactly(hits, routed, entries.where("place = 0"), k)
+        """Each query's ``k`` best vectors on its shortlist; if there are fewer, its best of all."""
+        queries = materialize(queries)
+        scored = (
+            self.vectors.join(broadcast_if_small(self.shortlists(queries, k)), "candidate_id")
+            .join(queries.withColumnRenamed("vector", "query"), "query_id")
+            .select("query_id", "candidate_id", cosine("query", "vector").alias("score"))
+        )
+        hits = top_per_key(scored, ["query_id"], [best_first(), "candidate_id"], k)
+        return complete_exactly(hits, queries, self.vectors, k)
 
 
-def _standout_axes(vectors: DataFrame) -> Callable[[int | None], Column]:
+def _standouts(vectors: DataFrame) -> Callable[[int | None], Column]:
     """A function from a count to a column: a vector's axes by how far it exceeds the usual."""
     means, deviations = _coordinate_statistics(vectors)
 
     def first(count: int | None) -> Column:
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("array<struct<axis: int, weight: float>>")
         def rank_axes(batch: pa.Array) -> pa.Array:
-            excess = (unit_rows(to_matrix(batch)) - means) / deviations
-            order = np.argsort(-np.abs(excess), axis=1, kind="stable")[:, :count]
-            axes = np.where(np.take_along_axis(excess, order, axis=1) < 0, -1, 1) * (order + 1)
-            return pa.array(list(axes.astype(np.int32)))
+            excess = unit_rows(to_matrix(batch)) - means
+            order = np.argsort(-np.abs(excess) / deviations, axis=1, kind="stable")[:, :count]
+            excess = np.take_along_axis(excess, order, axis=1)
+            axes = np.where(excess < 0, -1, 1) * (order + 1)
+            fields = [axes.ravel().astype(np.int32), np.abs(excess).ravel().astype(np.float32)]
+            offsets = np.arange(len(order) + 1, dtype=np.int32) * order.shape[1]
+            entries = pa.StructArray.from_arrays(fields, ["axis", "weight"])
+            return pa.ListArray.from_arrays(offsets, entries)
 
         return rank_axes("vector")
 

@@ -21,12 +21,8 @@ from corpusflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-MAX_CELLS = 4096
-
-_SEEDS_PER_CELL = 16
 _SETTLED_COSINE = 0.99
 _MAX_PASSES = 100
-_TUNING_QUERIES = 256
 # Directions are summed as whole multiples of 1 / _GRID, so the order of summing cannot matter.
 _GRID = 1 << 24
 
@@ -55,7 +51,7 @@ class CellIndex:
 
     def prepare(self, vectors: DataFrame, queries: DataFrame, k: int, recall: float) -> None:
         """Build cells to suit the number of vectors, and tune them on typical queries."""
-        self.build(vectors, cells_for(vectors.count()))
+        self.build(vectors, cells_for(*commonest_length(vectors)))
         visits = self.tune(queries, k, recall)
         log.info("A search of %s visits %d cells", self.vectors.path, visits)
 
@@ -78,13 +74,13 @@ class CellIndex:
         assigned = vectors.mapInArrow(assign, self.vectors.schema)
         self.vectors.overwrite(assigned.hint("rebalance", "cell_id"))
 
-    def tune(self, queries: DataFrame, k: int, recall: float) -> int:
+    def tune(self, queries: DataFrame, k: int, recall: float, trials: int = 256) -> int:
         """Measure and store how many cells a search must visit to find that share of true hits.
 
-        A fixed number of the given typical queries is searched exactly.
+        Of the given typical queries, ``trials`` are searched exactly.
         """
-        trial = queries.orderBy(F.xxhash64("query_id"), "query_id").limit(_TUNING_QUERIES)
-        trial = materialize(self._with_nearest_cells(trial, MAX_CELLS))
+        trial = queries.orderBy(F.xxhash64("query_id"), "query_id").limit(trials)
+        trial = materialize(self._with_nearest_cells(trial, None))
         stored = self.vectors.read()
         visits = F.array_position("buckets", F.col("cell_id"))
         true_hits = nearest(trial.drop("buckets"), stored, k)
@@ -98,7 +94,7 @@ class CellIndex:
     def cells_to_visit(self) -> int:
         """The tuned number of cells per query; all of them before any tuning."""
         tuned = self.settings.read().first()
-        return tuned.cells_to_visit if tuned else MAX_CELLS
+        return tuned.cells_to_visit if tuned else self.centres.read().count()
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """Each query's ``k`` best vectors in its nearest cells; if there are fewer, best of all."""
@@ -110,7 +106,7 @@ class CellIndex:
         """The vectors of one cell, without opening the files of any other."""
         return self.vectors.read().where(F.col("cell_id") == cell_id)
 
-    def _with_nearest_cells(self, queries: DataFrame, cells: int) -> DataFrame:
+    def _with_nearest_cells(self, queries: DataFrame, cells: int | None) -> DataFrame:
         """Add ``buckets``, each query's nearest cells in order."""
         stored = self.centres.read().toArrow().sort_by("cell_id")
         if len(stored) == 0:
@@ -125,22 +121,28 @@ class CellIndex:
         return queries.select("query_id", "vector", nearest_cells("vector").alias("buckets"))
 
 
-def cells_for(vectors: int) -> int:
-    """A number of cells that balances choosing cells against searching within them."""
-    return min(max(math.isqrt(vectors) // 4, 16), MAX_CELLS)
+def cells_for(length: int, vectors: int, max_bytes: int = 16 << 20) -> int:
+    """A number of cells that balances choosing cells against searching within them.
+
+    The centres are broadcast, so they must fit in ``max_bytes``. That costs time on very many
+    vectors but no hits, since the cells to visit are tuned afterwards.
+    """
+    return max(min(math.isqrt(vectors) // 4, max_bytes // max(8 * length, 1)), 16)
 
 
-def learn_centres(vectors: DataFrame, cells: int) -> tuple[np.ndarray, np.ndarray]:
+def learn_centres(
+    vectors: DataFrame, cells: int, seeds_per_cell: int = 16
+) -> tuple[np.ndarray, np.ndarray]:
     """Settled unit-length centres of non-empty cells, and the cells' sizes.
 
     There are fewer than ``cells`` only if the vectors have fewer directions. Each pass scans all
     vectors and shuffles one sum per cell and coordinate. The result does not depend on how the
-    input is partitioned.
+    input is partitioned. Centres start far apart, among ``seeds_per_cell`` drawn for each.
     """
-    if not 0 < cells <= MAX_CELLS:
-        raise ValueError(f"cells must be between 1 and {MAX_CELLS}")
+    if cells < 1:
+        raise ValueError("There must be at least one cell")
     directed = in_long_tasks(vectors.select("vector").where(has_direction("vector")))
-    seeds = _distinct_directions(directed, cells * _SEEDS_PER_CELL)
+    seeds = _distinct_directions(directed, cells * seeds_per_cell)
     if seeds is None:
         length, count = commonest_length(vectors)
         return np.zeros((min(count, 1), length)), np.full(min(count, 1), count)

@@ -20,6 +20,7 @@ from corpusflow.operators.sizing import broadcast_if_small
 from corpusflow.sources.scratch import materialize
 
 Search = Callable[[DataFrame, DataFrame, int], DataFrame]
+Compare = Callable[[pa.Table, pa.Table, int], pa.Table]
 
 _SCORES_AT_ONCE = 1 << 18
 
@@ -31,13 +32,15 @@ def nearest(
     shared_ids: bool = False,
     max_broadcast_queries: int = 2048,
     tile_rows: int = 4096,
+    compare: Compare | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``candidate_id``, ``score`` and ``rank``.
 
     ``queries`` has ``query_id`` and ``vector``; ``candidates`` has ``candidate_id`` and ``vector``.
     A query meets all candidates of its length or, if it has ``buckets``, those whose ``bucket`` is
     among them. A vector of zeros scores 0, and ties go to the lower id. With ``shared_ids``,
-    candidates that have the same id count as one, with their best score.
+    candidates that have the same id count as one, with their best score. ``compare`` replaces the
+    exact search within a tile.
     """
     if "buckets" not in queries.columns:
         queries = queries.withColumn("buckets", F.array(F.size("vector")))
@@ -51,7 +54,7 @@ def nearest(
     if few is not None and len(few) <= max_broadcast_queries:
         matches = _match_in_place(few, candidates, k, schema)
     else:
-        matches = _match_in_tiles(queries, candidates, k, schema, tile_rows)
+        matches = _match_in_tiles(queries, candidates, k, schema, tile_rows, compare)
     if shared_ids:
         matches = matches.groupBy("query_id", "candidate_id").agg(F.max("score").alias("score"))
     return top_per_key(matches, ["query_id"], [best_first(), "candidate_id"], k)
@@ -97,7 +100,7 @@ def mutual_neighbours(
     firsts = kept.where("copy = 1").withColumnRenamed("candidate_id", "query_id")
     hits = search(firsts.select("query_id", "vector"), kept.select("candidate_id", "vector"), k + 1)
     hit = F.struct("rank", F.col("candidate_id").alias("neighbour_id"), "score")
-    lists = (
+    lists = materialize(
         hits.groupBy("query_id")
         .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
         .join(firsts.select("query_id", "fingerprint"), "query_id")
@@ -132,7 +135,12 @@ def _match_in_place(queries: pa.Table, candidates: DataFrame, k: int, schema: st
 
 
 def _match_in_tiles(
-    queries: DataFrame, candidates: DataFrame, k: int, schema: str, tile_rows: int
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    schema: str,
+    tile_rows: int,
+    compare: Compare | None,
 ) -> DataFrame:
     """Lay each bucket out as a grid of tiles. A query goes to a row, a candidate to a column."""
     queries = queries.withColumn("bucket", F.explode("buckets"))
@@ -160,7 +168,8 @@ def _match_in_tiles(
     )
 
     def match(asking: pa.Table, members: pa.Table) -> pa.Table:
-        return _best_matches(asking, members.rename_columns({"candidate_vector": "vector"}), k)
+        members = members.rename_columns({"candidate_vector": "vector"})
+        return (compare or _best_matches)(asking, members, k)
 
     return (
         across.groupBy("bucket", "tile_row", "tile_column")
@@ -185,7 +194,7 @@ def _best_matches(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
             scores /= np.outer(lengths_or_one(part), offered_lengths)
             if len(id_starts) < len(offered):
                 scores = np.maximum.reduceat(scores, id_starts, axis=1)
-            rows, columns = _top_of_rows(scores, k)
+            rows, columns = top_of_rows(scores, k)
             found.append((start + rows, id_starts[columns], scores[rows, columns]))
     rows, columns, scores = map(np.concatenate, zip(*found))
     return pa.table(
@@ -197,7 +206,7 @@ def _best_matches(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     )
 
 
-def _top_of_rows(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def top_of_rows(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each row's ``k`` best scores are, rounded as in the final ranking, ties to the left."""
     scale = 10**SCORE_DECIMALS
     # The k-th best of the maxima of a few stretches is a cheap lower bound on the k-th best score.

@@ -1,79 +1,133 @@
 """Approximate nearest neighbours within one large set of vectors.
 
-Some of the vectors serve as pivots, so pivots are dense where the data is. Every vector joins the
-buckets of its nearest pivots, and only vectors that share a bucket are compared. How many buckets
-each must join depends on how clustered the data is, so it is measured against exact results.
+A fixed share of the vectors serve as pivots, and every vector is listed once, in the *region* of
+its nearest pivot, so regions keep their size however many vectors there are. Finding that pivot is
+the same search on a far smaller set. A query visits a few regions, and within each only the nearest
+of its small *cells*. A pair that is found serves both its vectors, which about halves the cells
+needed. How many regions and cells to visit depends on the data and is measured on trial queries.
 """
 
 import logging
+import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions.vectors import to_matrix, unit_rows
-from corpusflow.operators.neighbours import commonest_length, complete_exactly, nearest
-from corpusflow.sources.scratch import materialize
+from corpusflow.operators.neighbours import complete_exactly, nearest, top_of_rows
+from corpusflow.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
-_VECTORS_PER_PIVOT = 16
-_MAX_PIVOTS = 8192
-_TRIAL_QUERIES = 256
-_ROWS_AT_ONCE = 512
+_VECTORS_PER_CELL = 16
+_UNSEEN = -2.0
 
 
 def nearest_by_pivots(
-    queries: DataFrame, candidates: DataFrame, k: int, recall: float = 0.9
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    recall: float = 0.9,
+    region_size: int = 4096,
+    trial_queries: int = 32,
+    comparisons: Accumulator | None = None,
+    mutual: bool = True,
 ) -> DataFrame:
-    """About the share ``recall`` of ``nearest``, for queries that are among the candidates.
+    """About the share ``recall`` of ``nearest``, as measured on ``trial_queries`` exact searches.
 
-    Pivots serve the commonest vector length; vectors of stray lengths are searched exactly.
+    ``mutual`` says that each query is also the candidate with its id. ``comparisons`` counts the
+    vector products within regions, those for cells and trials included.
     """
-    length, count = commonest_length(queries)
-    if count < 2 * _VECTORS_PER_PIVOT:
-        return nearest(queries, candidates, k)
-    asking, offered = (side.where(F.size("vector") == length) for side in (queries, candidates))
-    drawn = _draw(asking, min(count // _VECTORS_PER_PIVOT, _MAX_PIVOTS), seed=0)
-    pivots = unit_rows(to_matrix(drawn.toArrow()["vector"]))
-    joined = _buckets_needed(pivots, asking, offered, k, recall)
-    log.info("Each vector joins %d of %d buckets", joined, len(pivots))
-    shared = queries.sparkSession.sparkContext.broadcast(pivots)
-
-    @F.arrow_udf("array<int>")
-    def nearest_pivots(batch: pa.Array) -> pa.Array:
-        vectors, buckets = to_matrix(batch), []
-        for start in range(0, len(vectors), _ROWS_AT_ONCE):
-            closeness = vectors[start : start + _ROWS_AT_ONCE] @ shared.value.T
-            buckets += list(np.argpartition(closeness, -joined)[:, -joined:].astype(np.int32))
-        return pa.array(buckets, pa.list_(pa.int32()))
-
-    placed = materialize(offered.withColumn("buckets", nearest_pivots("vector")))
-    hits = nearest(
-        placed.withColumnRenamed("candidate_id", "query_id").join(asking, "query_id", "left_semi"),
-        placed.withColumn("bucket", F.explode("buckets")),
-        k,
-        shared_ids=True,
-        max_broadcast_queries=0,
-    )
-    return complete_exactly(hits, queries, candidates, k)
-
-
-def _draw(queries: DataFrame, count: int, seed: int) -> DataFrame:
-    return queries.orderBy(F.xxhash64(F.lit(seed), "query_id"), "query_id").limit(count)
-
-
-def _buckets_needed(
-    pivots: np.ndarray, queries: DataFrame, candidates: DataFrame, k: int, recall: float
+    count = candidates.count()
+    drawn = F.pmod(F.xxhash64("candidate_id", F.lit(count)), F.lit(region_size)) == 0
+    pivots, found = materialize_measured(candidates.where(drawn), pivots=F.count("*"))
+    asking, offered = queries, candidates
+    if count > region_size and found["pivots"]:
+        recall = math.sqrt(recall)
+        settings = {"region_size": region_size, "trial_queries": trial_queries, "mutual": False}
+        route = partial(nearest_by_pivots, recall=recall, comparisons=comparisons, **settings)
+        homes = route(candidates.withColumnRenamed("candidate_id", "query_id"), pivots, 1)
+        homes = homes.selectExpr("query_id AS candidate_id", "candidate_id AS bucket")
+        offered = materialize(candidates.join(homes, "candidate_id"))
+        visits = _regions_needed(queries, offered, pivots, k, recall, trial_queries)
+        log.info("A query visits %d of %d regions", visits, found["pivots"])
+        routes = route(queries, pivots, visits).groupBy("query_id")
+        routes = routes.agg(F.collect_list("candidate_id").alias("buckets"))
+        asking = materialize(queries.join(routes, "query_id"))
+
+    def compare(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+        hits, products = _probe_cells(queries, candidates, k, recall, trial_queries, mutual)
+        if comparisons:
+            comparisons.add(products)
+        return hits
+
+    hits = nearest(asking, offered, k, shared_ids=True, max_broadcast_queries=0, compare=compare)
+    return complete_exactly(hits.join(queries, "query_id", "left_semi"), queries, candidates, k)
+
+
+def _regions_needed(
+    queries: DataFrame, placed: DataFrame, pivots: DataFrame, k: int, recall: float, trials: int
 ) -> int:
-    """How many buckets each vector must join for that share of true neighbours to meet in one."""
-    trial = _draw(queries, _TRIAL_QUERIES, seed=1)
-    # A query's first hit is itself. The others are at most k rows for each of the few trials.
-    true_hits = nearest(trial, candidates, k).where("rank > 1").join(trial, "query_id")
-    sought = F.broadcast(true_hits.select("candidate_id", F.col("vector").alias("query_vector")))
-    pairs = candidates.join(sought, "candidate_id").select("query_vector", "vector").toArrow()
-    if len(pairs) == 0:
-        return 1
-    places = [(-to_matrix(side) @ pivots.T).argsort().argsort() + 1 for side in pairs.columns]
-    return int(np.ceil(np.quantile(np.maximum(*places).min(axis=1), recall)))
+    """How many of its nearest regions hold that share of a query's true neighbours."""
+    trial = materialize(queries.orderBy(F.xxhash64("query_id"), "query_id").limit(trials))
+    true_hits = nearest(trial, placed, k).where("query_id != candidate_id")
+    # There are at most k hits for each of the few trial queries.
+    homes = materialize(placed.join(F.broadcast(true_hits), "candidate_id")["query_id", "bucket"])
+    depth = 256
+    while True:
+        routes = nearest(trial, pivots, depth).withColumnRenamed("candidate_id", "bucket")
+        places = homes.join(routes, ["query_id", "bucket"], "left").fillna(depth + 1, ["rank"])
+        (needed,) = places.agg(F.ceil(F.percentile("rank", recall))).first()
+        if (needed or 1) <= depth:
+            return needed or 1
+        depth *= 4
+
+
+def _probe_cells(
+    queries: pa.Table, candidates: pa.Table, k: int, recall: float, trials: int, mutual: bool
+) -> tuple[pa.Table, int]:
+    """Each query's best candidates in its nearest cells, and how many products that took."""
+    queries, candidates = queries.sort_by("query_id"), candidates.sort_by("candidate_id")
+    query_ids, candidate_ids = queries["query_id"], candidates["candidate_id"]
+    names = ["query_id", "candidate_id", "score"]
+    if not (len(queries) and len(candidates)):
+        return pa.table([query_ids[:0], candidate_ids[:0], np.empty(0)], names), 0
+    asking, offered = (unit_rows(to_matrix(side["vector"])) for side in (queries, candidates))
+
+    cells = (offered @ offered[::_VECTORS_PER_CELL].T).argmax(axis=1)
+    centres = np.zeros((cells.max() + 1, offered.shape[1]))
+    np.add.at(centres, cells, offered)
+
+    def places(vectors: np.ndarray) -> np.ndarray:
+        return (-vectors @ unit_rows(centres).T).argsort(kind="stable").argsort()
+
+    visited_as = places(asking)
+    trial = np.random.default_rng(0).permutation(len(asking))[:trials]
+    rows, true = top_of_rows(asking[trial] @ offered.T, k)
+    needed = visited_as[trial[rows], cells[true]]
+    if mutual:
+        own_cells = visited_as[trial[rows]].argmin(axis=1)
+        needed = np.minimum(needed, places(offered[true])[np.arange(len(true)), own_cells])
+    visits = visited_as <= np.quantile(needed, recall, method="higher")
+
+    scores = np.full((len(asking), len(offered)), _UNSEEN, np.float32)
+    for cell in range(len(centres)):
+        visitors, members = visits[:, cell], cells == cell
+        scores[np.ix_(visitors, members)] = asking[visitors] @ offered[members].T
+    products = (len(offered) + len(asking) + len(true)) * len(centres) + len(trial) * len(offered)
+
+    def hits(rows: np.ndarray, columns: np.ndarray) -> list:
+        seen = scores[rows, columns] > _UNSEEN
+        rows, columns = rows[seen], columns[seen]
+        exact = np.einsum("ij,ij->i", asking[rows], offered[columns])
+        return [query_ids.take(rows), candidate_ids.take(columns), exact]
+
+    found = [pa.table(hits(*top_of_rows(scores, k)), names)]
+    if mutual:
+        asker, member, exact = hits(*top_of_rows(scores.T, k)[::-1])
+        found.append(pa.table([member, asker, exact], names))
+    return pa.concat_tables(found), products + int((scores > _UNSEEN).sum())

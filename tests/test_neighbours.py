@@ -1,11 +1,15 @@
 import random
+from functools import partial
 
+import numpy as np
 import pytest
 
-from corpusflow.operators.neighbours import nearest
+from corpusflow.models.axes import AxisIndex
+from corpusflow.operators.neighbours import mutual_neighbours, nearest
+from corpusflow.operators.pivots import nearest_by_pivots
 from tests.brute_force.articles import cosines
 from tests.brute_force.text import ranked
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, values
 
 ROUTES = [{}, {"max_broadcast_queries": 3, "tile_rows": 16}]
 
@@ -47,3 +51,46 @@ def test_candidates_that_share_an_id_count_once(spark, route):
         expected += hits(key, {name[:2]: score for name, score in worst_first})
     shared = [(name[:2], vector) for name, vector in candidates.items()]
     assert_same_rows(search(spark, queries.items(), shared, shared_ids=True, **route), expected)
+
+
+def recall_and_share_of_pairs(spark, points: np.ndarray, **options) -> tuple[float, float]:
+    points = points / np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = frame(spark, "id long, vector array<double>", enumerate(points.tolist()))
+    comparisons = spark.sparkContext.accumulator(0)
+    approximate = partial(nearest_by_pivots, comparisons=comparisons, **options)
+    found = values(mutual_neighbours(vectors, "id", "vector", 5, approximate), "id", "score")
+    fifth_best = np.partition(points @ points.T, -6)[:, -6]
+    good = sum(score >= fifth_best[own] - 1e-6 for own, score in found)
+    return good / (5 * len(points)), comparisons.value / len(points) ** 2
+
+
+def test_approximate_neighbours_compare_a_falling_share_of_all_pairs(spark):
+    unclustered = np.random.default_rng(0).standard_normal((4000, 64))
+    recalls, shares = zip(*(recall_and_share_of_pairs(spark, unclustered[:n]) for n in (500, 4000)))
+    assert min(recalls) >= 0.8
+    assert shares[0] < 0.6 and shares[1] < 0.7 * shares[0]
+
+
+def test_approximate_neighbours_across_many_regions(spark):
+    numbers = np.random.default_rng(1)
+    clustered = numbers.normal(np.repeat(numbers.normal(size=(300, 32)), 20, axis=0), 0.4)
+    recall, share = recall_and_share_of_pairs(spark, clustered, region_size=400)
+    assert recall >= 0.8 and share < 0.2
+
+
+def test_lists_by_axis_leave_few_vectors_to_compare(spark, tmp_path):
+    numbers = np.random.default_rng(2)
+    counts = numbers.poisson(0.4, (4000, 128)) * numbers.choice([-1.0, 1.0], (4000, 128))
+    words = np.eye(128)[numbers.integers(128, size=(100, 3))].sum(axis=1)
+    vectors = frame(spark, "candidate_id long, vector array<double>", enumerate(counts.tolist()))
+    queries = frame(spark, "query_id long, vector array<double>", enumerate(words.tolist()))
+    index = AxisIndex(vectors, str(tmp_path))
+    index.prepare(vectors, queries.where("query_id < 50"), k=5, recall=0.95)
+    asked = queries.where("query_id >= 50")
+    found, true = (
+        set(values(hits, "query_id", "candidate_id"))
+        for hits in (index.search(asked, 5), nearest(asked, vectors, 5))
+    )
+    assert len(found & true) >= 0.8 * len(true)
+    assert index.shortlists(asked, 5).count() <= 0.025 * 50 * 4000
+    assert "vector" not in index.entries.read().columns
