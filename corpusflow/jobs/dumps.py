@@ -11,7 +11,6 @@ from corpusflow.functions.embedders import HASHING_EMBEDDER, Embedder
 from corpusflow.jobs.ingest import ingest_pages
 from corpusflow.jobs.latest import LatestArticles
 from corpusflow.operators.chunks import DEFAULT_CHUNKING, ChunkSettings
-from corpusflow.operators.pages import one_per_page
 from corpusflow.operators.profiles import stage_counts
 from corpusflow.operators.retrieval import similarity_search
 from corpusflow.sources.catalog import Warehouse
@@ -51,8 +50,6 @@ class DumpJob:
         self.warehouse = warehouse
         self.embedder = embedder
         self.chunking = chunking
-        self.articles = Table(spark, path("articles"), schemas.ARTICLE_SNAPSHOT)
-        self.malformed = Table(spark, path("malformed_records"), schemas.MALFORMED_RECORD)
         self.latest = LatestArticles(spark, warehouse.location)
         self.cleaned = streams.cleaned_table(spark, path("articles_cleaned"))
         self.chunks = streams.chunks_table(spark, path("chunks"))
@@ -60,10 +57,10 @@ class DumpJob:
         self.counts = Table(spark, path("stage_counts"), schemas.STAGE_COUNT)
 
     def run(self, dump_location: str) -> None:
-        """Process the unfinished dumps, oldest first, then point all table names at the result."""
+        """Process the unfinished dumps, oldest first. Table names show each write as it ends."""
+        self.warehouse.ensure_table("articles", schemas.ARTICLE_SNAPSHOT)
+        self.warehouse.ensure_table("malformed_records", schemas.MALFORMED_RECORD)
         tables = {
-            "articles": self.articles,
-            "malformed_records": self.malformed,
             "articles_latest": self.latest.table,
             "article_changes": self.latest.feed,
             "articles_cleaned": self.cleaned,
@@ -72,7 +69,7 @@ class DumpJob:
             "stage_counts": self.counts,
         }
         for name, table in tables.items():
-            self.warehouse.ensure_table(name, table)
+            self.warehouse.publish(name, table)
 
         finished = set(map(date.fromisoformat, self.counts.labels()))
         dumps = list_dumps(self.warehouse.spark, dump_location)
@@ -85,9 +82,6 @@ class DumpJob:
             # The index of a new embedder has the whole feed to catch up on.
             self._follow_changes()
 
-        for name, table in tables.items():
-            self.warehouse.publish(name, table)
-
     def search(self, requests: DataFrame, num_results: int = 5) -> DataFrame:
         """Each request's nearest chunks in the index, as ``similarity_search`` returns them."""
         if not self.index.labels():
@@ -108,21 +102,22 @@ class DumpJob:
         )
 
     def _process(self, pages: DataFrame, dump_date: date) -> None:
-        ingested = ingest_pages(pages, self.articles, self.malformed)
+        ingested = ingest_pages(pages, self.warehouse)
         if not ingested.records:
             raise ValueError(f"The dump of {dump_date} is empty and would delete every article")
-        self.latest.merge_unique(one_per_page(self.articles.read()), dump_date)
+        articles = self.warehouse.read("articles").where("page_id IS NOT NULL")
+        self.latest.merge_highest(articles, dump_date)
         self._follow_changes()
 
-        stored = {
-            "latest": self.latest.table.read(),
-            "non_empty": self.cleaned.read().where("text_length_cleaned > 0"),
-            "chunks": self.chunks.read(),
-        }
-        parsed = self.warehouse.spark.sql(
-            "VALUES ('records', ?), ('pages', ?), ('articles', ?)",
-            args=[ingested.records, ingested.records - ingested.malformed, ingested.articles],
+        # The latest table is counted from its file footers, and an article with text has a chunk 0.
+        totals = self.chunks.read().agg(
+            F.lit(ingested.records).alias("records"),
+            F.lit(ingested.records - ingested.malformed).alias("pages"),
+            F.lit(ingested.articles).alias("articles"),
+            F.count_if(F.col("chunk_index") == "0").alias("non_empty"),
+            F.count("*").alias("chunks"),
         )
-        counts = stage_counts(stored).union(parsed).withColumn("dump_date", F.lit(dump_date))
-        self.counts.append(counts.coalesce(1), dump_date.isoformat())
+        latest = stage_counts({"latest": self.latest.table.read()})
+        counts = totals.unpivot([], totals.columns, "stage", "row_count").union(latest).coalesce(1)
+        self.counts.append(counts.withColumn("dump_date", F.lit(dump_date)), dump_date.isoformat())
         log.info("Finished the dump of %s", dump_date)

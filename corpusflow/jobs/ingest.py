@@ -3,15 +3,15 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from corpusflow import schemas
-from corpusflow.operators.pages import to_articles, without_parsed_xml
+from corpusflow.operators.pages import articles_and_malformed, outcome
 from corpusflow.sources.catalog import Warehouse
 from corpusflow.sources.dumps import read_dump
 from corpusflow.sources.jsonl import read_jsonl, write_jsonl
-from corpusflow.sources.scratch import cached, scratch_path
-from corpusflow.sources.tables import Table
+from corpusflow.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -24,26 +24,27 @@ class IngestReport(NamedTuple):
     articles: int
 
 
-def ingest_pages(pages: DataFrame, articles: Table, malformed: Table) -> IngestReport:
-    """Replace both tables with the articles and the malformed ones among parsed records."""
-    with cached(without_parsed_xml(pages)) as parsed:
-        report = IngestReport(
-            articles=articles.overwrite(to_articles(parsed)),
-            malformed=malformed.overwrite(parsed.where("NOT well_formed")),
-            records=parsed.count(),
-        )
+def ingest_pages(pages: DataFrame, warehouse: Warehouse) -> IngestReport:
+    """Replace the tables ``articles`` and ``malformed_records`` in one pass over parsed records."""
+    folder, counted = warehouse.new_folder("records"), Observation()
+    observed = pages.observe(
+        counted,
+        F.count("*").alias("records"),
+        F.count_if(outcome() == "malformed").alias("malformed"),
+        F.count_if(outcome() == "article").alias("articles"),
+    )
+    articles_and_malformed(observed).write.partitionBy("outcome").parquet(folder)
+    warehouse.point_at("articles", schemas.ARTICLE_SNAPSHOT, f"{folder}/outcome=article")
+    warehouse.point_at("malformed_records", schemas.MALFORMED_RECORD, f"{folder}/outcome=malformed")
+    report = IngestReport(**counted.get)
     log.info("Read %d records: %d are malformed, %d articles were written", *report)
     return report
 
 
 def ingest_dump(dump_location: str, warehouse: Warehouse) -> DataFrame:
     """Read dump files into the tables ``articles`` and ``malformed_records``; return the first."""
-    articles = warehouse.ensure_table("articles", schemas.ARTICLE_SNAPSHOT)
-    malformed = warehouse.ensure_table("malformed_records", schemas.MALFORMED_RECORD)
-    ingest_pages(read_dump(warehouse.spark, dump_location), articles, malformed)
-    warehouse.publish("articles", articles)
-    warehouse.publish("malformed_records", malformed)
-    return articles.read()
+    ingest_pages(read_dump(warehouse.spark, dump_location), warehouse)
+    return warehouse.read("articles")
 
 
 def load_articles(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from corpusflow import schemas
 from corpusflow.operators.changes import (
     VERSION,
-    apply_net_changes,
+    apply_commit,
     require_unique_key,
     snapshot_changes,
 )
@@ -39,10 +39,10 @@ class LatestArticles:
         # Comparing hashes keeps texts out of the shuffle. Hashing skips nulls, so they are marked.
         row_hash = F.xxhash64(*articles.columns, *map(F.isnull, articles.columns))
         require_unique_key(articles.select("page_id", row_hash).distinct(), "page_id")
-        return self.merge_unique(articles.dropDuplicates(["page_id"]), taken_on)
+        return self.merge_highest(articles, taken_on)
 
-    def merge_unique(self, snapshot: DataFrame, taken_on: date) -> int:
-        """``merge`` for a snapshot that is known to have exactly one row per page."""
+    def merge_highest(self, snapshot: DataFrame, taken_on: date) -> int:
+        """``merge`` that takes the highest revision of a page that is listed several times."""
         self._apply_recorded_commits()
         commits = self.feed.labels()
         if taken_on.isoformat() in commits:
@@ -69,4 +69,4 @@ class LatestArticles:
         applied = max(map(int, self.table.labels()), default=0)
         for version in range(applied + 1, len(self.feed.labels()) + 1):
             commit = self.feed.read_from(version).where(F.col(VERSION) == version)
-            self.table.overwrite(apply_net_changes(self.table.read(), commit), label=str(version))
+            self.table.overwrite(apply_commit(self.table.read(), commit), label=str(version))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.operators.ranking import latest_per_key, with_previous
+from corpusflow.operators.sizing import broadcast_if_small
 
 CHANGE_TYPE, VERSION, COMMIT_TIME = "_change_type", "_commit_version", "_commit_timestamp"
 
@@ -45,7 +46,9 @@ def sync_snapshot(
     only if both versions are known and differ, even if the new one is lower.
     """
     row = F.when(F.isnull("old") | _revised(version), F.col("new")).otherwise(F.col("old"))
-    return _pair_up(target, source, key, "right").select(row.alias("row")).select("row.*")
+    whole = F.struct(*target.columns)
+    old, new = target.select(key, whole.alias("old")), source.select(key, whole.alias("new"))
+    return old.join(new, key, "right").select(row.alias("row")).select("row.*")
 
 
 def snapshot_changes(
@@ -56,29 +59,35 @@ def snapshot_changes(
     key: str = "page_id",
     version: str = "revision_id",
 ) -> DataFrame:
-    """The changes that ``sync_snapshot`` makes. Deletes and pre-images carry the old values."""
+    """The changes that ``sync_snapshot`` makes. Deletes and pre-images carry the old values.
 
-    def images(*sides: tuple[str, str]) -> Column:
-        return F.array(
-            *(F.struct(F.col(side).alias("row"), F.lit(kind).alias("kind")) for side, kind in sides)
-        )
-
-    changes = (
-        F.when(F.isnull("old"), images(("new", INSERT)))
-        .when(F.isnull("new"), images(("old", DELETE)))
-        .when(_revised(version), images(("old", PREIMAGE), ("new", POSTIMAGE)))
-    )
-    return (
-        _pair_up(target, source, key, "full")
-        .select(F.inline(changes))
+    Only keys and versions are compared, and whole rows are fetched for the changed keys alone. Of
+    several source rows with one key, that with the highest version counts.
+    """
+    state = F.struct(version)
+    before = target.select(key, state.alias("old"))
+    after = source.groupBy(key).agg(F.max(version).alias(version)).select(key, state.alias("new"))
+    changed = broadcast_if_small(
+        before.join(after, key, "full")
         .select(
-            "row.*",
-            F.col("kind").alias(CHANGE_TYPE),
-            F.lit(commit_version).cast("long").alias(VERSION),
-            F.lit(commit_timestamp.isoformat()).cast("timestamp_ntz").alias(COMMIT_TIME),
+            key,
+            F.when(F.isnull("new"), DELETE).when(_revised(version), PREIMAGE).alias("_of_old"),
+            F.when(F.isnull("old"), INSERT).when(_revised(version), POSTIMAGE).alias("_of_new"),
         )
+        .where("coalesce(_of_old, _of_new) IS NOT NULL")
     )
 
+    def images(rows: DataFrame, kind: str) -> DataFrame:
+        found = rows.join(changed.where(F.isnotnull(kind)), key)
+        return found.select(*target.columns, F.col(kind).alias(CHANGE_TYPE))
+
+    commit = {
+        VERSION: F.lit(commit_version).cast("long"),
+        COMMIT_TIME: F.lit(commit_timestamp.isoformat()).cast("timestamp_ntz"),
+    }
+    new = latest_per_key(images(source, "_of_new"), [key], [version])
+    return images(target, "_of_old").unionByName(new).withColumns(commit)
+
 
 def distinct_changes(changes: DataFrame, key: str = "page_id") -> DataFrame:
     """Each change once, however often it was delivered."""
@@ -111,12 +120,7 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: str = "page_id") -
 
     ``action`` tells whether a resulting row was ``kept``, ``updated`` or ``inserted``.
     """
-    return apply_net_changes(target, net_changes(changes, key), key)
-
-
-def apply_net_changes(target: DataFrame, changes: DataFrame, key: str = "page_id") -> DataFrame:
-    """``apply_changes`` for a batch with at most one change per key, pre-images aside."""
-    net = _without_preimages(changes)
+    net = net_changes(changes, key)
     kept = target.join(net.select(key), key, "left_anti").withColumn("action", F.lit("kept"))
     known = target.select(key, F.lit("updated").alias("action"))
     written = net.where(~is_delete()).join(known, key, "left").fillna({"action": "inserted"})
@@ -124,6 +128,13 @@ def apply_net_changes(target: DataFrame, changes: DataFrame, key: str = "page_id
     return kept.select(*columns).union(written.select(*columns))
 
 
+def apply_commit(target: DataFrame, changes: DataFrame, key: str = "page_id") -> DataFrame:
+    """The table after a batch with at most one change per key, pre-images aside."""
+    net = _without_preimages(changes)
+    written = net.where(~is_delete()).select(*target.columns)
+    return written.unionByName(target.join(net.select(key), key, "left_anti"))
+
+
 def validity_spans(changes: DataFrame, key: str = "page_id") -> DataFrame:
     """Every state that a row has had, with the commits it was valid for.
 
@@ -175,10 +186,5 @@ def _without_preimages(changes: DataFrame) -> DataFrame:
     return changes.where(F.col(CHANGE_TYPE) != PREIMAGE)
 
 
-def _pair_up(target: DataFrame, source: DataFrame, key: str, how: str) -> DataFrame:
-    row = F.struct(*target.columns)
-    return target.select(key, row.alias("old")).join(source.select(key, row.alias("new")), key, how)
-
-
 def _revised(version: str) -> Column:
     return F.col("old")[version] != F.col("new")[version]

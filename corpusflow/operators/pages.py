@@ -59,11 +59,6 @@ def parse_pages(records: DataFrame) -> DataFrame:
     )
 
 
-def without_parsed_xml(pages: DataFrame) -> DataFrame:
-    """Keep the raw XML of malformed records only, which halves the size of parsed records."""
-    return pages.withColumn("page_xml", F.when(~F.col("well_formed"), F.col("page_xml")))
-
-
 def explode_revisions(pages: DataFrame) -> DataFrame:
     """One row per revision of each well-formed page; a page without any keeps one row."""
     page = ["dump_date", "page_id", "title", "ns", "redirect_title"]
@@ -133,6 +128,14 @@ def to_articles(pages: DataFrame) -> DataFrame:
     return flatten_articles(pick_revision(filter_articles(pages)), "dump_date")
 
 
+def articles_and_malformed(pages: DataFrame) -> DataFrame:
+    """The rows of ``to_articles`` and the malformed records with their raw XML, by ``outcome``."""
+    kept = pages.withColumn("outcome", outcome()).where("outcome IN ('article', 'malformed')")
+    raw = F.when(~F.col("well_formed"), F.col("page_xml")).alias("page_xml")
+    first = kept.withColumn("revision", F.get("revisions", 0))
+    return flatten_articles(first, "dump_date", "file_path", raw, "outcome")
+
+
 def one_per_page(articles: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Of a page that is listed twice, the highest revision. Articles need a page id to count."""
     identified = articles.where(F.isnotnull("page_id"))

@@ -1,8 +1,10 @@
-"""Giving stored tables names in the session catalog."""
+"""Named tables in the session catalog."""
 
 import uuid
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corpusflow.sources.files import ensure_folder
@@ -11,10 +13,10 @@ from corpusflow.sources.tables import Table
 
 
 class Warehouse:
-    """A catalog schema, created if absent, whose tables live under one location.
+    """A catalog schema, created if absent, whose tables are external Parquet tables.
 
-    A name is a view of the table's current files. Replacing a view swaps rows and schema in one
-    step, whereas ``saveAsTable`` drops the old table before the new one is written.
+    A table is overwritten by writing a new folder and then moving its location there, so it stays
+    readable if the write stops, whereas ``saveAsTable`` drops it first. No files are removed.
     """
 
     def __init__(self, spark: SparkSession, schema: str, location: str):
@@ -38,28 +40,80 @@ class Warehouse:
         """Where the table or checkpoint of this name is stored."""
         return f"{self.location}/{name}"
 
-    def ensure_table(
-        self, name: str, like_or_schema: Table | DataFrame | StructType | str
-    ) -> Table:
-        """Open and publish a table. It is empty if it is new; rows that it holds stay."""
-        table = like_or_schema
-        if not isinstance(table, Table):
-            schema = table.schema if isinstance(table, DataFrame) else table
-            table = Table(self.spark, self.path(name), schema)
-        self.publish(name, table)
-        return table
+    def new_folder(self, name: str) -> str:
+        """A path for the next content of a table."""
+        return f"{self.path(name)}.loads/{uuid.uuid4().hex[:12]}"
+
+    def qualified(self, name: str) -> str:
+        """The name with its schema, as SQL."""
+        return f"{self.schema}.`{name}`"
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
+        return self.spark.table(self.qualified(name))
+
+    def ensure_table(self, name: str, like_or_schema: DataFrame | StructType | str) -> None:
+        """Create an empty table unless the name exists, in which case its rows stay."""
+        if not self.spark.catalog.tableExists(self.qualified(name)):
+            schema = getattr(like_or_schema, "schema", like_or_schema)
+            self._create(name, schema, self.new_folder(name))
 
     def overwrite_table(self, name: str, rows: DataFrame) -> int:
         """Replace a table's rows and schema. Returns the number of rows written."""
-        table = Table(self.spark, self.path(name), rows.schema)
-        written = table.overwrite(rows)
-        self.publish(name, table)
-        return written
+        folder, written = self.new_folder(name), Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
+        self.point_at(name, rows.schema, folder)
+        return written.get["rows"]
+
+    def point_at(self, name: str, schema: StructType | str, folder: str) -> None:
+        """Make a folder of Parquet files the content of a table.
+
+        That is one step if the table already has this form. Otherwise the name is given to a new
+        table, and is missing for a moment.
+        """
+        table, staged = self.qualified(name), f"{name}_{uuid.uuid4().hex[:12]}"
+        self._create(staged, schema, folder)
+        if self._form(name) == self._form(staged):
+            self._move(name, folder)
+            self._drop(staged)
+        else:
+            self._drop(name)
+            self.spark.sql(f"ALTER TABLE {self.qualified(staged)} RENAME TO {table}")
 
     def publish(self, name: str, table: Table) -> None:
-        """Point ``<schema>.<name>`` at the table's current rows."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.schema}.`{name}` AS {table.view_sql()}")
+        """Keep a view of this name on the table's current rows, after each of its writes too."""
+        form = self._form(name)
+        if form and form["Type"] != "VIEW":
+            if not self.read(name).isEmpty():
+                raise ValueError(f"{self.qualified(name)} holds rows that this job did not write")
+            self._drop(name)
+        table.after_write = partial(self._show, name, table)
+        table.after_write()
 
-    def read(self, name: str) -> DataFrame:
-        """The rows last published under a name."""
-        return self.spark.table(f"{self.schema}.`{name}`")
+    def _show(self, name: str, table: Table) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {table.view_sql()}")
+
+    def _create(self, name: str, schema: StructType | str, folder: str) -> None:
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        folder = ensure_folder(self.spark, folder)
+        self.spark.catalog.createTable(self.qualified(name), folder, "parquet", schema.toNullable())
+
+    def _move(self, name: str, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION :to", args={"to": folder})
+
+    def _drop(self, name: str) -> None:
+        kind = self._form(name).get("Type")
+        if kind == "MANAGED":
+            # Dropping such a table deletes its location, so it is given an empty one first.
+            self._move(name, ensure_folder(self.spark, self.new_folder(name)))
+        if kind:
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.qualified(name)}")
+
+    def _form(self, name: str) -> dict:
+        """A table's kind, format, layout and columns; nothing if there is no such table."""
+        if not self.spark.catalog.tableExists(self.qualified(name)):
+            return {}
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)}").collect()
+        traits = ("Type", "Provider", "Num Buckets", "# Partition Information")
+        form = {key: value for key, value, _ in described if key in traits}
+        return form | {"columns": form["Type"] != "VIEW" and self.read(name).dtypes}

@@ -1,11 +1,13 @@
 """The stored change feed of an article table."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow import schemas
 from corpusflow.operators.changes import VERSION, distinct_changes
-from corpusflow.sources.files import ensure_folder
+from corpusflow.sources.files import ensure_folder, rename_folder
 from corpusflow.sources.tables import Table
 
 _RANGE = "commit_range"
@@ -34,11 +36,7 @@ class ChangeFeed(Table):
         return distinct_changes(self.read_from(starting_version))
 
     def stream_changes(self, starting_version: int = 0) -> DataFrame:
-        """The changes from a version on as a stream.
-
-        A write that was retried may deliver its changes twice, which every consumer in
-        ``corpusflow.streaming`` tolerates.
-        """
+        """The changes of finished writes from a version on, as a stream."""
         reader = self.spark.readStream.schema(schemas.ARTICLE_CHANGE)
         changes = reader.parquet(ensure_folder(self.spark, self.path), recursiveFileLookup=True)
         return changes.where(F.col(VERSION) >= starting_version)
@@ -47,6 +45,12 @@ class ChangeFeed(Table):
         ranged = rows.withColumn(_RANGE, _range_of(F.col(VERSION)))
         return super()._write(ranged.sortWithinPartitions(_RANGE, VERSION), kind, label)
 
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        # A stream takes every file that it sees, but does not look into hidden folders.
+        hidden = f"{self.path}/.unfinished-{uuid.uuid4().hex}"
+        super()._save(rows, hidden)
+        rename_folder(self.spark, hidden, folder)
+
 
 def _range_of(version: Column) -> Column:
     return F.floor(version / _COMMITS_PER_RANGE)

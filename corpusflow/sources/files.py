@@ -31,6 +31,13 @@ def create_temporary_folder(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(path)
 
 
+def rename_folder(spark: SparkSession, folder: str, new_name: str) -> None:
+    """Give a folder that this application has just written its final path."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.rename(path, _resolve(spark, new_name)[1]):
+        raise OSError(f"Could not rename {folder} to {new_name}")
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Remove a scratch folder that this application made."""
     file_system, path = _resolve(spark, folder)

@@ -28,6 +28,11 @@ def read_jsonl(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.json(newest, schema=schema, mode="FAILFAST")
 
 
+def superseded_exports(spark: SparkSession, path: str) -> list[str]:
+    """The exports under ``path`` that are no longer read, for a retention job to remove."""
+    return _exports(spark, path)[:-1]
+
+
 def _exports(spark: SparkSession, path: str) -> list[str]:
     markers = matching_paths(spark, f"{path}/export-*-*/_SUCCESS")
     return [marker.removesuffix("/_SUCCESS") for marker in markers]

@@ -12,7 +12,6 @@ from functools import cache
 from typing import Any
 from weakref import WeakKeyDictionary
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from corpusflow.sources.files import create_temporary_folder, remove_folder
@@ -63,15 +62,6 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows while a block writes them several times. Lost partitions are computed again."""
-    try:
-        yield rows.persist(StorageLevel.MEMORY_AND_DISK)
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_SHUFFLE_CLEANUP)

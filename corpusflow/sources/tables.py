@@ -7,7 +7,7 @@ has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -48,6 +48,7 @@ class Table:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
+        self.after_write: Callable[[], None] = lambda: None
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written yet."""
@@ -82,7 +83,7 @@ class Table:
     def view_sql(self) -> str:
         """A query for the current rows that names nothing but their files."""
         # An empty partitioned write leaves no file that a view could take the schema from.
-        writes = [] if self.partition_by and self.read().isEmpty() else self._live_writes()
+        writes = self._live_writes() if self.read().inputFiles() else []
         typed = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
         return f"SELECT {', '.join(typed)} FROM {self._scan_sql(writes)}"
 
@@ -92,11 +93,14 @@ class Table:
         write = Write(f"{self.last_write_number() + 1:09d}", kind, label, uuid.uuid4().hex[:8])
         written = Observation()
         counted = rows.select(*self.schema.names).observe(written, F.count("*").alias("rows"))
-        counted.write.options(**{"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}).parquet(
-            self._folder(write), partitionBy=self.partition_by
-        )
+        self._save(counted, self._folder(write))
+        self.after_write()
         return written.get["rows"]
 
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, partitionBy=self.partition_by)
+
     def _folder(self, write: Write) -> str:
         return f"{self.path}/_write={write.name}"
 
@@ -156,16 +160,17 @@ class KeyedTable(Table):
         """Merge a batch, unless one with this label has been merged. Returns its row count."""
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        merged = self.append(rows, label) if self._writes() else self.overwrite(rows, label)
-        writes = self._live_writes()
+        merged, writes = self.append(rows, label), self._live_writes()
         if len(writes) > self.compact_after:
             newest = self._newest_sql("{stored}", writes)
             self.overwrite(self.spark.sql(newest, stored=self._scan(writes)), "compacted")
         return merged
 
-    def read(self) -> DataFrame:
-        writes = self._live_writes()
-        return self.spark.sql(self._visible_sql("{stored}", writes), stored=self._scan(writes))
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those with the given keys."""
+        stored = self._scan(writes := self._live_writes())
+        stored = stored if keys is None else stored.join(keys, list(self.key), "left_semi")
+        return self.spark.sql(self._visible_sql("{stored}", writes), stored=stored)
 
     def view_sql(self) -> str:
         writes = self._live_writes()

@@ -23,11 +23,12 @@ from corpusflow.operators.chunks import (
     explode_chunks,
 )
 from corpusflow.operators.cleaning import clean_changes
-from corpusflow.operators.pages import to_articles, without_parsed_xml
+from corpusflow.operators.pages import articles_and_malformed
 from corpusflow.operators.ranking import latest_per_key
-from corpusflow.operators.retrieval import embed_text
+from corpusflow.operators.retrieval import embed_text, sync_index
+from corpusflow.operators.sizing import broadcast_if_small
 from corpusflow.sources.feed import ChangeFeed
-from corpusflow.sources.scratch import cached
+from corpusflow.sources.scratch import discard, materialize
 from corpusflow.sources.tables import DELETED, KeyedTable, Table
 from corpusflow.streaming.batches import process_available
 
@@ -83,8 +84,9 @@ def follow_into_index(
     chunking: ChunkSettings = DEFAULT_CHUNKING,
     cleaned: KeyedTable | None = None,
 ) -> list[int]:
-    """Clean, cut and embed the changed articles, replacing all chunks of each at once.
+    """Clean and cut the changed articles, replacing all chunks of each at once.
 
+    Only new and edited chunks are embedded; the others keep their vectors.
     An article that is deleted or left without text gets a single row that deletes its chunks.
     Given ``cleaned``, the same pass also keeps that table as ``incremental_clean`` would. Each
     step starts from what the one before it stored, so none is computed twice.
@@ -99,7 +101,12 @@ def follow_into_index(
         exploded = explode_chunks(chunked, keep_empty=True)
         emptied = F.isnull("chunk_text").alias(DELETED)
         chunks.upsert(exploded.select(*chunk_columns(chunking), *_ORIGIN, emptied), label)
-        return index.upsert(embed_text(chunks.written_as(label), "chunk_text", embedder), label)
+        written = chunks.written_as(label)
+        if not index.labels():
+            return index.upsert(embed_text(written, "chunk_text", embedder), label)
+        parents = broadcast_if_small(written.where("chunk_index = '0'").select("parent_id"))
+        indexed = materialize(index.read(parents))
+        return index.upsert(sync_index(indexed, written, embedder), label)
 
     return process_available(changes, checkpoint, merge)
 
@@ -130,10 +137,12 @@ def follow_dumps(
     """
 
     def merge(batch: DataFrame, label: str) -> int:
-        with cached(without_parsed_xml(batch)) as parsed:
-            malformed.append(parsed.where("NOT well_formed"), label)
-            newest = latest_per_key(to_articles(parsed), articles.key, articles.version)
-            return articles.upsert(newest, label)
+        parsed = materialize(articles_and_malformed(batch))
+        malformed.append(parsed.where("outcome = 'malformed'"), label)
+        newest = latest_per_key(parsed.where("outcome = 'article'"), articles.key, articles.version)
+        merged = articles.upsert(newest, label)
+        discard(parsed)
+        return merged
 
     return process_available(pages, checkpoint, merge)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.jobs.ingest import load_articles
 from corpusflow.sources.catalog import Warehouse
-from corpusflow.sources.jsonl import read_jsonl, write_jsonl
+from corpusflow.sources.jsonl import read_jsonl, superseded_exports, write_jsonl
 from corpusflow.sources.scratch import materialize, scratch_path
 from corpusflow.sources.tables import KeyedTable, Table
 from tests.awkward_tables import AWKWARD_TABLES
@@ -73,13 +73,36 @@ def test_a_small_upsert_leaves_the_bulk_of_a_table_unshuffled(spark, warehouse):
 
 
 def test_ensure_table_keeps_existing_rows(spark, warehouse):
-    table = warehouse.ensure_table("kept", "id long")
+    warehouse.ensure_table("kept", "id long")
     assert warehouse.read("kept").isEmpty()
-    table.overwrite(spark.range(2))
+    spark.range(2).write.insertInto("table_tests.kept")
     warehouse.ensure_table("kept", spark.range(0))
     assert values(spark.sql("SELECT * FROM table_tests.kept"), "id") == [0, 1]
 
 
+def test_an_ordinary_table_can_be_kept_and_overwritten(spark, warehouse):
+    spark.range(4).write.saveAsTable("table_tests.ordinary")
+    own_files = warehouse.read("ordinary").inputFiles()
+    warehouse.ensure_table("ordinary", "other string")
+    for expected in ([1, 2, 3], [2, 3]):
+        remaining = warehouse.read("ordinary").where(F.col("id") >= expected[0])
+        warehouse.overwrite_table("ordinary", remaining)
+        assert values(spark.newSession().table("table_tests.ordinary"), "id") == expected
+        assert values(warehouse.read("ordinary"), "id") == expected
+    assert spark.catalog.getTable("table_tests.ordinary").tableType == "EXTERNAL"
+    assert spark.read.parquet(*own_files).count() == 4
+    with pytest.raises(ValueError, match="did not write"):
+        warehouse.publish("ordinary", Table(spark, warehouse.path("other"), "id long"))
+
+
+def test_a_published_name_follows_every_write(spark, warehouse):
+    table = Table(spark, warehouse.path("followed"), "id long")
+    warehouse.publish("followed", table)
+    for number in range(3):
+        assert warehouse.read("followed").count() == 4 * number
+        table.append(spark.range(4), str(number))
+
+
 def test_overwrite_table_replaces_the_schema(spark, warehouse):
     warehouse.overwrite_table("replaced", spark.range(5))
     warehouse.overwrite_table("replaced", spark.range(1).select(F.lit("x").alias("other")))
@@ -94,6 +117,7 @@ def test_json_lines_are_batched_complete_and_replace_earlier_ones(spark, tmp_pat
     assert_same_rows(read_jsonl(spark, str(tmp_path), schema), rows)
     files = [file.read_text("utf-8") for file in sorted(max(tmp_path.iterdir()).glob("*.json"))]
     assert [text.count("\n") for text in files] == [2, 2, 1]
+    assert superseded_exports(spark, str(tmp_path)) == [f"file:{min(tmp_path.iterdir())}"]
     assert "é🌲" in files[0] and json.loads(files[0].splitlines()[1]) == {"id": 1, "text": None}
 
 
