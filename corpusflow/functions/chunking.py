@@ -35,7 +35,7 @@ class Splitter:
         return self.udf().asNondeterministic()(text)
 
     def udf(self) -> Callable[[Column | str], Column]:
-        """The splitter as a UDF, for registering under a SQL name."""
+        """The splitter as a plain UDF, which unlike the call lets filters pass below it."""
 
         @F.arrow_udf(ArrayType(StringType()))
         def split_into_chunks(batch: pa.Array) -> pa.Array:

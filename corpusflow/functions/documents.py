@@ -44,6 +44,21 @@ def ordered_list_sql(record: str, order: str, where: str = "true") -> str:
     return f"sort_array(collect_list(if({where}, {entry}, NULL))).record"
 
 
+def block_sql(record: str, order: str) -> list[str]:
+    """Aggregates that write a stretch of a long list as ``block_text``, with its ``block_size``.
+
+    Stretches are sorted and serialized in parallel, and ``blocked_object_sql`` only joins them.
+    """
+    listed = f"to_json({ordered_list_sql(record, order)}, map('ignoreNullFields', 'false'))"
+    return [f"btrim({listed}, '[]') AS block_text", "count(*) AS block_size"]
+
+
+def blocked_object_sql(list_field: str, **fields: str) -> str:
+    """An aggregate: a JSON object of the fields, then the list of all blocks by their ``block``."""
+    head = f"trim(TRAILING ']}}' FROM {object_sql(**fields, **{list_field: 'array()'})})"
+    return f"{head} || array_join({ordered_list_sql('block_text', 'block')}, ',') || ']}}'"
+
+
 def document_or_error(document: str = "document") -> Column:
     """The answer to a request: ``{"error": ...}`` if ``error`` is set, else its document."""
     return F.expr(f"if(error IS NULL, {document}, {object_sql(error='error')})")

@@ -6,7 +6,13 @@ A fact with a higher ``fact_id`` restates an earlier statement line or dividend,
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusflow.functions.documents import object_sql, ordered_list_sql, struct_sql
+from corpusflow.functions.documents import (
+    block_sql,
+    blocked_object_sql,
+    object_sql,
+    ordered_list_sql,
+    struct_sql,
+)
 from corpusflow.functions.text import single_spaced_sql
 from corpusflow.operators.envelopes import to_envelope
 from corpusflow.operators.joins import splittable_join
@@ -32,13 +38,8 @@ OPINIONS = {
 
 _STATEMENT = ["symbol", "statement_type"]
 
-# Aggregates that give the JSON document of a symbol's ratings, dividends or statement series.
-RATINGS_DOCUMENT_SQL = object_sql(
-    symbol="symbol",
-    recommendations=ordered_list_sql(
-        struct_sql(date="rating_date", firm="firm", rating="rating"), "rating_date, fact_id"
-    ),
-)
+# Aggregates that give the JSON document of a symbol's rating blocks, dividends or statement series.
+RATINGS_DOCUMENT_SQL = blocked_object_sql("recommendations", symbol="symbol")
 DIVIDENDS_DOCUMENT_SQL = object_sql(
     symbol="symbol",
     dividends=ordered_list_sql(
@@ -122,6 +123,13 @@ def ratings(facts: DataFrame) -> DataFrame:
     return rated.select("symbol", "fact_id", "rating_date", "firm", "rating").distinct()
 
 
+def rating_blocks(facts: DataFrame) -> DataFrame:
+    """Each symbol's ratings as JSON, in a ``block`` per month."""
+    record = struct_sql(date="rating_date", firm="firm", rating="rating")
+    months = ratings(facts).groupBy("symbol", F.trunc("rating_date", "month").alias("block"))
+    return months.agg(*map(F.expr, block_sql(record, "rating_date, fact_id")))
+
+
 def opinion_counts(facts: DataFrame) -> DataFrame:
     """How many firms' latest rating of each symbol says buy, hold and sell."""
     rated = facts.where("kind = 'rating' AND firm IS NOT NULL")

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusflow.sources.scratch import materialize
+
+_PART_ROWS = 500
+
 
 def splittable_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -39,13 +43,19 @@ def with_errors(
 ) -> DataFrame:
     """Pair each request with its results; one without any gets a row with ``error`` set.
 
-    Set ``long_results`` if a single key may have more results than one task should handle. Spark
-    splits only the left side of an outer join, so an inner and an anti join are used instead.
+    Set ``long_results`` if a single key may have more results than one task should handle. They
+    are then dealt into parts that join separately. Adaptive execution alone would not do that,
+    because it goes by what a task reads and not by how much the join makes of it.
     """
     if long_results:
-        unanswered = splittable_join(requests, results.select(*keys).distinct(), keys, "left_anti")
-        return splittable_join(requests, results, keys).unionByName(
-            unanswered.withColumn("error", message), allowMissingColumns=True
+        results, part_keys = materialize(results), [*keys, "_part"]
+        parts = results.groupBy(*keys).agg(F.ceil(F.count("*") / _PART_ROWS).alias("_parts"))
+        dealt = splittable_join(results, parts, keys).select(
+            *results.columns, F.pmod(F.xxhash64(*results.columns), "_parts").alias("_part")
         )
+        every_part = F.explode_outer(F.sequence(F.lit(0), F.col("_parts") - 1))
+        asked = with_errors(requests, parts, keys, message).withColumn("_part", every_part)
+        answers = splittable_join(asked, dealt, part_keys, "left")
+        return answers.select(*requests.columns, *results.drop(*keys).columns, "error")
     answers = splittable_join(requests, results.withColumn("_found", F.lit(True)), keys, "left")
     return answers.withColumn("error", F.when(F.col("_found").isNull(), message)).drop("_found")

@@ -1,73 +1,146 @@
-"""Keyword search over a table of documents, as joins on terms."""
+"""Keyword search over a table of documents, as joins on terms.
+
+A common word is in a large share of all documents, but adds little to a score. So a search is first
+scored on the best few documents of each of its terms, which gives a score that its last hit must
+reach. Only documents that can still reach it are then paired with the search (MaxScore; Turtle and
+Flood, 1995). The hits are exactly those of scoring every document.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusflow.functions import bm25
 from corpusflow.functions.text import terms
 from corpusflow.operators.joins import splittable_join
+from corpusflow.operators.ranking import SCORE_DECIMALS, top_per_key
 from corpusflow.operators.sizing import broadcast_if_small
-from corpusflow.sources.scratch import materialize_measured
+from corpusflow.sources.catalog import Warehouse
+from corpusflow.sources.scratch import materialize, materialize_measured
+
+# Stored postings are sorted by a hash of the term with this many values, which a scan can skip by.
+_SHARDS = 1 << 16
+_BEST_OF_TERM = 100
+# Scores that differ by less may tie once they are rounded.
+_ROUNDING = 2 * 10**-SCORE_DECIMALS
 
 
 @dataclass(frozen=True)
 class KeywordIndex:
-    """Documents that were split into ``terms`` once, with the totals that BM25 needs."""
+    """Documents that were split into ``terms`` once, with the totals that BM25 needs.
+
+    ``columns`` identify a document. The first names its source, which scores as its best document.
+    """
 
     documents: DataFrame
+    columns: Sequence[str]
     size: int
     mean_length: float
 
-    @classmethod
-    def build(cls, documents: DataFrame, text: str) -> "KeywordIndex":
-        """Index a text column. Every row counts as a document, even an empty one."""
+    @staticmethod
+    def build(documents: DataFrame, text: str, columns: Sequence[str]) -> "KeywordIndex":
+        """Index a text column for this application. Every row is a document, even an empty one."""
         stored, totals = materialize_measured(
             documents.withColumn("terms", terms(text)),
             size=F.count("*"),
             mean_length=F.avg(F.size("terms")),
         )
-        return cls(stored, totals["size"], totals["mean_length"] or 1.0)
-
-    def weights(self, columns: Sequence[str]) -> DataFrame:
-        """The BM25 ``weight`` of each ``term`` in each document, identified by ``columns``."""
-        counts = self._occurrences(columns).groupBy(*columns, "length", "term").count()
-        holders = self._presences().groupBy("term").agg(F.count("*").alias("holders"))
-        return splittable_join(counts, holders, ["term"]).select(*columns, "term", self._weight())
-
-    def matches(self, searches: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """One row per search, document and shared term. A document scores its summed ``weight``.
-
-        ``searches`` has ``query_terms``, an array without repeats; its other columns are kept.
-        Terms that nobody asks for are dropped before the shuffle. That goes by the first of
-        ``columns``, so summing per document or per source needs no further one.
-        """
-        asked = searches.withColumn("term", F.explode("query_terms")).drop("query_terms")
-        holders = (
-            splittable_join(self._presences(), asked.select("term"), ["term"], "left_semi")
-            .groupBy("term")
-            .agg(F.count("*").alias("holders"))
-        )
-        known = broadcast_if_small(splittable_join(asked, holders, ["term"]))
-        counts = (
-            self._occurrences(columns)
-            .join(known.select("term"), "term", "left_semi")
-            .repartition(columns[0])
-            .groupBy(*columns, "length", "term")
-            .count()
-        )
-        matched = splittable_join(counts, known, ["term"])
-        return matched.select(*asked.columns, *columns, self._weight())
+        return KeywordIndex(stored, columns, totals["size"], totals["mean_length"] or 1.0)
 
-    def _occurrences(self, columns: Sequence[str]) -> DataFrame:
+    def store(self, warehouse: Warehouse, name: str) -> "StoredKeywordIndex":
+        """Keep the documents and all postings in tables, for any number of later searches."""
+        sharded = self.postings().withColumn("shard", _shard())
+        warehouse.overwrite_table(name, self.documents.drop("terms"))
+        warehouse.overwrite_table(f"{name}_postings", sharded.sortWithinPartitions("shard", "term"))
+        return StoredKeywordIndex(warehouse, name)
+
+    def postings(self, asked: DataFrame | None = None) -> DataFrame:
+        """The BM25 ``weight`` of each ``term``, or of each ``asked`` one, in each document."""
         measured = self.documents.withColumn("length", F.size("terms"))
-        return measured.select(*columns, "length", F.explode("terms").alias("term"))
+        uses = measured.select(*self.columns, "length", F.explode("terms").alias("term"))
+        if asked is not None:
+            uses = uses.join(broadcast_if_small(asked), "term", "left_semi")
+        counts = materialize(uses.groupBy(*uses.columns).count())
+        holders = counts.groupBy("term").agg(F.count("*").alias("holders"))
+        totals = (f"{self.size}L", f"{self.mean_length!r}D")
+        weight = F.expr(bm25.weight_sql("count", "length", "holders", *totals)).alias("weight")
+        return splittable_join(counts, holders, ["term"]).select(*self.columns, "term", weight)
 
-    def _presences(self) -> DataFrame:
-        return self.documents.select(F.explode(F.array_distinct("terms")).alias("term"))
 
-    def _weight(self) -> Column:
-        totals = (f"{self.size}L", f"{self.mean_length!r}D")
-        return F.expr(bm25.weight_sql("count", "length", "holders", *totals)).alias("weight")
+class StoredKeywordIndex:
+    """An index that ``KeywordIndex.store`` has kept. A search reads only its own terms."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.documents = warehouse.read(name)
+        self._postings = warehouse.read(f"{name}_postings")
+        self.columns = self._postings.drop("term", "weight", "shard").columns
+
+    def postings(self, asked: DataFrame) -> DataFrame:
+        """The BM25 ``weight`` of each ``asked`` term in each document."""
+        shards = [shard for (shard,) in asked.select(_shard()).distinct().collect()]
+        nearby = self._postings.where(F.col("shard").isin(shards)).drop("shard")
+        return splittable_join(nearby, asked, ["term"], "left_semi")
+
+
+Index = KeywordIndex | StoredKeywordIndex
+
+
+def contender_scores(index: Index, searches: DataFrame, admits: Column | None = None) -> DataFrame:
+    """The ``score`` of all matching documents of each source that can be among a search's best.
+
+    ``searches`` has a unique ``search_id``, ``query_terms`` without repeats, and ``depth``, how
+    many sources it wants. ``admits`` is a condition on its other columns and those of a source.
+    """
+    source, admits = index.columns[0], F.lit(True) if admits is None else admits
+    asked = searches.withColumn("term", F.explode("query_terms")).drop("query_terms")
+    postings = materialize(index.postings(asked.select("term").distinct()))
+    needs = materialize(_needed_weights(postings, asked, index.columns, admits))
+
+    least = needs.where("needed <= ceiling").groupBy("term").agg(F.min("needed").alias("least"))
+    heavy = splittable_join(postings, least, ["term"]).where("weight >= least")
+    contenders = (
+        splittable_join(heavy, needs.where("needed <= ceiling"), ["term"])
+        .where(admits & (F.col("weight") >= F.col("needed")))
+        .select("search_id", source)
+        .distinct()
+    )
+    lookups = splittable_join(contenders, needs["search_id", "depth", "term"], ["search_id"])
+    return (
+        lookups.join(postings, ["term", source])
+        .groupBy("search_id", "depth", *index.columns)
+        .agg(F.sum("weight").alias("score"))
+    )
+
+
+def _needed_weights(
+    postings: DataFrame, asked: DataFrame, columns: Sequence[str], admits: Column
+) -> DataFrame:
+    """Add each term's ``ceiling``, and the weight ``needed`` by a hit that lacks stronger terms."""
+    best = top_per_key(postings, ["term"], [F.desc("weight"), *columns], _BEST_OF_TERM)
+    search = Window.partitionBy("search_id")
+    floors = (
+        splittable_join(asked, best, ["term"])
+        .where(admits)
+        .repartition("search_id")
+        .groupBy("search_id", "depth", *columns)
+        .agg(F.sum("weight").alias("floor"))
+        .groupBy("search_id", "depth", columns[0])
+        .agg(F.max("floor").alias("floor"))
+        .withColumn("place", F.row_number().over(search.orderBy(F.desc("floor"))))
+        .where("place = depth")
+        .select("search_id", "floor")
+    )
+    ceilings = best.where("rank = 1").select("term", F.col("weight").alias("ceiling"))
+    weaker = search.orderBy("ceiling", "term").rowsBetween(Window.unboundedPreceding, -1)
+    needed = F.zeroifnull("floor") - F.zeroifnull(F.sum("ceiling").over(weaker)) - _ROUNDING
+    return (
+        splittable_join(asked, ceilings, ["term"])
+        .join(floors, "search_id", "left")
+        .select(*asked.columns, "ceiling", needed.alias("needed"))
+    )
+
+
+def _shard() -> Column:
+    return F.pmod(F.hash("term"), F.lit(_SHARDS))

@@ -63,7 +63,8 @@ def get_stock_history(ticks: DataFrame, requests: DataFrame) -> DataFrame:
     calls = requests.withColumnRenamed("subject", "symbol")
     bars = prices.price_histories(ticks, calls)
     arguments = ("period", "interval_val")
-    return _answer("get_stock_history", requests, bars, *arguments).drop(*arguments)
+    answers = _answer("get_stock_history", requests, bars, *arguments, long_results=True)
+    return answers.drop(*arguments)
 
 
 def get_financials(facts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -97,13 +98,14 @@ def ticker_report(
     facts = only_requested(facts, "symbol", requests)
 
     quotes = priced_quotes(only_requested(responses, "subject", requests))
-    bars = prices.price_histories(ticks, calls)
+    bars = prices.bar_blocks(prices.price_histories(ticks, calls))
     income = fundamentals.statement_documents(facts.where("kind = 'income'"))
-    ratings, payments = fundamentals.ratings(facts), fundamentals.dividend_payments(facts)
+    ratings, payments = fundamentals.rating_blocks(facts), fundamentals.dividend_payments(facts)
     cells = F.col("period_count").cast("long") * F.col("line_count")
 
     def listing(rows: DataFrame, document_sql: str, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-        return to_envelope(rows, keys, document_sql, record_count=F.count("*"))
+        records = F.sum("block_size") if "block_size" in rows.columns else F.count("*")
+        return to_envelope(rows, keys, document_sql, record_count=records)
 
     documents = {
         "get_stock_info": quotes.selectExpr("symbol", "1L AS record_count", "body AS document"),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusflow.functions.documents import object_sql, ordered_list_sql, struct_sql
+from corpusflow.functions.documents import block_sql, blocked_object_sql, struct_sql
 from corpusflow.functions.periods import (
     INTERVALS,
     INTRADAY_INTERVALS,
@@ -42,30 +42,32 @@ ROLL_UP_SQL = (
 _BAR_RECORD = struct_sql(
     Date=bar_label_sql("bar_start", "interval_val"), **{name.title(): name for name in BAR_VALUES}
 )
-# An aggregate over the bars of one symbol, period and interval.
-HISTORY_DOCUMENT_SQL = object_sql(
-    symbol="symbol",
-    period="period",
-    interval="interval_val",
-    data=ordered_list_sql(_BAR_RECORD, "bar_start"),
+# Bars are written as JSON in blocks of a quarter, and the blocks of one symbol, period and interval
+# aggregate to a document.
+BLOCK_OF_BAR_SQL = "trunc(CAST(bar_start AS DATE), 'QUARTER')"
+BAR_BLOCK_SQL = block_sql(_BAR_RECORD, "bar_start")
+HISTORY_DOCUMENT_SQL = blocked_object_sql(
+    "data", symbol="symbol", period="period", interval="interval_val"
 )
 
 
-def trades(ticks: DataFrame) -> DataFrame:
-    """The ticks that have a price, each once."""
-    return ticks.where(F.isnotnull("price")).distinct()
+def trade_bars(ticks: DataFrame, interval: str | None, *keys: Column | str) -> DataFrame:
+    """Bars of the distinct priced ticks per symbol and ``keys``, cut at every full hour.
 
-
-def trade_bars(traded: DataFrame, interval: str | None, *keys: Column | str) -> DataFrame:
-    """Bars of distinct trades per symbol and ``keys``. Ticks of one instant follow ``tick_id``.
-
-    Without ``interval``, each trade names its own in ``interval_val``. A bar is known by its
-    ``first_minute``.
+    One shuffle by symbol and hour serves both to drop repeats and to aggregate. Ticks of one
+    instant follow ``tick_id``. Without ``interval``, each tick names its own in ``interval_val``.
+    A bar is known by its ``first_minute``.
     """
     sequence = F.struct("ts", "tick_id")
     start = first_minute_sql(minute_sql("ts"), f"'{interval}'" if interval else "interval_val")
+    traded = (
+        ticks.where(F.isnotnull("price"))
+        .withColumn("hour", F.floor(F.expr(minute_sql("ts")) / 60))
+        .repartition("hour", "symbol")
+        .distinct()
+    )
     # This aggregate sorts by its keys, which is much faster with the more varied key first.
-    return traded.groupBy(F.expr(start).alias("first_minute"), "symbol", *keys).agg(
+    bars = traded.groupBy(F.expr(start).alias("first_minute"), "hour", "symbol", *keys).agg(
         F.min_by("price", sequence).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
@@ -74,6 +76,7 @@ def trade_bars(traded: DataFrame, interval: str | None, *keys: Column | str) ->
         F.count("*").alias("tick_count"),
         F.min("ts").alias("opened_at"),
     )
+    return bars.drop("hour")
 
 
 def bar_start() -> Column:
@@ -88,7 +91,7 @@ def bars_at_all_intervals(ticks: DataFrame) -> DataFrame:
         each = bars.withColumn("interval_val", F.explode(F.lit(list(intervals))))
         return _roll_up(each, ["symbol", "interval_val"])
 
-    minutes = materialize(trade_bars(trades(ticks), "1m")).withColumn("interval_val", F.lit("1m"))
+    minutes = materialize(trade_bars(ticks, "1m")).withColumn("interval_val", F.lit("1m"))
     intraday = roll_up(minutes, [code for code in INTRADAY_INTERVALS if code != "1m"])
     longer = [code for code in INTERVALS if code not in INTRADAY_INTERVALS]
     return (
@@ -110,7 +113,7 @@ def history_pieces(ticks: DataFrame, interval: str | None) -> DataFrame:
     It is enough to cut the bars there.
     """
     later_in_day = F.expr(f"{_time_of_day('ts')} > {_time_of_day('as_of')}").alias("later_in_day")
-    return trade_bars(trades(ticks), interval, later_in_day).drop("later_in_day")
+    return trade_bars(ticks, interval, later_in_day).drop("later_in_day")
 
 
 def price_histories(ticks: DataFrame, calls: DataFrame) -> DataFrame:
@@ -141,17 +144,29 @@ def price_histories(ticks: DataFrame, calls: DataFrame) -> DataFrame:
     return _roll_up(in_period, HISTORY_CALL).select(*HISTORY_CALL, bar_start(), *BAR_VALUES)
 
 
+def bar_blocks(bars: DataFrame, *summaries: Column) -> DataFrame:
+    """The bars of each call as blocks of JSON for ``HISTORY_DOCUMENT_SQL``."""
+    block = F.expr(BLOCK_OF_BAR_SQL).alias("block")
+    return bars.groupBy(*HISTORY_CALL, block).agg(*map(F.expr, BAR_BLOCK_SQL), *summaries)
+
+
 def history_documents(ticks: DataFrame) -> DataFrame:
     """One JSON ``document`` per symbol with all its daily bars, and a summary of them."""
     call = {"period": F.lit("max"), "interval_val": F.lit("1d")}
+    blocks = bar_blocks(
+        _roll_up(trade_bars(ticks, "1d").withColumns(call), HISTORY_CALL).select("*", bar_start()),
+        F.min("bar_start").alias("first"),
+        F.max(F.struct("bar_start", "close")).alias("last"),
+        F.sum("volume").alias("volume"),
+    )
     return to_envelope(
-        trade_bars(trades(ticks), "1d").select("*", bar_start()).withColumns(call),
+        blocks,
         HISTORY_CALL,
         HISTORY_DOCUMENT_SQL,
-        bar_count=F.count("*").cast("int"),
-        first_date=F.min("bar_start").cast("date"),
-        last_date=F.max("bar_start").cast("date"),
-        last_close=F.max_by("close", "bar_start"),
+        bar_count=F.sum("block_size").cast("int"),
+        first_date=F.min("first").cast("date"),
+        last_date=F.max("last")["bar_start"].cast("date"),
+        last_close=F.max("last")["close"],
         total_volume=F.sum("volume"),
     ).drop(*call)
 

@@ -10,6 +10,8 @@ from corpusflow.sources.scratch import materialize
 
 # Scores are compared at this many decimals, so that summation order cannot decide a rank.
 SCORE_DECIMALS = 6
+# A list with a limit of its own is cut down in this many parts before they are ranked together.
+RANKING_PARTS = 1024
 
 Order = Sequence[Column | str]
 
@@ -50,24 +52,29 @@ def top_per_key(
     return numbered.withColumn(rank, (F.col(rank) + 1).cast("int")).drop("total_results")
 
 
+def top_up_to(
+    rows: DataFrame, keys: Sequence[str], order: Order, limit: str, spread_by: str
+) -> DataFrame:
+    """``top_per_key`` where each key's rows name their own ``limit``.
+
+    Spark cannot apply such a limit before a shuffle. So the rows are dealt into parts by a hash of
+    ``spread_by``, and each part is cut down on its own first.
+    """
+    part = F.pmod(F.hash(spread_by), F.lit(RANKING_PARTS))
+    for group in ([*keys, part], keys):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        rows = rows.withColumn("rank", place).where(F.col("rank") <= F.col(limit))
+    return rows
+
+
 def number_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    position: str = "position",
-    max_group_rows: int = 50_000,
+    rows: DataFrame, keys: Sequence[str], order: Order, position: str = "position"
 ) -> DataFrame:
     """Add each row's zero-based ``position`` in its group and the group's ``total_results``.
 
-    ``order`` must leave no ties. A plain window does the work if no group is larger than
-    ``max_group_rows``. Otherwise the rows are sorted into slices of even size, which cut through
+    ``order`` must leave no ties. The rows are sorted into slices of even size, which cut through
     large groups, and a row's position is its place in its slice plus the group's earlier slices.
     """
-    if rows.groupBy(*keys).count().where(F.col("count") > max_group_rows).isEmpty():
-        group = Window.partitionBy(*keys)
-        place = F.row_number().over(group.orderBy(*order)).cast("long") - 1
-        return rows.withColumns({position: place, "total_results": F.count("*").over(group)})
-
     # Slice borders come from sampling, so the slices are stored before they are read twice.
     in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}

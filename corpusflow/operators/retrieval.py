@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corpusflow.functions.embedders import HASHING_EMBEDDER, Embedder
 from corpusflow.functions.text import has_terms, term_set
 from corpusflow.operators.joins import splittable_join
-from corpusflow.operators.keywords import KeywordIndex
+from corpusflow.operators.keywords import KeywordIndex, contender_scores
 from corpusflow.operators.neighbours import nearest
 from corpusflow.operators.ranking import SCORE_DECIMALS, best_first, top_per_key
 from corpusflow.operators.sizing import broadcast_if_small
@@ -102,9 +102,8 @@ def hybrid_article_search(
     that score above 0 count.
     """
     requests, queries = _distinct_queries(requests)
-    keywords = KeywordIndex.build(
-        chunks.select("parent_id", "chunk_index", "title", "chunk_text"), "chunk_text"
-    )
+    chunk = ["parent_id", "chunk_index"]
+    keywords = KeywordIndex.build(chunks.select(*chunk, "title", "chunk_text"), "chunk_text", chunk)
     embedded = embed_text(keywords.documents, "chunk_text", embedder)
     by_vector = nearest(
         _query_vectors(queries, embedder),
@@ -151,12 +150,10 @@ def _query_vectors(queries: DataFrame, embedder: Embedder) -> DataFrame:
 
 
 def _articles_by_keyword(keywords: KeywordIndex, queries: DataFrame, limit: int) -> DataFrame:
-    searches = queries.select("query_id", term_set("search_query").alias("query_terms"))
+    searches = queries.select("query_id", term_set("search_query"), F.lit(limit))
     scores = (
-        keywords.matches(searches, ["parent_id", "chunk_index"])
-        .groupBy("query_id", "parent_id", "chunk_index")
-        .agg(F.sum("weight").alias("score"))
-        .groupBy("query_id", "parent_id")
+        contender_scores(keywords, searches.toDF("search_id", "query_terms", "depth"))
+        .groupBy(F.col("search_id").alias("query_id"), "parent_id")
         .agg(F.max("score").alias("score"))
     )
     return top_per_key(scores, ["query_id"], [best_first(), "parent_id"], limit)

@@ -4,16 +4,14 @@ Requests have ``request_id``, ``search_query`` and any of the arguments in ``SEA
 Those with the same terms and topic are scored once.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions.text import term_set, terms
 from corpusflow.operators.chunks import chunk_text
 from corpusflow.operators.joins import splittable_join
-from corpusflow.operators.keywords import KeywordIndex
-from corpusflow.operators.ranking import SCORE_DECIMALS, best_first, top_per_key
+from corpusflow.operators.keywords import Index, KeywordIndex, contender_scores
+from corpusflow.operators.ranking import SCORE_DECIMALS, best_first, top_per_key, top_up_to
 from corpusflow.operators.requests import SEARCH_DEFAULTS, with_defaults
 from corpusflow.operators.sizing import broadcast_if_small
 from corpusflow.operators.web_pages import (
@@ -39,7 +37,7 @@ def page_documents(fetches: DataFrame) -> DataFrame:
 
 def index_pages(documents: DataFrame) -> KeywordIndex:
     """Index whole pages."""
-    return KeywordIndex.build(documents, "text")
+    return KeywordIndex.build(documents, "text", ["url", "topic"])
 
 
 def index_passages(documents: DataFrame) -> KeywordIndex:
@@ -47,13 +45,13 @@ def index_passages(documents: DataFrame) -> KeywordIndex:
     passages = chunk_text(documents, "text").select(
         "url", "topic", F.posexplode("chunks").alias("chunk_index", "chunk_text")
     )
-    return KeywordIndex.build(passages, "chunk_text")
+    return KeywordIndex.build(passages, "chunk_text", ["url", "chunk_index", "topic"])
 
 
-def search_pages(pages: KeywordIndex, requests: DataFrame) -> DataFrame:
+def search_pages(pages: Index, requests: DataFrame) -> DataFrame:
     """Each request's best ``max_results`` pages, with their text if it asks for raw content."""
     requests = _prepare(requests)
-    hits = _best_pages(_scores(pages, requests, ["url"]), requests)
+    hits = _best_pages(_scores(pages, requests), requests)
     return hits.join(pages.documents.select("url", "text"), "url").select(
         "request_id",
         "rank",
@@ -63,13 +61,13 @@ def search_pages(pages: KeywordIndex, requests: DataFrame) -> DataFrame:
     )
 
 
-def search_passages(passages: KeywordIndex, requests: DataFrame) -> DataFrame:
+def search_passages(passages: Index, requests: DataFrame) -> DataFrame:
     """Each request's best pages by their best passage, each with its ``chunks_per_source`` best."""
     requests = _prepare(requests).where("chunks_per_source > 0")
     passage = F.struct(-F.round("score", SCORE_DECIMALS), "chunk_index", "score")
     sources = (
-        _scores(passages, requests, ["url", "chunk_index"])
-        .groupBy("search_id", "url")
+        _scores(passages, requests)
+        .groupBy("search_id", "depth", "url")
         .agg(F.max("score").alias("score"), F.sort_array(F.collect_list(passage)).alias("passages"))
     )
     kept = _best_pages(sources, requests).select(
@@ -127,7 +125,7 @@ def search_then_extract(fetches: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def answer_searches(passages: KeywordIndex, requests: DataFrame, sentences: int = 3) -> DataFrame:
+def answer_searches(passages: Index, requests: DataFrame, sentences: int = 3) -> DataFrame:
     """A short ``answer`` to each request, quoted from its best passages, with its ``sources``.
 
     The answer consists of the different sentences that hold the most query terms, better passages
@@ -164,19 +162,18 @@ def _prepare(requests: DataFrame) -> DataFrame:
     )
 
 
-def _scores(index: KeywordIndex, requests: DataFrame, document: Sequence[str]) -> DataFrame:
-    """The ``score`` of every document that has a search's topic and at least one of its terms."""
-    searches = requests.select("search_id", "query_terms", "wanted_topic").distinct()
-    return (
-        index.matches(searches, [*document, "topic"])
-        .where(F.col("wanted_topic").isin(F.lit(ANY_TOPIC), F.col("topic")))
-        .groupBy("search_id", *document)
-        .agg(F.sum("weight").alias("score"))
+def _scores(index: Index, requests: DataFrame) -> DataFrame:
+    """The ``score`` of the documents with a search's topic that can reach its ``depth``."""
+    searches = (
+        requests.where("max_results > 0")
+        .groupBy("search_id", "query_terms", "wanted_topic")
+        .agg(F.max("max_results").alias("depth"))
     )
+    on_topic = F.col("wanted_topic").isin(F.lit(ANY_TOPIC), F.col("topic"))
+    return contender_scores(index, searches, on_topic)
 
 
 def _best_pages(scored: DataFrame, requests: DataFrame) -> DataFrame:
-    """Rank scored pages as deep as any request looks, then give each request its share."""
-    deepest = requests.agg(F.max("max_results")).first()[0] or 0
-    ranked = top_per_key(scored, ["search_id"], [best_first(), "url"], deepest)
+    """Rank each search's pages as deep as its own requests look, and give each its share."""
+    ranked = top_up_to(scored, ["search_id"], [best_first(), "url"], "depth", spread_by="url")
     return splittable_join(requests, ranked, ["search_id"]).where("rank <= max_results")

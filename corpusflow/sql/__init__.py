@@ -7,8 +7,9 @@ The functions take literals or columns. Their bodies are correlated subqueries,
 into joins, so calling one on a column is a distributed job over the distinct arguments and not a
 lookup per row. A lookup that fails returns ``{"error": ...}`` and the statement goes on.
 
-Registering prepares the lists and indexes that the functions read, so register again when the
-tables have changed.
+Given a ``warehouse``, the lists and indexes that the functions read are stored there once, and any
+session can call ``<schema>.<function>``. Without one, the functions last as long as the session.
+Either way, register again when the tables have changed.
 """
 
 from corpusflow.sql.market import register_market_functions

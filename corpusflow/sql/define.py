@@ -1,70 +1,79 @@
-"""Defining a SQL function whose body joins its arguments to views."""
+"""Defining a SQL function whose body joins its arguments to tables."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusflow.functions.documents import object_sql
 from corpusflow.functions.text import literal_sql
+from corpusflow.operators.ranking import RANKING_PARTS
 from corpusflow.operators.requests import Defaults
+from corpusflow.sources.catalog import Warehouse
 
 _TYPES = {bool: "BOOLEAN", int: "INT", str: "STRING", type(None): "STRING"}
 
-# A list is cut down in this many parts before its remaining rows are ranked together.
-_RANKING_PARTS = 1024
 
-
-def view(name: str, rows: DataFrame) -> str:
-    """Make rows available to function bodies. Returns the name of their temporary view."""
-    rows.createOrReplaceTempView(f"corpusflow_{name}")
-    return f"corpusflow_{name}"
-
-
-def define_function(
-    spark: SparkSession,
-    name: str,
-    comment: str,
-    required: Sequence[str],
-    optional: Defaults,
-    query: str,
-    error: str | None = None,
-) -> None:
-    """Create or replace a temporary function that returns the document which ``query`` selects.
-
-    If that is null or missing, the function returns the text ``error`` as an error document.
-
-    A query should name its arguments in one place only, a row such as ``(SELECT x AS wanted)``,
-    and join that to the views. Spark replaces the row with the distinct arguments of all calls.
-    An argument in any other condition than an equality would cost a cross join instead.
-    """
-    parameters = [f"{parameter} STRING" for parameter in required]
-    parameters += [
-        f"{parameter} {_TYPES[type(default)]} DEFAULT {_value(default)}"
-        for parameter, default in optional.items()
-    ]
-    body = f"({query})" if error is None else f"coalesce(({query}), {object_sql(error=error)})"
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({', '.join(parameters)}) "
-        f"RETURNS STRING COMMENT {literal_sql(comment)} RETURN {body}"
-    )
-
-
-def define_keyed_function(
-    name: str, comment: str, rows: DataFrame, keys: Sequence[str], document_sql: str, error: str
-) -> None:
-    """Define a function of ``keys`` that aggregates their rows to a document.
-
-    The arguments are joined in first, so no document is built for a key that nobody asks for.
-    """
-    query = f"""
-        SELECT max(document) FROM (
-          SELECT {document_sql} AS document
-          FROM (SELECT {", ".join(f"{key} AS wanted_{key}" for key in keys)})
-          JOIN {view(name, rows)} stored
-            ON {" AND ".join(f"stored.{key} = wanted_{key}" for key in keys)}
-          GROUP BY {", ".join(keys)}
-        )"""
-    define_function(rows.sparkSession, name, comment, keys, {}, query, error)
+@dataclass(frozen=True)
+class Namespace:
+    """Where functions and the lists that they read are kept: in a warehouse, or in the session."""
+
+    spark: SparkSession
+    warehouse: Warehouse | None = None
+
+    def table(self, name: str, rows: DataFrame) -> str:
+        """Make rows available to function bodies. Returns the name to read them by."""
+        if not self.warehouse:
+            rows.createOrReplaceTempView(f"corpusflow_{name}")
+            return f"corpusflow_{name}"
+        self.warehouse.overwrite_table(f"lookup_{name}", rows)
+        return self.warehouse.qualified(f"lookup_{name}")
+
+    def define(
+        self,
+        name: str,
+        comment: str,
+        required: Sequence[str],
+        optional: Defaults,
+        query: str,
+        error: str | None = None,
+    ) -> None:
+        """Create or replace a function that returns the document which ``query`` selects.
+
+        If that is null or missing, the function returns the text ``error`` as an error document.
+
+        A query should name its arguments in one place only, a row such as ``(SELECT x AS wanted)``,
+        and join that to the tables. Spark replaces the row with the distinct arguments of all
+        calls. An argument in any other condition than an equality would cost a cross join instead.
+        """
+        parameters = [f"{parameter} STRING" for parameter in required]
+        parameters += [
+            f"{parameter} {_TYPES[type(default)]} DEFAULT {_value(default)}"
+            for parameter, default in optional.items()
+        ]
+        body = f"({query})" if error is None else f"coalesce(({query}), {object_sql(error=error)})"
+        kind, name = ("", self.warehouse.qualified(name)) if self.warehouse else ("TEMPORARY", name)
+        self.spark.sql(
+            f"CREATE OR REPLACE {kind} FUNCTION {name}({', '.join(parameters)}) "
+            f"RETURNS STRING COMMENT {literal_sql(comment)} RETURN {body}"
+        )
+
+    def define_keyed(
+        self, name: str, comment: str, rows: DataFrame, keys: list[str], document: str, error: str
+    ) -> None:
+        """Define a function of ``keys`` that aggregates their rows to a ``document``.
+
+        The arguments are joined in first, so no document is built for a key that nobody asks for.
+        """
+        query = f"""
+            SELECT max(document) FROM (
+              SELECT {document} AS document
+              FROM (SELECT {", ".join(f"{key} AS wanted_{key}" for key in keys)})
+              JOIN {self.table(name, rows)} stored
+                ON {" AND ".join(f"stored.{key} = wanted_{key}" for key in keys)}
+              GROUP BY {", ".join(keys)}
+            )"""
+        self.define(name, comment, keys, {}, query, error)
 
 
 def or_default_sql(argument: str, defaults: Defaults) -> str:
@@ -78,7 +87,7 @@ def ranked_sql(rows: str, order: str, limit: str, spread_by: str) -> str:
     The limit differs between calls, so Spark cannot apply it before a shuffle. Instead the rows
     are dealt into parts by hash, and each part is counted and cut down on its own.
     """
-    part = f"PARTITION BY pmod(hash({spread_by}), {_RANKING_PARTS})"
+    part = f"PARTITION BY pmod(hash({spread_by}), {RANKING_PARTS})"
     return f"""
         SELECT * FROM (
           SELECT *, row_number() OVER (ORDER BY {order}) AS place,

@@ -13,11 +13,14 @@ from corpusflow.operators.fundamentals import (
 from corpusflow.operators.market import error_sql
 from corpusflow.operators.responses import priced_quotes
 from corpusflow.operators.sizing import broadcast_if_small
-from corpusflow.sql.define import define_function, define_keyed_function, view
+from corpusflow.sources.catalog import Warehouse
+from corpusflow.sql.define import Namespace
 
 
-def register_market_functions(responses: DataFrame, ticks: DataFrame, facts: DataFrame) -> None:
-    """Define the market functions in the tables' session, replacing earlier ones.
+def register_market_functions(
+    responses: DataFrame, ticks: DataFrame, facts: DataFrame, warehouse: Warehouse | None = None
+) -> None:
+    """Define the market functions in the warehouse or the session, replacing earlier ones.
 
     - ``get_stock_info(symbol)``
     - ``get_stock_history(symbol, period, interval_val)``
@@ -25,21 +28,22 @@ def register_market_functions(responses: DataFrame, ticks: DataFrame, facts: Dat
     - ``get_recommendations(symbol)``
     - ``get_dividends(symbol)``
     """
-    quotes, series = priced_quotes(responses), fundamentals.statement_series(facts)
-    ratings, payments = fundamentals.ratings(facts), fundamentals.dividend_payments(facts)
-    _define("get_stock_info", "The latest quote", quotes, "max(body)")
-    _define_history(ticks)
-    _define("get_financials", "A statement", series, STATEMENT_DOCUMENT_SQL, "statement_type")
-    _define("get_recommendations", "The analyst ratings", ratings, RATINGS_DOCUMENT_SQL)
-    _define("get_dividends", "The dividend payments", payments, DIVIDENDS_DOCUMENT_SQL)
+    space = Namespace(ticks.sparkSession, warehouse)
 
+    def define(name: str, content: str, rows: DataFrame, document: str, *arguments: str) -> None:
+        comment, keys = f"{content} of a symbol", ["symbol", *arguments]
+        space.define_keyed(name, comment, rows, keys, document, error_sql(name))
 
-def _define(name: str, content: str, rows: DataFrame, document_sql: str, *arguments: str) -> None:
-    comment, keys = f"{content} of a symbol", ["symbol", *arguments]
-    define_keyed_function(name, comment, rows, keys, document_sql, error_sql(name))
+    quotes, series = priced_quotes(responses), fundamentals.statement_series(facts)
+    ratings, payments = fundamentals.rating_blocks(facts), fundamentals.dividend_payments(facts)
+    define("get_stock_info", "The latest quote", quotes, "max(body)")
+    _define_history(space, ticks)
+    define("get_financials", "A statement", series, STATEMENT_DOCUMENT_SQL, "statement_type")
+    define("get_recommendations", "The analyst ratings", ratings, RATINGS_DOCUMENT_SQL)
+    define("get_dividends", "The dividend payments", payments, DIVIDENDS_DOCUMENT_SQL)
 
 
-def _define_history(ticks: DataFrame) -> None:
+def _define_history(space: Namespace, ticks: DataFrame) -> None:
     name = "get_stock_history"
     last_trades = broadcast_if_small(prices.last_trades(ticks))
     # `<=>` has the effect of `splittable_join`, and still lets a literal symbol reach the scan.
@@ -50,23 +54,27 @@ def _define_history(ticks: DataFrame) -> None:
         calls AS (
           SELECT wanted, span AS period, bar_length AS interval_val,
                  {period_start_sql("as_of", "span")} AS since
-          FROM asked JOIN {view("last_trades", last_trades)} traded ON traded.symbol = wanted
+          FROM asked JOIN {space.table("last_trades", last_trades)} traded ON traded.symbol = wanted
         ),
         placed AS (
           SELECT pieces.*, calls.period, calls.interval_val,
                  {first_minute_sql("first_minute", "calls.interval_val")} AS start
-          FROM calls JOIN {view("history_pieces", pieces)} pieces
+          FROM calls JOIN {space.table("history_pieces", pieces)} pieces
             ON pieces.symbol <=> wanted AND opened_at >= since
         ),
         bars AS (
           SELECT symbol, period, interval_val, {time_sql("start")} AS bar_start,
                  {", ".join(prices.ROLL_UP_SQL)}
           FROM placed WHERE start IS NOT NULL GROUP BY symbol, period, interval_val, start
+        ),
+        blocks AS (
+          SELECT symbol, period, interval_val, {prices.BLOCK_OF_BAR_SQL} AS block,
+                 {", ".join(prices.BAR_BLOCK_SQL)}
+          FROM bars GROUP BY symbol, period, interval_val, block
         )
         SELECT max(document) FROM (
           SELECT {prices.HISTORY_DOCUMENT_SQL} AS document
-          FROM bars GROUP BY symbol, period, interval_val
+          FROM blocks GROUP BY symbol, period, interval_val
         )"""
     comment = "Open, high, low, close and volume bars of a symbol"
-    spark = ticks.sparkSession
-    define_function(spark, name, comment, prices.HISTORY_CALL, {}, query, error_sql(name))
+    space.define(name, comment, prices.HISTORY_CALL, {}, query, error_sql(name))

@@ -3,6 +3,8 @@
 Joins to an aggregate use ``<=>``, which has the effect of ``splittable_join``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,38 +13,38 @@ from corpusflow.functions.text import literal_sql, term_set_sql
 from corpusflow.operators import registry
 from corpusflow.operators.paging import on_page_sql, page_blocks_sql
 from corpusflow.operators.ranking import number_rows
-from corpusflow.sql.define import (
-    define_function,
-    define_keyed_function,
-    or_default_sql,
-    ranked_sql,
-    view,
-)
+from corpusflow.sources.catalog import Warehouse
+from corpusflow.sql.define import Namespace, or_default_sql, ranked_sql
 
 _NO_COMPANY = f"{literal_sql(registry.NO_COMPANY)} || company_number"
 
 
 def register_registry_functions(
-    companies: DataFrame, officers: DataFrame, filings: DataFrame
+    companies: DataFrame,
+    officers: DataFrame,
+    filings: DataFrame,
+    warehouse: Warehouse | None = None,
 ) -> None:
-    """Define the registry functions in the tables' session, replacing earlier ones.
+    """Define the registry functions in the warehouse or the session, replacing earlier ones.
 
     - ``search_companies(query, items_per_page => 10, start_index => 0)``
     - ``get_company_profile(company_number)``
     - ``get_company_officers(company_number, items_per_page => 35, start_index => 0)``
     - ``get_filing_history(company_number, items_per_page => 25, start_index => 0)``
     """
-    _define_search(companies)
-    _define_profile(companies)
-    _define_listing("get_company_officers", "officers", companies, officers, registry.OFFICERS)
-    _define_listing("get_filing_history", "filings", companies, filings, registry.FILINGS)
+    space = Namespace(companies.sparkSession, warehouse)
+    _define_search(space, companies)
+    _define_profile(space, companies)
+    listing = partial(_define_listing, space, companies)
+    listing("get_company_officers", "officers", officers, registry.OFFICERS)
+    listing("get_filing_history", "filings", filings, registry.FILINGS)
 
 
-def _define_search(companies: DataFrame) -> None:
+def _define_search(space: Namespace, companies: DataFrame) -> None:
     paging = {"items_per_page": registry.SEARCH_PAGE_SIZE, "start_index": 0}
     asked_size = or_default_sql("items_per_page", paging)
     page_size = f"least({asked_size}, {registry.MAX_SEARCH_PAGE_SIZE})"
-    postings = view("title_postings", registry.title_postings(companies))
+    postings = space.table("title_postings", registry.title_postings(companies))
     order = ", ".join(registry.MATCH_ORDER)
     items = ordered_list_sql(
         f"struct({', '.join(registry.COMPANY_COLUMNS)})",
@@ -70,19 +72,24 @@ def _define_search(companies: DataFrame) -> None:
         SELECT {object_sql(items=items, total_results="coalesce(max(total_results), 0)")}
         FROM ({ranked_sql("matches", order, limit="page_end", spread_by="company_number")})"""
     comment = "One page of the companies whose name has all words of the query"
-    define_function(companies.sparkSession, "search_companies", comment, ["query"], paging, query)
+    space.define("search_companies", comment, ["query"], paging, query)
 
 
-def _define_profile(companies: DataFrame) -> None:
+def _define_profile(space: Namespace, companies: DataFrame) -> None:
     fields = {name: f"max({name})" for name in registry.COMPANY_COLUMNS}
     comment, keys = "The registry profile of a company", ["company_number"]
-    define_keyed_function(
+    space.define_keyed(
         "get_company_profile", comment, companies, keys, object_sql(**fields), _NO_COMPANY
     )
 
 
 def _define_listing(
-    name: str, listed: str, companies: DataFrame, records: DataFrame, kind: registry.RecordList
+    space: Namespace,
+    companies: DataFrame,
+    name: str,
+    listed: str,
+    records: DataFrame,
+    kind: registry.RecordList,
 ) -> None:
     paging = {"items_per_page": kind.page_size, "start_index": 0}
     distinct = records.distinct()
@@ -100,12 +107,10 @@ def _define_listing(
         blocks AS (
           SELECT asked.*, total,
                  explode_outer({page_blocks_sql("skipped", "page_size", "total")}) AS block
-          FROM asked JOIN {view(f"{listed}_totals", totals)} t ON t.company_number <=> number
+          FROM asked JOIN {space.table(f"{listed}_totals", totals)} t ON t.company_number <=> number
         )
         SELECT if(count(*) > 0, {object_sql(items=items, total_results="max(total)")}, NULL)
-        FROM blocks LEFT JOIN {view(f"numbered_{listed}", numbered)} n
+        FROM blocks LEFT JOIN {space.table(f"numbered_{listed}", numbered)} n
           ON n.company_number = number AND {on_page_sql("skipped", "page_size", "block")}"""
     comment = f"One page of the {listed} of a company, newest first"
-    define_function(
-        companies.sparkSession, name, comment, ["company_number"], paging, query, _NO_COMPANY
-    )
+    space.define(name, comment, ["company_number"], paging, query, _NO_COMPANY)

@@ -10,15 +10,15 @@ from corpusflow.functions.chunking import DEFAULT_SPLITTER
 from corpusflow.functions.documents import ordered_list_sql, struct_sql
 from corpusflow.functions.text import literal_sql, term_set_sql
 from corpusflow.operators import web_pages, web_search
-from corpusflow.operators.keywords import KeywordIndex
 from corpusflow.operators.ranking import SCORE_DECIMALS
 from corpusflow.operators.requests import EXTRACT_DEFAULTS, SEARCH_DEFAULTS
+from corpusflow.sources.catalog import Warehouse
 from corpusflow.sources.scratch import materialize
-from corpusflow.sql.define import define_function, or_default_sql, ranked_sql, view
+from corpusflow.sql.define import Namespace, or_default_sql, ranked_sql
 
 
-def register_web_functions(fetches: DataFrame) -> None:
-    """Define the web functions over a crawl, replacing earlier ones.
+def register_web_functions(fetches: DataFrame, warehouse: Warehouse | None = None) -> None:
+    """Define the web functions over a crawl in the warehouse or the session, replacing earlier ones.
 
     - ``web_search(search_query, ...)``, with the arguments of ``SEARCH_DEFAULTS``
     - ``web_extract(urls, ...)``, with the arguments of ``EXTRACT_DEFAULTS``
@@ -26,26 +26,25 @@ def register_web_functions(fetches: DataFrame) -> None:
     Both return ``{"results": [...]}`` with one object per page.
     """
     pages = materialize(web_pages.stored_pages(fetches).select("url", "topic", "page"))
-    _define_search(pages.select("url", "topic", web_pages.page_text().alias("text")))
-    _define_extract(pages)
+    space = Namespace(fetches.sparkSession, warehouse)
+    _define_search(space, pages.select("url", "topic", web_pages.page_text().alias("text")))
+    _define_extract(space, pages)
 
 
-def _define_search(documents: DataFrame) -> None:
+def _define_search(space: Namespace, documents: DataFrame) -> None:
     """One body serves both depths: at the basic depth a page is its own single passage."""
-    pages = web_search.index_pages(documents.withColumn("chunk_index", F.lit(0)))
+    pages = web_search.index_pages(documents)
     passages = web_search.index_passages(pages.documents)
 
-    def weights(index: KeywordIndex, advanced: bool) -> DataFrame:
-        weighted = index.weights(["url", "chunk_index", "topic"])
-        return weighted.withColumn("advanced", F.lit(advanced))
+    def both(of_pages: DataFrame, of_passages: DataFrame) -> DataFrame:
+        whole = of_pages.withColumns({"chunk_index": F.lit(0), "advanced": F.lit(False)})
+        return whole.unionByName(of_passages.withColumn("advanced", F.lit(True)))
 
-    def texts(index: KeywordIndex, text: str, advanced: bool) -> DataFrame:
-        return index.documents.select(
-            "url", "chunk_index", F.col(text).alias("text"), F.lit(advanced).alias("advanced")
-        )
-
-    postings = materialize(weights(pages, False).union(weights(passages, True)))
-    contents = texts(pages, "text", False).union(texts(passages, "chunk_text", True))
+    postings = materialize(both(pages.postings(), passages.postings()).sortWithinPartitions("term"))
+    contents = both(
+        pages.documents.select("url", "text"),
+        passages.documents.selectExpr("url", "chunk_index", "chunk_text AS text"),
+    )
     given = partial(or_default_sql, defaults=SEARCH_DEFAULTS)
     options = "advanced, page_limit, passage_limit, with_text"
     best_first = f"-round(score, {SCORE_DECIMALS})"
@@ -67,7 +66,7 @@ def _define_search(documents: DataFrame) -> None:
         scored AS (
           SELECT {options}, url, chunk_index, sum(weight) AS score
           FROM (SELECT *, explode(query_terms) AS term FROM asked)
-          JOIN {view("postings", postings)} postings USING (term, advanced)
+          JOIN {space.table("postings", postings)} postings USING (term, advanced)
           WHERE wanted_topic IN ({literal_sql(web_search.ANY_TOPIC)}, postings.topic)
             AND page_limit > 0 AND passage_limit > 0
           GROUP BY {options}, url, chunk_index
@@ -84,27 +83,35 @@ def _define_search(documents: DataFrame) -> None:
           SELECT advanced, with_text, place, url, score,
                  {ordered_list_sql(passage, "hit_place")} AS passages
           FROM (SELECT *, hit.chunk_index, hit.score AS chunk_score FROM kept)
-          JOIN {view("searched_texts", contents)} USING (url, chunk_index, advanced)
+          JOIN {space.table("searched_texts", contents)} USING (url, chunk_index, advanced)
           GROUP BY advanced, with_text, place, url, score
         )
         SELECT to_json({struct_sql(results=ordered_list_sql(result, "place"))}) FROM results"""
     comment = "The stored pages that are most relevant to a query"
-    define_function(
-        documents.sparkSession, "web_search", comment, ["search_query"], SEARCH_DEFAULTS, query
-    )
+    space.define("web_search", comment, ["search_query"], SEARCH_DEFAULTS, query)
 
 
-def _define_extract(pages: DataFrame) -> None:
-    spark = pages.sparkSession
-    spark.udf.register("corpusflow_chunks", DEFAULT_SPLITTER.udf())
+def _define_extract(space: Namespace, pages: DataFrame) -> None:
+    """A stored function cannot call Python, so the four renderings of a page come ready cut."""
+    either = F.explode(F.array(F.lit(False), F.lit(True)))
+    content = F.expr(web_pages.rendering_sql("page", "whole", "as_text")).alias("content")
+    renderings = (
+        pages.withColumn("whole", either)
+        .withColumn("as_text", either)
+        .select("url", "whole", "as_text", content)
+        .withColumn("chunks", DEFAULT_SPLITTER.udf()("content"))
+    )
+    media = pages.selectExpr(
+        "url", f"{html.images_sql('page')} AS images", f"{html.favicon_sql('page')} AS favicon"
+    )
     given = partial(or_default_sql, defaults=EXTRACT_DEFAULTS)
     passages = web_pages.best_passages_sql("chunks", "chunk_terms", "focus", "passage_limit")
     result = struct_sql(
         url="url",
         content="if(focus IS NULL, content, NULL)",
         passages=f"if(focus IS NULL, NULL, {passages})",
-        images=f"if(with_images, {html.images_sql('page')}, NULL)",
-        favicon=f"if(with_favicon, {html.favicon_sql('page')}, NULL)",
+        images="if(with_images, images, NULL)",
+        favicon="if(with_favicon, favicon, NULL)",
     )
     query = f"""
         WITH asked AS (
@@ -114,12 +121,10 @@ def _define_extract(pages: DataFrame) -> None:
                  {given("include_images")} AS with_images,
                  {given("include_favicon")} AS with_favicon
         ),
-        rendered AS (
-          SELECT *, {web_pages.rendering_sql("page", "whole", "as_text")} AS content
-          FROM asked JOIN {view("stored_pages", pages)} USING (url)
-        ),
         chunked AS (
-          SELECT *, corpusflow_chunks(if(focus IS NULL, NULL, content)) AS chunks FROM rendered
+          SELECT * FROM asked
+          JOIN {space.table("page_renderings", renderings)} USING (url, whole, as_text)
+          JOIN {space.table("page_media", media)} USING (url)
         ),
         documents AS (
           SELECT to_json({struct_sql(results=f"array({result})")}) AS document
@@ -128,4 +133,4 @@ def _define_extract(pages: DataFrame) -> None:
         SELECT max(document) FROM documents"""
     comment = "The readable content of a stored page, or its passages that best fit a query"
     error = f"{literal_sql(web_pages.NO_CONTENT)} || urls"
-    define_function(spark, "web_extract", comment, ["urls"], EXTRACT_DEFAULTS, query, error)
+    space.define("web_extract", comment, ["urls"], EXTRACT_DEFAULTS, query, error)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from corpusflow import schemas
 from corpusflow.functions.periods import minute_sql
-from corpusflow.operators.prices import bar_start, trade_bars, trades
+from corpusflow.operators.prices import bar_start, trade_bars
 from corpusflow.operators.responses import QUOTE_FIELDS, latest_quotes
 from corpusflow.sources.tables import DELETED, KeyedTable, Table
 from corpusflow.streaming.batches import process_available
@@ -22,7 +22,8 @@ def bars_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def trades_table(spark: SparkSession, path: str) -> Table:
     """The ticks that ``follow_ticks`` has received, from which it corrects bars."""
-    return Table(spark, path, f"{schemas.PRICE_TICK}, trade_date date")
+    schema = f"{schemas.PRICE_TICK}, trade_date date, trade_month date"
+    return Table(spark, path, schema, partition_by=["trade_month"])
 
 
 def quotes_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -36,24 +37,27 @@ def follow_ticks(ticks: DataFrame, bars: KeyedTable, received: Table, checkpoint
     """Maintain one-minute bars, counting each tick once however late it or its repeat comes.
 
     The bars that a batch touches are computed again from all their ticks. Received ticks are
-    stored sorted by day, so Parquet skips the days that a batch does not touch.
+    stored by month and sorted by day, so a batch opens only the months that it touches.
     """
-    minute = F.expr(minute_sql("ts")).alias("minute")
+    minute, day = F.expr(minute_sql("ts")).alias("minute"), F.col("ts").cast("date")
+    dates = {"trade_date": day, "trade_month": F.trunc(day, "month")}
 
     def merge(batch: DataFrame, label: str) -> int:
-        new = batch.where(F.isnotnull("price")).withColumn("trade_date", F.col("ts").cast("date"))
-        days = [f"DATE '{day}'" for (day,) in new.select("trade_date").distinct().collect()]
-        if not days:
+        new = batch.where(F.isnotnull("price")).withColumns(dates)
+        touched = new.select(*dates).distinct().collect()
+        if not touched:
             return 0
+        days, months = (", ".join({f"DATE '{each}'" for each in found}) for found in zip(*touched))
         earlier = (
             received.read()
-            .where(f"trade_date IN ({', '.join(days)})")
+            .where(f"trade_month IN ({months}) AND trade_date IN ({days})")
             .select("*", minute)
             .join(new.select("symbol", minute).distinct(), ["symbol", "minute"], "left_semi")
         )
-        corrected = trade_bars(trades(new.unionByName(earlier.drop("minute"))), "1m")
+        corrected = trade_bars(new.unionByName(earlier.drop("minute")), "1m")
         changed = bars.upsert(corrected.select("*", bar_start()), label)
-        received.append(new.sortWithinPartitions("trade_date"), label)
+        by_month = new.hint("rebalance", "trade_month")
+        received.append(by_month.sortWithinPartitions("trade_month", "trade_date"), label)
         return changed
 
     return process_available(ticks, checkpoint, merge)

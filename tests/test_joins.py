@@ -3,7 +3,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from corpusflow.operators import prices
+from corpusflow.operators import market, prices
 from corpusflow.operators.joins import splittable_join, with_errors
 from corpusflow.operators.sizing import broadcast_if_small, spread
 from tests.support import executed_plan, settings, values
@@ -34,6 +34,29 @@ def test_a_hot_key_is_split_even_against_an_aggregate(hot, skew_at_small_scale):
     assert "skew=true" in executed_plan(splittable_join(hot, counts, ["key"]))
 
 
+def largest_share(spark, query) -> float:
+    """The share of a query's rows that its busiest task makes, out of 16 tasks."""
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {"spark.sql.shuffle.partitions": "16", **unmerged}):
+        tasks = values(query().groupBy(F.spark_partition_id()).count(), "count")
+    return max(tasks) / sum(tasks)
+
+
+def test_no_task_makes_most_answers_for_a_hot_symbol(spark, hot, skew_at_small_scale):
+    rows = hot.selectExpr(
+        "id", "CAST(key AS STRING) symbol", "TIMESTAMP_NTZ '2025-01-01' + id * INTERVAL 1 MINUTE ts"
+    )
+    ticks = rows.selectExpr("id tick_id", "symbol", "ts", "1D price", "1L volume")
+    facts = rows.selectExpr(
+        "id fact_id", "symbol", "'rating' kind", "date(ts) fact_date", "'F' firm", "'buy' rating"
+    )
+    requests = spark.range(20).selectExpr(
+        "id request_id", "string(id DIV 99) subject", "'max' period", "'1m' interval_val"
+    )
+    assert largest_share(spark, lambda: market.get_stock_history(ticks, requests)) < 0.25
+    assert largest_share(spark, lambda: market.get_recommendations(facts, requests)) < 0.25
+
+
 def test_a_long_result_list_is_split(spark, hot, skew_at_small_scale):
     requests = spark.range(2).toDF("key")
     answers = with_errors(requests, hot, ["key"], F.lit("none"), long_results=True)

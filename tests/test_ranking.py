@@ -3,8 +3,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from corpusflow.operators.paging import BLOCK_ROWS, paginate
-from corpusflow.operators.ranking import latest_per_key, number_rows, top_per_key, with_previous
-from tests.support import assert_same_rows, executed_plan, frame, values
+from corpusflow.operators.ranking import (
+    latest_per_key,
+    number_rows,
+    top_per_key,
+    top_up_to,
+    with_previous,
+)
+from tests.support import assert_same_rows, executed_plan, frame, settings, values
 
 ORDER = ("value", "id")
 
@@ -19,11 +25,12 @@ def skewed(spark):
     )
 
 
-@pytest.mark.parametrize("max_group_rows", [100, 10_000])
-def test_number_rows_equals_a_plain_window(skewed, max_group_rows):
+@pytest.mark.parametrize("merge_slices", ["true", "false"])
+def test_number_rows_equals_a_plain_window(spark, skewed, merge_slices):
     order, group = [F.desc("value"), "id"], Window.partitionBy("key")
     expected = skewed.withColumn("position", F.row_number().over(group.orderBy(*order)) - 1)
-    numbered = number_rows(skewed, ["key"], order, max_group_rows=max_group_rows)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merge_slices}):
+        numbered = number_rows(skewed, ["key"], order)
     assert_same_rows(numbered, expected.withColumn("total_results", F.count("*").over(group)))
 
 
@@ -34,6 +41,13 @@ def test_top_per_key_equals_a_plain_window(skewed, limit):
     assert_same_rows(top_per_key(skewed, ["key"], ORDER, limit), expected)
 
 
+def test_each_key_is_cut_at_its_own_limit(skewed):
+    limited = skewed.withColumn("most", F.when(F.col("key") == "hot", 1200).otherwise(2))
+    place = F.row_number().over(Window.partitionBy("key").orderBy(*ORDER))
+    expected = limited.withColumn("rank", place).where("rank <= most")
+    assert_same_rows(top_up_to(limited, ["key"], ORDER, "most", spread_by="id"), expected)
+
+
 def test_groups_are_cut_down_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in executed_plan(top_per_key(skewed, ["key"], ORDER, 3))
     assert "partial" in executed_plan(latest_per_key(skewed, ["key"], ORDER)).lower()

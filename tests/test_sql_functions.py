@@ -5,6 +5,7 @@ import json
 import pytest
 
 from corpusflow import schemas
+from corpusflow.sources.catalog import Warehouse
 from corpusflow.sql import (
     register_market_functions,
     register_registry_functions,
@@ -57,3 +58,22 @@ def test_web_functions(spark, call):
     page = {"url": "https://site.example/tie", "content": "second stone"}
     assert call("web_extract(urls => 'https://site.example/tie')") == {"results": [page]}
     assert call("web_extract('nowhere')") == {"error": "No content found for url: nowhere"}
+
+
+def test_functions_in_a_warehouse_serve_other_sessions(spark, tmp_path):
+    warehouse = Warehouse(spark, "lookups", str(tmp_path))
+    market = tables(spark, "api_responses", "price_ticks", "symbol_facts")
+    register_registry_functions(*tables(spark, "companies", "officers", "filings"), warehouse)
+    register_market_functions(*market, warehouse)
+    register_web_functions(*tables(spark, "web_pages"), warehouse)
+    other = spark.newSession()
+
+    def call(expression):
+        return json.loads(other.sql(f"SELECT lookups.{expression}").first()[0])
+
+    assert call("search_companies(query => 'shell LTD')")["total_results"] == 130
+    assert len(call("get_filing_history('7', start_index => 270)")["items"]) == 5
+    assert len(call("get_stock_history('ZERO', '5d', '1d')")["data"]) == 2
+    assert len(call("web_search('river', max_results => 2)")["results"]) == 2
+    (page,) = call("web_extract('https://site.example/tie')")["results"]
+    assert page["content"] == "second stone"

@@ -4,8 +4,10 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from corpusflow import schemas
+from corpusflow.functions.embedders import Embedder
 from corpusflow.operators.cleaning import compare_cleaning
 from corpusflow.sources.dumps import stream_dump
 from corpusflow.sources.feed import ChangeFeed
@@ -94,6 +96,36 @@ def test_a_feed_streams_from_a_starting_version(spark, tmp_path):
     assert values(replica.read(), "_commit_version") == [2, 5, 5]
 
 
+def test_an_unfinished_write_never_reaches_a_stream(spark, tmp_path, monkeypatch):
+    def stop_before_the_marker(table, rows, folder):
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+        raise InterruptedError
+
+    feed, replica = (ChangeFeed(spark, str(tmp_path / name)) for name in ("feed", "replica"))
+    changes = frame(spark, schemas.ARTICLE_CHANGE, FIRST_CHANGES)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Table, "_save", stop_before_the_marker)
+        feed.append(changes, "export")
+    for expected in ([], FIRST_CHANGES):
+        articles.replicate_changes(feed.stream_changes(), replica, str(tmp_path / "checkpoint"))
+        assert_same_rows(replica.read(), expected)
+        feed.append(changes, "export")
+
+
+def test_an_edit_to_one_chunk_embeds_one_chunk(spark, tmp_path):
+    feed = ChangeFeed(spark, str(tmp_path / "feed"))
+    chunks = articles.chunks_table(spark, str(tmp_path / "chunks"))
+    index = articles.index_table(spark, str(tmp_path / "index"))
+    text = prose(50)
+    for version, kind in ((1, "insert"), (2, "update_postimage")):
+        edit = change(1, version, kind, f"{text} Version {version}")
+        feed.append(frame(spark, schemas.ARTICLE_CHANGE, [edit]), kind)
+        stamping = Embedder("stamps", lambda text, stamp=version: F.array(F.lit(float(stamp))))
+        articles.follow_into_index(feed.stream_changes(), chunks, index, f"{tmp_path}/c", stamping)
+    *kept, edited = values(index.read(), "embedding")
+    assert kept and kept == [[1.0]] * len(kept) and edited == [2.0]
+
+
 def test_follow_into_index(spark, tmp_path, inbox):
     chunks = articles.chunks_table(spark, str(tmp_path / "chunks"))
     index = articles.index_table(spark, str(tmp_path / "index"))
@@ -142,6 +174,22 @@ def test_follow_ticks(spark, tmp_path, inbox):
     ]
 
 
+def test_a_batch_of_ticks_opens_only_its_own_months(spark, tmp_path, inbox):
+    def deliveries():
+        yield [(1, "A", datetime(2014, 1, 2), 10.0, 3), (2, "A", NOON, 20.0, 1)]
+        (old_file,) = tmp_path.glob("trades/*/trade_month=2014-01-01/*.parquet")
+        old_file.write_bytes(b"spoilt on purpose")
+        yield [(3, "A", NOON, 21.0, 1)]
+
+    bars = market.bars_table(spark, str(tmp_path / "bars"))
+    received = market.trades_table(spark, str(tmp_path / "trades"))
+    for number, rows in enumerate(deliveries()):
+        pq.write_table(arrow_table(schemas.PRICE_TICK, rows), inbox.folder / f"{number}.parquet")
+        ticks = stream_parquet(spark, str(inbox.folder), schemas.PRICE_TICK)
+        market.follow_ticks(ticks, bars, received, str(inbox.checkpoint))
+    assert values(bars.read(), "close", "tick_count") == [(10.0, 1), (21.0, 2)]
+
+
 def test_follow_quotes(spark, tmp_path, inbox):
     def quote(number, symbol, body):
         return number, "quote", symbol, NOON + timedelta(days=number), body
