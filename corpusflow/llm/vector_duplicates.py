@@ -1,9 +1,13 @@
 """Near-duplicate embeddings: vectors meet in the cap filters that they pass and are verified there.
 
+Crowds of near copies are first gathered into *balls*. Vectors within half the threshold's angle of
+one centre are all linked, so only pairs from different balls need comparing.
+
 A filter's vectors are compared in tiles of bounded size, and a pair counts only in the first filter
 that it shares. Only numbers of links and a spanning forest leave a tile, never the pairs.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -54,24 +58,25 @@ def vector_duplicates(
     postings = materialize(
         distinct.withColumn("filters", passed).select("node", F.explode("filters").alias("filter"))
     )
-    tiles = _tiles(distinct, postings, tile).repartition("tile").sortWithinPartitions("tile")
+    nodes = materialize(_with_balls(distinct, postings, threshold))
+    tiles = _tiles(nodes, postings, tile).repartition("tile").sortWithinPartitions("tile")
     verify = partial(_verify, threshold=threshold)
-    found = materialize(tiles.mapInArrow(verify, "node long, links long, root long"))
+    found = materialize(tiles.mapInArrow(verify, "node long, links long, a long, b long"))
 
-    labels = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    nodes = (
-        distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(labels, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
+    balls = (
+        nodes.groupBy("ball")
+        .agg(F.sum("copies").alias("members"), F.min("id").alias("id"))
+        .join(connected_components(found["a", "b"]).toDF("ball", "component"), "ball", "left")
+        .withColumn("component", F.coalesce("component", "ball"))
     )
-    least = nodes.groupBy("component").agg(F.min("id").alias("least"))
-    links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    least = balls.groupBy("component").agg(F.min("id").alias("least"))
+    links = F.zeroifnull("links") + F.col("members") - 1
     results = materialize(
-        join_on_number(nodes, least, "component").select(
-            "key", F.struct(links.alias("links"), "least").alias("result")
-        )
+        join_on_number(nodes, join_on_number(balls, least, "component"), "ball")
+        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .select("key", F.struct(links.alias("links"), "least").alias("result"))
     )
-    discard(distinct, postings, found)
+    discard(distinct, postings, nodes, found)
 
     rows, result = with_result(rows, key, results)
     component = F.coalesce(F.col(result)["least"], F.col(vec_id))
@@ -93,11 +98,10 @@ def _filters(vectors: int, threshold: float, recall: float) -> ColumnFunction:
     designs: dict[int, CapFilters] = {}
 
     def decode(lists: pa.Array) -> pa.Array:
-        lengths, found = lists.value_lengths().to_numpy(), []
-        for length in np.unique(lengths).tolist():
+        found = []
+        for length, chosen in _by_length(lists).items():
             if length not in designs:
                 designs[length] = CapFilters.design(vectors, length, threshold, recall)
-            chosen = np.flatnonzero(lengths == length)
             rows, names = designs[length].decode(_units(lists.take(chosen)))
             found.append((chosen[rows], names))
         rows, names = map(np.concatenate, zip(*found))
@@ -107,40 +111,79 @@ def _filters(vectors: int, threshold: float, recall: float) -> ColumnFunction:
     return batched_udf(decode, "array<long>", max_bytes=1 << 18)
 
 
+def _by_length(lists: pa.ListArray) -> dict[int, np.ndarray]:
+    lengths = lists.value_lengths().to_numpy()
+    return {length: np.flatnonzero(lengths == length) for length in np.unique(lengths).tolist()}
+
+
 def _units(lists: pa.ListArray) -> np.ndarray:
     return unit(lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1))
 
 
-def _tiles(distinct: DataFrame, postings: DataFrame, tile: int) -> DataFrame:
+def _with_balls(distinct: DataFrame, postings: DataFrame, threshold: float) -> DataFrame:
+    """Add each vector's ``ball``. It tries one centre, a random vector of its fullest filter."""
+    leader = F.min_by("node", F.xxhash64("node")).alias("centre")
+    filters = postings.groupBy("filter").agg(F.count("*").alias("size"), leader).where("size > 1")
+    fullest = F.max(F.struct("size", "centre"))["centre"].alias("centre")
+    centres = join_on_number(postings, filters, "filter").groupBy("node").agg(fullest)
+    middles = distinct.select(F.col("node").alias("centre"), F.col("vector").alias("middle"))
+    # The margin keeps rounding from linking a pair just below the threshold.
+    least_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
+
+    def is_inside(pairs: pa.StructArray) -> pa.Array:
+        inside = np.zeros(len(pairs), bool)
+        for chosen in _by_length(pairs.field("vector")).values():
+            vectors, middles = (_units(side.take(chosen)) for side in pairs.flatten())
+            inside[chosen] = (vectors * middles).sum(axis=1) >= least_cosine
+        return pa.array(inside)
+
+    members = (
+        join_on_number(distinct.join(centres, "node"), middles, "centre")
+        .withColumn("inside", batched_udf(is_inside, "boolean")(F.struct("vector", "middle")))
+        .where("inside")
+        .select("node", F.bitwise_not("centre").alias("ball"))
+    )
+    return distinct.join(members, "node", "left").withColumn("ball", F.coalesce("ball", "node"))
+
+
+def _tiles(nodes: DataFrame, postings: DataFrame, tile: int) -> DataFrame:
     """A row per vector and tile, with the vector's ``earlier`` filters.
 
-    Filters with one vector are dropped, and of those with the same vectors one is enough. The rest
-    are cut into slices, and a tile holds one slice or two.
+    Filters with one ball are dropped, and of those with the same vectors one is enough. The rest
+    are cut into slices, and a tile holds one slice or two. The ``inner`` slices hold a filter's
+    largest ball, and meet only the ``outer`` ones.
     """
-    members = F.bit_xor(F.xxhash64("node")).alias("members")
+    size, inner = F.sum("size"), F.max("size")
     useful = (
-        postings.groupBy("filter")
-        .agg(F.count("*").alias("size"), members)
-        .where("size > 1")
-        .groupBy("size", "members")
+        postings.join(nodes["node", "ball"], "node")
+        .groupBy("filter", "ball")
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
+        .groupBy("filter")
+        .agg(
+            F.bit_xor("members").alias("members"),
+            F.max(F.struct("size", "ball"))["ball"].alias("largest"),
+            F.ceil(inner / tile).alias("inner"),
+            F.ceil((size - inner) / tile).alias("outer"),
+        )
+        .where("outer > 0")
+        .groupBy("members", "largest", "inner", "outer")
         .agg(F.min("filter").alias("filter"))
-        .select("filter", F.ceil(F.col("size") / tile).alias("slices"))
-    )
-    listed = (
-        join_on_number(postings, useful, "filter")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("filter", "slices"))).alias("filters"))
     )
-    own = F.pmod(F.xxhash64("node"), F.col("at.slices"))
+    layouts = F.collect_list(F.struct("filter", "largest", "inner", "outer"))
+    listed = join_on_number(postings, useful, "filter").groupBy("node")
+    is_inner, draw = F.col("ball") == F.col("at.largest"), F.xxhash64("node")
+    own = F.when(is_inner, -1 - F.pmod(draw, "at.inner")).otherwise(F.pmod(draw, "at.outer"))
+    others = F.sequence(F.when(is_inner, 0).otherwise(-F.col("at.inner")), F.col("at.outer") - 1)
     return (
-        distinct.join(listed, "node")
+        nodes.join(listed.agg(F.sort_array(layouts).alias("filters")), "node")
         .select("*", F.posexplode("filters").alias("place", "at"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("at.slices") - 1)))
+        .withColumn("other", F.explode(others))
         .select(
             F.xxhash64("at.filter", F.least(own, "other"), F.greatest(own, "other")).alias("tile"),
             F.signum(own - F.col("other")).cast("int").alias("side"),
             F.slice("filters.filter", 1, F.col("place")).alias("earlier"),
             "node",
+            "ball",
             "copies",
             "vector",
         )
@@ -148,20 +191,22 @@ def _tiles(distinct: DataFrame, postings: DataFrame, tile: int) -> DataFrame:
 
 
 def _verify(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Per vector and tile, its new ``links`` there and a ``root`` that they connect it to."""
+    """Per vector and tile, its new ``links``, its ball ``a`` and a ball ``b`` that they reach."""
     for rows in whole_groups(batches, "tile"):
-        tiles, sides, nodes, copies = (
-            rows[name].to_numpy() for name in ("tile", "side", "node", "copies")
+        tiles, sides, balls, copies = (
+            rows[name].to_numpy() for name in ("tile", "side", "ball", "copies")
         )
-        links, roots = np.zeros(len(rows), np.int64), nodes.copy()
+        links, roots = np.zeros(len(rows), np.int64), balls.copy()
         for start, end in pairwise([0, *np.flatnonzero(tiles[1:] != tiles[:-1]) + 1, len(rows)]):
-            units, side = _units(rows["vector"][start:end]), sides[start:end]
-            linked = np.triu(units @ units.T >= threshold, 1) & (side[:, None] == -side)
-            if linked.any():
+            units = _units(rows["vector"][start:end])
+            side, ball = sides[start:end], balls[start:end]
+            due = (side[:, None] == -side) & (ball[:, None] < ball)
+            if (linked := due & (units @ units.T >= threshold)).any():
                 linked = (linked | linked.T) & ~_met_before(rows["earlier"][start:end])
                 links[start:end] = linked @ copies[start:end]
-                roots[start:end] = nodes[start:end][_roots(linked)]
-        yield pa.record_batch({"node": nodes, "links": links, "root": roots}).filter(links > 0)
+                roots[start:end] = ball[_roots(linked)]
+        found = {"node": rows["node"], "links": links, "a": balls, "b": roots}
+        yield pa.record_batch(found).filter(links > 0)
 
 
 def _met_before(earlier: pa.ListArray) -> np.ndarray:

@@ -3,11 +3,12 @@ import math
 import numpy as np
 import pytest
 
+from corpusflow.llm import vector_duplicates as operator
 from corpusflow.llm.cap_filters import CapFilters, unit
 from corpusflow.llm.queries import embedding_classes
 from corpusflow.llm.vector_duplicates import vector_duplicates
 from tests.llm.corpora import least_reachable, passed_through, with_clashes
-from tests.support import assert_same_rows, frame, without
+from tests.support import assert_same_rows, frame, values, without
 
 
 def turned(units: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
@@ -80,6 +81,24 @@ def test_crowds_chains_and_odd_rows(spark):
     assert_matches_brute_force(spark, rows, tile=50)
 
 
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    tiled, lay_out = [], operator._tiles
+
+    def counting(*arguments):
+        tiled.append(lay_out(*arguments).count())
+        return lay_out(*arguments)
+
+    monkeypatch.setattr(operator, "_tiles", counting)
+    rng = np.random.default_rng(4)
+    others = unit(rng.standard_normal((2000, 64)))
+    crowd = turned(np.repeat(others[:1], 5000, axis=0), 0.998, rng)
+    rows = enumerate(np.vstack([others, crowd]).tolist())
+    found = vector_duplicates(frame(spark, "vec_id long, embedding array<double>", rows))
+    classes = values(found.groupBy("n_links", "kept").count(), "n_links", "kept", "count")
+    assert classes == [(0, True, 1999), (5000, False, 5000), (5000, True, 1)]
+    assert tiled[0] < 3 * 7000
+
+
 def test_empty_table(spark):
     assert_matches_brute_force(spark, [])
 
