@@ -9,7 +9,7 @@ from corpusflow.llm.near_duplicates import (
 )
 from corpusflow.llm.queries import shingle_classes
 from tests.llm.corpora import ODD_ROWS, documents, edited, least_reachable, passed_through, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, pick
 
 
 def brute_force(rows: list[tuple], words: int, percent: int) -> list[dict]:
@@ -79,7 +79,7 @@ def test_empty_table(spark):
 def test_report_on_the_sample(spark, sample):
     rows = [(doc["doc_id"], doc["text"]) for doc in sample.rows("documents")]
     expected = [
-        {"doc_id": row["doc_id"], "n_shingles": row["set_size"], "component_id": row["component_id"]}
+        {**pick(row, "doc_id component_id"), "n_shingles": row["set_size"]}
         for row in brute_force(rows, 4, 85)
     ]
     assert_same_rows(shingle_classes(spark, sample.dir), expected)

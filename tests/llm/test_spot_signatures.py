@@ -45,8 +45,8 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, sample, spec):
     )
     expected = []
     for a, b in pairs:
-        near = jaccard(chains(a, spec), chains(b, spec))
-        expected.append({"a": a, "b": b, "size": len(chains(a, spec)), "near": near * (near >= 0.2)})
+        near = jaccard(own := chains(a, spec), chains(b, spec))
+        expected.append({"a": a, "b": b, "size": len(own), "near": near * (near >= 0.2)})
     assert_same_rows(result, expected)
 
 
