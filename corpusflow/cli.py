@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corpusflow.jobs.dumps import DumpJob, index_dumps
 from corpusflow.operators.profiles import STAGES
-from corpusflow.plans import articles, companies, feeds, stocks, vectors, web
+from corpusflow.plans import articles, companies, feeds, lookups, stocks, vectors, web
 from corpusflow.session import session_builder
 from corpusflow.sources.catalog import Warehouse
 
@@ -19,7 +19,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def available_queries() -> dict[str, Query]:
     """The ready-made queries of ``corpusflow.plans``, by name."""
-    return public_functions(articles, feeds, vectors, web, companies, stocks)
+    return public_functions(articles, feeds, vectors, web, companies, stocks, lookups)
 
 
 def public_functions(*modules: ModuleType) -> dict[str, Query]:

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,16 +61,13 @@ class DumpJob:
         """Process the unfinished dumps, oldest first. Table names show each write as it ends."""
         self.warehouse.ensure_table("articles", schemas.ARTICLE_SNAPSHOT)
         self.warehouse.ensure_table("malformed_records", schemas.MALFORMED_RECORD)
-        tables = {
-            "articles_latest": self.latest.table,
-            "article_changes": self.latest.feed,
-            "articles_cleaned": self.cleaned,
-            "chunks": self.chunks,
-            "chunk_index": self.index,
-            "stage_counts": self.counts,
-        }
-        for name, table in tables.items():
-            self.warehouse.publish(name, table)
+        self.warehouse.publish("articles_latest", self.latest.table, self.latest.adopt)
+        self.warehouse.publish("article_changes", self.latest.feed)
+        self.warehouse.publish("stage_counts", self.counts)
+        derived = {"articles_cleaned": self.cleaned, "chunks": self.chunks}
+        for name, table in derived.items():
+            self.warehouse.publish(name, table, partial(streams.adopt, table))
+        self.warehouse.publish("chunk_index", self.index)
 
         finished = set(map(date.fromisoformat, self.counts.labels()))
         dumps = list_dumps(self.warehouse.spark, dump_location)

@@ -1,6 +1,7 @@
 """The table of latest articles, which follows full snapshots and records what changed."""
 
 import logging
+from collections.abc import Iterator
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,12 @@ from corpusflow.sources.tables import Table
 log = logging.getLogger(__name__)
 
 
+def each_snapshot(snapshots: DataFrame) -> Iterator[tuple[DataFrame, date]]:
+    """The rows of each ``dump_date`` with that date, oldest first."""
+    for (taken_on,) in sorted(snapshots.select("dump_date").distinct().collect()):
+        yield snapshots.where(F.col("dump_date") == taken_on), taken_on
+
+
 class LatestArticles:
     """``articles_latest`` and its feed ``article_changes``, under one location.
 
@@ -60,10 +67,14 @@ class LatestArticles:
         log.info("The snapshot of %s made %d changes", taken_on, recorded)
         return recorded
 
+    def adopt(self, articles: DataFrame) -> int:
+        """Take over an existing table as a first commit, before any snapshot."""
+        return self.merge(articles, date(1970, 1, 1))
+
     def merge_all(self, snapshots: DataFrame) -> None:
         """Merge the snapshot of each ``dump_date``, oldest first."""
-        for (taken_on,) in sorted(snapshots.select("dump_date").distinct().collect()):
-            self.merge(snapshots.where(F.col("dump_date") == taken_on), taken_on)
+        for snapshot, taken_on in each_snapshot(snapshots):
+            self.merge(snapshot, taken_on)
 
     def _apply_recorded_commits(self) -> None:
         applied = max(map(int, self.table.labels()), default=0)

@@ -5,13 +5,15 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.functions.text import terms
+from corpusflow.functions.text import terms, terms_sql
 from corpusflow.models.topics import TopicModel
 from corpusflow.operators.requests import SEARCH_DEFAULTS, with_defaults
 from corpusflow.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
+MIN_TOPIC_CONFIDENCE = 0.9
+
 
 def classify_pages(documents: DataFrame, model: TopicModel) -> tuple[DataFrame, float | None]:
     """Train and store ``model`` on the labelled pages and predict a topic for every page.
@@ -29,22 +31,26 @@ def classify_pages(documents: DataFrame, model: TopicModel) -> tuple[DataFrame,
     return predictions, measured["accuracy"]
 
 
+def guessed_depth_sql(query: str, long_query_terms: int = 4) -> str:
+    """``advanced`` for questions, quotations and long queries, which seek a particular passage."""
+    is_specific = f"{query} RLIKE '[?\"]' OR size({terms_sql(query)}) >= {long_query_terms}"
+    return f"if({is_specific}, 'advanced', NULL)"
+
+
 def choose_search_parameters(
-    requests: DataFrame, model: TopicModel, min_confidence: float = 0.9, long_query_terms: int = 4
+    requests: DataFrame, model: TopicModel, min_confidence: float = MIN_TOPIC_CONFIDENCE
 ) -> DataFrame:
     """Fill in the ``topic`` and ``search_depth`` that a request leaves open, from its wording.
 
     The topic is the model's guess if it is confident enough, since a wrong one hides good pages.
-    Questions, quotations and long queries look for a particular passage and get the advanced depth.
     """
     worded = with_defaults(requests, {"topic": None, "search_depth": None})
     worded = worded.withColumn("terms", terms("search_query"))
     guessed_topic = F.when(F.col("confidence") >= min_confidence, F.col("predicted_topic"))
-    is_specific = F.col("search_query").rlike('[?"]') | (F.size("terms") >= long_query_terms)
     chosen = worded.join(model.predict(worded, "request_id"), "request_id").withColumns(
         {
             "topic": F.coalesce("topic", guessed_topic),
-            "search_depth": F.coalesce("search_depth", F.when(is_specific, "advanced")),
+            "search_depth": F.coalesce("search_depth", F.expr(guessed_depth_sql("search_query"))),
         }
     )
     return with_defaults(chosen, SEARCH_DEFAULTS).drop("terms", "predicted_topic", "confidence")

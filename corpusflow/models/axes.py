@@ -25,21 +25,20 @@ from corpusflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+LISTINGS = "array<struct<axis: int, weight: float>>"
+COORDINATE_SUMS = "i long, n double, x double, xx double"
+
 # Coordinate i, counted from 1, has the axes i and -i.
 _OWN_AXES = "array_remove(transform(vector, (x, i) -> CAST(sign(x) AS INT) * (i + 1)), 0)"
 
 
 class AxisIndex:
-    """Lists by axis over ``vectors``, stored at a path. Columns are named as for ``nearest``.
-
-    A search compares ``shortlist`` vectors in full for each hit that it returns.
-    """
+    """Lists by axis over ``vectors``, stored at a path. Columns are named as for ``nearest``."""
 
-    def __init__(self, vectors: DataFrame, path: str, shortlist: int = 20):
+    def __init__(self, vectors: DataFrame, path: str):
         schema = f"axis int, candidate_id {dict(vectors.dtypes)['candidate_id']}, weight float"
         self.entries = Table(vectors.sparkSession, path, schema)
         self.vectors = vectors
-        self.shortlist = shortlist
 
     def is_ready(self) -> bool:
         """Whether the index has been stored."""
@@ -47,53 +46,67 @@ class AxisIndex:
 
     def prepare(self, vectors: DataFrame, queries: DataFrame, k: int, recall: float) -> None:
         """List each vector under as many axes as typical queries need for that share of hits."""
-        standouts = _standouts(vectors)
+        strongest = standouts(coordinate_sums(vectors))
         queries = materialize(queries)
         true_hits = nearest(queries, vectors, k).where("score > 0").join(queries, "query_id")
         sought = broadcast_if_small(true_hits.selectExpr("candidate_id", f"{_OWN_AXES} AS asked"))
         first_shared = F.array_position("axes", F.get(F.array_intersect("axes", "asked"), 0))
         (listings,) = (
             vectors.join(sought, "candidate_id")
-            .withColumn("axes", standouts(None)["axis"])
+            .withColumn("axes", strongest(None)["axis"])
             .agg(F.coalesce(F.ceil(F.percentile(first_shared, recall)), F.lit(1)))
             .first()
         )
-        listed = vectors.select("candidate_id", F.inline(standouts(listings)))
+        listed = vectors.select("candidate_id", F.inline(strongest(listings)))
         self.entries.overwrite(listed.hint("rebalance", "axis").sortWithinPartitions("axis"))
         log.info("Each vector at %s is listed under %d axes", self.entries.path, listings)
 
-    def shortlists(self, queries: DataFrame, k: int) -> DataFrame:
-        """The ``candidate_id`` of each query's most promising vectors, from its own lists alone."""
-        asked = queries.selectExpr(
-            "query_id", "vector", f"explode({_OWN_AXES}) AS axis"
-        ).selectExpr("query_id", "axis", "abs(element_at(vector, abs(axis))) AS demand")
-        axes = [axis for (axis,) in asked.select("axis").distinct().collect()]
-        partial = (
-            splittable_join(self.entries.read().where(F.col("axis").isin(axes)), asked, ["axis"])
-            .groupBy("query_id", "candidate_id")
-            .agg(F.sum(F.col("weight") * F.col("demand")).alias("score"))
-        )
-        order = [best_first(), "candidate_id"]
-        return top_per_key(partial, ["query_id"], order, k * self.shortlist).drop("score", "rank")
-
     def search(self, queries: DataFrame, k: int) -> DataFrame:
-        """Each query's ``k`` best vectors on its shortlist; if there are fewer, its best of all."""
-        queries = materialize(queries)
-        scored = (
-            self.vectors.join(broadcast_if_small(self.shortlists(queries, k)), "candidate_id")
-            .join(queries.withColumnRenamed("vector", "query"), "query_id")
-            .select("query_id", "candidate_id", cosine("query", "vector").alias("score"))
-        )
-        hits = top_per_key(scored, ["query_id"], [best_first(), "candidate_id"], k)
-        return complete_exactly(hits, queries, self.vectors, k)
+        """``search_lists`` on the stored lists."""
+        return search_lists(self.entries.read(), self.vectors, queries, k)
+
+
+def search_lists(
+    entries: DataFrame, vectors: DataFrame, queries: DataFrame, k: int, per_hit: int = 20
+) -> DataFrame:
+    """Each query's ``k`` best of ``k * per_hit`` promising vectors; if there are fewer, of all."""
+    queries = materialize(queries)
+    scored = (
+        vectors.join(broadcast_if_small(shortlists(entries, queries, k * per_hit)), "candidate_id")
+        .join(queries.withColumnRenamed("vector", "query"), "query_id")
+        .select("query_id", "candidate_id", cosine("query", "vector").alias("score"))
+    )
+    hits = top_per_key(scored, ["query_id"], [best_first(), "candidate_id"], k)
+    return complete_exactly(hits, queries, vectors, k)
+
+
+def shortlists(entries: DataFrame, queries: DataFrame, length: int) -> DataFrame:
+    """The ``candidate_id`` of each query's most promising vectors, from its own lists alone."""
+    demand = F.abs(F.element_at("vector", F.abs("axis"))).alias("demand")
+    asked = queries.withColumn("axis", F.explode(F.expr(_OWN_AXES)))["query_id", "axis", demand]
+    axes = [axis for (axis,) in asked.select("axis").distinct().collect()]
+    partial = (
+        splittable_join(entries.where(F.col("axis").isin(axes)), asked, ["axis"])
+        .groupBy("query_id", "candidate_id")
+        .agg(F.sum(F.col("weight") * F.col("demand")).alias("score"))
+    )
+    best = top_per_key(partial, ["query_id"], [best_first(), "candidate_id"], length)
+    return best.select("query_id", "candidate_id")
 
 
-def _standouts(vectors: DataFrame) -> Callable[[int | None], Column]:
-    """A function from a count to a column: a vector's axes by how far it exceeds the usual."""
-    means, deviations = _coordinate_statistics(vectors)
+def standouts(sums: DataFrame) -> Callable[[int | None], Column]:
+    """A function from a count to a column: a vector's axes by how far it exceeds the usual.
+
+    What is usual follows from any number of ``coordinate_sums``.
+    """
+    totals = sums.groupBy("i").sum("n", "x", "xx").toArrow().sort_by("i")
+    _, vectors, values, squares = (column.to_numpy() for column in totals.columns)
+    # Fewer decimals keep the order of summing from breaking ties between axes.
+    means, mean_squares = np.round(values / vectors, 9), np.round(squares / vectors, 9)
+    deviations = np.sqrt(np.maximum(mean_squares - means**2, 1e-9))
 
     def first(count: int | None) -> Column:
-        @F.arrow_udf("array<struct<axis: int, weight: float>>")
+        @F.arrow_udf(LISTINGS)
         def rank_axes(batch: pa.Array) -> pa.Array:
             excess = unit_rows(to_matrix(batch)) - means
             order = np.argsort(-np.abs(excess) / deviations, axis=1, kind="stable")[:, :count]
@@ -109,8 +122,8 @@ def _standouts(vectors: DataFrame) -> Callable[[int | None], Column]:
     return first
 
 
-def _coordinate_statistics(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and standard deviation of each coordinate of the vectors at unit length."""
+def coordinate_sums(vectors: DataFrame) -> DataFrame:
+    """The count, sum and sum of squares of each coordinate of the vectors at unit length."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,11 +131,5 @@ def _coordinate_statistics(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             sums = [(units**power).sum(axis=0) for power in (0, 1, 2)]
             yield pa.record_batch([np.arange(units.shape[1]), *sums], ["i", "n", "x", "xx"])
 
-    partials = vectors.select("vector").mapInArrow(
-        partial_sums, "i long, n double, x double, xx double"
-    )
-    totals = partials.groupBy("i").sum("n", "x", "xx").toArrow().sort_by("i")
-    _, count, sums, squares = (column.to_numpy() for column in totals.columns)
-    # Fewer decimals keep the order of summing from breaking ties between axes.
-    means, mean_squares = np.round(sums / count, 9), np.round(squares / count, 9)
-    return means, np.sqrt(np.maximum(mean_squares - means**2, 1e-9))
+    partials = vectors.select("vector").mapInArrow(partial_sums, COORDINATE_SUMS)
+    return partials.groupBy("i").sum("n", "x", "xx").toDF(*partials.columns)

@@ -49,13 +49,36 @@ class TopicModel:
         unlabelled = texts.withColumn("topic", F.lit(None).cast("string"))
         return self.predict_held_out(unlabelled, key).drop("topic")
 
+    def guess_sql(self, counts: str, terms: str, min_confidence: float) -> str:
+        """A query for the topic that ``predict`` gives some terms, null if it is less confident.
+
+        ``counts`` names a table with the model's rows.
+        """
+        cost_of_use = f"ln(topic_uses / {_SMOOTHING}D + {self._vocabulary_size()})"
+        return f"""
+            WITH sums AS (
+              SELECT topic, count_if(topic IS NULL) AS known_uses,
+                     sum(if(term = '{_ANY_TERM}', 0, log1p(uses / {_SMOOTHING}D))) AS gain,
+                     max(if(term = '{_ANY_TERM}', texts, NULL)) AS topic_texts,
+                     max(if(term = '{_ANY_TERM}', uses, NULL)) AS topic_uses
+              FROM (
+                SELECT explode(array_append(terms, '{_ANY_TERM}')) term FROM (SELECT {terms} terms)
+              ) JOIN {counts} USING (term) GROUP BY topic
+            ),
+            scores AS (
+              SELECT topic, ln(topic_texts) + gain
+                     - zeroifnull(sum(known_uses) OVER () * {cost_of_use}) AS score
+              FROM sums
+            )
+            SELECT if(1 / sum(exp(score - best)) >= {min_confidence}, max_by(topic, score), NULL)
+            FROM (SELECT *, max(score) OVER () AS best FROM scores)"""
+
     def predict_held_out(self, texts: DataFrame, key: str) -> DataFrame:
         """Classify the training texts, each as if the model had been trained without it.
 
         Both results are null only if that leaves nothing to learn from.
         """
         model = self.counts.read().withColumnRenamed("topic", "candidate")
-        vocabulary_size = model.where(F.isnull("candidate")).count()
         counts = (
             texts.select(key, "topic", F.explode("terms").alias("term"))
             .groupBy(key, "topic", "term")
@@ -80,7 +103,7 @@ class TopicModel:
         )
 
         text = Window.partitionBy(key)
-        known_terms = vocabulary_size - F.sum("unknown_terms").over(text)
+        known_terms = self._vocabulary_size() - F.sum("unknown_terms").over(text)
         cost_of_use = F.log(F.col("topic_uses") / _SMOOTHING + known_terms)
         cost = F.zeroifnull(F.sum("known_uses").over(text) * cost_of_use)
         ranking = F.struct(F.round("score", 9), "candidate")
@@ -95,3 +118,6 @@ class TopicModel:
             )
         )
         return texts.select(key, "topic").join(best, key, "left")
+
+    def _vocabulary_size(self) -> int:
+        return self.counts.read().where(F.isnull("topic")).count()

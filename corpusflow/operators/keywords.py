@@ -8,6 +8,7 @@ Flood, 1995). The hits are exactly those of scoring every document.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,20 +21,29 @@ from corpusflow.operators.sizing import broadcast_if_small
 from corpusflow.sources.catalog import Warehouse
 from corpusflow.sources.scratch import materialize, materialize_measured
 
-# Stored postings are sorted by a hash of the term with this many values, which a scan can skip by.
 _SHARDS = 1 << 16
 _BEST_OF_TERM = 100
 # Scores that differ by less may tie once they are rounded.
 _ROUNDING = 2 * 10**-SCORE_DECIMALS
 
 
-@dataclass(frozen=True)
-class KeywordIndex:
-    """Documents that were split into ``terms`` once, with the totals that BM25 needs.
+class Index(Protocol):
+    """Searchable documents, which ``columns`` identify.
 
-    ``columns`` identify a document. The first names its source, which scores as its best document.
+    The first column names a document's source, which scores as its best document.
     """
 
+    documents: DataFrame
+    columns: Sequence[str]
+
+    def postings(self, asked: DataFrame) -> DataFrame:
+        """The ``columns``, ``term`` and BM25 ``weight`` of each ``asked`` term in each document."""
+
+
+@dataclass(frozen=True)
+class KeywordIndex:
+    """Documents that were split into ``terms`` once, with the totals that BM25 needs."""
+
     documents: DataFrame
     columns: Sequence[str]
     size: int
@@ -51,7 +61,7 @@ class KeywordIndex:
 
     def store(self, warehouse: Warehouse, name: str) -> "StoredKeywordIndex":
         """Keep the documents and all postings in tables, for any number of later searches."""
-        sharded = self.postings().withColumn("shard", _shard())
+        sharded = self.postings().withColumn("shard", term_shard())
         warehouse.overwrite_table(name, self.documents.drop("terms"))
         warehouse.overwrite_table(f"{name}_postings", sharded.sortWithinPartitions("shard", "term"))
         return StoredKeywordIndex(warehouse, name)
@@ -63,10 +73,8 @@ class KeywordIndex:
         if asked is not None:
             uses = uses.join(broadcast_if_small(asked), "term", "left_semi")
         counts = materialize(uses.groupBy(*uses.columns).count())
-        holders = counts.groupBy("term").agg(F.count("*").alias("holders"))
-        totals = (f"{self.size}L", f"{self.mean_length!r}D")
-        weight = F.expr(bm25.weight_sql("count", "length", "holders", *totals)).alias("weight")
-        return splittable_join(counts, holders, ["term"]).select(*self.columns, "term", weight)
+        weighted = with_weights(counts, self.size, self.mean_length)
+        return weighted.select(*self.columns, "term", "weight")
 
 
 class StoredKeywordIndex:
@@ -79,12 +87,25 @@ class StoredKeywordIndex:
 
     def postings(self, asked: DataFrame) -> DataFrame:
         """The BM25 ``weight`` of each ``asked`` term in each document."""
-        shards = [shard for (shard,) in asked.select(_shard()).distinct().collect()]
-        nearby = self._postings.where(F.col("shard").isin(shards)).drop("shard")
-        return splittable_join(nearby, asked, ["term"], "left_semi")
+        return of_terms(self._postings, asked).drop("shard")
+
+
+def term_shard() -> Column:
+    """The ``shard`` of a ``term``, by which stored postings are sorted so that scans can skip."""
+    return F.pmod(F.hash("term"), F.lit(_SHARDS))
+
 
+def of_terms(stored: DataFrame, asked: DataFrame) -> DataFrame:
+    """The stored postings of the ``asked`` terms, read from their shards alone."""
+    shards = [shard for (shard,) in asked.select(term_shard()).distinct().collect()]
+    return splittable_join(stored.where(F.col("shard").isin(shards)), asked, ["term"], "left_semi")
 
-Index = KeywordIndex | StoredKeywordIndex
+
+def with_weights(counts: DataFrame, documents: int, mean_length: float) -> DataFrame:
+    """Add ``holders`` and ``weight`` to rows of ``term``, ``count`` and document ``length``."""
+    holders = counts.groupBy("term").agg(F.count("*").alias("holders"))
+    weight = bm25.weight_sql("count", "length", "holders", f"{documents}L", f"{mean_length!r}D")
+    return splittable_join(counts, holders, ["term"]).withColumn("weight", F.expr(weight))
 
 
 def contender_scores(index: Index, searches: DataFrame, admits: Column | None = None) -> DataFrame:
@@ -140,7 +161,3 @@ def _needed_weights(
         .join(floors, "search_id", "left")
         .select(*asked.columns, "ceiling", needed.alias("needed"))
     )
-
-
-def _shard() -> Column:
-    return F.pmod(F.hash("term"), F.lit(_SHARDS))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions import bm25, html
+from corpusflow.functions.chunking import DEFAULT_SPLITTER
 from corpusflow.functions.text import term_set_sql, terms_sql
 from corpusflow.operators.chunks import chunk_text
 from corpusflow.operators.joins import only_requested, with_errors
@@ -100,6 +101,37 @@ def focused_extract(fetches: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def url_list_sql(urls: str) -> str:
+    """The distinct URLs of an argument that is either one URL or a JSON list of them."""
+    return f"array_distinct(coalesce(from_json({urls}, 'array<string>'), array({urls})))"
+
+
+def extract_url_lists(fetches: DataFrame, calls: DataFrame) -> DataFrame:
+    """A row per ``call_id`` and distinct URL among its ``urls``, by first ``position``.
+
+    With a ``query``, the content is the best passages, separated by empty lines. A URL without a
+    stored page gets an ``error`` and does not affect the others.
+    """
+    listed = F.posexplode(F.expr(url_list_sql("urls"))).alias("position", "subject")
+    requests = _with_rendering(calls.select("*", listed).drop("urls"))
+    rendered = (
+        _render(fetches, requests)
+        .select(*_RENDERING, "content", *page_media(), DEFAULT_SPLITTER("content").alias("chunks"))
+        .withColumn("chunk_terms", F.expr(chunk_terms_sql("chunks")))
+    )
+    passages = F.expr(best_passages_sql("chunks", "chunk_terms", "query", "chunks_per_source"))
+    focused = F.array_join(passages["chunk_text"], "\n\n")
+    return with_errors(requests, rendered, _RENDERING, _no_content()).select(
+        "call_id",
+        "position",
+        F.col("subject").alias("url"),
+        F.when(F.isnull("query"), F.col("content")).otherwise(focused).alias("content"),
+        F.when(F.col("include_images"), F.col("images")).alias("images"),
+        F.when(F.col("include_favicon"), F.col("favicon")).alias("favicon"),
+        "error",
+    )
+
+
 def _with_rendering(requests: DataFrame) -> DataFrame:
     choices = {"whole": F.col("extract_depth") == "advanced", "as_text": F.col("format") == "text"}
     return with_defaults(requests, EXTRACT_DEFAULTS).withColumns(choices)

@@ -7,11 +7,11 @@ Those with the same terms and topic are scored once.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.functions.text import term_set, terms
+from corpusflow.functions.text import replace_sql, term_set, term_set_sql, terms_sql
 from corpusflow.operators.chunks import chunk_text
 from corpusflow.operators.joins import splittable_join
 from corpusflow.operators.keywords import Index, KeywordIndex, contender_scores
-from corpusflow.operators.ranking import SCORE_DECIMALS, best_first, top_per_key, top_up_to
+from corpusflow.operators.ranking import SCORE_DECIMALS, best_first, top_up_to
 from corpusflow.operators.requests import SEARCH_DEFAULTS, with_defaults
 from corpusflow.operators.sizing import broadcast_if_small
 from corpusflow.operators.web_pages import (
@@ -125,32 +125,42 @@ def search_then_extract(fetches: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def answer_searches(passages: Index, requests: DataFrame, sentences: int = 3) -> DataFrame:
+def answer_searches(passages: Index, requests: DataFrame) -> DataFrame:
     """A short ``answer`` to each request, quoted from its best passages, with its ``sources``.
 
-    The answer consists of the different sentences that hold the most query terms, better passages
-    first. It is null if nothing matches.
+    Both are null if nothing matches.
     """
-    asked = requests.select("request_id", term_set("search_query").alias("query_terms"))
-    split = F.posexplode(F.split(F.regexp_replace("chunk_text", r"^\. ", ""), r"(?<=[.!?]) "))
-    candidates = (
-        search_passages(passages, requests)
-        .select("request_id", "rank", "chunk_rank", "url", split.alias("place", "sentence"))
-        .join(asked, "request_id")
-        .withColumn("words", terms("sentence"))
-        .withColumn("coverage", F.size(F.array_intersect("words", "query_terms")))
-        .where("coverage > 0")
-        .groupBy("request_id", "words", "coverage")
-        .agg(F.min(F.struct("rank", "chunk_rank", "place", "url", "sentence")).alias("found"))
-    )
-    chosen = top_per_key(candidates, ["request_id"], [F.desc("coverage"), "found"], sentences)
-    quoted = F.regexp_replace("found.sentence", r"(?<![.!?])\z", ".").alias("sentence")
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "found.url", quoted)))
-    answers = chosen.groupBy("request_id").agg(
-        F.array_join(in_order["sentence"], " ").alias("answer"),
-        F.array_distinct(in_order["url"]).alias("sources"),
+    passage = F.struct("rank", "chunk_rank", "url", "chunk_text")
+    found = search_passages(passages, requests).groupBy("request_id")
+    quoted = F.when(F.size("quotations") > 0, F.col("quotations"))
+    return (
+        requests.join(found.agg(F.collect_list(passage).alias("passages")), "request_id", "left")
+        .withColumn("quotations", F.expr(quotations_sql("sort_array(passages)", "search_query")))
+        .select(
+            "request_id",
+            "search_query",
+            F.array_join(quoted["sentence"], " ").alias("answer"),
+            F.array_distinct(quoted["url"]).alias("sources"),
+        )
     )
-    return requests.select("request_id", "search_query").join(answers, "request_id", "left")
+
+
+def quotations_sql(passages: str, query: str, sentences: int = 3) -> str:
+    """The ``sentence`` and ``url`` of the different sentences that hold the most query terms.
+
+    ``passages`` lists ``url`` and ``chunk_text``, best first, which also decides ties.
+    """
+    text = replace_sql("passage.chunk_text", r"^\. ", "")
+    cut = f"""flatten(transform({passages}, passage ->
+        transform(split({text}, '(?<=[.!?]) '), part -> named_struct(
+            'words', {terms_sql("part")}, 'url', passage.url,
+            'sentence', {replace_sql("part", r"(?<![.!?])\z", ".")}))))"""
+    ranked = f"""filter(sort_array(transform({cut}, (quote, turn) -> named_struct(
+        'shortfall', -size(array_intersect(quote.words, {term_set_sql(query)})),
+        'turn', turn, 'quote', quote))), entry -> entry.shortfall < 0).quote"""
+    return f"""transform(array({ranked}), quotes -> transform(
+        slice(array_distinct(quotes.words), 1, {sentences}),
+        wording -> quotes[CAST(array_position(quotes.words, wording) AS INT) - 1]))[0]"""
 
 
 def _prepare(requests: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Queries over the company registry."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from corpusflow.operators import registry, responses
 from corpusflow.operators.paging import all_pages
@@ -9,6 +8,7 @@ from corpusflow.operators.registry import COMPANY_COLUMNS, FILINGS
 from corpusflow.sources.datasets import read_dataset, read_datasets, read_lookups, read_searches
 from corpusflow.sources.scratch import materialize
 from corpusflow.sql import register_registry_functions
+from corpusflow.sql.calls import registry_answers
 
 _REGISTRY = ("companies", "officers", "filings")
 
@@ -85,31 +85,4 @@ def parse_company_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_registry_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged registry call by calling the SQL functions on the logs."""
     register_registry_functions(*read_datasets(spark, data_dir, *_REGISTRY))
-    answers = spark.sql(
-        """
-        SELECT tool, request_id, search_companies(search_query, items_per_page, start_index) result
-        FROM {searches}
-        UNION ALL
-        SELECT tool, request_id, get_company_profile(subject)
-        FROM {lookups} WHERE tool = 'get_company_profile'
-        UNION ALL
-        SELECT tool, request_id, get_company_officers(subject, items_per_page, start_index)
-        FROM {lookups} WHERE tool = 'get_company_officers'
-        UNION ALL
-        SELECT tool, request_id, get_filing_history(subject, items_per_page, start_index)
-        FROM {lookups} WHERE tool = 'get_filing_history'
-        """,
-        searches=read_searches(spark, data_dir, "search_companies"),
-        lookups=read_dataset(spark, data_dir, "lookup_requests"),
-    )
-    item = "struct<company_number: string, appointment_id: string, filing_id: string>"
-    schema = f"company_number string, items array<{item}>, total_results bigint, error string"
-    ids = "transform(content.items, i -> coalesce(i.company_number, i.appointment_id, i.filing_id))"
-    return answers.withColumn("content", F.from_json("result", schema)).selectExpr(
-        "tool",
-        "request_id",
-        f"coalesce(content.company_number, array_join({ids}, ',')) AS item_ids",
-        "if(content.company_number IS NULL, content.total_results, 1) AS total_results",
-        "content.error",
-        "result",
-    )
+    return registry_answers(*read_datasets(spark, data_dir, "search_requests", "lookup_requests"))

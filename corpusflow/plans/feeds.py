@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow import schemas
-from corpusflow.jobs.latest import LatestArticles
+from corpusflow.jobs.latest import LatestArticles, each_snapshot
+from corpusflow.jobs.named_tables import NamedTables, describe_tables
 from corpusflow.operators import changes, chunks, cleaning, profiles
 from corpusflow.operators.changes import VERSION
+from corpusflow.sources.catalog import Warehouse
 from corpusflow.sources.datasets import read_dataset
 from corpusflow.sources.feed import ChangeFeed
 from corpusflow.sources.scratch import scratch_path
@@ -28,6 +30,17 @@ def latest_corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.corpus_stats(sync_snapshot(spark, data_dir))
 
 
+def maintain_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every snapshot into four named tables, and report what a new session then reads."""
+    tables = NamedTables(Warehouse.temporary(spark))
+    reports = Table(spark, scratch_path(spark, "reports"), schemas.TABLE_REPORT)
+    for snapshot, taken_on in each_snapshot(read_dataset(spark, data_dir, "article_snapshots")):
+        tables.load(snapshot, taken_on)
+        seen = describe_tables(spark.newSession(), tables.warehouse.schema)
+        reports.append(seen.withColumn("dump_date", F.lit(taken_on)), taken_on.isoformat())
+    return reports.read()
+
+
 def read_changes(spark: SparkSession, data_dir: str, starting_version: int = 0) -> DataFrame:
     """Store the exported changes as a feed and catch up on it from a version on."""
     feed = ChangeFeed(spark, scratch_path(spark, "feed"))

@@ -7,6 +7,7 @@ from corpusflow.operators import fundamentals, market, prices, responses
 from corpusflow.sources.catalog import Warehouse
 from corpusflow.sources.datasets import read_dataset, read_datasets, read_lookups
 from corpusflow.sql import register_market_functions
+from corpusflow.sql.calls import market_answers
 
 _MARKET = ("api_responses", "price_ticks", "symbol_facts")
 
@@ -96,36 +97,4 @@ def response_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_market_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged market call by calling the SQL functions on the log."""
     register_market_functions(*read_datasets(spark, data_dir, *_MARKET))
-    answers = spark.sql(
-        """
-        SELECT request_id, tool, get_stock_info(subject) AS result
-        FROM {lookups} WHERE tool = 'get_stock_info'
-        UNION ALL
-        SELECT request_id, tool, get_stock_history(subject, period, interval_val)
-        FROM {lookups} WHERE tool = 'get_stock_history'
-        UNION ALL
-        SELECT request_id, tool, get_financials(subject, statement_type)
-        FROM {lookups} WHERE tool = 'get_financials'
-        UNION ALL
-        SELECT request_id, tool, get_recommendations(subject)
-        FROM {lookups} WHERE tool = 'get_recommendations'
-        UNION ALL
-        SELECT request_id, tool, get_dividends(subject)
-        FROM {lookups} WHERE tool = 'get_dividends'
-        """,
-        lookups=read_dataset(spark, data_dir, "lookup_requests"),
-    )
-    record_count = """CASE
-        WHEN error IS NOT NULL THEN 0
-        WHEN tool = 'get_stock_info' THEN 1
-        WHEN tool = 'get_stock_history' THEN json_array_length(get_json_object(result, '$.data'))
-        WHEN tool = 'get_dividends' THEN json_array_length(get_json_object(result, '$.dividends'))
-        WHEN tool = 'get_recommendations'
-            THEN json_array_length(get_json_object(result, '$.recommendations'))
-        ELSE aggregate(
-            map_values(from_json(result, 'data map<string, map<string, double>>').data),
-            0L, (cells, lines) -> cells + size(lines))
-        END"""
-    return answers.withColumn("error", F.from_json("result", "error string")["error"]).select(
-        "request_id", "tool", F.expr(record_count).alias("record_count"), "error", "result"
-    )
+    return market_answers(read_dataset(spark, data_dir, "lookup_requests"))

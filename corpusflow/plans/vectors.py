@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from corpusflow import schemas
 from corpusflow.functions.embedders import HASHING_EMBEDDER, Embedder
 from corpusflow.functions.vectors import has_direction, is_usable
+from corpusflow.jobs.evaluation import evaluate_index
 from corpusflow.jobs.index import VectorIndex, write_chunks
 from corpusflow.models.cells import CellIndex
 from corpusflow.models.term_vectors import TermVectorModel
@@ -89,6 +90,15 @@ def learned_similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _built_index(chunks, _learned_embedder(chunks)).search(_queries(spark, data_dir))
 
 
+def evaluate_search_index(
+    spark: SparkSession, data_dir: str, embedder: Embedder | None = None
+) -> DataFrame:
+    """Whether a query drawn from each chunk finds it again, by default under a learned embedder."""
+    chunks = build_chunks(spark, data_dir)
+    report, _ = evaluate_index(_built_index(chunks, embedder or _learned_embedder(chunks)))
+    return report
+
+
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other vectors of every precomputed vector."""
     vectors = read_dataset(spark, data_dir, "embeddings")
@@ -96,7 +106,7 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``vector_neighbours`` among only the vectors that share a nearby pivot; a few are missed."""
+    """``vector_neighbours`` among only the vectors in nearby cells; a few are missed."""
     vectors = read_dataset(spark, data_dir, "embeddings")
     return mutual_neighbours(vectors, "vec_id", "embedding", k=5, search=nearest_by_pivots)
 

@@ -18,10 +18,18 @@ CHUNK = (
     "revision_id bigint, timestamp string, metadata string"
 )
 INDEXED_CHUNK = f"{CHUNK}, embedding array<double>"
+CHUNK_CHANGE = (
+    "chunk_id string, _commit_version bigint, parent_id bigint, chunk_index string, "
+    "action string, chunk_text string"
+)
 
 DUMP_RECORD = "record_id bigint, dump_date date, page_xml string"
 MALFORMED_RECORD = "dump_date date, file_path string, page_xml string"
 STAGE_COUNT = "dump_date date, stage string, row_count bigint"
+TABLE_REPORT = (
+    "dump_date date, table_name string, row_count bigint, page_count bigint, text_chars bigint, "
+    "latest_edit string"
+)
 
 WEB_FETCH = "fetch_id bigint, url string, fetched_at timestamp_ntz, topic string, html string"
 

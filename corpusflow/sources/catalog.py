@@ -1,6 +1,7 @@
 """Named tables in the session catalog."""
 
 import uuid
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -80,12 +81,19 @@ class Warehouse:
             self._drop(name)
             self.spark.sql(f"ALTER TABLE {self.qualified(staged)} RENAME TO {table}")
 
-    def publish(self, name: str, table: Table) -> None:
-        """Keep a view of this name on the table's current rows, after each of its writes too."""
+    def publish(
+        self, name: str, table: Table, adopt: Callable[[DataFrame], object] | None = None
+    ) -> None:
+        """Keep a view of this name on the table's current rows, after each of its writes too.
+
+        If an ordinary table has the name, its rows are first handed to ``adopt``.
+        """
         form = self._form(name)
         if form and form["Type"] != "VIEW":
             if not self.read(name).isEmpty():
-                raise ValueError(f"{self.qualified(name)} holds rows that this job did not write")
+                if not adopt:
+                    raise ValueError(f"{self.qualified(name)} has rows that this job did not write")
+                adopt(self.read(name))
             self._drop(name)
         table.after_write = partial(self._show, name, table)
         table.after_write()

@@ -1,4 +1,4 @@
-"""The stored change feed of an article table."""
+"""The stored change feed of a table."""
 
 import uuid
 
@@ -21,8 +21,9 @@ class ChangeFeed(Table):
     for every commit would leave a long feed in a great many tiny files.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{schemas.ARTICLE_CHANGE}, {_RANGE} bigint", [_RANGE])
+    def __init__(self, spark: SparkSession, path: str, schema: str = schemas.ARTICLE_CHANGE):
+        super().__init__(spark, path, f"{schema}, {_RANGE} bigint", [_RANGE])
+        self._change_schema = schema
 
     def read(self) -> DataFrame:
         return super().read().drop(_RANGE)
@@ -37,7 +38,7 @@ class ChangeFeed(Table):
 
     def stream_changes(self, starting_version: int = 0) -> DataFrame:
         """The changes of finished writes from a version on, as a stream."""
-        reader = self.spark.readStream.schema(schemas.ARTICLE_CHANGE)
+        reader = self.spark.readStream.schema(self._change_schema)
         changes = reader.parquet(ensure_folder(self.spark, self.path), recursiveFileLookup=True)
         return changes.where(F.col(VERSION) >= starting_version)
 

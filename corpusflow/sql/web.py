@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.functions import html
 from corpusflow.functions.chunking import DEFAULT_SPLITTER
 from corpusflow.functions.documents import ordered_list_sql, struct_sql
 from corpusflow.functions.text import literal_sql, term_set_sql
@@ -15,24 +14,34 @@ from corpusflow.operators.requests import EXTRACT_DEFAULTS, SEARCH_DEFAULTS
 from corpusflow.sources.catalog import Warehouse
 from corpusflow.sources.scratch import materialize
 from corpusflow.sql.define import Namespace, or_default_sql, ranked_sql
+from corpusflow.sql.full_search import define_full_search
 
 
-def register_web_functions(fetches: DataFrame, warehouse: Warehouse | None = None) -> None:
-    """Define the web functions over a crawl in the warehouse or the session, replacing earlier ones.
+def register_web_functions(
+    fetches: DataFrame, warehouse: Warehouse | None = None, full_search: bool = False
+) -> None:
+    """Define the web functions over a crawl in the warehouse or the session, replacing old ones.
 
     - ``web_search(search_query, ...)``, with the arguments of ``SEARCH_DEFAULTS``
     - ``web_extract(urls, ...)``, with the arguments of ``EXTRACT_DEFAULTS``
+    - ``web_extract_all(urls, ...)``, which also takes a JSON list and names the ``failed`` URLs
+    - ``full_search(search_query, ...)`` if asked for, as it has to learn the crawl's topics first
 
-    Both return ``{"results": [...]}`` with one object per page.
+    All return ``{"results": [...]}`` with one object per page.
     """
-    pages = materialize(web_pages.stored_pages(fetches).select("url", "topic", "page"))
     space = Namespace(fetches.sparkSession, warehouse)
-    _define_search(space, pages.select("url", "topic", web_pages.page_text().alias("text")))
-    _define_extract(space, pages)
+    rendered = [web_pages.page_text().alias("text"), *web_pages.page_media()]
+    pages = materialize(web_pages.stored_pages(fetches).select("url", "topic", "page", *rendered))
+    documents = pages.select("url", "topic", "text")
+    media = space.table("page_media", pages.drop("topic", "page", "text"))
+    search = _define_search(space, documents)
+    _define_extraction(space, pages, media)
+    if full_search:
+        define_full_search(space, documents, search, media)
 
 
-def _define_search(space: Namespace, documents: DataFrame) -> None:
-    """One body serves both depths: at the basic depth a page is its own single passage."""
+def _define_search(space: Namespace, documents: DataFrame) -> str:
+    """Returns the query. It serves both depths: at the basic one a page is its own passage."""
     pages = web_search.index_pages(documents)
     passages = web_search.index_passages(pages.documents)
 
@@ -89,20 +98,19 @@ def _define_search(space: Namespace, documents: DataFrame) -> None:
         SELECT to_json({struct_sql(results=ordered_list_sql(result, "place"))}) FROM results"""
     comment = "The stored pages that are most relevant to a query"
     space.define("web_search", comment, ["search_query"], SEARCH_DEFAULTS, query)
+    return query
 
 
-def _define_extract(space: Namespace, pages: DataFrame) -> None:
+def _define_extraction(space: Namespace, pages: DataFrame, media: str) -> None:
     """A stored function cannot call Python, so the four renderings of a page come ready cut."""
     either = F.explode(F.array(F.lit(False), F.lit(True)))
     content = F.expr(web_pages.rendering_sql("page", "whole", "as_text")).alias("content")
-    renderings = (
+    renderings = space.table(
+        "page_renderings",
         pages.withColumn("whole", either)
         .withColumn("as_text", either)
         .select("url", "whole", "as_text", content)
-        .withColumn("chunks", DEFAULT_SPLITTER.udf()("content"))
-    )
-    media = pages.selectExpr(
-        "url", f"{html.images_sql('page')} AS images", f"{html.favicon_sql('page')} AS favicon"
+        .withColumn("chunks", DEFAULT_SPLITTER.udf()("content")),
     )
     given = partial(or_default_sql, defaults=EXTRACT_DEFAULTS)
     passages = web_pages.best_passages_sql("chunks", "chunk_terms", "focus", "passage_limit")
@@ -113,24 +121,32 @@ def _define_extract(space: Namespace, pages: DataFrame) -> None:
         images="if(with_images, images, NULL)",
         favicon="if(with_favicon, favicon, NULL)",
     )
-    query = f"""
-        WITH asked AS (
-          SELECT urls AS url, query AS focus, {given("chunks_per_source")} AS passage_limit,
-                 {given("extract_depth")} = 'advanced' AS whole,
-                 {given("format")} = 'text' AS as_text,
-                 {given("include_images")} AS with_images,
-                 {given("include_favicon")} AS with_favicon
-        ),
-        chunked AS (
-          SELECT * FROM asked
-          JOIN {space.table("page_renderings", renderings)} USING (url, whole, as_text)
-          JOIN {space.table("page_media", media)} USING (url)
-        ),
-        documents AS (
-          SELECT to_json({struct_sql(results=f"array({result})")}) AS document
-          FROM (SELECT *, {web_pages.chunk_terms_sql("chunks")} AS chunk_terms FROM chunked)
-        )
-        SELECT max(document) FROM documents"""
+
+    def query(urls: str, document: str) -> str:
+        return f"""
+            WITH asked AS (
+              SELECT {urls} AS listed, query AS focus, {given("format")} = 'text' AS as_text,
+                     {given("chunks_per_source")} AS passage_limit,
+                     {given("extract_depth")} = 'advanced' AS whole,
+                     {given("include_images")} AS with_images,
+                     {given("include_favicon")} AS with_favicon
+            ),
+            pages AS (
+              SELECT *, {web_pages.chunk_terms_sql("chunks")} AS chunk_terms
+              FROM (SELECT *, posexplode(listed) AS (position, url) FROM asked)
+              LEFT JOIN {renderings} USING (url, whole, as_text) LEFT JOIN {media} USING (url)
+            )
+            SELECT {document}
+            FROM (SELECT position, url, content IS NOT NULL found, {result} result FROM pages)"""
+
+    no_content = literal_sql(web_pages.NO_CONTENT)
+    results = ordered_list_sql("result", "position", where="found")
+    failure = struct_sql(url="url", error=f"{no_content} || url")
+    failed = ordered_list_sql(failure, "position", where="NOT found")
+    one = query("array(urls)", f"if(max(found), to_json({struct_sql(results=results)}), NULL)")
     comment = "The readable content of a stored page, or its passages that best fit a query"
-    error = f"{literal_sql(web_pages.NO_CONTENT)} || urls"
-    space.define("web_extract", comment, ["urls"], EXTRACT_DEFAULTS, query, error)
+    space.define("web_extract", comment, ["urls"], EXTRACT_DEFAULTS, one, f"{no_content} || urls")
+    document = f"to_json({struct_sql(results=results, failed=failed)})"
+    several = query(web_pages.url_list_sql("urls"), document)
+    comment = "The content or best passages of several stored pages, and the URLs that have none"
+    space.define("web_extract_all", comment, ["urls"], EXTRACT_DEFAULTS, several)

@@ -62,6 +62,12 @@ def newest_articles_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schemas.ARTICLE_SNAPSHOT, ["page_id"], version)
 
 
+def adopt(table: KeyedTable, rows: DataFrame) -> int:
+    """Take existing rows into a cleaned, chunks or index table, as older than any change."""
+    oldest = {VERSION: F.lit(-1).cast("long"), "_precedence": F.lit(0)}
+    return table.upsert(rows.withColumns(oldest), "adopted")
+
+
 def incremental_clean(changes: DataFrame, cleaned: KeyedTable, checkpoint: str) -> list[int]:
     """Clean the pending changes into a table. Returns the changes merged per batch.
 

@@ -51,8 +51,9 @@ def strip_markup(text):
 
 
 def _decoded(piece):
-    is_entity = re.fullmatch(r"&#(\d+|[xX][0-9a-fA-F]+);", piece) or piece[1:] in html.entities.html5
-    return html.unescape(piece) if is_entity and piece.endswith(";") else piece
+    if re.fullmatch(r"&#(\d+|[xX][0-9a-fA-F]+);", piece):
+        return html.unescape(piece)
+    return html.entities.html5.get(piece[1:], piece) if re.fullmatch(r"&\w+;", piece) else piece
 
 
 def _pack(run, size, overlap):
@@ -96,10 +97,10 @@ def bm25(documents):
     holders = Counter(term for count in counts.values() for term in count)
     total_length = sum(count.total() for count in counts.values())
 
-    def scores(query):
+    def scores(query, further_terms=()):
         found = Counter()
         for key, count in counts.items():
-            for term in set(terms(query)) & count.keys():
+            for term in {*terms(query), *further_terms} & count.keys():
                 rarity = math.log(1 + (len(counts) - holders[term] + 0.5) / (holders[term] + 0.5))
                 norm = 0.25 + 0.75 * count.total() * len(counts) / total_length
                 found[key] += rarity * count[term] * 2.2 / (count[term] + 1.2 * norm)

@@ -154,6 +154,23 @@ def test_learned_similarity_search_finds_chunks_with_the_query_words(spark, data
     assert len(index) < 100 or of_hits > 3 * by_chance
 
 
+def test_evaluate_search_index(spark, data, index):
+    rows = {row["chunk_id"]: row for row in records(vectors.evaluate_search_index(spark, data.dir))}
+    assert sorted(rows) == sorted(index)
+    cosines = brute.cosines({key: row["embedding"] for key, row in rows.items()})
+    for key, row in rows.items():
+        words = text.terms(index[key]["chunk_text"])
+        if len(words) < 30:
+            assert [name for name in row if row[name] is not None] == ["chunk_id", "embedding"]
+            continue
+        assert row["search_query"] == " ".join(words[len(words) // 3 : -(len(words) // 3)])
+        _, hits, scores = zip(*text.ranked(cosines(row["query_embedding"]), 5))
+        assert row["hit_ids"] == list(hits) and row["hit_scores"] == pytest.approx(scores)
+        assert row["found"] == (index[key]["chunk_text"] in [index[h]["chunk_text"] for h in hits])
+    found = [row["found"] for row in rows.values() if row["found"] is not None]
+    assert len(found) < 100 or fmean(found) >= 0.7
+
+
 def test_approx_vector_neighbours(spark, data, usable_vectors):
     found, returned = records(vectors.approx_vector_neighbours(spark, data.dir)), defaultdict(dict)
     for own, other in (pick(row, "vec_id neighbour_id").values() for row in found):

@@ -4,7 +4,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from corpusflow.models.axes import AxisIndex
+from corpusflow.models.axes import AxisIndex, shortlists
 from corpusflow.operators.neighbours import mutual_neighbours, nearest
 from corpusflow.operators.pivots import nearest_by_pivots
 from tests.brute_force.articles import cosines
@@ -92,5 +92,5 @@ def test_lists_by_axis_leave_few_vectors_to_compare(spark, tmp_path):
         for hits in (index.search(asked, 5), nearest(asked, vectors, 5))
     )
     assert len(found & true) >= 0.8 * len(true)
-    assert index.shortlists(asked, 5).count() <= 0.025 * 50 * 4000
+    assert shortlists(index.entries.read(), asked, 100).count() <= 0.025 * 50 * 4000
     assert "vector" not in index.entries.read().columns

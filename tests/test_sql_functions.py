@@ -5,6 +5,7 @@ import json
 import pytest
 
 from corpusflow import schemas
+from corpusflow.operators.web_pages import extract_url_lists
 from corpusflow.sources.catalog import Warehouse
 from corpusflow.sql import (
     register_market_functions,
@@ -12,7 +13,7 @@ from corpusflow.sql import (
     register_web_functions,
 )
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import frame
+from tests.support import frame, values
 
 
 @pytest.fixture
@@ -57,7 +58,23 @@ def test_web_functions(spark, call):
     assert [passage["chunk_text"] for passage in hit["passages"]] == ["second stone"]
     page = {"url": "https://site.example/tie", "content": "second stone"}
     assert call("web_extract(urls => 'https://site.example/tie')") == {"results": [page]}
-    assert call("web_extract('nowhere')") == {"error": "No content found for url: nowhere"}
+    failure = {"error": "No content found for url: nowhere"}
+    assert call("web_extract('nowhere')") == failure
+    assert call(f"web_extract_all('{page['url']}')") == {"results": [page], "failed": []}
+    several = call(f"web_extract_all('{json.dumps(['nowhere', page['url'], page['url']])}')")
+    assert several == {"results": [page], "failed": [{"url": "nowhere", **failure}]}
+
+
+def test_url_lists_as_rows(spark):
+    url = "https://site.example/tie"
+    asked = [(1, url, None), (2, json.dumps(['no"where', url, url]), "stone")]
+    calls = frame(spark, "call_id long, urls string, query string", asked)
+    found = extract_url_lists(*tables(spark, "web_pages"), calls)
+    assert values(found, "call_id", "position", "content", "error") == [
+        (1, 0, "second stone", None),
+        (2, 0, None, 'No content found for url: no"where'),
+        (2, 1, "second stone", None),
+    ]
 
 
 def test_functions_in_a_warehouse_serve_other_sessions(spark, tmp_path):

@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from corpusflow import schemas
 from corpusflow.functions.embedders import Embedder
 from corpusflow.operators.cleaning import compare_cleaning
+from corpusflow.operators.web_search import search_pages
 from corpusflow.sources.dumps import stream_dump
 from corpusflow.sources.feed import ChangeFeed
 from corpusflow.sources.tables import Table
 from corpusflow.streaming import articles, market, registry
 from corpusflow.streaming.batches import stream_parquet
+from corpusflow.streaming.chunks import ChunkFeedIndex
+from corpusflow.streaming.crawl import CrawlIndex
 from tests.awkward_tables import DUMPS, NOON, article, dump_file, page, prose, revision
 from tests.brute_force import articles as brute
+from tests.brute_force.web import Crawl
 from tests.support import arrow_table, assert_same_rows, frame, values
 
 
@@ -135,6 +139,40 @@ def test_follow_into_index(spark, tmp_path, inbox):
     assert_same_rows(index.read().drop("metadata"), brute.index_rows(CURRENT))
 
 
+def test_an_index_follows_chunk_changes_and_is_searchable_after_each_run(spark, tmp_path):
+    feed = ChangeFeed(spark, str(tmp_path / "feed"), schemas.CHUNK_CHANGE)
+    index, checkpoint = ChunkFeedIndex(spark, str(tmp_path / "index")), tmp_path / "checkpoint"
+    first = [(f"c{n}", 2, n, "0", "insert", f"the word{n}") for n in range(30)]
+    later = [("c1", 3, 1, "0", "delete", None), ("c2", 3, 2, "0", "update", "word1")]
+    late = [("c1", 1, 1, "0", "insert", "word1"), ("c2", 1, 2, "0", "insert", "older")]
+    requests = frame(spark, "request_id long, search_query string", [(1, "word1")])
+    runs = [(first * 2, (30, 0), "c1"), (later, (1, 1), "c2"), (late, (2, 0), "c2")]
+    for label, (rows, report, best) in enumerate(runs):
+        feed.append(frame(spark, schemas.CHUNK_CHANGE, rows), str(label))
+        assert index.follow(feed.stream_changes(), str(checkpoint)) == report
+        for approximate in (False, True):
+            assert values(index.search(requests, 1, approximate), "chunk_id") == [best]
+    for record in (checkpoint / "commits").glob("*2*"):
+        record.unlink()
+    assert index.follow(feed.stream_changes(), str(checkpoint)) == (0, 0)
+    assert values(index.read(), "embedded_version") == [2] * 28 + [3]
+
+
+def test_a_keyword_index_follows_the_crawl(spark, tmp_path, inbox):
+    def fetch(number, url, html):
+        when = NOON + timedelta(days=number)
+        return {"fetch_id": number, "url": url, "fetched_at": when, "topic": None, "html": html}
+
+    first = [fetch(2, "a", "river stone"), fetch(3, "b", "river"), fetch(4, "c", "old river")]
+    later = [fetch(1, "a", "late"), fetch(5, "a", None), fetch(6, "b", "<p>"), fetch(7, "c", "new")]
+    index = CrawlIndex(spark, str(tmp_path / "index"))
+    inbox.follow(schemas.WEB_FETCH, [first, later], index.follow)
+    assert values(index.read(), "term", "url") == [("new", "c"), ("river", "a"), ("stone", "a")]
+    request = {"request_id": 1, "search_query": "river new"}
+    hits = search_pages(index, frame(spark, "request_id long, search_query string", [request]))
+    assert_same_rows(hits.select("url", "score"), Crawl(first + later).search(request))
+
+
 def test_replicate_changes(spark, tmp_path, inbox):
     replica = ChangeFeed(spark, str(tmp_path / "replica"))
     deliveries = [FIRST_CHANGES * 2, [], LATER_CHANGES]
