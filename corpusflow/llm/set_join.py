@@ -156,8 +156,9 @@ def _classes(sets: DataFrame, similarity: Jaccard) -> DataFrame:
     stored, partners = [], math.inf
     while True:
         members = _merge(members, _pivot_pairs(index, members, len(stored)), sets, similarity)
+        index = _prefix_index(sets.join(members.drop("group"), "id"), similarity)
         index, left = materialize_measured(
-            _contested(_prefix_index(sets.join(members.drop("group"), "id"), similarity)),
+            _contested(index, similarity),
             postings=F.sum("members"),
             partners=F.sum(F.when(F.col("outsider"), 1.0 * F.col("members") * F.col("listed"))),
         )
@@ -209,22 +210,31 @@ def _pivot_pairs(index: DataFrame, members: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contested(index: DataFrame) -> DataFrame:
-    """The rows of tokens that several classes list. An ``outsider`` is not of the largest."""
+def _contested(index: DataFrame, similarity: Jaccard) -> DataFrame:
+    """The rows of tokens that several classes list. An ``outsider`` is not of the largest.
+
+    The smaller set of a similar pair has their first common token ``early``, in about the first
+    half of its prefix. So any other row only has to meet the early ones; ``listed`` counts the
+    sets that a row meets. That spares texts which are mostly one template but still not similar.
+    """
+    index = index.withColumn("early", similarity.reached(*map(F.col, ("onward", "size", "size"))))
+    early_members = F.sum(F.col("early").cast("long") * F.col("members")).alias("early_members")
     tokens = (
         index.groupBy("token", "component")
-        .agg(F.sum("members").alias("members"))
+        .agg(F.sum("members").alias("members"), early_members)
         .groupBy("token")
         .agg(
             F.count("*").alias("classes"),
             F.sum("members").alias("listed"),
+            F.sum("early_members").alias("early_members"),
             F.max(F.struct("members", "component"))["component"].alias("largest"),
         )
     )
+    listed = F.when(F.col("early"), F.col("listed")).otherwise(F.col("early_members"))
     return (
-        join_on_number(index, tokens.where("classes > 1"), "token")
-        .withColumn("outsider", F.col("component") != F.col("largest"))
-        .drop("classes", "largest")
+        join_on_number(index, tokens.where("classes > 1 AND early_members > 0"), "token")
+        .withColumns({"outsider": F.col("component") != F.col("largest"), "listed": listed})
+        .drop("classes", "largest", "early_members")
     )
 
 
@@ -233,10 +243,11 @@ def _candidates(index: DataFrame, members: DataFrame, similarity: Jaccard) -> Da
     index = index.withColumn("lengths", similarity.length_partition(F.col("size")))
     nearby = F.explode(F.sequence(F.col("lengths") - 1, F.col("lengths") + 1))
     probes = index.where("outsider").withColumn("lengths", nearby)
+    met_by = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("early"))))
     possible = similarity.reached(F.least("a.onward", "b.onward"), F.col("a.size"), F.col("b.size"))
     pairs = (
         probes.alias("a")
-        .join(index.alias("b"), ["token", "lengths"])
+        .join(index.withColumn("early", met_by).alias("b"), ["token", "lengths", "early"])
         .where(possible & (~F.col("b.outsider") | (F.col("a.component") < F.col("b.component"))))
         .select(F.col("a.cell").alias("a"), F.col("b.cell").alias("b"))
         .distinct()

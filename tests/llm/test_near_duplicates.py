@@ -72,6 +72,15 @@ def test_a_crowd_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     assert sum(compared) <= 4 * len(crowd)
 
 
+def test_texts_that_only_share_a_template_are_not_joined(spark, monkeypatch):
+    monkeypatch.delattr(set_join, "_candidates")
+    rng = random.Random(5)
+    template = prose(rng, 89)
+    rows = [(n, f"{template} {n} {prose(rng, 14)}") for n in range(2000)]
+    found = passed_through(near_duplicate_classes(documents(spark, rows)))
+    assert all(row["component_id"] == row["doc_id"] for row in found)
+
+
 def test_empty_table(spark):
     assert passed_through(near_duplicate_classes(documents(spark, []))) == []
 
