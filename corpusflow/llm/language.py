@@ -147,7 +147,12 @@ def keep_identified(
     switch_penalty: float = 12.0,
     text: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, for which ``identify_languages`` gives at least ``min_score``."""
+    """The rows, unchanged, for which ``identify_languages`` gives at least ``min_score``.
+
+    A model that knows no language can only reject the texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(unicode_of(text).rlike(r"\p{L}"))
     score = unused_name(docs, "score")
     prediction = _predictor(docs, model, switch_penalty)(unicode_of(text))
     return docs.withColumn(score, prediction["score"]).where(F.col(score) >= min_score).drop(score)

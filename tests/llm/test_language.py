@@ -76,6 +76,7 @@ def test_nothing_to_learn_from_or_to_label(spark, model):
     untrained = train_language_model(frame(spark, "text string, lang string", [("word", None)]))
     found = passed_through(identify_languages(documents(spark, ODD_ROWS), untrained))
     assert {(row["lang_pred"], row["score"]) for row in found} == {("und", 0)}
+    assert keep_identified(documents(spark, ODD_ROWS), untrained).count() == 5
     assert passed_through(identify_languages(documents(spark, []), model)) == []
     (blank,) = passed_through(identify_languages(documents(spark, [(1, None)]), model))
     assert blank["lang_spans"] == []
