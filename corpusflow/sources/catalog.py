@@ -1,8 +1,8 @@
 """Named tables in the session catalog."""
 
 import uuid
+import zlib
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -95,11 +95,21 @@ class Warehouse:
                     raise ValueError(f"{self.qualified(name)} has rows that this job did not write")
                 adopt(self.read(name))
             self._drop(name)
-        table.after_write = partial(self._show, name, table)
-        table.after_write()
+        writes = self.qualified(f"{name}_writes_{zlib.crc32(table.path.encode()):08x}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {writes} ({table.schema.toDDL()}, _write STRING) "
+            f"USING parquet PARTITIONED BY ({', '.join(['_write', *table.partition_by])}) "
+            "LOCATION :folder",
+            args={"folder": ensure_folder(self.spark, table.path)},
+        )
+
+        def show() -> None:
+            self.spark.catalog.recoverPartitions(writes)
+            query = table.view_sql(writes)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
-    def _show(self, name: str, table: Table) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {table.view_sql()}")
+        table.after_write = show
+        show()
 
     def _create(self, name: str, schema: StructType | str, folder: str) -> None:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

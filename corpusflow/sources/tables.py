@@ -80,12 +80,9 @@ class Table:
         live = self._live_writes()
         return [self._folder(write) for write in self._writes() if write < live[0]]
 
-    def view_sql(self) -> str:
-        """A query for the current rows that names nothing but their files."""
-        # An empty partitioned write leaves no file that a view could take the schema from.
-        writes = self._live_writes() if self.read().inputFiles() else []
-        typed = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
-        return f"SELECT {', '.join(typed)} FROM {self._scan_sql(writes)}"
+    def view_sql(self, all_writes: str) -> str:
+        """A query for the current rows, given a catalog table that is partitioned by write."""
+        return f"SELECT {_quoted(self.schema.names)} FROM {_only(self._live_writes(), all_writes)}"
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> int:
         if not re.fullmatch(r"[\w-]*", label, re.ASCII):
@@ -116,21 +113,13 @@ class Table:
         return writes[max(wholes, default=0) :]
 
     def _scan(self, writes: list[Write]) -> DataFrame:
-        if not writes:
-            return self.spark.sql(self._scan_sql(writes))
         schema = StructType(list(self.schema)).add("_write", "string")
+        if not writes:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(1).select(*nulls).where(F.lit(False))
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, writes))
 
-    def _scan_sql(self, writes: list[Write]) -> str:
-        if not writes:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
-            return f"(SELECT {', '.join(nulls)}, '' AS _write WHERE false)"
-        names = ", ".join(f"'{write.name}'" for write in writes)
-        if len(writes) == 1:
-            return f"(SELECT *, {names} AS _write FROM parquet.`{self._folder(writes[0])}`)"
-        return f"(SELECT * FROM parquet.`{self.path}` WHERE _write IN ({names}))"
-
 
 class KeyedTable(Table):
     """A table that takes upserts and deletes at a cost that follows the batch, not the table.
@@ -172,9 +161,9 @@ class KeyedTable(Table):
         stored = stored if keys is None else stored.join(keys, list(self.key), "left_semi")
         return self.spark.sql(self._visible_sql("{stored}", writes), stored=stored)
 
-    def view_sql(self) -> str:
+    def view_sql(self, all_writes: str) -> str:
         writes = self._live_writes()
-        return self._visible_sql(self._scan_sql(writes), writes)
+        return self._visible_sql(_only(writes, all_writes), writes)
 
     def _visible_sql(self, stored: str, writes: list[Write]) -> str:
         shown = _quoted([name for name in self.schema.names if not name.startswith("_")])
@@ -208,5 +197,10 @@ class KeyedTable(Table):
             SELECT {columns} FROM compacted ANTI JOIN added USING ({key}) UNION ALL {newest}"""
 
 
+def _only(writes: list[Write], all_writes: str) -> str:
+    names = "', '".join(write.name for write in writes)
+    return f"(SELECT * FROM {all_writes} WHERE _write IN ('{names}'))"
+
+
 def _quoted(columns: Sequence[str]) -> str:
     return ", ".join(f"`{column}`" for column in columns)

@@ -26,7 +26,6 @@ from corpusflow.operators.cleaning import clean_changes
 from corpusflow.operators.pages import articles_and_malformed
 from corpusflow.operators.ranking import latest_per_key
 from corpusflow.operators.retrieval import embed_text, sync_index
-from corpusflow.operators.sizing import broadcast_if_small
 from corpusflow.sources.feed import ChangeFeed
 from corpusflow.sources.scratch import discard, materialize
 from corpusflow.sources.tables import DELETED, KeyedTable, Table
@@ -110,8 +109,7 @@ def follow_into_index(
         written = chunks.written_as(label)
         if not index.labels():
             return index.upsert(embed_text(written, "chunk_text", embedder), label)
-        parents = broadcast_if_small(written.where("chunk_index = '0'").select("parent_id"))
-        indexed = materialize(index.read(parents))
+        indexed = index.read(written.where("chunk_index = '0'").select("parent_id"))
         return index.upsert(sync_index(indexed, written, embedder), label)
 
     return process_available(changes, checkpoint, merge)
