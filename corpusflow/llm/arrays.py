@@ -112,6 +112,18 @@ def slices(rows: pa.Array | pa.RecordBatch, max_bytes: int) -> Iterator[pa.Array
         yield rows
 
 
+def in_slices(batches: Iterable, max_bytes: int) -> Iterator[pa.Array | pa.RecordBatch]:
+    """The ``slices`` of each batch in turn.
+
+    Freed memory is handed back after every batch. Python workers outlive their tasks, and would
+    otherwise sit on their peak while later stages fill the executor's heap.
+    """
+    for batch in batches:
+        yield from slices(batch, max_bytes)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by a numeric key anew, so that no key spans two of them."""
     pending = []

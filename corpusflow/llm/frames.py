@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.llm.arrays import slices
+from corpusflow.llm.arrays import in_slices
 
 SLICE_BYTES = 1 << 20
 
@@ -45,8 +45,7 @@ def batched_udf(
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            yield from map(function, slices(values, max_bytes))
+        yield from map(function, in_slices(batches, max_bytes))
 
     # Without the mark, Spark runs the function again for each filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()

@@ -18,11 +18,11 @@ from corpusflow.llm.arrays import (
     WHITE_SPACE,
     byte_view,
     cut_at,
+    in_slices,
     is_one_of,
     offsets_of,
     ragged,
     run_starts,
-    slices,
     to_lists,
 )
 from corpusflow.llm.frames import ColumnFunction, batched_udf, unicode_of, unused_name, with_fields
@@ -67,7 +67,7 @@ _MAX_FEATURES = 1 << 17
 # No single word counts more against a candidate, so that a name cannot force a switch.
 _MAX_WORD_COST = 6.0
 _RULED_OUT = -1e4
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 
 _PREDICTION = (
     "lang_pred string, score double, lang_spans array<struct<lang:string,start:long,end:long>>"
@@ -105,7 +105,7 @@ def train_language_model(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages), _SCRIPT_COUNT + features))
-        for rows in (part for batch in batches for part in slices(batch, _BATCH_BYTES)):
+        for rows in in_slices(batches, _BATCH_BYTES):
             for lang in rows["lang"].unique().to_pylist():
                 words = _Words(rows["text"].filter(pc.equal(rows["lang"], lang)))
                 counts[languages.index(lang)] += words.counts(features)

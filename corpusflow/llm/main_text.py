@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.llm.arrays import slices
+from corpusflow.llm.arrays import in_slices
 from corpusflow.llm.frames import batched_udf, unicode_of, with_result
 from corpusflow.llm.page_trees import ARTICLE, CONTAINERS, HEADINGS, MAIN, SURROUNDING, parse_page
 from corpusflow.llm.wrappers import TEXT, Piece, Term, align, generalise, page_wrapper
@@ -74,7 +74,7 @@ def extract_main_text(
 
 
 def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in (part for batch in batches for part in slices(batch, _BATCH_BYTES)):
+    for rows in in_slices(batches, _BATCH_BYTES):
         structures: dict[tuple[str, int], Term] = {}
         for host, html in zip(rows["host"].to_pylist(), rows["html"].to_pylist()):
             page = page_wrapper(parse_page(html))

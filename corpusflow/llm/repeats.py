@@ -20,7 +20,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.llm.arrays import ODD_MULTIPLIER, byte_view, eight_bytes, mix, slices, whole_groups
+from corpusflow.llm.arrays import (
+    ODD_MULTIPLIER,
+    byte_view,
+    eight_bytes,
+    in_slices,
+    mix,
+    whole_groups,
+)
 from corpusflow.llm.frames import (
     SLICE_BYTES,
     batched_udf,
@@ -157,7 +164,7 @@ class _Windows:
 
     def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Where the fragments lie. A row without a group is a span that repeats within itself."""
-        for rows in (part for batch in batches for part in slices(batch, SLICE_BYTES)):
+        for rows in in_slices(batches, SLICE_BYTES):
             data, offsets = byte_view(rows["bytes"])
             steps = range(0, len(data) - self.length + 1, _WINDOWS_AT_ONCE)
             found = [self._fragments(data, offsets, first) for first in steps]
@@ -279,7 +286,7 @@ def _occurs_twice(values: np.ndarray) -> np.ndarray:
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the wanted fragments out of texts. A copy of the text before is one known span."""
     previous = None
-    for rows in (part for batch in batches for part in slices(batch, SLICE_BYTES)):
+    for rows in in_slices(batches, SLICE_BYTES):
         keys = rows["key"].to_pylist()
         is_copy = np.array([key == before for key, before in zip(keys, [previous, *keys])])
         previous, copies, rows = keys[-1], rows.filter(is_copy), rows.filter(~is_copy)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from corpusflow.llm.arrays import byte_view, cut_at, run_starts, slices, to_lists
+from corpusflow.llm.arrays import byte_view, cut_at, in_slices, run_starts, to_lists
 from corpusflow.llm.frames import batched_udf, unicode_of, with_fields
 from corpusflow.sources.scratch import materialize
 
@@ -39,8 +39,8 @@ def chunk_table(
     segment = batched_udf(_Model(model_path).checked().segment, "array<int>")
 
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (part for batch in batches for part in slices(batch[0], _JOIN_BYTES)):
-            yield pa.record_batch(_chunks(texts)[0].value_counts().flatten(), ["chunk", "count"])
+        for rows in in_slices(batches, _JOIN_BYTES):
+            yield pa.record_batch(_chunks(rows[0])[0].value_counts().flatten(), ["chunk", "count"])
 
     counts = materialize(
         docs.select(unicode_of(text))
