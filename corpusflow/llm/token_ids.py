@@ -2,6 +2,7 @@
 
 import os
 import re
+import string
 from array import array
 from functools import cached_property
 from pathlib import Path
@@ -9,8 +10,10 @@ from pathlib import Path
 from tokenizers import Tokenizer
 
 _REMEMBERED_WORDS = 700_000
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-_PROBE = "The  Straße,\tcafé!?\nIt's ÉTÉ... 42 x-y: unbelievably;"
+# ASCII punctuation, except for what may start a contraction or a special token.
+_MARKS = re.escape(string.punctuation.replace("'", "").replace("<", ""))
+_PLAIN_WORD = re.compile(f"([{_MARKS}]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([{_MARKS}]*)")
+_PROBE = "The  Straße,\tcafé!?\nIt's ÉTÉ... 42 x-y: (unbelievably);"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -53,7 +56,7 @@ class _WordIds(dict):
     """The ids of words, computed when first asked for.
 
     Plain words skip the library's normalizer and pre-tokenizer, which cost more than its model,
-    and share an entry whatever their case and closing punctuation.
+    and share an entry whatever their case and the punctuation around them.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -66,8 +69,8 @@ class _WordIds(dict):
         text = word.decode()
         if not (plain := _PLAIN_WORD.fullmatch(text)):
             ids = _library_ids(self._tokenizer, text)
-        elif (stem := plain[1].lower()) != text:
-            ids = self[stem.encode()] + self[plain[2].encode()]
+        elif (stem := plain[2].lower()) != text:
+            ids = self[plain[1].encode()] + self[stem.encode()] + self[plain[3].encode()]
         else:
             tokens = self._segment(text if text.isascii() else text.translate(self._spelling))
             ids = array("I", [token.id for token in tokens]).tobytes()
