@@ -75,10 +75,10 @@ class Warehouse:
         table, staged = self.qualified(name), f"{name}_{uuid.uuid4().hex[:12]}"
         self._create(staged, schema, folder)
         if self._form(name) == self._form(staged):
-            self._move(name, folder)
-            self._drop(staged)
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", args={"folder": folder})
+            self._free(staged)
         else:
-            self._drop(name)
+            self._free(name)
             self.spark.sql(f"ALTER TABLE {self.qualified(staged)} RENAME TO {table}")
 
     def publish(
@@ -94,7 +94,7 @@ class Warehouse:
                 if not adopt:
                     raise ValueError(f"{self.qualified(name)} has rows that this job did not write")
                 adopt(self.read(name))
-            self._drop(name)
+            self._free(name)
         writes = self.qualified(f"{name}_writes_{zlib.crc32(table.path.encode()):08x}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {writes} ({table.schema.toDDL()}, _write STRING) "
@@ -116,16 +116,14 @@ class Warehouse:
         folder = ensure_folder(self.spark, folder)
         self.spark.catalog.createTable(self.qualified(name), folder, "parquet", schema.toNullable())
 
-    def _move(self, name: str, folder: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION :to", args={"to": folder})
-
-    def _drop(self, name: str) -> None:
-        kind = self._form(name).get("Type")
+    def _free(self, name: str) -> None:
+        """Free a name. Dropping a managed table would delete its rows, so it is renamed."""
+        kind, table = self._form(name).get("Type"), self.qualified(name)
         if kind == "MANAGED":
-            # Dropping such a table deletes its location, so it is given an empty one first.
-            self._move(name, ensure_folder(self.spark, self.new_folder(name)))
-        if kind:
-            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.qualified(name)}")
+            aside = self.qualified(f"{name}_replaced_{uuid.uuid4().hex[:8]}")
+            self.spark.sql(f"ALTER TABLE {table} RENAME TO {aside}")
+        elif kind:
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
 
     def _form(self, name: str) -> dict:
         """A table's kind, format, layout and columns; nothing if there is no such table."""

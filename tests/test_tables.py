@@ -82,7 +82,6 @@ def test_ensure_table_keeps_existing_rows(spark, warehouse):
 
 def test_an_ordinary_table_can_be_kept_and_overwritten(spark, warehouse):
     spark.range(4).write.saveAsTable("table_tests.ordinary")
-    own_files = warehouse.read("ordinary").inputFiles()
     warehouse.ensure_table("ordinary", "other string")
     for expected in ([1, 2, 3], [2, 3]):
         remaining = warehouse.read("ordinary").where(F.col("id") >= expected[0])
@@ -90,7 +89,8 @@ def test_an_ordinary_table_can_be_kept_and_overwritten(spark, warehouse):
         assert values(spark.newSession().table("table_tests.ordinary"), "id") == expected
         assert values(warehouse.read("ordinary"), "id") == expected
     assert spark.catalog.getTable("table_tests.ordinary").tableType == "EXTERNAL"
-    assert spark.read.parquet(*own_files).count() == 4
+    (replaced,) = spark.catalog.listTables("table_tests", "ordinary_replaced_*")
+    assert warehouse.read(replaced.name).count() == 4
     with pytest.raises(ValueError, match="did not write"):
         warehouse.publish("ordinary", Table(spark, warehouse.path("other"), "id long"))
 
