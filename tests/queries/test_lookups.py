@@ -3,8 +3,10 @@ from tests.support import assert_same_rows, with_parsed
 
 
 def test_installed_functions_answer_like_temporary_ones(spark, data):
+    # A profile is one record even if its company number is the empty text.
+    has_ids = "item_ids > '' OR tool = 'get_company_profile' AND error IS NULL"
     counts = {
-        companies.sql_registry_functions: "if(item_ids > '', size(split(item_ids, ',')), 0)",
+        companies.sql_registry_functions: f"if({has_ids}, size(split(item_ids, ',')), 0)",
         stocks.sql_market_functions: "record_count",
         web.sql_web_functions: "size(urls)",
     }
