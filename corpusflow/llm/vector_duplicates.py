@@ -55,9 +55,7 @@ def vector_duplicates(
         vectors=F.count("*"),
     )
     passed = _filters(measured["vectors"], threshold, recall)(F.col("vector"))
-    postings = materialize(
-        distinct.withColumn("filters", passed).select("node", F.explode("filters").alias("filter"))
-    )
+    postings = _shared_postings(distinct.withColumn("filters", passed))
     nodes = materialize(_with_balls(distinct, postings, threshold))
     tiles = _tiles(nodes, postings, tile).repartition("tile").sortWithinPartitions("tile")
     verify = partial(_verify, threshold=threshold)
@@ -120,10 +118,18 @@ def _units(lists: pa.ListArray) -> np.ndarray:
     return unit(lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1))
 
 
+def _shared_postings(vectors: DataFrame) -> DataFrame:
+    """Stored, a row per ``node`` and ``filter`` that it does not pass alone, with its ``size``."""
+    postings = materialize(vectors.select("node", F.explode("filters").alias("filter")))
+    sizes = postings.groupBy("filter").agg(F.count("*").alias("size")).where("size > 1")
+    shared = materialize(join_on_number(postings, sizes, "filter"))
+    discard(postings)
+    return shared
+
+
 def _with_balls(distinct: DataFrame, postings: DataFrame, threshold: float) -> DataFrame:
     """Add each vector's ``ball``. It tries one centre, a random vector of its fullest filter."""
-    leader = F.min_by("node", F.xxhash64("node")).alias("centre")
-    filters = postings.groupBy("filter").agg(F.count("*").alias("size"), leader).where("size > 1")
+    filters = postings.groupBy("filter").agg(F.min_by("node", F.xxhash64("node")).alias("centre"))
     fullest = F.max(F.struct("size", "centre"))["centre"].alias("centre")
     centres = join_on_number(postings, filters, "filter").groupBy("node").agg(fullest)
     middles = distinct.select(F.col("node").alias("centre"), F.col("vector").alias("middle"))
@@ -155,7 +161,8 @@ def _tiles(nodes: DataFrame, postings: DataFrame, tile: int) -> DataFrame:
     """
     size, inner = F.sum("size"), F.max("size")
     useful = (
-        postings.join(nodes["node", "ball"], "node")
+        postings["node", "filter"]
+        .join(nodes["node", "ball"], "node")
         .groupBy("filter", "ball")
         .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
         .groupBy("filter")
