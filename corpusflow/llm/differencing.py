@@ -1,28 +1,48 @@
 """Bin packing by multiway differencing (Karmarkar and Karp, 1982)."""
 
+import bisect
 import heapq
 from collections.abc import Sequence
 
+Subset = tuple[int, list[int]]
+
+# How many of the emptiest windows are asked to relieve a full one before another is opened.
+_PARTNERS = 256
+
 
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """Deal the indices of the lengths out to near-equal windows, none of them over capacity.
 
-    Starts from the fewest windows that could do. Whenever some overflow, it tries again with as
-    many more as their excess would fill, and at least one.
+    Starts from the fewest windows that could do. One multiway pass leaves them about a short item
+    apart, so those that overflow are differenced again with emptier ones. Whenever that cannot
+    help, the count rises by as many windows as the excess would fill, and at least one.
     """
     if max(lengths, default=0) > capacity:
         raise ValueError(f"A piece of {max(lengths)} tokens is longer than a window of {capacity}")
     over_half = sum(2 * length > capacity for length in lengths)
-    count = max(1, over_half, -(-sum(lengths) // capacity))
-    while True:
-        windows = balance(lengths, count)
-        excess = sum(max(0, total - capacity) for total, _ in windows)
-        if not excess:
-            return [members for _, members in windows]
-        count += -(-excess // capacity)
+    windows = sorted(balance(lengths, max(1, over_half, -(-sum(lengths) // capacity))))
+    while windows and windows[-1][0] > capacity:
+        if not _relieve_fullest(windows, lengths):
+            excess = sum(max(0, total - capacity) for total, _ in windows)
+            windows[:0] = [(0, []) for _ in range(-(-excess // capacity))]
+    return [members for _, members in windows if members]
+
+
+def _relieve_fullest(windows: list[Subset], lengths: Sequence[int]) -> bool:
+    """Level the last of the sorted windows with the emptiest one that lowers it, if any does."""
+    fullest, members = windows[-1]
+    for place in range(min(_PARTNERS, len(windows) - 1)):
+        pooled = members + windows[place][1]
+        halves = balance([lengths[item] for item in pooled], 2)
+        if max(total for total, _ in halves) < fullest:
+            del windows[-1], windows[place]
+            for total, chosen in halves:
+                bisect.insort(windows, (total, [pooled[item] for item in chosen]))
+            return True
+    return False
 
 
-def balance(lengths: Sequence[int], count: int) -> list[tuple[int, list[int]]]:
+def balance(lengths: Sequence[int], count: int) -> list[Subset]:
     """Partition the indices into at most ``count`` subsets of near-equal ``(total, members)``.
 
     Each item starts as a partial partition of its own. The two with the greatest imbalance are
