@@ -55,6 +55,7 @@ def lex_assignments(text: str) -> list[Assignment]:
     """The assignments of a text in order, with earlier constants folded into later ones."""
     found: list[Assignment] = []
     constants: dict[str, Assignment] = {}
+    used_signs: set[int] = set()
     position = 0
     while mark := _MARK.search(text, position):
         at, position = mark.span()
@@ -63,7 +64,7 @@ def lex_assignments(text: str) -> list[Assignment]:
             _add_template(assignment, text, *element.span(2), constants)
         elif (operator := _OPERATOR.match(text, at)) and (name := _name_before(text, at)):
             assignment, position = Assignment(name), operator.end()
-            _add_sum(assignment, text, position, constants)
+            _add_sum(assignment, text, position, constants, used_signs)
         else:
             continue
         if assignment.name.lower() == "value" and found and found[-1].name in ("name", "key"):
@@ -78,7 +79,14 @@ def _name_before(text: str, operator: int) -> str | None:
     return name and name[1][::-1].lstrip("-.")
 
 
-def _add_sum(target: Assignment, text: str, at: int, constants: dict[str, Assignment]) -> None:
+def _add_sum(
+    target: Assignment, text: str, at: int, constants: dict[str, Assignment], used_signs: set[int]
+) -> None:
+    """Add the operands from a position on.
+
+    A plus sign belongs to the first sum that reaches it. Otherwise every assignment within a chain
+    such as ``a=||b=||c=`` would read the rest of the chain again.
+    """
     while operand := _OPERAND.match(text, at):
         names = (operand["bare"] or "").split("+")
         if operand["bare"] and all(name in constants for name in names):
@@ -87,9 +95,10 @@ def _add_sum(target: Assignment, text: str, at: int, constants: dict[str, Assign
         else:
             target.quoted |= not operand["bare"]
             _add_template(target, text, *operand.span(operand.lastindex), constants)
-        if not (plus := _PLUS.match(text, operand.end())):
+        plus = _PLUS.match(text, operand.end())
+        if not plus or plus.end() in used_signs:
             return
-        at = plus.end()
+        used_signs.add(at := plus.end())
 
 
 def _add_template(

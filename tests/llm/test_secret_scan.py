@@ -55,6 +55,7 @@ def test_pattern_matches(text):
         ('a = "Zq1"\nb = "9#x"\nc = a + b\nunused = "Yy7#zz"\nsecret = c', ["Zq1", "9#x"]),
         ('HEAD=Zq1-77\nexport APP_TOKEN="${HEAD}:tail"', ["Zq1-77", ":tail"]),
         ('a = "old#1234"\na = "new#1234"\npassword = a', ["new#1234"]),
+        ("script = `pwd = 'Zq1' + '9#x'`", ["Zq1", "9#x"]),
         ('password = read_password("vault/1")', []),
         ('password_file = "/run/pw/1.txt"; tokenizer = "bpe-32k!"', []),
         ('password = "${FROM_VAULT}"; secret = "changeme"; pwd = "********"', []),
@@ -66,7 +67,9 @@ def test_literals_are_judged_by_where_they_flow(source, expected):
     assert literals(source) == expected
 
 
-@pytest.mark.parametrize("unit", ['a="', "a=a+a\n", "<a>", "x:", "token ", 'k="""', "a=${", "= "])
+@pytest.mark.parametrize(
+    "unit", ['a="', "a=a+a\n", "<a>", "x:", "token ", 'k="""', "a=${", "= ", "x=||", "token=+"]
+)
 def test_hostile_text_takes_linear_time(unit):
     began = time.process_time()
     find_secrets('a="x"\n' + unit * 50_000)
