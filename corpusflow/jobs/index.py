@@ -113,10 +113,9 @@ class VectorIndex:
     def _shortcut(self) -> AxisIndex | CellIndex:
         """The approximate index of the current rows; that of an earlier state is never used."""
         path = f"{self.table.path}_approximate/{self.table.last_write_number()}"
-        if self.embedder.sparse:
-            return AxisIndex(retrieval.as_candidates(self.read(), self.key), path)
         key_type = self.table.schema[self.key].dataType.simpleString()
-        return CellIndex(self.table.spark, path, key_type)
+        kind = AxisIndex if self.embedder.sparse else CellIndex
+        return kind(self.table.spark, path, key_type)
 
     def _typical_queries(self, stored: DataFrame, count: int, words: int) -> DataFrame:
         """Query vectors of a few consecutive words, each from a different text."""

@@ -4,7 +4,7 @@ A short query is non-zero on a handful of axes, an axis being one direction of o
 best matches are unusually large on at least one of them, whatever else they are about, so they are
 scattered over k-means cells. Here each vector is instead listed under the few axes on which it
 stands out most from all others. The lists hold only ids and weights. Those of a query's axes add up
-to partial scores, and just the best few vectors are then compared in full.
+to partial scores, and just the best few vectors are then fetched and compared in full.
 """
 
 import logging
@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.functions.vectors import cosine, to_matrix, unit_rows
@@ -22,6 +22,7 @@ from corpusflow.operators.ranking import best_first, top_per_key
 from corpusflow.operators.sizing import broadcast_if_small
 from corpusflow.sources.scratch import materialize
 from corpusflow.sources.tables import Table
+from corpusflow.sources.vector_shards import VectorShards
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +34,12 @@ _OWN_AXES = "array_remove(transform(vector, (x, i) -> CAST(sign(x) AS INT) * (i
 
 
 class AxisIndex:
-    """Lists by axis over ``vectors``, stored at a path. Columns are named as for ``nearest``."""
+    """Lists by axis and their vectors, stored at a path. Columns are named as for ``nearest``."""
 
-    def __init__(self, vectors: DataFrame, path: str):
-        schema = f"axis int, candidate_id {dict(vectors.dtypes)['candidate_id']}, weight float"
-        self.entries = Table(vectors.sparkSession, path, schema)
-        self.vectors = vectors
+    def __init__(self, spark: SparkSession, path: str, id_type: str = "string"):
+        schema = f"axis int, candidate_id {id_type}, weight float"
+        self.entries = Table(spark, f"{path}/lists", schema)
+        self.vectors = VectorShards(spark, f"{path}/vectors", id_type)
 
     def is_ready(self) -> bool:
         """Whether the index has been stored."""
@@ -58,21 +59,33 @@ class AxisIndex:
             .first()
         )
         listed = vectors.select("candidate_id", F.inline(strongest(listings)))
+        self.vectors.overwrite(vectors)
         self.entries.overwrite(listed.hint("rebalance", "axis").sortWithinPartitions("axis"))
         log.info("Each vector at %s is listed under %d axes", self.entries.path, listings)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
-        """``search_lists`` on the stored lists."""
-        return search_lists(self.entries.read(), self.vectors, queries, k)
+        """``search_lists`` on the stored lists, reading only the shards of promising vectors."""
+        entries, vectors = self.entries.read(), self.vectors.read()
+        return search_lists(entries, vectors, queries, k, holding=self.vectors.holding)
 
 
 def search_lists(
-    entries: DataFrame, vectors: DataFrame, queries: DataFrame, k: int, per_hit: int = 20
+    entries: DataFrame,
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    per_hit: int = 20,
+    holding: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Each query's ``k`` best of ``k * per_hit`` promising vectors; if there are fewer, of all."""
+    """Each query's ``k`` best of ``k * per_hit`` promising vectors; if there are fewer, of all.
+
+    ``holding`` narrows the vectors down to a part that has the ids of the rows it is given.
+    """
     queries = materialize(queries)
+    promising = broadcast_if_small(shortlists(entries, queries, k * per_hit))
+    fetched = holding(promising) if holding else vectors
     scored = (
-        vectors.join(broadcast_if_small(shortlists(entries, queries, k * per_hit)), "candidate_id")
+        fetched.join(promising, "candidate_id")
         .join(queries.withColumnRenamed("vector", "query"), "query_id")
         .select("query_id", "candidate_id", cosine("query", "vector").alias("score"))
     )

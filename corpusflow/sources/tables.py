@@ -48,6 +48,7 @@ class Table:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
+        self.write_options: dict[str, int | str] = {}
         self.after_write: Callable[[], None] = lambda: None
 
     def read(self) -> DataFrame:
@@ -96,7 +97,7 @@ class Table:
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder, partitionBy=self.partition_by)
+        writer.options(**self.write_options).parquet(folder, partitionBy=self.partition_by)
 
     def _folder(self, write: Write) -> str:
         return f"{self.path}/_write={write.name}"

@@ -100,6 +100,13 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scanned_rows(rows: DataFrame) -> int:
+    """Run a query of one table without shuffles and return how many rows its scan decoded."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | Iterable[dict]) -> None:
     """Both sides hold the same rows in any order; floats may differ by rounding."""
     actual, expected = (

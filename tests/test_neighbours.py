@@ -7,9 +7,10 @@ import pytest
 from corpusflow.models.axes import AxisIndex, shortlists
 from corpusflow.operators.neighbours import mutual_neighbours, nearest
 from corpusflow.operators.pivots import nearest_by_pivots
+from corpusflow.sources.vector_shards import VectorShards
 from tests.brute_force.articles import cosines
 from tests.brute_force.text import ranked
-from tests.support import assert_same_rows, frame, values
+from tests.support import assert_same_rows, frame, scanned_rows, values
 
 ROUTES = [{}, {"max_broadcast_queries": 3, "tile_rows": 16}]
 
@@ -84,7 +85,7 @@ def test_lists_by_axis_leave_few_vectors_to_compare(spark, tmp_path):
     words = np.eye(128)[numbers.integers(128, size=(100, 3))].sum(axis=1)
     vectors = frame(spark, "candidate_id long, vector array<double>", enumerate(counts.tolist()))
     queries = frame(spark, "query_id long, vector array<double>", enumerate(words.tolist()))
-    index = AxisIndex(vectors, str(tmp_path))
+    index = AxisIndex(spark, str(tmp_path), "bigint")
     index.prepare(vectors, queries.where("query_id < 50"), k=5, recall=0.95)
     asked = queries.where("query_id >= 50")
     found, true = (
@@ -94,3 +95,13 @@ def test_lists_by_axis_leave_few_vectors_to_compare(spark, tmp_path):
     assert len(found & true) >= 0.8 * len(true)
     assert shortlists(index.entries.read(), asked, 100).count() <= 0.025 * 50 * 4000
     assert "vector" not in index.entries.read().columns
+
+
+def test_fetching_a_few_vectors_skips_most_of_the_stored_ones(spark, tmp_path):
+    vectors = spark.range(50_000).selectExpr("id AS candidate_id", "array(id, -id) AS vector")
+    stored = VectorShards(spark, str(tmp_path), "bigint", shards=2048)
+    stored.overwrite(vectors, group_bytes=2048)
+    wanted = vectors.where("candidate_id % 2500 = 0")
+    assert_same_rows(stored.holding(wanted).join(wanted, "candidate_id", "left_semi"), wanted)
+    assert scanned_rows(stored.holding(wanted)) < 0.1 * scanned_rows(stored.read())
+    assert stored.holding(wanted.limit(0)).isEmpty()
