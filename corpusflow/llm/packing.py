@@ -11,10 +11,12 @@ from pyspark.sql.types import StructType
 from corpusflow.llm.differencing import fill_windows
 from corpusflow.llm.frames import batched_udf, unicode_of
 from corpusflow.llm.token_ids import TextEncoder
-from corpusflow.sources.scratch import materialize_measured
+from corpusflow.sources.scratch import materialize, materialize_measured
 
 ID_BYTES = 4
 
+_COPIES_IN_ONE_SHARD = 64
+_COPIES_AT_ONCE = 4096
 _PIECE = pa.struct(
     {"start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
 )
@@ -57,22 +59,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_pieces: int = 409
 
     Every ``length`` must be between 1 and ``capacity``. Pieces are dealt by hash into shards of
     about ``shard_pieces``, which are packed independently, so neither a hot source nor a huge
-    document fills one. Equal rows are numbered first and so spread out too. The same rows give the
-    same sequences however they are partitioned; their ids are unique but not consecutive.
+    document fills one. A row with many copies is numbered first and so spreads out too. The same
+    rows give the same sequences however they are partitioned; their ids are unique but not
+    consecutive.
     """
     whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
-    distinct, measured = materialize_measured(whole.groupBy("piece").count(), pieces=F.sum("count"))
-    shards = (measured["pieces"] or 0) // shard_pieces + 1
-
-    # Copies are restored in blocks, so that no row has to list all of them.
-    blocks = F.sequence(F.lit(0), F.col("count") - 1, F.lit(shard_pieces))
-    copies = F.sequence("block", F.least(F.col("block") + shard_pieces, "count") - 1)
-    dealt = (
-        distinct.withColumn("block", F.explode(blocks))
-        .withColumn("copy", F.explode(copies))
-        .select("piece", F.xxhash64("piece", "copy").alias("draw"))
-        .withColumn("shard", F.pmod("draw", F.lit(shards)))
-    )
+    drawn = whole.withColumn("draw", F.xxhash64("piece"))
+    stored, measured = materialize_measured(drawn, pieces=F.count("*"))
+    shards = measured["pieces"] // shard_pieces + 1
+    dealt = _copies_redrawn(stored).withColumn("shard", F.pmod("draw", F.lit(shards)))
 
     def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         shard = rows.sort_by("draw")["piece"].combine_chunks()
@@ -110,3 +105,22 @@ def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 4096) ->
             F.rpad(joined, padded.cast("int"), F.lit(struct.pack("<I", pad_id))).alias("ids"),
         )
     )
+
+
+def _copies_redrawn(pieces: DataFrame) -> DataFrame:
+    """Give each copy of a much repeated ``piece`` its own ``draw``. Only those are aggregated."""
+    counts = pieces.groupBy("draw").count()
+    crowded = materialize(counts.where(F.col("count") > _COPIES_IN_ONE_SHARD).select("draw"))
+    # Copies are restored in blocks, so that no row has to list all of them.
+    blocks = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_AT_ONCE))
+    copies = F.sequence("block", F.least(F.col("block") + _COPIES_AT_ONCE, "count") - 1)
+    return (
+        pieces.join(crowded, "draw", "left_semi")
+        .groupBy("piece")
+        .count()
+        .withColumn("block", F.explode(blocks))
+        .repartition("block")
+        .withColumn("copy", F.explode(copies))
+        .select("piece", F.xxhash64("piece", "copy").alias("draw"))
+        .unionByName(pieces.join(crowded, "draw", "left_anti"))
+    )

@@ -53,12 +53,15 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_layout(read_corpus(spark, data_dir))
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 4096 tokens, with a checksum in place of a piece's ids."""
+def packing_layout(docs: DataFrame, keep_ids: bool = False) -> DataFrame:
+    """Pack documents into sequences of 4096 tokens, with a checksum of each piece's ids.
+
+    With ``keep_ids`` the pieces also hold the ``ids`` themselves, for ``assemble_sequences``.
+    """
     pieces = token_pieces(docs, tokenizer_file(WORD_VOCABULARY), END_OF_DOCUMENT, SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    described = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return pack_pieces(described, SEQUENCE_TOKENS)
+    described = pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+    return pack_pieces(described if keep_ids else described.drop("ids"), SEQUENCE_TOKENS)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
