@@ -36,8 +36,8 @@ def masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its place in a sequence of 4096 tokens."""
-    return packing_layout(docs)
+    """A row per piece of a document, with its token ids and its place in a sequence of 4096."""
+    return packing_layout(docs, keep_ids=True)
 
 
 STAGES = [
