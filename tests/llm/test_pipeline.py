@@ -1,8 +1,12 @@
 import random
+from array import array
 
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from corpusflow.llm.queries import WORD_VOCABULARY
+from corpusflow.llm.token_ids import tokenizer_file
 from corpusflow.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, edited, passed_through, prose, with_clashes
 from tests.support import arrow_table, frame, records
@@ -41,6 +45,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert texts.items() <= masked.items()
     pieces = records(corpus_pipeline.STAGES[-1][1](spark, docs, ""))
     assert {piece["doc_id"] for piece in pieces} == set(masked)
+    encode = Tokenizer.from_file(tokenizer_file(WORD_VOCABULARY)).encode
+    assert {(piece["doc_id"], *array("I", piece["ids"])) for piece in pieces} == {
+        (doc_id, *encode(text, add_special_tokens=False).ids, 2) for doc_id, text in outputs[-1]
+    }
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
