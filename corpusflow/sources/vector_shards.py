@@ -18,7 +18,7 @@ class VectorShards:
         self._table = Table(spark, f"{path}/{shards}_shards", schema)
         self._shards = shards
 
-    def overwrite(self, vectors: DataFrame, group_bytes: int = 1 << 20) -> None:
+    def overwrite(self, vectors: DataFrame, group_bytes: int = 1 << 17) -> None:
         """Replace the stored vectors. One fetch reads at least a row group of ``group_bytes``."""
         sharded = vectors.withColumns(
             {"shard": self._shard(), "vector": F.col("vector").cast("array<double>")}
