@@ -18,17 +18,6 @@ def has_direction(vector: str) -> Column:
     return F.exists(vector, lambda number: number != 0)
 
 
-def cosine(first: str, second: str) -> Column:
-    """The cosine of two vectors in one row; 0 if either is all zeros."""
-
-    def product(a: str, b: str) -> Column:
-        terms = F.zip_with(a, b, lambda x, y: x * y)
-        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-
-    lengths = F.sqrt(product(first, first)) * F.sqrt(product(second, second))
-    return F.zeroifnull(F.try_divide(product(first, second), lengths))
-
-
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more vectors of equal length as the rows of a matrix of doubles."""
     numbers = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)

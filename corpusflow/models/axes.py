@@ -3,8 +3,8 @@
 A short query is non-zero on a handful of axes, an axis being one direction of one coordinate. Its
 best matches are unusually large on at least one of them, whatever else they are about, so they are
 scattered over k-means cells. Here each vector is instead listed under the few axes on which it
-stands out most from all others. The lists hold only ids and weights. Those of a query's axes add up
-to partial scores, and just the best few vectors are then fetched and compared in full.
+stands out most from all others. The lists hold no vectors. Every vector on the lists of a query's
+axes is fetched and compared in full, so a match is missed only if it is on none of them.
 """
 
 import logging
@@ -15,12 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.functions.vectors import cosine, to_matrix, unit_rows
-from corpusflow.operators.joins import splittable_join
-from corpusflow.operators.neighbours import complete_exactly, nearest
-from corpusflow.operators.ranking import best_first, top_per_key
+from corpusflow.functions.vectors import to_matrix, unit_rows
+from corpusflow.operators.neighbours import complete_exactly, nearest, share_found
 from corpusflow.operators.sizing import broadcast_if_small
-from corpusflow.sources.scratch import materialize
+from corpusflow.sources.scratch import discard, materialize
 from corpusflow.sources.tables import Table
 from corpusflow.sources.vector_shards import VectorShards
 
@@ -46,25 +44,39 @@ class AxisIndex:
         return bool(self.entries.labels())
 
     def prepare(self, vectors: DataFrame, queries: DataFrame, k: int, recall: float) -> None:
-        """List each vector under as many axes as typical queries need for that share of hits."""
+        """List each vector under as many axes as typical queries need for that share of hits.
+
+        The whole search is tried on the queries, and the lists grow while it finds too few.
+        """
         strongest = standouts(coordinate_sums(vectors))
         queries = materialize(queries)
-        true_hits = nearest(queries, vectors, k).where("score > 0").join(queries, "query_id")
-        sought = broadcast_if_small(true_hits.selectExpr("candidate_id", f"{_OWN_AXES} AS asked"))
+        true_hits = materialize(nearest(queries, vectors, k).where("score > 0"))
+        sought = broadcast_if_small(
+            true_hits.join(queries, "query_id").selectExpr("candidate_id", f"{_OWN_AXES} AS asked")
+        )
         first_shared = F.array_position("axes", F.get(F.array_intersect("axes", "asked"), 0))
-        (listings,) = (
+        estimate = F.coalesce(F.ceil(F.percentile(first_shared, recall)), F.lit(1))
+        listings, dimensions = (
             vectors.join(sought, "candidate_id")
             .withColumn("axes", strongest(None)["axis"])
-            .agg(F.coalesce(F.ceil(F.percentile(first_shared, recall)), F.lit(1)))
+            .agg(estimate, F.max(F.size("vector")))
             .first()
         )
-        listed = vectors.select("candidate_id", F.inline(strongest(listings)))
+        while True:
+            listed = materialize(vectors.select("candidate_id", F.inline(strongest(listings))))
+            found = share_found(search_lists(listed, vectors, queries, k), true_hits)
+            if found >= recall or listings >= dimensions:
+                break
+            discard(listed)
+            listings = min(dimensions, listings + 1 + listings // 4)
         self.vectors.overwrite(vectors)
         self.entries.overwrite(listed.hint("rebalance", "axis").sortWithinPartitions("axis"))
-        log.info("Each vector at %s is listed under %d axes", self.entries.path, listings)
+        discard(listed)
+        level = logging.INFO if found >= recall else logging.WARNING
+        log.log(level, "%d axes a vector give recall %.3f: %s", listings, found, self.entries.path)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
-        """``search_lists`` on the stored lists, reading only the shards of promising vectors."""
+        """``search_lists`` on the stored lists, reading only the shards of listed vectors."""
         entries, vectors = self.entries.read(), self.vectors.read()
         return search_lists(entries, vectors, queries, k, holding=self.vectors.holding)
 
@@ -74,37 +86,19 @@ def search_lists(
     vectors: DataFrame,
     queries: DataFrame,
     k: int,
-    per_hit: int = 20,
     holding: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Each query's ``k`` best of ``k * per_hit`` promising vectors; if there are fewer, of all.
+    """Each query's ``k`` best of all the vectors on its lists; if there are fewer, of all.
 
     ``holding`` narrows the vectors down to a part that has the ids of the rows it is given.
     """
-    queries = materialize(queries)
-    promising = broadcast_if_small(shortlists(entries, queries, k * per_hit))
-    fetched = holding(promising) if holding else vectors
-    scored = (
-        fetched.join(promising, "candidate_id")
-        .join(queries.withColumnRenamed("vector", "query"), "query_id")
-        .select("query_id", "candidate_id", cosine("query", "vector").alias("score"))
-    )
-    hits = top_per_key(scored, ["query_id"], [best_first(), "candidate_id"], k)
-    return complete_exactly(hits, queries, vectors, k)
-
-
-def shortlists(entries: DataFrame, queries: DataFrame, length: int) -> DataFrame:
-    """The ``candidate_id`` of each query's most promising vectors, from its own lists alone."""
-    demand = F.abs(F.element_at("vector", F.abs("axis"))).alias("demand")
-    asked = queries.withColumn("axis", F.explode(F.expr(_OWN_AXES)))["query_id", "axis", demand]
-    axes = [axis for (axis,) in asked.select("axis").distinct().collect()]
-    partial = (
-        splittable_join(entries.where(F.col("axis").isin(axes)), asked, ["axis"])
-        .groupBy("query_id", "candidate_id")
-        .agg(F.sum(F.col("weight") * F.col("demand")).alias("score"))
-    )
-    best = top_per_key(partial, ["query_id"], [best_first(), "candidate_id"], length)
-    return best.select("query_id", "candidate_id")
+    queries = materialize(queries.withColumn("buckets", F.expr(_OWN_AXES)))
+    axes = [axis for (axis,) in queries.select(F.explode("buckets")).distinct().collect()]
+    asked = entries.where(F.col("axis").isin(axes)).groupBy("candidate_id")
+    listed = broadcast_if_small(asked.agg(F.collect_list("axis").alias("axes")))
+    fetched = holding(listed) if holding else vectors
+    offered = fetched.join(listed, "candidate_id").withColumn("bucket", F.explode("axes"))
+    return complete_exactly(nearest(queries, offered, k, shared_ids=True), queries, vectors, k)
 
 
 def standouts(sums: DataFrame) -> Callable[[int | None], Column]:

@@ -77,6 +77,16 @@ def complete_exactly(
     return hits.join(short, "query_id", "left_anti").union(exact)
 
 
+def share_found(hits: DataFrame, true_hits: DataFrame) -> float:
+    """The share of the exact hits that a search has found or matched with an equal score."""
+    least = (F.min("score") - 10**-SCORE_DECIMALS).alias("least")
+    bars = true_hits.groupBy("query_id").agg(least, F.count("*").alias("wanted"))
+    good = hits.join(bars, "query_id").where("score >= least").groupBy("query_id", "wanted").count()
+    (found,) = good.agg(F.sum(F.least("count", "wanted"))).first()
+    wanted = true_hits.count()
+    return (found or 0) / wanted if wanted else 1.0
+
+
 def commonest_length(vectors: DataFrame, column: str = "vector") -> tuple[int, int]:
     """The most frequent vector length, the longest on a tie, and how many vectors have it."""
     lengths = vectors.groupBy(F.size(column).alias("length")).count()

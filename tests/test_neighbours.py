@@ -1,10 +1,12 @@
+import math
 import random
 from functools import partial
 
 import numpy as np
 import pytest
 
-from corpusflow.models.axes import AxisIndex, shortlists
+from corpusflow.functions.vectors import unit_rows
+from corpusflow.models.axes import AxisIndex
 from corpusflow.operators.neighbours import mutual_neighbours, nearest
 from corpusflow.operators.pivots import nearest_by_pivots
 from corpusflow.sources.vector_shards import VectorShards
@@ -93,9 +95,27 @@ def test_lists_by_axis_leave_few_vectors_to_compare(spark, tmp_path):
         for hits in (index.search(asked, 5), nearest(asked, vectors, 5))
     )
     assert len(found & true) >= 0.8 * len(true)
-    assert shortlists(index.entries.read(), asked, 100).count() <= 0.025 * 50 * 4000
     assert "vector" not in index.entries.read().columns
 
+    axes, ids = np.array(values(index.entries.read(), "axis", "candidate_id")).T
+    listed = {n: set(ids[np.isin(axes, np.flatnonzero(words[n]) + 1)]) for n in range(50, 100)}
+    assert sum(map(len, listed.values())) <= 0.1 * 50 * 4000
+    scores = unit_rows(words) @ unit_rows(counts).T
+    best = {n: ranked({key: scores[n, key] for key in keys}, 5) for n, keys in listed.items()}
+    assert found == {(n, key) for n in best for _, key, _ in best[n]}
+
+
+def test_a_match_on_several_words_beats_any_number_that_are_heavy_on_one(spark, tmp_path):
+    rows = [(n, [3.0, 0.0, 1.0]) for n in range(300)] + [(300, [1.0, 1.0, 0.0])]
+    vectors = frame(spark, "candidate_id long, vector array<double>", rows)
+    entries = [(1, n, vector[0] / math.hypot(*vector)) for n, vector in rows]
+    index = AxisIndex(spark, str(tmp_path), "bigint")
+    index.vectors.overwrite(vectors)
+    index.entries.overwrite(frame(spark, "axis int, candidate_id long, weight float", entries))
+    query = frame(spark, "query_id long, vector array<double>", [(0, [1.0, 1.0, 0.0])])
+    found = sorted(values(index.search(query, 5), "rank", "candidate_id"))
+    assert found == [(1, 300), (2, 0), (3, 1), (4, 2), (5, 3)]
+
 
 def test_fetching_a_few_vectors_skips_most_of_the_stored_ones(spark, tmp_path):
     vectors = spark.range(50_000).selectExpr("id AS candidate_id", "array(id, -id) AS vector")
