@@ -4,7 +4,7 @@ The wrapper shows what one page cannot: which text is part of the site's templat
 menus, and in which element the text that varies from page to page usually lies.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from itertools import batched, groupby
 
@@ -105,15 +105,52 @@ def _as_batches(wrappers: Iterable[tuple[str, int, Term]]) -> Iterator[pa.Record
         yield pa.record_batch(list(map(list, zip(*some))), ["host", "part", "wrapper"])
 
 
+class _Totals:
+    """Sums over the content of terms. They are remembered, so that a descent takes linear time."""
+
+    def __init__(self):
+        self._slots: dict[Term, int] = {}
+        self._prose: dict[float, dict[Term, int]] = {}
+
+    def varies(self, term: Term) -> bool:
+        """Whether any text in a term is not constant."""
+
+        def is_slot(each: Term) -> bool:
+            return each.tag == TEXT and each.constant is None
+
+        return self._sum(term, is_slot, self._slots) > 0
+
+    def prose(self, term: Term, template_pages: float) -> int:
+        """The characters in a term, over all its pages, that are neither links nor template."""
+
+        def own(each: Term) -> int:
+            unlinked = max(0, each.characters - each.linked)
+            return 0 if _is_template(each, template_pages) else unlinked
+
+        if term.role == SURROUNDING:
+            return 0
+        return self._sum(term, own, self._prose.setdefault(template_pages, {}))
+
+    @staticmethod
+    def _sum(term: Term, own: Callable[[Term], int], known: dict[Term, int]) -> int:
+        missing = [] if term in known else [term]
+        for each in missing:
+            missing += (child for child in _inner(each) if child not in known)
+        for each in reversed(missing):
+            known[each] = own(each) + sum([known[child] for child in _inner(each)])
+        return known[term]
+
+
 class _Site:
     """Applies one host's wrapper to its pages."""
 
     def __init__(self, wrapper: Term | None):
         self._wrapper = wrapper
         self._matched: dict[Term, Term] = {}
+        self._of_wrapper, self._of_page = _Totals(), _Totals()
 
     def main_text(self, html: str) -> str:
-        page, self._matched = page_wrapper(parse_page(html)), {}
+        page, self._matched, self._of_page = page_wrapper(parse_page(html)), {}, _Totals()
         if self._wrapper:
             self._match(page, self._wrapper)
         page = _unwrapped(page)
@@ -129,32 +166,39 @@ class _Site:
         )
         return "\n".join(filter(None, blocks))
 
-    def _match(self, node: Term, term: Term) -> None:
-        self._matched[node] = term
-        for child, index in zip(node.children, align(term.children, node.children)):
-            if index is not None:
-                self._match(child, term.children[index])
+    def _match(self, page: Term, wrapper: Term) -> None:
+        pairs = [(page, wrapper)]
+        for node, term in pairs:
+            for child, index in zip(node.children, align(term.children, node.children)):
+                if index is not None:
+                    pairs.append((child, term.children[index]))
+        self._matched = dict(pairs)
 
     def _term(self, node: Term) -> Term:
         """What the wrapper knows about a part of the page, or else the part itself."""
         return self._matched.get(node, node)
 
+    def _totals(self, node: Term) -> _Totals:
+        return self._of_wrapper if node in self._matched else self._of_page
+
     def _template_pages(self, region: Term) -> float:
         """On how many pages a constant in the region must stand to be part of the template.
 
         If nothing in the region varies, its pages are copies of one article.
         """
         term = self._term(region)
-        return max(_MIN_TEMPLATE_PAGES, term.pages / 4) if _varies(term) else float("inf")
+        varies = self._totals(region).varies(term)
+        return max(_MIN_TEMPLATE_PAGES, term.pages / 4) if varies else float("inf")
+
+    def _prose_per_page(self, node: Term, template_pages: float) -> float:
+        term = self._term(node)
+        return self._totals(node).prose(term, template_pages) / term.pages
 
     def _densest(self, node: Term) -> Term:
         """The innermost element that holds most of the host's varying prose and its heading."""
         template_pages = self._template_pages(node)
         while node.children:
-            weights = {
-                child: _prose(self._term(child), template_pages) / self._term(child).pages
-                for child in node.children
-            }
+            weights = {each: self._prose_per_page(each, template_pages) for each in node.children}
             best = max(weights, key=weights.get)
             headed = any(child.tag == "h1" and weight for child, weight in weights.items())
             dominant = weights[best] > _MAIN_TEXT_SHARE * sum(weights.values())
@@ -163,27 +207,33 @@ class _Site:
             node = best
         return node
 
-    def _content(self, node: Term, template_pages: float) -> Iterator[Piece]:
-        for child in node.children:
-            if child.tag == TEXT:
-                slot = self._term(child)
-                is_template = _is_template(slot, template_pages) and node.tag != "h1"
-                is_menu = _is_menu(slot) and node.tag != "p" and node.tag not in HEADINGS
-                if not (is_template or is_menu):
-                    yield from child.pieces
-            elif child.role != SURROUNDING:
-                yield from self._content(child, template_pages)
-            elif child.tag == "header" and node.role == ARTICLE:
-                for heading in (each for each in child.children if each.tag in HEADINGS):
-                    yield from self._content(heading, template_pages)
-
-
-def _landmarks(node: Term, role: str) -> list[Term]:
+    def _content(self, region: Term, template_pages: float) -> Iterator[Piece]:
+        nodes = [region]
+        for node in nodes:
+            for child in node.children:
+                if child.tag == TEXT:
+                    slot = self._term(child)
+                    is_template = _is_template(slot, template_pages) and node.tag != "h1"
+                    is_menu = _is_menu(slot) and node.tag != "p" and node.tag not in HEADINGS
+                    if not (is_template or is_menu):
+                        yield from child.pieces
+                elif child.role != SURROUNDING:
+                    nodes.append(child)
+                elif child.tag == "header" and node.role == ARTICLE:
+                    nodes += (each for each in child.children if each.tag in HEADINGS)
+
+
+def _landmarks(page: Term, role: str) -> list[Term]:
     """The outermost elements with a role, outside of what only surrounds the content."""
-    if node.role == role:
-        return [node]
-    inner = (child for child in node.children if child.role != SURROUNDING)
-    return [found for child in inner for found in _landmarks(child, role)]
+    nodes = [page]
+    for node in nodes:
+        if node.role != role:
+            nodes += _inner(node)
+    return [node for node in nodes if node.role == role]
+
+
+def _inner(term: Term) -> list[Term]:
+    return [child for child in term.children if child.role != SURROUNDING]
 
 
 def _unwrapped(page: Term) -> Term:
@@ -202,17 +252,3 @@ def _is_template(slot: Term, template_pages: float) -> bool:
 
 def _is_menu(slot: Term) -> bool:
     return slot.linked >= _MENU_LINK_SHARE * slot.characters > 0
-
-
-def _varies(term: Term) -> bool:
-    if term.tag == TEXT:
-        return term.constant is None
-    return any(_varies(child) for child in term.children if child.role != SURROUNDING)
-
-
-def _prose(term: Term, template_pages: float) -> int:
-    """The characters in a term, over all its pages, that are neither links nor template."""
-    if term.role == SURROUNDING or _is_template(term, template_pages):
-        return 0
-    own = max(0, term.characters - term.linked)
-    return own + sum(_prose(child, template_pages) for child in term.children)

@@ -1,6 +1,7 @@
 """Reading an HTML page as a balanced stream of block tags and text slots, in linear time."""
 
 import re
+from collections import defaultdict
 from html import unescape
 
 from corpusflow.llm.wrappers import TEXT, Piece, Term
@@ -37,7 +38,6 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"tr", "td", "th"},
 }
-_MAX_DEPTH = 64
 
 # Whatever is never closed runs to the end of the page, as in a browser.
 _TOKEN = re.compile(
@@ -57,10 +57,11 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 def parse_page(html: str) -> Term:
     """The page's block elements and their text. Inline markup is dropped, its text kept."""
-    path, block, in_link, too_deep = [Term("page")], 0, False, 0
+    page = Term("page")
+    path, block, in_link = _OpenElements(page), 0, False
     tokens = _TOKEN.findall(_ENDLESS_REFERENCE.sub("�", html))
     for order, (text, _, closing, tag, attributes) in enumerate(tokens):
-        parent, tag = path[-1], tag.lower()
+        parent, tag = path.innermost, tag.lower()
         if text:
             has_slot = parent.children and parent.children[-1].tag == TEXT
             if parent.tag not in _OPAQUE and (has_slot or not text.isspace()):
@@ -75,38 +76,48 @@ def parse_page(html: str) -> Term:
                 parent.children[-1].pieces.append(Piece(order, block, " ", False))
         elif closing:
             block += tag in _BLOCKS
-            if too_deep and tag in CONTAINERS:
-                too_deep -= 1
-            else:
-                _close(path, tag)
+            path.close(tag)
         elif tag:
             if parent.tag == "head" and tag not in _IN_HEAD:
                 path.pop()
             name, role = _describe(tag, attributes)
             if tag in _BLOCKS:
                 block += 1
-                _close_implied(path, tag)
+                path.close_implied(tag)
             elif role != SURROUNDING or attributes.endswith("/"):
                 continue
-            if len(path) < _MAX_DEPTH + bool(role):
-                path.append(Term(tag, name, role))
-                if path[-2].tag not in _OPAQUE:
-                    path[-2].children.append(path[-1])
-            else:
-                too_deep += tag in CONTAINERS
-    return path[0]
+            path.push(Term(tag, name, role))
+    return page
 
 
-def _close(path: list[Term], tag: str) -> None:
-    for depth in range(len(path) - 1, 0, -1):
-        if path[depth].tag == tag:
-            del path[depth:]
-            return
+class _OpenElements:
+    """The path from the page to the current element, however long it is."""
 
+    def __init__(self, page: Term):
+        self.innermost = page
+        self._outer: list[Term] = []
+        # Counting the open tags spares a stray end tag a search of the whole path.
+        self._counts: dict[str, int] = defaultdict(int)
 
-def _close_implied(path: list[Term], tag: str) -> None:
-    while path[-1].tag == "p" or path[-1].tag in HEADINGS or path[-1].tag in _ENDS.get(tag, ()):
-        path.pop()
+    def push(self, element: Term) -> None:
+        if self.innermost.tag not in _OPAQUE:
+            self.innermost.children.append(element)
+        self._outer.append(self.innermost)
+        self.innermost = element
+        self._counts[element.tag] += 1
+
+    def pop(self) -> None:
+        self._counts[self.innermost.tag] -= 1
+        self.innermost = self._outer.pop()
+
+    def close(self, tag: str) -> None:
+        count = self._counts[tag]
+        while count and self._counts[tag] == count:
+            self.pop()
+
+    def close_implied(self, tag: str) -> None:
+        while (last := self.innermost.tag) == "p" or last in HEADINGS or last in _ENDS.get(tag, ()):
+            self.pop()
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, str]:

@@ -3,14 +3,15 @@
 A page is itself such an expression, a *wrapper*, and is generalised by aligning it with further
 pages (Crescenzi, Mecca and Merialdo, 2001). Text that differs turns a constant into a slot. Tags
 that differ are explained as another turn of a repeated group or as an optional part, whichever
-assumes less.
+assumes less. Pages nest to any depth, so nothing here recurses.
 """
 
 import hashlib
 import json
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, islice
 from typing import NamedTuple
 
 TEXT = "#text"
@@ -73,38 +74,48 @@ class Term:
 
     def pattern(self) -> str:
         """The content as an expression, such as ``<h1>#text</h1>(<p>#text</p>)+``."""
-        parts = []
-        for child, following in zip(self.children, [*self.children[1:], None]):
-            opening = f"{child.tag}.{child.name}" if child.name else child.tag
-            part = TEXT if child.tag == TEXT else f"<{opening}>{child.pattern()}</{child.tag}>"
-            opens = child.repeated and not child.joined
-            closes = child.repeated and not (following and following.joined)
-            parts += ["(" * opens, f"({part})?" if child.optional else part, ")+" * closes]
-        return "".join(parts)
+        inner: dict[Term, str] = {}
+        for term in reversed(self.terms()):
+            parts = []
+            for child, following in zip(term.children, [*term.children[1:], None]):
+                opening = f"{child.tag}.{child.name}" if child.name else child.tag
+                part = TEXT if child.tag == TEXT else f"<{opening}>{inner.pop(child)}</{child.tag}>"
+                opens = child.repeated and not child.joined
+                closes = child.repeated and not (following and following.joined)
+                parts += ["(" * opens, f"({part})?" if child.optional else part, ")+" * closes]
+            inner[term] = "".join(parts)
+        return inner[self]
 
     def to_json(self) -> str:
-        """The wrapper without the text of any page."""
+        """The wrapper without the text of any page, as a flat list of its ``terms``."""
 
         def listed(term: Term) -> list:
             flags = [int(flag) for flag in (term.optional, term.repeated, term.joined)]
             counts = [term.pages, term.characters, term.linked, term.constant]
-            return [*term.label, *flags, *counts, [listed(child) for child in term.children]]
+            return [*term.label, *flags, *counts, len(term.children)]
 
-        return json.dumps(listed(self), separators=(",", ":"))
+        return json.dumps([listed(term) for term in self.terms()], separators=(",", ":"))
 
     @staticmethod
     def from_json(text: str) -> "Term":
         """The inverse of ``to_json``."""
+        listed = json.loads(text)
+        terms = [Term(*values[:-1]) for values in listed]
+        unplaced = iter(terms[1:])
+        for term, values in zip(terms, listed):
+            term.children += islice(unplaced, values[-1])
+        return terms[0]
 
-        def built(values: list) -> Term:
-            return Term(*values[:-1], [built(child) for child in values[-1]])
 
-        return built(json.loads(text))
+# A merge that pauses at each pair of inner terms, a term and its sample, to be merged first.
+_Merge = Iterator[tuple[Term, Term]]
 
 
 def page_wrapper(page: Term) -> Term:
     """Turn a parsed page into the wrapper of that one page, with its lists folded into groups."""
-    _fold_runs(page)
+    for term in reversed(page.terms()):
+        if len(term.children) > 1:
+            _complete(_fold_runs(term))
     for term in page.terms():
         term.pages = 1
         if term.pieces:
@@ -120,7 +131,8 @@ def generalise(wrapper: Term, sample: Term) -> None:
     A wrapper keeps its ``MAX_TERMS`` commonest terms. Pages are still extracted in full; a part
     that the wrapper lacks is judged by what that page alone shows.
     """
-    if _absorb(wrapper, sample) and len(terms := wrapper.terms()) > MAX_TERMS:
+    _complete(_absorb(wrapper, sample))
+    if len(terms := wrapper.terms()) > MAX_TERMS:
         kept = set(sorted(terms, key=lambda term: -term.pages)[:MAX_TERMS]) | {wrapper}
         for term in kept:
             term.children = [child for child in term.children if child in kept]
@@ -164,8 +176,17 @@ def _start_alike(term: Term, sample: Term) -> bool:
     return any(child.label == sample.children[0].label for child in term.children)
 
 
-def _absorb(term: Term, sample: Term) -> bool:
-    """Merge a sample into the term that it matches. Returns whether that added terms."""
+def _complete(merge: _Merge) -> None:
+    paused = [merge]
+    while paused:
+        if pair := next(paused[-1], None):
+            paused.append(_absorb(*pair))
+        else:
+            paused.pop()
+
+
+def _absorb(term: Term, sample: Term) -> _Merge:
+    """Merge a sample into the term that it matches."""
     term.optional |= sample.optional
     term.repeated |= sample.repeated
     term.pages += sample.pages
@@ -175,9 +196,9 @@ def _absorb(term: Term, sample: Term) -> bool:
     if term.constant != sample.constant:
         term.constant = None
     if not (term.children or sample.children):
-        return False
+        return
 
-    terms, at, grew = term.children, -1, False
+    terms, at = term.children, -1
     inserted: list[tuple[int, Term]] = []
     for child, to in zip(sample.children, align(terms, sample.children)):
         if to is None:
@@ -189,7 +210,7 @@ def _absorb(term: Term, sample: Term) -> bool:
             _repeat(terms[to : at + 1])
         elif child.joined and at >= 0:
             _repeat(terms[at : to + 1])
-        grew |= _absorb(terms[to], child)
+        yield terms[to], child
         at = to
     for skipped in terms[at + 1 :]:
         skipped.optional = True
@@ -197,8 +218,7 @@ def _absorb(term: Term, sample: Term) -> bool:
         child.optional, child.joined = True, place < len(terms) and terms[place].joined
         child.repeated |= child.joined
         terms.insert(place, child)
-    _fold_if_long(term)
-    return grew or bool(inserted)
+    yield from _fold_if_long(term)
 
 
 def _repeat(group: list[Term]) -> None:
@@ -208,12 +228,7 @@ def _repeat(group: list[Term]) -> None:
         term.joined = True
 
 
-def _fold_runs(term: Term) -> None:
-    for child in term.children:
-        if child.children:
-            _fold_runs(child)
-    if len(term.children) < 2:
-        return
+def _fold_runs(term: Term) -> _Merge:
     folded = []
     for (tag, name, _), run in groupby(term.children, key=lambda child: child.label):
         first, *others = run
@@ -223,12 +238,12 @@ def _fold_runs(term: Term) -> None:
         else:
             for other in others:
                 first.repeated = True
-                _absorb(first, other)
+                yield first, other
     term.children = folded
-    _fold_if_long(term)
+    yield from _fold_if_long(term)
 
 
-def _fold_if_long(term: Term) -> None:
+def _fold_if_long(term: Term) -> _Merge:
     """Describe content in no fixed order as one repeated group of optional terms."""
     if len(term.children) > _MAX_SIBLINGS:
         kinds: dict[tuple, Term] = {}
@@ -237,6 +252,6 @@ def _fold_if_long(term: Term) -> None:
             if child.label not in kinds and len(kinds) >= _MAX_SIBLINGS // 2:
                 child.name = ""
             if (first := kinds.setdefault(child.label, child)) is not child:
-                _absorb(first, child)
+                yield first, child
         term.children = list(kinds.values())
         _repeat(term.children)

@@ -104,6 +104,26 @@ def test_marked_surroundings_and_odd_rows(spark):
     )
 
 
+@pytest.mark.parametrize("depth", [63, 70, 100, 5000])
+def test_elements_keep_their_role_at_any_depth(spark, depth):
+    story = "<article><p>story</p><div class=comments>y</div></article><footer>z</footer>"
+    pages = [
+        (f"//{number}.example/", opening * depth + advert + story, "story")
+        for number, opening in enumerate(["<div>", "<ul><li>", "<main>"])
+        for advert in ("", "<div class=ad>x</div>")
+    ]
+    for number in range(5):
+        unmarked = f"<div><p>Story {number}</p></div><div>The same long notice on every page</div>"
+        pages.append((f"//plain.example/{number}", "<div>" * depth + unmarked, f"Story {number}"))
+    assert_extracts(spark, pages)
+
+
+def test_stray_end_tags_below_many_open_elements_take_linear_time():
+    began = time.process_time()
+    assert len(wrapper_of("<div>" * 50_000 + "</p>" * 50_000).terms()) == 50_001
+    assert time.process_time() - began < 20
+
+
 def test_every_page_of_a_host_is_learned_from(spark):
     pages = [(f"//hot.example/{n}", f"<h2>{n}</h2><p>{n}</p>" * (n % 9 + 1)) for n in range(300)]
     rows = frame(spark, "url string, html string", pages)
