@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.llm.arrays import in_slices
-from corpusflow.llm.frames import batched_udf, unicode_of, with_result
+from corpusflow.llm.frames import batched_udf, text_key, unicode_of, with_result
 from corpusflow.llm.page_trees import ARTICLE, CONTAINERS, HEADINGS, MAIN, SURROUNDING, parse_page
-from corpusflow.llm.wrappers import TEXT, Piece, Term, align, generalise, page_wrapper
-from corpusflow.sources.scratch import materialize
+from corpusflow.llm.wrappers import TEXT, Piece, Term, generalise, matching_children, page_wrapper
+from corpusflow.operators.joins import splittable_join
+from corpusflow.sources.scratch import materialize, materialize_measured
 
 _PARTIAL = "host string, part long, wrapper string"
 _BATCH_BYTES = 8 << 20
+# A longer wrapper is sent once to each group of its pages instead of along with every page.
+_JOINED_BYTES = 64 << 10
 # Into how many parts a host's pages are merged, step by step, so that no task sees all of them.
 _MERGE_PARTS = (4096, 64, 1)
 _MIN_TEMPLATE_PAGES = 3
@@ -61,16 +64,49 @@ def extract_main_text(
     markup, or a page without an article, gives an empty text.
     """
     if wrappers is None:
-        wrappers = materialize(infer_wrappers(pages, url, html))
-    pages, wrapper = with_result(pages, host_of(url), wrappers.select("host", "wrapper"))
+        wrappers = infer_wrappers(pages, url, html)
+    is_long = F.zeroifnull(F.octet_length("wrapper")) > _JOINED_BYTES
+    wrappers, found = materialize_measured(wrappers["host", "wrapper"], long=F.count_if(is_long))
+    joined, wrapper = with_result(pages, host_of(url), wrappers.where(~is_long))
 
     def extract(rows: pa.StructArray) -> pa.Array:
         site = cache(lambda listed: _Site(listed and Term.from_json(listed)))
         pairs = zip(*(field.to_pylist() for field in rows.flatten()))
         return pa.array([site(listed).main_text(markup) for markup, listed in pairs], pa.string())
 
-    text = batched_udf(extract, "string", _BATCH_BYTES)(F.struct(unicode_of(html), wrapper))
-    return pages.withColumn("text", text).drop(wrapper)
+    main_text = batched_udf(extract, "string", _BATCH_BYTES)
+    markup = unicode_of(html)
+    if not found["long"]:
+        return joined.withColumn("text", main_text(F.struct(markup, wrapper))).drop(wrapper)
+
+    key = text_key(F.concat_ws("/", host_of(url), markup))
+    keyed = pages.select(key.alias("key"), host_of(url).alias("host"), markup.alias("html"))
+    joined, done = with_result(joined, key, _extract_in_groups(keyed, wrappers.where(is_long)))
+    remaining = F.when(F.col(done).isNull(), markup).otherwise("")
+    text = F.coalesce(done, main_text(F.struct(remaining, wrapper)))
+    return joined.withColumn("text", text).drop(wrapper, done)
+
+
+def _extract_in_groups(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The ``key`` and ``text`` of each distinct page on the hosts of these wrappers.
+
+    A group has about as much markup as its wrapper is long, or a batch if that is more. So the
+    copies of a wrapper never weigh much more than its pages.
+    """
+
+    def extract(group: pa.Table, wrapper: pa.Table) -> pa.Table:
+        site = _Site(Term.from_json(wrapper["wrapper"][0].as_py()))
+        texts = [site.main_text(markup) for markup in group["html"].to_pylist()]
+        return pa.table({"key": group["key"], "text": pa.array(texts, pa.string())})
+
+    sizes = pages.groupBy("host").agg(F.sum(F.octet_length("html") + 1).alias("bytes"))
+    count = F.ceil(F.col("bytes") / F.greatest(F.octet_length("wrapper"), F.lit(_BATCH_BYTES)))
+    wrappers = materialize(wrappers.join(sizes, "host").withColumn("parts", count))
+    dealt = splittable_join(pages, wrappers["host", "parts"], ["host"]).dropDuplicates(["key"])
+    dealt = dealt.selectExpr("host", "pmod(xxhash64(key), parts) AS part", "key", "html")
+    copies = wrappers.selectExpr("host AS site", "explode(sequence(0, parts - 1)) AS n", "wrapper")
+    groups = dealt.groupBy("host", "part").cogroup(copies.groupBy("site", "n"))
+    return materialize(groups.applyInArrow(extract, "key binary, text string"))
 
 
 def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,9 +205,8 @@ class _Site:
     def _match(self, page: Term, wrapper: Term) -> None:
         pairs = [(page, wrapper)]
         for node, term in pairs:
-            for child, index in zip(node.children, align(term.children, node.children)):
-                if index is not None:
-                    pairs.append((child, term.children[index]))
+            matches = zip(node.children, matching_children(term, node.children))
+            pairs += ((child, match) for child, match in matches if match)
         self._matched = dict(pairs)
 
     def _term(self, node: Term) -> Term:
@@ -198,6 +233,8 @@ class _Site:
         """The innermost element that holds most of the host's varying prose and its heading."""
         template_pages = self._template_pages(node)
         while node.children:
+            # The constants of a rare layout are measured against its own pages, not the host's.
+            template_pages = min([template_pages, *map(self._template_pages, _inner(node))])
             weights = {each: self._prose_per_page(each, template_pages) for each in node.children}
             best = max(weights, key=weights.get)
             headed = any(child.tag == "h1" and weight for child, weight in weights.items())

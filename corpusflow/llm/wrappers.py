@@ -9,14 +9,16 @@ assumes less. Pages nest to any depth, so nothing here recurses.
 import hashlib
 import json
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import accumulate, groupby, islice
 from typing import NamedTuple
 
 TEXT = "#text"
-MAX_TERMS = 1000
 
+# Longer content is folded or, if it is of many kinds, matched by label instead of aligned.
 _MAX_SIBLINGS = 32
 # Unnamed elements with these tags lay out a page, so it takes several in a row to make a list.
 _LAYOUT_TAGS = frozenset("div section table tr td".split())
@@ -60,6 +62,11 @@ class Term:
         """What two terms must have in common to match."""
         return self.tag, self.name, self.role
 
+    @cached_property
+    def keyed_children(self) -> dict[tuple, "Term"]:
+        """An index of content that is too long to align. From then on it is only appended to."""
+        return dict(zip(_keys(self.children), self.children))
+
     def terms(self) -> list["Term"]:
         """This term and all those within it, outer ones first."""
         terms = [self]
@@ -126,16 +133,15 @@ def page_wrapper(page: Term) -> Term:
 
 
 def generalise(wrapper: Term, sample: Term) -> None:
-    """Widen the wrapper until it also matches the sample, which is used up.
-
-    A wrapper keeps its ``MAX_TERMS`` commonest terms. Pages are still extracted in full; a part
-    that the wrapper lacks is judged by what that page alone shows.
-    """
+    """Widen the wrapper until it also matches the sample, which is used up. No term is lost."""
     _complete(_absorb(wrapper, sample))
-    if len(terms := wrapper.terms()) > MAX_TERMS:
-        kept = set(sorted(terms, key=lambda term: -term.pages)[:MAX_TERMS]) | {wrapper}
-        for term in kept:
-            term.children = [child for child in term.children if child in kept]
+
+
+def matching_children(term: Term, samples: list[Term]) -> list[Term | None]:
+    """For each sample, the child of the term that it matches, if any."""
+    if len(term.children) > _MAX_SIBLINGS:
+        return [term.keyed_children.get(key) for key in _keys(samples)]
+    return [None if at is None else term.children[at] for at in align(term.children, samples)]
 
 
 def align(terms: list[Term], samples: list[Term]) -> list[int | None]:
@@ -170,6 +176,14 @@ def align(terms: list[Term], samples: list[Term]) -> list[int | None]:
     return matches[::-1]
 
 
+def _keys(siblings: list[Term]) -> Iterator[tuple]:
+    """Each term's label and its number among those with that label."""
+    seen: Counter[tuple] = Counter()
+    for term in siblings:
+        seen[term.label] += 1
+        yield term.label, seen[term.label]
+
+
 def _start_alike(term: Term, sample: Term) -> bool:
     if not sample.children:
         return True
@@ -197,6 +211,9 @@ def _absorb(term: Term, sample: Term) -> _Merge:
         term.constant = None
     if not (term.children or sample.children):
         return
+    if len(term.children) > _MAX_SIBLINGS:
+        yield from _absorb_by_key(term, sample)
+        return
 
     terms, at = term.children, -1
     inserted: list[tuple[int, Term]] = []
@@ -221,6 +238,15 @@ def _absorb(term: Term, sample: Term) -> _Merge:
     yield from _fold_if_long(term)
 
 
+def _absorb_by_key(term: Term, sample: Term) -> _Merge:
+    for key, child in zip(_keys(sample.children), sample.children):
+        if (known := term.keyed_children.setdefault(key, child)) is child:
+            child.optional = child.repeated = child.joined = True
+            term.children.append(child)
+        else:
+            yield known, child
+
+
 def _repeat(group: list[Term]) -> None:
     for term in group:
         term.repeated = True
@@ -244,14 +270,19 @@ def _fold_runs(term: Term) -> _Merge:
 
 
 def _fold_if_long(term: Term) -> _Merge:
-    """Describe content in no fixed order as one repeated group of optional terms."""
+    """Describe content in no fixed order as one repeated group of optional terms.
+
+    A few kinds of terms are taken for a list and merged by kind. Many kinds come from many layouts,
+    whose terms stay apart so that each keeps its constant.
+    """
     if len(term.children) > _MAX_SIBLINGS:
         kinds: dict[tuple, Term] = {}
         for child in term.children:
             child.optional, child.joined = True, False
-            if child.label not in kinds and len(kinds) >= _MAX_SIBLINGS // 2:
-                child.name = ""
-            if (first := kinds.setdefault(child.label, child)) is not child:
-                yield first, child
-        term.children = list(kinds.values())
+            kinds.setdefault(child.label, child)
+        if len(kinds) <= _MAX_SIBLINGS // 2:
+            for child in term.children:
+                if (first := kinds[child.label]) is not child:
+                    yield first, child
+            term.children = list(kinds.values())
         _repeat(term.children)

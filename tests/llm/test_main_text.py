@@ -8,7 +8,7 @@ import pytest
 from corpusflow.llm.main_text import extract_main_text, infer_wrappers
 from corpusflow.llm.page_trees import parse_page
 from corpusflow.llm.queries import page_articles
-from corpusflow.llm.wrappers import MAX_TERMS, Term, generalise, page_wrapper
+from corpusflow.llm.wrappers import TEXT, Term, generalise, page_wrapper
 from tests.llm.corpora import passed_through, prose, with_clashes
 from tests.support import assert_same_rows, frame, records
 
@@ -45,14 +45,38 @@ def test_mismatches_become_optional_or_repeated(pages, pattern):
     assert wrapper_of(*pages).pattern() == pattern
 
 
-def test_a_wrapper_stays_bounded_on_a_site_without_a_template():
+def test_a_wrapper_counts_all_text_of_a_site_without_a_template():
     rng = random.Random(1)
 
     def tree(depth: int) -> str:
         inner = "".join(tree(depth - 1) for _ in range(3)) if depth else "text"
         return f"<div class={prose(rng, 1, 'abcdef')}>{inner}</div>"
 
-    assert len(wrapper_of(*(tree(3) for _ in range(100))).terms()) <= MAX_TERMS + 1
+    terms = wrapper_of(*(tree(3) for _ in range(100))).terms()
+    assert sum(term.characters for term in terms if term.tag == TEXT) == 100 * 3**3 * len("text")
+
+
+def pages_of_many_layouts(layouts: int, outline: str) -> list[tuple]:
+    # The site and its notices are made up for the test.
+    rng, pages = random.Random(4), []
+    for layout in range(layouts):
+        name = "x" + "".join(chr(ord("a") + int(digit)) for digit in str(layout))
+        legal = "".join(f"<div class={name}-{part}>{prose(rng, 30)}</div>" for part in "uvwxyz")
+        for number in range(4 + layout % 3):
+            blocks = [prose(rng, 4), prose(rng, 15)]
+            story = f"<h1>{blocks[0]}</h1><p>{blocks[1]}</p><div>Tell a friend</div>"
+            inner = f"<div class={name}-story>{story}</div><div class={name}-end>{legal}</div>"
+            markup = outline.format(name=name, inner=inner)
+            pages.append((f"//many.example/{layout}/{number}", markup, "\n".join(blocks)))
+    return pages
+
+
+@pytest.mark.parametrize("outline", ["<body>{inner}", "<body><div class={name}>{inner}</div>"])
+def test_every_layout_of_a_large_host_keeps_its_template(spark, outline):
+    pages = pages_of_many_layouts(120, outline)
+    others = [("//many.example/", None, ""), ("//a.example/", "<p>a", "a"), (None, "<p>b", "b")]
+    assert_extracts(spark, [*pages, pages[0], *others])
+    assert len(wrapper_of(*(markup for _, markup, _ in pages)).terms()) > 2000
 
 
 @pytest.mark.parametrize("unit", ["a<b ", "<div>", "<!--", "<p a='", "</i>", "<h2>a<p>b", "<nav>"])
