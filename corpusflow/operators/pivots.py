@@ -5,6 +5,7 @@ its nearest pivot, so regions keep their size however many vectors there are. Fi
 the same search on a far smaller set. A query visits a few regions, and within each only the nearest
 of its small *cells*. A pair that is found serves both its vectors, which about halves the cells
 needed. How many regions and cells to visit depends on the data and is measured on trial queries.
+A search over several regions is then held against their exact hits, and widened if it falls short.
 """
 
 import logging
@@ -18,13 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions.vectors import to_matrix, unit_rows
-from corpusflow.operators.neighbours import complete_exactly, nearest, top_of_rows
-from corpusflow.sources.scratch import materialize, materialize_measured
+from corpusflow.operators.neighbours import complete_exactly, nearest, share_found, top_of_rows
+from corpusflow.sources.scratch import discard, materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
 _VECTORS_PER_CELL = 16
 _UNSEEN = -2.0
+# How much of its allowed misses each step keeps, attempt by attempt. The exact search comes last.
+_MISS_SHARES = (1, 1 / 2, 1 / 4, 1 / 16, 0)
 
 
 def nearest_by_pivots(
@@ -33,48 +36,65 @@ def nearest_by_pivots(
     k: int,
     recall: float = 0.9,
     region_size: int = 4096,
-    trial_queries: int = 32,
+    trial_queries: int = 256,
+    tile_trials: int = 32,
     comparisons: Accumulator | None = None,
     mutual: bool = True,
 ) -> DataFrame:
-    """About the share ``recall`` of ``nearest``, as measured on ``trial_queries`` exact searches.
+    """About the share ``recall`` of ``nearest``.
 
+    Each tile of a region chooses its cells by ``tile_trials`` exact searches. With several regions,
+    the result has at least that share of the exact hits of ``trial_queries`` queries.
     ``mutual`` says that each query is also the candidate with its id. ``comparisons`` counts the
-    vector products within regions, those for cells and trials included.
+    vector products within regions, those for cells and their trials included.
     """
+
+    def search(asking: DataFrame, offered: DataFrame, share: float) -> DataFrame:
+        def compare(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+            hits, products = _probe_cells(queries, candidates, k, share, tile_trials, mutual)
+            if comparisons:
+                comparisons.add(products)
+            return hits
+
+        options = {"shared_ids": True, "max_broadcast_queries": 0, "compare": compare}
+        hits = nearest(asking, offered, k, **options).join(queries, "query_id", "left_semi")
+        return complete_exactly(hits, queries, candidates, k)
+
     count = candidates.count()
     drawn = F.pmod(F.xxhash64("candidate_id", F.lit(count)), F.lit(region_size)) == 0
     pivots, found = materialize_measured(candidates.where(drawn), pivots=F.count("*"))
-    asking, offered = queries, candidates
-    if count > region_size and found["pivots"]:
-        recall = math.sqrt(recall)
-        settings = {"region_size": region_size, "trial_queries": trial_queries, "mutual": False}
-        route = partial(nearest_by_pivots, recall=recall, comparisons=comparisons, **settings)
-        homes = route(candidates.withColumnRenamed("candidate_id", "query_id"), pivots, 1)
-        homes = homes.selectExpr("query_id AS candidate_id", "candidate_id AS bucket")
-        offered = materialize(candidates.join(homes, "candidate_id"))
-        visits = _regions_needed(queries, offered, pivots, k, recall, trial_queries)
-        log.info("A query visits %d of %d regions", visits, found["pivots"])
-        routes = route(queries, pivots, visits).groupBy("query_id")
+    if count <= region_size or not found["pivots"]:
+        return search(queries, candidates, recall)
+
+    sizes = {"region_size": region_size, "trial_queries": trial_queries, "tile_trials": tile_trials}
+    route = partial(nearest_by_pivots, comparisons=comparisons, mutual=False, **sizes)
+    unplaced = candidates.withColumnRenamed("candidate_id", "query_id")
+    homes = route(unplaced, pivots, 1, math.sqrt(recall))
+    homes = homes.selectExpr("query_id AS candidate_id", "candidate_id AS bucket")
+    offered = materialize(candidates.join(homes, "candidate_id"))
+
+    counted = F.expr("query_id != candidate_id") if mutual else F.lit(True)
+    trial = materialize(queries.orderBy(F.xxhash64("query_id"), "query_id").limit(trial_queries))
+    true_hits = materialize(nearest(trial, candidates, k).where(counted))
+    for misses in _MISS_SHARES:
+        share = 1 - misses * (1 - math.sqrt(recall))
+        visits = _regions_needed(trial, true_hits, offered, pivots, share)
+        routes = route(queries, pivots, visits, share).groupBy("query_id")
         routes = routes.agg(F.collect_list("candidate_id").alias("buckets"))
         asking = materialize(queries.join(routes, "query_id"))
-
-    def compare(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-        hits, products = _probe_cells(queries, candidates, k, recall, trial_queries, mutual)
-        if comparisons:
-            comparisons.add(products)
-        return hits
-
-    hits = nearest(asking, offered, k, shared_ids=True, max_broadcast_queries=0, compare=compare)
-    return complete_exactly(hits.join(queries, "query_id", "left_semi"), queries, candidates, k)
+        hits = search(asking, offered, share)
+        reached = share_found(hits.where(counted), true_hits)
+        log.info("Visiting %d of %d regions gives recall %.3f", visits, found["pivots"], reached)
+        if reached >= recall:
+            return hits
+        discard(asking)
+    return nearest(queries, candidates, k)
 
 
 def _regions_needed(
-    queries: DataFrame, placed: DataFrame, pivots: DataFrame, k: int, recall: float, trials: int
+    trial: DataFrame, true_hits: DataFrame, placed: DataFrame, pivots: DataFrame, recall: float
 ) -> int:
     """How many of its nearest regions hold that share of a query's true neighbours."""
-    trial = materialize(queries.orderBy(F.xxhash64("query_id"), "query_id").limit(trials))
-    true_hits = nearest(trial, placed, k).where("query_id != candidate_id")
     # There are at most k hits for each of the few trial queries.
     homes = materialize(placed.join(F.broadcast(true_hits), "candidate_id")["query_id", "bucket"])
     depth = 256

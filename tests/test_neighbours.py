@@ -7,6 +7,7 @@ import pytest
 
 from corpusflow.functions.vectors import unit_rows
 from corpusflow.models.axes import AxisIndex
+from corpusflow.operators import pivots
 from corpusflow.operators.neighbours import mutual_neighbours, nearest
 from corpusflow.operators.pivots import nearest_by_pivots
 from corpusflow.sources.vector_shards import VectorShards
@@ -81,6 +82,14 @@ def test_approximate_neighbours_across_many_regions(spark):
     assert recall >= 0.8 and share < 0.2
 
 
+def test_a_search_that_visits_too_few_regions_is_widened(spark, monkeypatch):
+    estimate, too_few = pivots._regions_needed, iter([1])
+    monkeypatch.setattr(pivots, "_regions_needed", lambda *of: next(too_few, 0) or estimate(*of))
+    unclustered = np.random.default_rng(3).standard_normal((250, 16))
+    recall, _ = recall_and_share_of_pairs(spark, unclustered, region_size=30)
+    assert recall >= 0.9
+
+
 def test_lists_by_axis_leave_few_vectors_to_compare(spark, tmp_path):
     numbers = np.random.default_rng(2)
     counts = numbers.poisson(0.4, (4000, 128)) * numbers.choice([-1.0, 1.0], (4000, 128))
