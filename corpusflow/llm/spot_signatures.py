@@ -37,8 +37,9 @@ class SpotSignatures:
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased. A chain is
     cut short at the end of the text. The first word is an anchor too, and so is every word in a
-    stretch of over ``max_gap`` without one. Lists and other languages thus get a fingerprint as
-    well, and only that of a null text or one without words is empty.
+    stretch without another that is over ``max_gap`` long or is the whole text. Lists and other
+    languages thus get a fingerprint as well, and only that of a null text or one without words is
+    empty.
     """
 
     anchors: Sequence[str] = COMMON_WORDS
@@ -61,10 +62,12 @@ class SpotSignatures:
         common = pc.is_in(words, pa.array(anchors)).to_numpy(zero_copy_only=False)
         content = np.append(np.flatnonzero(~common), len(words))
 
-        is_spot = np.append(common, True)
-        is_spot[offsets] = True
-        gaps = np.diff(np.flatnonzero(is_spot))
-        spots = np.flatnonzero(is_spot[:-1] | np.repeat(gaps > self.max_gap, gaps))
+        is_border = np.zeros(len(words) + 1, bool)
+        is_border[offsets] = True
+        is_spot = np.append(common, True) | is_border
+        gaps, borders = np.diff(np.flatnonzero(is_spot)), is_border[is_spot]
+        unanchored = (gaps > self.max_gap) | (borders[:-1] & borders[1:])
+        spots = np.flatnonzero(is_spot[:-1] | np.repeat(unanchored, gaps))
         bounds = np.searchsorted(spots, offsets)
         text_end = np.repeat(offsets[1:], np.diff(bounds))
 

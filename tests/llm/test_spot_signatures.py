@@ -21,7 +21,8 @@ def chains(text: str | None, spec: SpotSignatures = SpotSignatures()) -> set[tup
     anchors = [at for at in range(len(words)) if at == 0 or common[at]]
     found = set()
     for anchor, following in pairwise([*anchors, len(words)]):
-        for spot in range(anchor, following if following - anchor > spec.max_gap else anchor + 1):
+        every_word = len(anchors) == 1 or following - anchor > spec.max_gap
+        for spot in range(anchor, following if every_word else anchor + 1):
             ahead = range(spot + 1, min(spot + 200, len(words)))
             content = [words[at] for at in ahead if not common[at]]
             found.add((words[spot], *content[spec.distance - 1 :: spec.distance][: spec.chain]))
@@ -50,6 +51,17 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, sample, spec):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("first", ["red", "the"])
+def test_every_word_counts_in_a_short_text_without_anchors(spark, first):
+    starts = [" ".join([first, *(f"w{n}" for n in range(size - 2))]) for size in range(4, 27)]
+    pairs = frame(spark, "a string, b string", [(f"{s} oak", f"{s} elm") for s in starts])
+    spec, near = SpotSignatures(), likeness(F.col("x"), F.col("y")).alias("near")
+    prints = pairs.withColumns({"x": spec(F.col("a")), "y": spec(F.col("b"))})
+    for row in records(prints.select("a", F.size("x").alias("size"), near)):
+        words = len(row["a"].split())
+        assert row["size"] == words and row["near"] == pytest.approx((words - 3) / (words + 3))
+
+
 def test_a_fingerprint_depends_on_its_text_alone(spark):
     long = prose(random.Random(2), 300_000)
     texts = ["it is the end", long, "it is the end", "and more", None, "", "it is the end", long]
