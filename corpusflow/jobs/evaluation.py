@@ -29,9 +29,10 @@ def evaluate_index(
         .where(count >= min_terms)
         .select(F.col(index.key).alias("request_id"), middle.alias("search_query"))
     )
-    hit = F.struct("rank", index.key, "score", F.md5(index.text).alias("digest"))
+    hit = F.struct("rank", index.key, "score", "digest")
     answers = (
-        index.search(requests, [index.key, index.text], num_results, approximate)
+        index.search(requests, [index.key], num_results, approximate)
+        .join(rows.select(index.key, "digest"), index.key)
         .groupBy("request_id")
         .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
         .join(requests, "request_id")

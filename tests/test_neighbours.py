@@ -13,7 +13,7 @@ from corpusflow.operators.pivots import nearest_by_pivots
 from corpusflow.sources.vector_shards import VectorShards
 from tests.brute_force.articles import cosines
 from tests.brute_force.text import ranked
-from tests.support import assert_same_rows, frame, scanned_rows, values
+from tests.support import assert_same_rows, frame, scanned_rows, shuffled_bytes, values
 
 ROUTES = [{}, {"max_broadcast_queries": 3, "tile_rows": 16}]
 
@@ -57,6 +57,26 @@ def test_candidates_that_share_an_id_count_once(spark, route):
     assert_same_rows(search(spark, queries.items(), shared, shared_ids=True, **route), expected)
 
 
+def test_large_and_small_grids_are_searched_together(spark):
+    numbers = np.random.default_rng(4)
+    many = {f"a{n}": vector for n, vector in enumerate(numbers.normal(1, 0.002, (90, 8)).tolist())}
+    few = {f"b{n}": vector for n, vector in enumerate(numbers.normal(size=(9, 2)).tolist())}
+    expected = []
+    for alike in (many, few):
+        expected += [hit for key in alike for hit in hits(key, cosines(alike)(alike[key]))]
+    both = (many | few).items()
+    assert_same_rows(search(spark, both, both, **ROUTES[1]), expected)
+
+
+def test_the_shuffle_of_an_exact_search_grows_no_faster_than_its_vectors(spark):
+    def shuffled(count):
+        points = np.random.default_rng(5).standard_normal((count, 64)).tolist()
+        vectors = [(f"v{n}", point) for n, point in enumerate(points)]
+        return shuffled_bytes(spark, lambda: search(spark, vectors, vectors, **ROUTES[1]).collect())
+
+    assert 0 < shuffled(640) < 5 * shuffled(160)
+
+
 def recall_and_share_of_pairs(spark, points: np.ndarray, **options) -> tuple[float, float]:
     points = points / np.linalg.norm(points, axis=1, keepdims=True)
     vectors = frame(spark, "id long, vector array<double>", enumerate(points.tolist()))
