@@ -2,6 +2,7 @@
 
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,10 @@ from pyspark.util import PythonEvalType
 
 from corpusflow.functions.chunking import DEFAULT_SPLITTER
 from corpusflow.functions.embedders import HASHING_EMBEDDER
+from corpusflow.functions.vectors import to_vectors
 from corpusflow.functions.wikitext import markup_to_text
+from corpusflow.models import axes
+from tests.support import frame
 
 ROWS = 10_000
 
@@ -45,3 +49,10 @@ def test_text_functions_need_less_memory_than_their_batch(peak_mb, function):
     function(F.col("text"))
     batch = pa.array(["watercourse " * 80] * ROWS)
     assert peak_mb(batch) < batch.nbytes / 1e6
+
+
+def test_listing_vectors_needs_less_memory_than_their_batch(spark, peak_mb):
+    batch = to_vectors(np.random.default_rng(0).standard_normal((ROWS, 256)))
+    usual = frame(spark, "vector array<double>", zip(batch[:20].to_pylist()))
+    axes.standouts(axes.coordinate_sums(usual))(16)
+    assert peak_mb(batch) < batch.nbytes / 1e6
