@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusflow.functions.batches import sliced_udf, small_slices
 from corpusflow.functions.embedders import VECTOR, Embedder, term_occurrences
 from corpusflow.functions.text import terms
 from corpusflow.functions.vectors import to_matrix, to_vectors, unit_rows
@@ -67,10 +68,10 @@ class TermVectorModel:
             raise FileNotFoundError(f"No trained model at {self.table.path}")
         stored = self.table.read().toArrow().sort_by("feature")
         vectors = to_matrix(stored["vector"]) if len(stored) else np.zeros((0, self.dimensions))
-        model = (stored["feature"].combine_chunks(), stored["rarity"].to_numpy(), vectors)
-        shared = self.spark.sparkContext.broadcast(model)
+        known, rarities = stored["feature"].combine_chunks(), stored["rarity"].to_numpy()
+        shared = self.spark.sparkContext.broadcast((known, rarities, np.asfortranarray(vectors)))
 
-        @F.arrow_udf(VECTOR)
+        @sliced_udf(VECTOR)
         def project_terms(texts: pa.Array) -> pa.Array:
             known, rarities, vectors = shared.value
             projected = _multiply(*_weigh(texts, known, rarities), vectors, len(texts))
@@ -83,7 +84,8 @@ def _pull_together(
     texts: DataFrame, known: pa.Array, rarities: np.ndarray, vectors: np.ndarray
 ) -> np.ndarray:
     """One pass: each term's new vector is the weighted sum of the vectors of the texts it is in."""
-    shared = texts.sparkSession.sparkContext.broadcast((known, rarities, vectors))
+    model = (known, rarities, np.asfortranarray(vectors))
+    shared = texts.sparkSession.sparkContext.broadcast(model)
     schema = "first_term long, sums binary"
 
     def block(first_term: int, sums: np.ndarray) -> pa.RecordBatch:
@@ -91,11 +93,11 @@ def _pull_together(
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, rarities, vectors = shared.value
-        sums = np.zeros(vectors.shape)
-        for batch in batches:
+        sums = np.zeros(vectors.shape, order="F")
+        for batch in small_slices(batches):
             rows, columns, values = _weigh(batch["text"], known, rarities)
             projected = _multiply(rows, columns, values, vectors, len(batch))
-            sums += _multiply(columns, rows, values, projected, len(sums))
+            _add_product(columns, rows, values, projected, sums)
         for first in range(0, len(sums), _TERMS_PER_BLOCK):
             yield block(first, sums[first : first + _TERMS_PER_BLOCK])
 
@@ -130,6 +132,14 @@ def _multiply(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, height: int
 ) -> np.ndarray:
     """The product of a sparse matrix of ``height`` rows and a dense one."""
-    by_column = np.ascontiguousarray(dense.T)
-    products = [np.bincount(rows, values * line[columns], height) for line in by_column]
-    return np.column_stack(products)
+    product = np.zeros((height, dense.shape[1]))
+    _add_product(rows, columns, values, dense, product)
+    return product
+
+
+def _add_product(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, sums: np.ndarray
+) -> None:
+    """Add such a product to ``sums`` in place. A dense matrix in column order is not copied."""
+    for line, total in zip(np.ascontiguousarray(dense.T), sums.T):
+        total += np.bincount(rows, values * line[columns], len(total))

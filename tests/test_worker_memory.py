@@ -13,6 +13,7 @@ from corpusflow.functions.embedders import HASHING_EMBEDDER
 from corpusflow.functions.vectors import to_vectors
 from corpusflow.functions.wikitext import markup_to_text
 from corpusflow.models import axes
+from corpusflow.models.term_vectors import TermVectorModel
 from tests.support import frame
 
 ROWS = 10_000
@@ -56,3 +57,12 @@ def test_listing_vectors_needs_less_memory_than_their_batch(spark, peak_mb):
     usual = frame(spark, "vector array<double>", zip(batch[:20].to_pylist()))
     axes.standouts(axes.coordinate_sums(usual))(16)
     assert peak_mb(batch) < batch.nbytes / 1e6
+
+
+def test_a_learned_embedder_needs_less_memory_than_its_batch(spark, tmp_path, peak_mb):
+    words = np.random.default_rng(0).integers(2000, size=(ROWS, 200)).tolist()
+    batch = pa.array([" ".join(f"w{word}" for word in text) for text in words])
+    model = TermVectorModel(spark, str(tmp_path))
+    model.train(frame(spark, "text string", zip(batch[:100].to_pylist())), "text")
+    model.embedder()
+    assert peak_mb(batch) < batch.nbytes / 1e6
