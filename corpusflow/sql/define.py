@@ -10,6 +10,7 @@ from corpusflow.functions.text import literal_sql
 from corpusflow.operators.ranking import RANKING_PARTS
 from corpusflow.operators.requests import Defaults
 from corpusflow.sources.catalog import Warehouse
+from corpusflow.sources.scratch import materialize
 
 _TYPES = {bool: "BOOLEAN", int: "INT", str: "STRING", type(None): "STRING"}
 
@@ -29,6 +30,10 @@ class Namespace:
         self.warehouse.overwrite_table(f"lookup_{name}", rows)
         return self.warehouse.qualified(f"lookup_{name}")
 
+    def stored(self, name: str, rows: DataFrame) -> str:
+        """Like ``table``, but the rows are computed only once even without a warehouse."""
+        return self.table(name, rows if self.warehouse else materialize(rows))
+
     def define(
         self,
         name: str,

@@ -92,10 +92,11 @@ def _define_listing(
     kind: registry.RecordList,
 ) -> None:
     paging = {"items_per_page": kind.page_size, "start_index": 0}
-    distinct = records.distinct()
-    counts = distinct.groupBy("company_number").agg(F.count("*").alias("total"))
+    in_order = number_rows(records.distinct(), ["company_number"], kind.order)
+    numbered = space.table(f"numbered_{listed}", in_order)
+    firsts = space.spark.table(numbered).where("position = 0")
+    counts = firsts.select("company_number", F.col("total_results").alias("total"))
     totals = companies.select("company_number").join(counts, "company_number", "left").fillna(0)
-    numbered = number_rows(distinct, ["company_number"], kind.order)
     items = ordered_list_sql(
         f"struct({', '.join(kind.columns)})", order="position", where="position IS NOT NULL"
     )
@@ -110,7 +111,7 @@ def _define_listing(
           FROM asked JOIN {space.table(f"{listed}_totals", totals)} t ON t.company_number <=> number
         )
         SELECT if(count(*) > 0, {object_sql(items=items, total_results="max(total)")}, NULL)
-        FROM blocks LEFT JOIN {space.table(f"numbered_{listed}", numbered)} n
+        FROM blocks LEFT JOIN {numbered} n
           ON n.company_number = number AND {on_page_sql("skipped", "page_size", "block")}"""
     comment = f"One page of the {listed} of a company, newest first"
     space.define(name, comment, ["company_number"], paging, query, _NO_COMPANY)

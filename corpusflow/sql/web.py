@@ -41,7 +41,10 @@ def register_web_functions(
 
 
 def _define_search(space: Namespace, documents: DataFrame) -> str:
-    """Returns the query. It serves both depths: at the basic one a page is its own passage."""
+    """Returns the query. It serves both depths: at the basic one a page is its own passage.
+
+    Postings are stored as plain counts, and only those that a search meets are weighed.
+    """
     pages = web_search.index_pages(documents)
     passages = web_search.index_passages(pages.documents)
 
@@ -49,7 +52,10 @@ def _define_search(space: Namespace, documents: DataFrame) -> str:
         whole = of_pages.withColumns({"chunk_index": F.lit(0), "advanced": F.lit(False)})
         return whole.unionByName(of_passages.withColumn("advanced", F.lit(True)))
 
-    postings = materialize(both(pages.postings(), passages.postings()).sortWithinPartitions("term"))
+    postings = space.stored("postings", both(pages.term_counts(), passages.term_counts()))
+    by_term = space.spark.table(postings).groupBy("term", "advanced").count()
+    holders = space.stored("term_holders", by_term.toDF("held", "by_passages", "holders"))
+    weight = f"if(advanced, {passages.weight_sql()}, {pages.weight_sql()})"
     contents = both(
         pages.documents.select("url", "text"),
         passages.documents.selectExpr("url", "chunk_index", "chunk_text AS text"),
@@ -73,9 +79,10 @@ def _define_search(space: Namespace, documents: DataFrame) -> str:
                  if(search_depth = 'advanced', {given("chunks_per_source")}, 1) AS passage_limit
         ),
         scored AS (
-          SELECT {options}, url, chunk_index, sum(weight) AS score
+          SELECT {options}, url, chunk_index, sum({weight}) AS score
           FROM (SELECT *, explode(query_terms) AS term FROM asked)
-          JOIN {space.table("postings", postings)} postings USING (term, advanced)
+          JOIN {postings} postings USING (term, advanced)
+          JOIN {holders} ON held <=> term AND by_passages = advanced
           WHERE wanted_topic IN ({literal_sql(web_search.ANY_TOPIC)}, postings.topic)
             AND page_limit > 0 AND passage_limit > 0
           GROUP BY {options}, url, chunk_index
@@ -125,16 +132,18 @@ def _define_extraction(space: Namespace, pages: DataFrame, media: str) -> None:
     def query(urls: str, document: str) -> str:
         return f"""
             WITH asked AS (
-              SELECT {urls} AS listed, query AS focus, {given("format")} = 'text' AS as_text,
+              SELECT {urls} AS listed, query AS focus, {given("format")} = 'text' AS wants_text,
                      {given("chunks_per_source")} AS passage_limit,
-                     {given("extract_depth")} = 'advanced' AS whole,
+                     {given("extract_depth")} = 'advanced' AS wants_whole,
                      {given("include_images")} AS with_images,
                      {given("include_favicon")} AS with_favicon
             ),
             pages AS (
               SELECT *, {web_pages.chunk_terms_sql("chunks")} AS chunk_terms
               FROM (SELECT *, posexplode(listed) AS (position, url) FROM asked)
-              LEFT JOIN {renderings} USING (url, whole, as_text) LEFT JOIN {media} USING (url)
+              -- One shuffle by URL serves both joins, and a page's renderings compress together.
+              LEFT JOIN {renderings} USING (url) LEFT JOIN {media} USING (url)
+              WHERE whole IS NULL OR (whole = wants_whole AND as_text = wants_text)
             )
             SELECT {document}
             FROM (SELECT position, url, content IS NOT NULL found, {result} result FROM pages)"""

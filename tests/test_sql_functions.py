@@ -1,6 +1,7 @@
 """The SQL functions as a person calls them: on literals, with named arguments and defaults."""
 
 import json
+import random
 
 import pytest
 
@@ -13,7 +14,7 @@ from corpusflow.sql import (
     register_web_functions,
 )
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import frame, values
+from tests.support import frame, shuffled_bytes, values
 
 
 @pytest.fixture
@@ -94,3 +95,14 @@ def test_functions_in_a_warehouse_serve_other_sessions(spark, tmp_path):
     assert len(call("web_search('river', max_results => 2)")["results"]) == 2
     (page,) = call("web_extract('https://site.example/tie')")["results"]
     assert page["content"] == "second stone"
+
+
+def test_installing_the_web_search_does_not_shuffle_every_word_of_every_page(spark, tmp_path):
+    # Made-up pages, each with 400 of the same 500 words.
+    rng, words = random.Random(0), [f"w{n}" for n in range(500)]
+    bodies = [f"<p>{' '.join(rng.sample(words, 400))}</p>" for _ in range(500)]
+    pages = [{"fetch_id": n, "url": f"u{n}", "html": html} for n, html in enumerate(bodies)]
+    fetches = frame(spark, schemas.WEB_FETCH, pages)
+    warehouse = Warehouse(spark, "wordy", str(tmp_path))
+    shuffled = shuffled_bytes(spark, lambda: register_web_functions(fetches, warehouse))
+    assert 0 < shuffled < 3 * sum(map(len, bodies))
