@@ -21,6 +21,7 @@ def install_lookup_schema(
     sql.register_web_functions(*read_datasets(spark, data_dir, "web_pages"), warehouse)
 
     logs = read_datasets(spark.newSession(), data_dir, "search_requests", "lookup_requests")
+    searches, lookups = logs[0], calls.split_by_tool(logs[1])
     prefix = f"{warehouse.schema}."
     items = F.json_array_length(F.get_json_object("result", "$.items"))
     records = F.when(F.isnotnull("error"), 0).otherwise(F.coalesce(items, F.lit(1)))
@@ -30,9 +31,9 @@ def install_lookup_schema(
         return answers.select("tool", "request_id", count, "error", "result")
 
     answers = (
-        counted(calls.registry_answers(*logs, prefix), records)
-        .union(counted(calls.market_answers(logs[1], prefix), F.col("record_count")))
-        .union(counted(calls.web_answers(*logs, prefix), F.size("urls")))
+        counted(calls.registry_answers(searches, lookups, prefix), records)
+        .union(counted(calls.market_answers(lookups, prefix), F.col("record_count")))
+        .union(counted(calls.web_answers(searches, lookups, prefix), F.size("urls")))
     )
     warehouse.overwrite_table("answers", answers)
     return warehouse.read("answers")

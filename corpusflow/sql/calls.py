@@ -6,19 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.operators.requests import EXTRACT_DEFAULTS, SEARCH_DEFAULTS
+from corpusflow.sources.scratch import materialize_split
+
+# The tools in the log of lookups, each with the columns that are its arguments.
+_PAGING = "items_per_page, start_index"
+_REGISTRY_LOOKUPS = {
+    "get_company_profile": "subject",
+    "get_company_officers": f"subject, {_PAGING}",
+    "get_filing_history": f"subject, {_PAGING}",
+}
+_MARKET_LOOKUPS = {
+    "get_stock_info": "subject",
+    "get_stock_history": "subject, period, interval_val",
+    "get_financials": "subject, statement_type",
+    "get_recommendations": "subject",
+    "get_dividends": "subject",
+}
+_WEB_LOOKUPS = {"extract": ", ".join(["subject", *EXTRACT_DEFAULTS])}
+
+
+def split_by_tool(lookups: DataFrame) -> DataFrame:
+    """Read the log of lookups once, so that each function scans only its own calls.
+
+    A function scans its calls twice: for their distinct arguments, and to hand out the answers.
+    """
+    return materialize_split(lookups, "tool", [*_REGISTRY_LOOKUPS, *_MARKET_LOOKUPS, *_WEB_LOOKUPS])
 
 
 def registry_answers(searches: DataFrame, lookups: DataFrame, prefix: str = "") -> DataFrame:
     """Each registry call's ``result``, with its ``item_ids``, ``total_results`` and ``error``."""
-    paging = "items_per_page, start_index"
-    answers = _called(searches, prefix, search_companies=f"search_query, {paging}").union(
-        _called(
-            lookups,
-            prefix,
-            get_company_profile="subject",
-            get_company_officers=f"subject, {paging}",
-            get_filing_history=f"subject, {paging}",
-        )
+    answers = _called(searches, prefix, search_companies=f"search_query, {_PAGING}").union(
+        _called(lookups, prefix, **_REGISTRY_LOOKUPS)
     )
     item = "struct<company_number: string, appointment_id: string, filing_id: string>"
     schema = f"company_number string, items array<{item}>, total_results bigint, error string"
@@ -35,15 +53,7 @@ def registry_answers(searches: DataFrame, lookups: DataFrame, prefix: str = "")
 
 def market_answers(lookups: DataFrame, prefix: str = "") -> DataFrame:
     """Each market call's ``result``, with its ``record_count`` and ``error``."""
-    answers = _called(
-        lookups,
-        prefix,
-        get_stock_info="subject",
-        get_stock_history="subject, period, interval_val",
-        get_financials="subject, statement_type",
-        get_recommendations="subject",
-        get_dividends="subject",
-    )
+    answers = _called(lookups, prefix, **_MARKET_LOOKUPS)
     record_count = """CASE
         WHEN error IS NOT NULL THEN 0
         WHEN tool = 'get_stock_info' THEN 1
@@ -62,9 +72,9 @@ def market_answers(lookups: DataFrame, prefix: str = "") -> DataFrame:
 
 def web_answers(searches: DataFrame, lookups: DataFrame, prefix: str = "") -> DataFrame:
     """Each search's and extraction's ``result``, with its ``urls`` and ``error``."""
-    search, extract = ", ".join(SEARCH_DEFAULTS), ", ".join(EXTRACT_DEFAULTS)
+    search = ", ".join(SEARCH_DEFAULTS)
     answers = _called(searches, f"{prefix}web_", search=f"search_query, {search}").union(
-        _called(lookups, f"{prefix}web_", extract=f"subject, {extract}")
+        _called(lookups, f"{prefix}web_", **_WEB_LOOKUPS)
     )
     content = F.from_json("result", "results array<struct<url: string>>, error string")
     return answers.withColumn("content", content).select(

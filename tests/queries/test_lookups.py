@@ -1,5 +1,8 @@
+from corpusflow import schemas
 from corpusflow.plans import companies, lookups, stocks, web
-from tests.support import assert_same_rows, with_parsed
+from corpusflow.sources.catalog import Warehouse
+from corpusflow.sql import calls
+from tests.support import assert_same_rows, frame, scanned_rows, with_parsed
 
 
 def test_installed_functions_answer_like_temporary_ones(spark, data):
@@ -16,3 +19,26 @@ def test_installed_functions_answer_like_temporary_ones(spark, data):
         expected += with_parsed(query(spark, data.dir).selectExpr(*columns), "result")
     installed = lookups.install_lookup_schema(spark, data.dir)
     assert_same_rows(with_parsed(installed, "result"), expected)
+
+
+def test_installed_functions_do_not_each_scan_the_whole_log(spark, data, monkeypatch):
+    overwrite_table, inputs = Warehouse.overwrite_table, {}
+
+    def note_inputs(warehouse, name, rows):
+        inputs[name] = rows.inputFiles()
+        return overwrite_table(warehouse, name, rows.limit(0))
+
+    monkeypatch.setattr(Warehouse, "overwrite_table", note_inputs)
+    lookups.install_lookup_schema(spark, data.dir)
+    assert inputs["answers"]
+    assert not any("lookup_requests" in file for file in inputs["answers"])
+
+
+def test_a_split_log_keeps_every_call_and_a_tool_reads_only_its_own(spark):
+    extractions = [(1, "extract", "a"), (1, "extract", "a"), (None, "extract", None)]
+    served = [*extractions, (2, "get_dividends", "")]
+    unserved = [(3, None, "a"), (4, "", "a"), (5, "EXTRACT", "a")]
+    split = calls.split_by_tool(frame(spark, schemas.LOOKUP_REQUEST, served + unserved))
+    assert_same_rows(split, frame(spark, schemas.LOOKUP_REQUEST, served))
+    assert scanned_rows(split.where("tool = 'extract'")) == len(extractions)
+    assert calls.split_by_tool(frame(spark, schemas.LOOKUP_REQUEST, [])).isEmpty()
