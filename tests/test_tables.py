@@ -10,7 +10,7 @@ from corpusflow.sources.jsonl import read_jsonl, superseded_exports, write_jsonl
 from corpusflow.sources.scratch import materialize, scratch_path
 from corpusflow.sources.tables import KeyedTable, Table
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import assert_same_rows, executed_plan, frame, values
+from tests.support import assert_same_rows, executed_plan, frame, settings, values
 
 
 @pytest.fixture
@@ -72,6 +72,23 @@ def test_a_small_upsert_leaves_the_bulk_of_a_table_unshuffled(spark, warehouse):
         assert values(rows.where("id < 4"), "id", "version") == [(-1, 1), (0, 5), (1, 6), (2, 5)]
 
 
+def test_a_keyed_table_is_scanned_once_unless_a_second_scan_saves_its_shuffle(spark, warehouse):
+    table = KeyedTable(spark, warehouse.path("once"), "id long, version int", ["id"], ["version"])
+    table.upsert(spark.range(50_000).selectExpr("nullif(id, 0) AS id", "5 AS version"), "load")
+    batch = [(1, 6, False), (1, 6, False), (2, 4, False), (3, 6, True), (4, None, False)]
+    table.upsert(frame(spark, "id long, version int, _deleted boolean", batch), "batch")
+    newest = [(1, 6), (1, 6), (2, 5), (4, 5)]
+    some = table.read(spark.range(5))
+    assert executed_plan(some).count("FileScan") == 1
+    assert values(some, "id", "version") == newest
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        warehouse.publish("once", table)
+        for rows in (table.read(), warehouse.read("once")):
+            assert executed_plan(rows).count("FileScan") == 1
+            first = rows.where("id IS NULL OR id < 5")
+            assert values(first, "id", "version") == [(None, 5), *newest]
+
+
 def test_ensure_table_keeps_existing_rows(spark, warehouse):
     warehouse.ensure_table("kept", "id long")
     assert warehouse.read("kept").isEmpty()
