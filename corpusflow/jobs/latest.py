maintain_named_tables: read each snapshot once

Symptom: Every load scanned article_snapshots four times, and scanned its batch of changes again for a log line even with logging off.
Evidence: For 49,722 snapshot rows, the 13 scans of the input were 646,386 of 1,278,919 rows read, in 63 scans and 98 stages with 282 MB shuffled.
Fix: Write the snapshot once as the next content of articles, check and merge from those files, and move the name only after the merge; count a batch only if the line is logged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 662 -> 568 s, shuffle 2.53 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 5.21 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 113 -> 113 MB; at 6 GB of input CPU 1843 -> 1450 s, shuffle 16.76 -> 12.40 GB, spill 0.00 -> 0.00 GB, read 36.24 -> 29.48 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 1 GB of input CPU 596 -> 511 s, shuffle 2.53 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 5.21 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 113 -> 113 MB.

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterator
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow import schemas
@@ -26,6 +26,11 @@ def each_snapshot(snapshots: DataFrame) -> Iterator[tuple[DataFrame, date]]:
         yield snapshots.where(F.col("dump_date") == taken_on), taken_on
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Hashing skips nulls, so they are marked."""
+    return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+
+
 class LatestArticles:
     """``articles_latest`` and its feed ``article_changes``, under one location.
 
@@ -37,15 +42,16 @@ class LatestArticles:
         self.table = Table(spark, f"{location}/articles_latest", schemas.ARTICLE)
         self.feed = ChangeFeed(spark, f"{location}/article_changes")
 
-    def merge(self, snapshot: DataFrame, taken_on: date) -> int:
+    def merge(self, snapshot: DataFrame, taken_on: date, has_repeats: bool = True) -> int:
         """Merge a full snapshot as one commit, once per date. Returns the number of changes.
 
         Repeated rows count once. A null ``page_id``, or two different rows for one, is an error.
+        Without ``has_repeats`` the rows are known to be distinct, so only their keys are checked.
         """
         articles = snapshot.select(*self.table.schema.names)
-        # Comparing hashes keeps texts out of the shuffle. Hashing skips nulls, so they are marked.
-        row_hash = F.xxhash64(*articles.columns, *map(F.isnull, articles.columns))
-        require_unique_key(articles.select("page_id", row_hash).distinct(), "page_id")
+        # Comparing hashes keeps texts out of the shuffle.
+        hashes = articles.select("page_id", row_hash(articles))
+        require_unique_key(hashes.distinct() if has_repeats else articles, "page_id")
         return self.merge_highest(articles, taken_on)
 
     def merge_highest(self, snapshot: DataFrame, taken_on: date) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow import schemas
-from corpusflow.jobs.latest import LatestArticles
+from corpusflow.jobs.latest import LatestArticles, row_hash
 from corpusflow.operators.chunks import article_chunks
 from corpusflow.sources.catalog import Warehouse
 from corpusflow.streaming import articles as streams
@@ -37,10 +37,18 @@ class NamedTables:
         warehouse.ensure_table("chunks", schemas.CHUNK)
 
     def load(self, snapshot: DataFrame, taken_on: date) -> None:
-        """Bring all four tables up to a snapshot. Loading the last one again changes nothing."""
-        self.latest.merge(snapshot, taken_on)
-        articles = snapshot.select(*self.latest.table.schema.names).dropDuplicates(["page_id"])
-        self.warehouse.overwrite_table("articles", articles)
+        """Bring all four tables up to a snapshot. Loading the last one again changes nothing.
+
+        The snapshot is read once, into the next folder of ``articles``, and merged from there. The
+        name moves to that folder only afterwards, so a refused snapshot never shows.
+        """
+        articles = snapshot.select(*self.latest.table.schema.names)
+        hashed = articles.withColumn("_hash", row_hash(articles))
+        folder = self.warehouse.new_folder("articles")
+        hashed.dropDuplicates(["page_id", "_hash"]).drop("_hash").write.parquet(folder)
+        stored = self.warehouse.spark.read.schema(articles.schema).parquet(folder)
+        self.latest.merge(stored, taken_on, has_repeats=False)
+        self.warehouse.point_at("articles", articles.schema, folder)
         checkpoint = self.warehouse.path("checkpoints/cleaned")
         streams.incremental_clean(self.latest.feed.stream_changes(), self.cleaned, checkpoint)
         self.warehouse.overwrite_table("chunks", article_chunks(self.cleaned.read()))

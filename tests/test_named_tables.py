@@ -1,3 +1,5 @@
+import pytest
+
 from corpusflow import schemas
 from corpusflow.jobs.named_tables import NamedTables
 from corpusflow.plans import feeds
@@ -53,3 +55,38 @@ def test_ordinary_tables_keep_their_rows_and_a_load_can_be_repeated(spark, tmp_p
         NamedTables(warehouse).load(snapshot, DUMPS[0])
         assert values(warehouse.read("cleaned"), "text_cleaned") == ["kept", "new"]
         assert values(warehouse.read("chunks"), "chunk_text") == ["kept", "new"]
+
+
+def test_a_load_reads_its_snapshot_once(spark, tmp_path):
+    rows = [article(1, 1, "twice"), article(1, 1, "twice"), {"page_id": 2}]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    warehouse = Warehouse(spark, "read_once", str(tmp_path))
+    snapshot = frame(spark, schemas.ARTICLE, rows).mapInArrow(counting, schemas.ARTICLE)
+    NamedTables(warehouse).load(snapshot, DUMPS[0])
+    assert rows_read.value == len(rows)
+    for name in ("articles", "latest"):
+        assert values(warehouse.read(name), "page_id", "text") == [(1, "twice"), (2, None)]
+
+
+def test_a_refused_snapshot_never_shows_and_an_empty_one_does(spark, tmp_path):
+    warehouse = Warehouse(spark, "refusing", str(tmp_path))
+    tables = NamedTables(warehouse)
+    tables.load(frame(spark, schemas.ARTICLE, [article(1, 1, "kept")]), DUMPS[1])
+    refused = [
+        ([{"page_id": None}], DUMPS[2], "page_id"),
+        ([article(1, 2, "a"), article(1, 2, "b")], DUMPS[2], "page_id"),
+        ([article(1, 2, "older")], DUMPS[0], "would undo"),
+    ]
+    for rows, day, reason in refused:
+        with pytest.raises(ValueError, match=reason):
+            tables.load(frame(spark, schemas.ARTICLE, rows), day)
+        assert values(warehouse.read("articles"), "text") == ["kept"]
+    tables.load(frame(spark, schemas.ARTICLE, []), DUMPS[2])
+    for name in ("articles", "latest", "cleaned", "chunks"):
+        assert warehouse.read(name).isEmpty()
